@@ -21,6 +21,11 @@ def _with_dependencies(name: str, found: dict[str, str]) -> dict[str, str]:
     return found
 
 
+def defined_names() -> frozenset[str]:
+    """The names of all definitions."""
+    return frozenset(_FILES)
+
+
 def sql_definition(name: str) -> str:
     """One self-contained statement that gives the named result from the raw tables."""
     steps = _with_dependencies(name, {})

@@ -3,6 +3,7 @@
 from cashloom.functions.money import AMOUNT, read_amount
 
 ANY_OBJECT = "STRUCT<>"
+END_MARK = "end of document"
 
 # A bare None outside quotes, together with everything since the previous one.
 BARE_NONE = r"\G((?:[^\x27\x22N]|([\x27\x22])(?:\\.|(?!\2)[^\\])*+\2)*+)None"
@@ -11,20 +12,25 @@ BARE_NONE = r"\G((?:[^\x27\x22N]|([\x27\x22])(?:\\.|(?!\2)[^\\])*+\2)*+)None"
 def parse_strict(text: str) -> str:
     """The value of a valid JSON document; null for anything else.
 
-    Spark's parser stops at the end of the first value and so would read '502 Bad Gateway' as
-    a number. Inside an enclosing object, any such remainder is a syntax error.
+    Spark's parser stops after the first value and so would read '502 Bad Gateway' as a number.
+    The text is therefore parsed as the head of a list whose next element must be an end mark.
     """
-    return field(f"try_parse_json({_enclosed(text)})", "document")
+    return _before_end_mark(f"try_parse_json({_with_end_mark(text)})")
 
 
 def parse_lenient(text: str) -> str:
     """As ``parse_strict``, also taking single quotes and None for null."""
     spelled = f"regexp_replace({text}, r'{BARE_NONE}', '$1null')"
-    return field(f"from_json({_enclosed(spelled)}, 'VARIANT')", "document")
+    return _before_end_mark(f"from_json({_with_end_mark(spelled)}, 'VARIANT')")
 
 
-def _enclosed(text: str) -> str:
-    return f"""concat('{{"document":', {text}, '}}')"""
+def _with_end_mark(text: str) -> str:
+    return f"""concat('[', {text}, ',"{END_MARK}"]')"""
+
+
+def _before_end_mark(parsed: str) -> str:
+    ends_there = f"try_variant_get(pair, '$[1]', 'STRING') = '{END_MARK}'"
+    return f"transform(array({parsed}), pair -> if({ends_there}, variant_get(pair, '$[0]'), NULL))[0]"
 
 
 def field(value: str, path: str, data_type: str = "VARIANT") -> str:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from cashloom.functions.dates import month_index, month_start
 from cashloom.functions.expressions import columns, literal, named
 from cashloom.functions.money import ratio, total
-from cashloom.reports.series import HORIZON_MONTHS
+from cashloom.reports.summary import HORIZON_MONTHS
 from cashloom.star.contracts import IS_BILLED_SALE
 
 MIN_HISTORY_MONTHS = 3

@@ -8,10 +8,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from cashloom.functions.expressions import literal, named
-from cashloom.plans.extract import ANALYTICS
+from cashloom.plans.extract import ANALYTICS, CONTENTS, read_runs
 from cashloom.session import materialize
 from cashloom.settings import RUN
 from cashloom.sources.serving import CONTENT_COLUMNS, ServingStore
+from cashloom.sources.store import Store
 from cashloom.star.schema import STAR_TABLES, StarSchema
 
 log = logging.getLogger(__name__)
@@ -57,6 +58,12 @@ def publish_runs(
     return publication
 
 
+def publish_stored_runs(runs: Store, serving: ServingStore) -> Publication:
+    """Publish from the output folder of earlier daily runs, to fill or repair a serving store."""
+    tables = {table: read_runs(runs, table) for table in STAR_TABLES}
+    return publish_runs(tables, read_runs(runs, CONTENTS), serving)
+
+
 def publish_star(
     star: StarSchema, tables: Collection[str], today: date, serving: ServingStore
 ) -> None:

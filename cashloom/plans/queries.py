@@ -17,8 +17,6 @@ from cashloom.reports.filters import Selection, selected_rows
 from cashloom.reports.revenue import RevenueReport
 from cashloom.reports.statement import StatementReport
 from cashloom.reports.working_set import WORKING_TABLES, RawWorkingSet, load_working_set
-from cashloom.scenarios import projections
-from cashloom.scenarios.documents import current_scenarios
 from cashloom.scenarios.report import ScenarioReport
 from cashloom.session import scratch_folder
 from cashloom.settings import DEFAULT_TODAY, RUN, ReportOptions
@@ -178,9 +176,8 @@ def scenario_report(
 
 def forecast_month_base(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write and return the forecast base: one row for each manual projection and month."""
-    scenarios = current_scenarios(RawTables(spark, data_dir)["cenarios"])
-    base = projections.forecast_base(projections.saved_projections(scenarios))
-    return _write(spark, output, {"forecast_month_base": base})["forecast_month_base"]
+    saves = RawTables(spark, data_dir)["cenarios"]
+    return scenario_store.write_forecast_base(saves, output or scratch_folder(spark))
 
 
 def scenario_store_upsert(

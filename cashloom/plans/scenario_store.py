@@ -6,50 +6,76 @@ or an older input later, changes nothing.
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from cashloom.operators.frames import lookup
 from cashloom.scenarios import edits as scenario_edits
-from cashloom.scenarios.documents import current_scenarios, latest_saves, read_documents
-from cashloom.scenarios.projections import FORM_FIELDS
-from cashloom.sources.store import MergedTables
+from cashloom.scenarios.documents import SAVE_STAMP, current_scenarios, latest_saves, read_documents
+from cashloom.scenarios.projections import FORM_FIELDS, forecast_base, saved_projections
+from cashloom.settings import COMPANY
+from cashloom.sources.store import Merge, MergedTables, Store
 
 log = logging.getLogger(__name__)
 
+SAVES = "saves"
+FORECAST_BASE = "forecast_month_base"
+
+
+def _upsert(output: str, **tables: tuple[DataFrame, Merge]) -> MergedTables:
+    spark = tables[SAVES][0].sparkSession
+    stored = MergedTables(spark, output, {name: merge for name, (_, merge) in tables.items()})
+    stored.upsert({name: merge(rows) for name, (rows, merge) in tables.items()})
+    return stored
+
 
 def upsert_saves(saves: DataFrame, output: str) -> DataFrame:
     """Keep one document for each company in ``output``, and return the scenarios in force."""
-    stored = MergedTables(saves.sparkSession, output, {"scenarios": latest_saves})
-    stored.upsert({"scenarios": latest_saves(saves)})
-    scenarios = read_documents(stored.read("scenarios"))
+    scenarios = read_documents(_upsert(output, saves=(saves, latest_saves)).read(SAVES))
     if broken := scenarios.where("defaulted").count():
         log.warning("%d companies have a broken scenario and get the default one", broken)
     return scenarios
 
 
+def stored_saves(spark: SparkSession, folder: str) -> DataFrame:
+    """The save that ``upsert_saves`` holds for each company."""
+    return MergedTables(spark, folder, {SAVES: latest_saves}).read(SAVES)
+
+
+def _in_force(stored: MergedTables, table: str) -> DataFrame:
+    """The present targets, without those that only a since replaced save held."""
+    current = stored.read(SAVES).selectExpr("empresa_id", "versao_id AS current_save")
+    return lookup(stored.read(table).where("present"), current, COMPANY).where(
+        "edicao_id IS NOT NULL OR versao_id = current_save"
+    )
+
+
 def merge_projection_edits(saves: DataFrame, edits: DataFrame, output: str) -> DataFrame:
-    """Merge edits into the stored projections, and return the projections that are left.
+    """Merge saves and edits into the stored projections, and return those that are left.
 
     Forms that break an entry rule change nothing and go to the table ``invalid_forms``.
     """
-    merges = {
-        "projections": scenario_edits.last_projection_changes,
-        "invalid_forms": lambda forms: forms.distinct(),
-    }
-    changes = {
-        "projections": scenario_edits.projection_changes(current_scenarios(saves), edits),
-        "invalid_forms": scenario_edits.invalid_forms(edits),
-    }
-    stored = MergedTables(saves.sparkSession, output, merges)
-    stored.upsert({table: merges[table](rows) for table, rows in changes.items()})
-    left = stored.read("projections").where("present")
-    return left.select("empresa_id", "id", *FORM_FIELDS, "edicao_id")
+    changes = scenario_edits.projection_changes(current_scenarios(saves), edits)
+    stored = _upsert(
+        output,
+        saves=(saves.select(*SAVE_STAMP), latest_saves),
+        projections=(changes, scenario_edits.last_projection_changes),
+        invalid_forms=(scenario_edits.invalid_forms(edits), lambda forms: forms.distinct()),
+    )
+    return _in_force(stored, "projections").select("empresa_id", "id", *FORM_FIELDS, "edicao_id")
 
 
 def merge_exclusion_edits(saves: DataFrame, edits: DataFrame, output: str) -> DataFrame:
-    """Merge edits into the stored exclusions, and return the contracts left out of renewal."""
-    merge = scenario_edits.last_exclusion_changes
-    stored = MergedTables(saves.sparkSession, output, {"exclusions": merge})
+    """Merge saves and edits into the stored exclusions, and return the contracts left out."""
     changes = scenario_edits.exclusion_changes(current_scenarios(saves), edits)
-    stored.upsert({"exclusions": merge(changes)})
-    left = stored.read("exclusions").where("present")
-    return left.select("empresa_id", "id_contrato", "edicao_id")
+    stored = _upsert(
+        output,
+        saves=(saves.select(*SAVE_STAMP), latest_saves),
+        exclusions=(changes, scenario_edits.last_exclusion_changes),
+    )
+    return _in_force(stored, "exclusions").select("empresa_id", "id_contrato", "edicao_id")
+
+
+def write_forecast_base(saves: DataFrame, output: str) -> DataFrame:
+    """Replace the forecast base in ``output``, and return it."""
+    base = forecast_base(saved_projections(current_scenarios(saves)))
+    return Store(saves.sparkSession, output).replace({FORECAST_BASE: base})[FORECAST_BASE]

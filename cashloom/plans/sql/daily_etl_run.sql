@@ -17,7 +17,7 @@ WITH source_rows AS (
         SELECT empresa_id, data_execucao, id_contrato FROM ingest_sales WHERE id_contrato IS NOT NULL
         EXCEPT
         SELECT empresa_id, data_execucao, item->>'id' FROM landed_items WHERE recurso = 'contratos'
-    )
+    ) SEMI JOIN (FROM landed_requests WHERE recurso = 'contratos') USING (empresa_id, data_execucao)
     UNION ALL
     SELECT p.empresa_id, p.data_execucao, 'matched payments', 1
     FROM payments_extract p

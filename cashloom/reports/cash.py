@@ -4,17 +4,18 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from cashloom.reports import movements, series
+from cashloom.reports import movements, series, summary
 from cashloom.reports.dues import MONTH
 from cashloom.reports.filters import Selection, in_period
 from cashloom.reports.rankings import top_expense_categories
-from cashloom.reports.runway import balance_headline
+from cashloom.reports.runway import balance_headline, cash_runway
 from cashloom.reports.statement import expense_structure
 from cashloom.reports.working_set import WorkingSet
 from cashloom.session import materialize
 from cashloom.settings import ReportOptions
 
-HEADLINE_FIGURES = ("saldo_atual", "entradas", "saidas", "liquido", "runway", "funding_date")
+RUNWAY_FIGURES = ("runway", "funding_date")
+HEADLINE_FIGURES = ("saldo_atual", "entradas", "saidas", "liquido", *RUNWAY_FIGURES)
 CARD_FIGURES = (
     "rec_aberto",
     "rec_realizado",
@@ -47,34 +48,44 @@ class CashReport:
 
     @cached_property
     def _months(self) -> DataFrame:
-        options = self._options
-        return series.cash_months(self._movements, self._balances, options.today, options.years)
+        today, years = self._options.today, self._options.years
+        return series.anchored_months(self._movements, self._balances, today, years)
 
     def read_books_once(self) -> None:
         """Write out the daily movements, so that several outputs share one pass over the books."""
         self._movements = materialize(movements.by_day(self._movements))
 
     def monthly_figures(self, *figures: str) -> DataFrame:
-        """Chosen columns of ``cash_months`` for each company and month of the period."""
-        return self._months.where(self._chosen("month_start")).select(*MONTH, *figures)
+        """Chosen headline and card figures for each company and month of the period."""
+        today, years = self._options.today, self._options.years
+        months = summary.monthly_figures(self._movements, self._balances, today, years)
+        if set(figures) & set(RUNWAY_FIGURES):
+            runway = cash_runway(self._books, today).select("empresa_id", *RUNWAY_FIGURES)
+            months = months.join(runway, "empresa_id")
+        return months.where(self._chosen("month_start")).select(*MONTH, *figures)
+
+    def anchors(self) -> DataFrame:
+        """Today's balance carried to each month of the period, and to that month's year."""
+        months = self._months.where(self._chosen("month_start"))
+        return months.select(*MONTH, "month_anchor", "year_anchor")
 
     def monthly_series(self) -> DataFrame:
         """The monthly series, which covers the whole year of a chosen month."""
         return series.monthly_series(self._months)
 
-    def anchored_daily_series(self) -> DataFrame:
-        """The daily series with the ``month_start`` and ``month_anchor`` of each day."""
+    def active_days(self) -> DataFrame:
+        """The daily series without its silent days."""
         today, year = self._options.today, self._options.detail_year
-        days = series.daily_series(self._movements, self._balances, today, year)
+        days = series.active_days(self._movements, self._balances, today, year)
         return days.where(self._chosen("month_start"))
 
     def daily_series(self) -> DataFrame:
         """The daily series of the chosen year, or else of today's."""
-        return self.anchored_daily_series().drop("month_start", "month_anchor")
+        return series.fill_silent_days(self.active_days()).drop("month_start", "month_anchor")
 
     def horizon_projection(self) -> DataFrame:
         """Expected net cash of today's month and the next three, whatever period is chosen."""
-        return series.horizon_projection(self._movements, self._balances, self._options.today)
+        return summary.horizon_projection(self._movements, self._balances, self._options.today)
 
     def cost_centre_series(self) -> DataFrame:
         """The monthly series of the chosen year, or else of today's, under every cost centre."""

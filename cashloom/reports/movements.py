@@ -9,6 +9,8 @@ A movement has a company, a ``data`` and some of these amounts; the others are n
 ``book_realised``, ``book_pending``, ``book_open_in``, ``book_open_out``
     The same for the whole books, because a bank balance knows no filters. The first two are net.
 
+A payment, filtered out or not, also has its day as ``last_payment``.
+
 Movements are summed by day before any window runs over a company, so such a window holds one
 row for each calendar day however large the company is.
 """
@@ -17,9 +19,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from cashloom.functions.dates import month_index
+from cashloom.functions.dates import month_range
 from cashloom.functions.expressions import columns, literal, named
-from cashloom.functions.money import as_total, or_zero, total
+from cashloom.functions.money import or_zero, total
 from cashloom.functions.statuses import IS_EXPENSE, IS_OPEN, IS_PENDING, IS_REVENUE, signed
 from cashloom.operators.frames import stack
 from cashloom.reports.filters import Selection
@@ -74,6 +76,7 @@ def payment_movements(books: WorkingSet, selection: Selection) -> DataFrame:
                 realised_in="CASE WHEN selected THEN realised_in END",
                 realised_out="CASE WHEN selected THEN realised_out END",
                 book_realised="realised_in - realised_out",
+                last_payment="data",
             ),
         )
     )
@@ -88,67 +91,32 @@ def cash_movements(books: WorkingSet, selection: Selection) -> DataFrame:
 
 def by_day(movements: DataFrame) -> DataFrame:
     """The same movements with one row for each company and day."""
-    sums = {name: f"sum({name})" for name in movements.columns if name not in DAY}
-    return movements.groupBy(*DAY).agg(*named(**sums))
+    merged = {
+        name: f"max({name})" if name == "last_payment" else f"sum({name})"
+        for name in movements.columns
+        if name not in DAY
+    }
+    return movements.groupBy(*DAY).agg(*named(**merged))
 
 
-def company_days(movements: DataFrame, balances: DataFrame, required_days: str) -> DataFrame:
-    """Daily movements of the companies that have a balance, with at least ``required_days``.
+def with_required_days(movements: DataFrame, balances: DataFrame, days: str) -> DataFrame:
+    """Add an empty movement, with the company's ``saldo_atual``, on each of an array of days.
 
-    Each row also carries its company's ``saldo_atual``. The required days bring the balance with
-    them, which spares a join.
+    This fills the gaps of a report and brings the balance to the movements without any join.
     """
-    required = balances.selectExpr("empresa_id", "saldo_atual", f"explode({required_days}) AS data")
+    required = balances.selectExpr("empresa_id", "saldo_atual", f"explode({days}) AS data")
+    return stack(movements, required)
+
+
+def company_days(movements: DataFrame, balances: DataFrame, required_days: str) -> DataFrame:
+    """Daily movements of the companies that have a balance, each row with its ``saldo_atual``."""
     return (
-        by_day(stack(movements, required))
+        by_day(with_required_days(movements, balances, required_days))
         .withColumns(columns(saldo_atual=f"max(saldo_atual) OVER ({COMPANY_DAYS} {ALL_ROWS})"))
         .where("saldo_atual IS NOT NULL")
     )
 
 
-def with_last_payment(days: DataFrame) -> DataFrame:
-    """Add the company's ``last_payment`` day and, on the days after it, ``still_pending``."""
-    paid_day = "CASE WHEN book_realised IS NOT NULL THEN data END"
-    return days.withColumns(
-        columns(last_payment=f"max({paid_day}) OVER ({COMPANY_DAYS} {ALL_ROWS})")
-    ).withColumns(columns(still_pending="CASE WHEN data > last_payment THEN book_pending END"))
-
-
-def with_projected_balance(days: DataFrame, today: date) -> DataFrame:
-    """Add ``net_flow`` and ``projected`` to the days from today on with an open installment."""
-    is_due = f"data >= {literal(today)} AND coalesce(book_open_in, book_open_out) IS NOT NULL"
-    net = f"{or_zero('book_open_in')} - {or_zero('book_open_out')}"
-    running = f"sum(net_flow) OVER ({COMPANY_DAYS} {SO_FAR})"
-    return days.withColumns(columns(net_flow=f"CASE WHEN {is_due} THEN {net} END")).withColumns(
-        columns(projected=f"CASE WHEN net_flow IS NOT NULL THEN saldo_atual + {running} END")
-    )
-
-
-def with_anchors(periods: DataFrame, day: str, today: date) -> DataFrame:
-    """Add ``month_anchor`` and ``year_anchor`` to ``with_last_payment`` days or their months.
-
-    Only today's balance is known. An earlier period's anchor is the balance at its end, found by
-    undoing the cash realised since. A later period's is the balance at its start, found by adding
-    what is pending between the last payment and then.
-    """
-
-    def anchor(period: str, current: str) -> str:
-        company = f"PARTITION BY empresa_id ORDER BY {period}"
-        realised = or_zero(f"sum(book_realised) OVER ({company} {ALL_ROWS})")
-        realised_by_then = or_zero(f"sum(book_realised) OVER ({company})")
-        pending_before = or_zero(
-            f"sum(still_pending) OVER ({company} RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-        )
-        return as_total(
-            f"""saldo_atual + CASE
-                WHEN {period} < {current} THEN {realised_by_then} - {realised}
-                WHEN {period} > {current} THEN {pending_before}
-                ELSE 0 END"""
-        )
-
-    numbered = periods.withColumns(columns(_month=month_index(day), _year=f"year({day})"))
-    anchors = columns(
-        month_anchor=anchor("_month", month_index(literal(today))),
-        year_anchor=anchor("_year", str(today.year)),
-    )
-    return numbered.withColumns(anchors).drop("_month", "_year")
+def month_starts(years: range) -> str:
+    """The first day of every month of ``years``."""
+    return month_range(literal(date(years[0], 1, 1)), literal(date(years[-1], 12, 1)))

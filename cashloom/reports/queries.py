@@ -38,7 +38,7 @@ def cash_summary_filtered(spark: SparkSession, data_dir: str, options=COMMERCIAL
 
 def balance_anchors(spark: SparkSession, data_dir: str, options=UNFILTERED) -> DataFrame:
     """Today's balance carried back or forward to each month and year."""
-    return _cash(spark, data_dir, options).monthly_figures("month_anchor", "year_anchor")
+    return _cash(spark, data_dir, options).anchors()
 
 
 def daily_cash_series(spark: SparkSession, data_dir: str, options=UNFILTERED) -> DataFrame:

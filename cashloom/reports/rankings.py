@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from cashloom.functions.expressions import named
-from cashloom.functions.money import percent_of_positive, shares_to_double, total
+from cashloom.functions.money import equal_share, percent_of_positive, shares_to_double, total
 from cashloom.operators.frames import stack
 from cashloom.operators.ranking import top_per_key
 from cashloom.reports.dues import MONTH, due_totals, with_due_month
@@ -39,10 +39,11 @@ def top_expense_categories(
     receivables: DataFrame, payables: DataFrame, count: int = 10
 ) -> DataFrame:
     """The category names with most payables due in each month, against expense and revenue."""
+    summed = f"sum({equal_share('total', 'parts')})"
     categories = (
         split_equally(with_due_month(payables), "nome", "nome", MONTH)
         .groupBy(*MONTH, *named(categoria=f"coalesce(nome, '{NO_CATEGORY}')"))
-        .agg(*named(valor=shares_to_double("sum(share)"), compared="round(sum(share), 6)"))
+        .agg(*named(valor=shares_to_double(summed), compared=f"round({summed}, 6)"))
     )
     return (
         top_per_key(categories, MONTH, ["compared DESC", "categoria"], count)

@@ -6,9 +6,16 @@ from pyspark.sql import DataFrame
 
 from cashloom.functions.dates import day_label, month_start
 from cashloom.functions.expressions import columns, literal, named
-from cashloom.functions.money import as_total, compact_label
-from cashloom.reports import movements
-from cashloom.reports.filters import Selection
+from cashloom.functions.money import as_total, compact_label, or_zero
+from cashloom.functions.statuses import IS_OPEN, signed
+from cashloom.reports.movements import (
+    ALL_ROWS,
+    COMPANY_DAYS,
+    DAY,
+    SO_FAR,
+    company_balances,
+    company_days,
+)
 from cashloom.reports.working_set import WorkingSet
 
 # What the reports show for a company whose projected balance never turns negative.
@@ -17,24 +24,16 @@ NO_FUNDING_LABEL = "Sem previsao"
 
 CHARTED_MONTHS = 6
 
-FIRST_NEGATIVE_DAY = "min(CASE WHEN projected < 0 THEN data END)"
-
-
-def runway_days(funding_date: str, today: date) -> str:
-    """Days from today until funding is needed."""
-    return f"coalesce(datediff({funding_date}, {literal(today)}), {ENDLESS_RUNWAY})"
-
 
 def _days_ahead(books: WorkingSet, today: date) -> DataFrame:
-    ahead = books.ledger.where(f"data_vencimento >= {literal(today)}")
-    days = movements.company_days(
-        movements.installment_movements(ahead, Selection()).selectExpr(
-            *movements.DAY, "book_open_in", "book_open_out"
-        ),
-        movements.company_balances(books.balances),
-        required_days=f"array({literal(today)})",
+    """Today and each later due date. Only due dates have a ``net_flow`` and are ``projected``."""
+    flows = books.ledger.where(f"{IS_OPEN} AND data_vencimento >= {literal(today)}").select(
+        "empresa_id",
+        *named(data="data_vencimento", net_flow=signed(or_zero("nao_pago"), "tipo_evento")),
     )
-    return movements.with_projected_balance(days, today)
+    days = company_days(flows, company_balances(books.balances), f"array({literal(today)})")
+    balance = f"saldo_atual + sum(net_flow) OVER ({COMPANY_DAYS} {SO_FAR})"
+    return days.withColumns(columns(projected=f"if(net_flow IS NULL, NULL, {balance})"))
 
 
 def projected_balance(books: WorkingSet, today: date) -> DataFrame:
@@ -42,21 +41,22 @@ def projected_balance(books: WorkingSet, today: date) -> DataFrame:
     return (
         _days_ahead(books, today)
         .where("net_flow IS NOT NULL")
-        .select(*movements.DAY, *named(net_flow=as_total("net_flow"), saldo=as_total("projected")))
+        .select(*DAY, *named(net_flow=as_total("net_flow"), saldo=as_total("projected")))
     )
 
 
 def cash_runway(books: WorkingSet, today: date) -> DataFrame:
     """The first due date with a negative projected balance, and the days until then."""
+    funding_date = "min(CASE WHEN projected < 0 THEN data END)"
     return (
         _days_ahead(books, today)
         .groupBy("empresa_id")
         .agg(
             *named(
                 saldo_atual="max(saldo_atual)",
-                runway=runway_days(FIRST_NEGATIVE_DAY, today),
-                funding_date=FIRST_NEGATIVE_DAY,
-                funding_label=f"coalesce({day_label(FIRST_NEGATIVE_DAY)}, '{NO_FUNDING_LABEL}')",
+                runway=f"coalesce(datediff({funding_date}, {literal(today)}), {ENDLESS_RUNWAY})",
+                funding_date=funding_date,
+                funding_label=f"coalesce({day_label(funding_date)}, '{NO_FUNDING_LABEL}')",
             )
         )
     )
@@ -71,7 +71,7 @@ def month_end_balances(projected: DataFrame) -> DataFrame:
         .withColumns(
             columns(
                 month_number=f"row_number() OVER ({company})",
-                lowest=f"min(lowest) OVER ({company} {movements.ALL_ROWS})",
+                lowest=f"min(lowest) OVER ({company} {ALL_ROWS})",
             )
         )
         .where("lowest < 0")
@@ -84,7 +84,7 @@ def balance_headline(books: WorkingSet) -> DataFrame:
     """Each company's balance and the day of its last payment, with their display texts."""
     last_payments = books.realised.groupBy("empresa_id").agg(*named(last_payment="max(data_fluxo)"))
     return (
-        movements.company_balances(books.balances)
+        company_balances(books.balances)
         .join(last_payments, "empresa_id", "left")
         .selectExpr(
             "empresa_id",

@@ -4,26 +4,16 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from cashloom.functions.dates import month_range, month_start, months_of_year
+from cashloom.functions.dates import month_index, month_start, months_of_year
 from cashloom.functions.expressions import columns, literal, named
 from cashloom.functions.lists import present_values
 from cashloom.functions.money import as_total, or_zero, total
 from cashloom.functions.statuses import IS_EXPENSE, IS_PENDING, IS_REVENUE
 from cashloom.operators.frames import lookup, stack
 from cashloom.reports.filters import in_period, in_years
-from cashloom.reports.movements import (
-    ALL_ROWS,
-    SO_FAR,
-    company_days,
-    with_anchors,
-    with_last_payment,
-    with_projected_balance,
-)
-from cashloom.reports.runway import FIRST_NEGATIVE_DAY, runway_days
+from cashloom.reports.movements import ALL_ROWS, COMPANY_DAYS, SO_FAR, company_days, month_starts
 from cashloom.reports.working_set import WorkingSet
 
-HORIZON_MONTHS = 4
-
 AFTER_LAST_PAYMENT = "last_payment IS NULL OR data > last_payment"
 
 # A month's realised cash, and the pending amounts that no later payment has overtaken.
@@ -35,124 +25,142 @@ MONTH_FLOWS = {
 }
 
 
-def _expected(direction: str, today: date) -> str:
-    """Aggregate: the cash realised until yesterday plus what is pending from today."""
-    return total(f"if(data < {literal(today)}, realised_{direction}, pending_{direction})")
+def _series_days(
+    movements: DataFrame, balances: DataFrame, years: range, daily: str = "false"
+) -> DataFrame:
+    """Realised and pending movements, each with its company's ``last_payment``.
+
+    Pending amounts keep their day, to be held against that payment; those after it are
+    ``still_pending``. Realised cash is summed on the first of its month, except on ``daily`` days.
+    """
+    day = f"if(book_pending IS NOT NULL OR {daily}, data, {month_start('data')})"
+    counted = movements.where("book_pending IS NOT NULL OR last_payment IS NOT NULL")
+    return (
+        company_days(counted.withColumns(columns(data=day)), balances, month_starts(years))
+        .withColumns(columns(last_payment=f"max(last_payment) OVER ({COMPANY_DAYS} {ALL_ROWS})"))
+        .withColumns(columns(still_pending="if(data > last_payment, book_pending, NULL)"))
+    )
+
+
+def _with_anchors(periods: DataFrame, day: str, today: date) -> DataFrame:
+    """Add ``month_anchor`` and ``year_anchor``.
+
+    Only today's balance is known. An earlier period's anchor is the balance at its end, found by
+    undoing the cash realised since. A later period's is the balance at its start, found by adding
+    what is pending between the last payment and then.
+    """
+
+    def anchor(period: str, current: str) -> str:
+        company = f"PARTITION BY empresa_id ORDER BY {period}"
+        realised = or_zero(f"sum(book_realised) OVER ({company} {ALL_ROWS})")
+        realised_by_then = or_zero(f"sum(book_realised) OVER ({company})")
+        pending_before = or_zero(
+            f"sum(still_pending) OVER ({company} RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+        )
+        return as_total(
+            f"""saldo_atual + CASE
+                WHEN {period} < {current} THEN {realised_by_then} - {realised}
+                WHEN {period} > {current} THEN {pending_before}
+                ELSE 0 END"""
+        )
+
+    numbered = periods.withColumns(columns(_month=month_index(day), _year=f"year({day})"))
+    anchors = columns(
+        month_anchor=anchor("_month", month_index(literal(today))),
+        year_anchor=anchor("_year", str(today.year)),
+    )
+    return numbered.withColumns(anchors).drop("_month", "_year")
 
 
 def _series_columns(anchor: str, line: str) -> dict[str, str]:
     """Money in, money out and a balance line that meets the anchor where realised cash ends."""
-    realised = f"{or_zero('realised_in')} - {or_zero('realised_out')}"
-    money_in = f"{or_zero('realised_in')} + {or_zero('counted_in')}"
-    money_out = f"{or_zero('realised_out')} + {or_zero('counted_out')}"
-    opening = f"{anchor} - sum({realised}) OVER ({line} {ALL_ROWS})"
+    money_in, money_out = "(realised_in + counted_in)", "(realised_out + counted_out)"
+    opening = f"{anchor} - sum(realised_in - realised_out) OVER ({line} {ALL_ROWS})"
     return {
         "entradas": as_total(money_in),
         "saidas": as_total(money_out),
-        "saldo": as_total(f"{opening} + sum({money_in} - ({money_out})) OVER ({line} {SO_FAR})"),
+        "saldo": as_total(f"{opening} + sum({money_in} - {money_out}) OVER ({line} {SO_FAR})"),
     }
 
 
-def cash_months(movements: DataFrame, balances: DataFrame, today: date, years: range) -> DataFrame:
-    """Every monthly cash figure, for each company with a balance and each month of ``years``.
-
-    All steps after the daily sums share one partitioning by company. The reports select from
-    this frame, and Spark prunes the sums and windows that a report does not use.
-    """
-    required = month_range(literal(date(years[0], 1, 1)), literal(date(years[-1], 12, 1)))
-    days = with_last_payment(company_days(movements, balances, required))
-    ahead, overdue = f"data >= {literal(today)}", f"data < {literal(today)}"
+def anchored_months(
+    movements: DataFrame, balances: DataFrame, today: date, years: range
+) -> DataFrame:
+    """The flows and balance anchors of each company with a balance, for each month of ``years``."""
     months = (
-        with_projected_balance(days, today)
+        _series_days(movements, balances, years)
         .groupBy("empresa_id", *named(month_start=month_start("data")))
         .agg(
             *named(
                 **MONTH_FLOWS,
                 saldo_atual="max(saldo_atual)",
                 last_payment="max(last_payment)",
-                entradas=_expected("in", today),
-                saidas=_expected("out", today),
-                ahead_in=total("open_in", where=ahead),
-                ahead_out=total("open_out", where=ahead),
-                overdue_in=total("book_open_in", where=overdue),
-                overdue_out=total("book_open_out", where=overdue),
                 book_realised="sum(book_realised)",
                 still_pending="sum(still_pending)",
-                first_negative_day=FIRST_NEGATIVE_DAY,
             )
         )
     )
-    company = "PARTITION BY empresa_id ORDER BY month_start"
-    figures = months.withColumns(
-        columns(
-            liquido="entradas - saidas",
-            rec_aberto=f"sum(ahead_in) OVER ({company} {SO_FAR})",
-            des_aberto=f"sum(ahead_out) OVER ({company} {SO_FAR})",
-            rec_realizado="realised_in",
-            des_realizado="realised_out",
-            cr_vencidas=f"sum(overdue_in) OVER ({company} {ALL_ROWS})",
-            cp_vencidas=f"sum(overdue_out) OVER ({company} {ALL_ROWS})",
-            funding_date=f"min(first_negative_day) OVER ({company} {ALL_ROWS})",
-        )
-    ).withColumns(columns(runway=runway_days("funding_date", today)))
-    return with_anchors(figures, "month_start", today).where(
+    return _with_anchors(months, "month_start", today).where(
         in_years("month_start", years[0], years[-1])
     )
 
 
 def monthly_series(months: DataFrame) -> DataFrame:
-    """Money in, money out and the month-end balance from ``cash_months``, year by year."""
+    """Money in, money out and the month-end balance from ``anchored_months``, year by year."""
     line = "PARTITION BY empresa_id, year(month_start) ORDER BY month_start"
     return months.select(
         "empresa_id", "month_start", *named(**_series_columns("year_anchor", line))
     )
 
 
-def daily_series(movements: DataFrame, balances: DataFrame, today: date, year: int) -> DataFrame:
-    """Money in, money out and the balance on every day of a year, month by month.
+def active_days(movements: DataFrame, balances: DataFrame, today: date, year: int) -> DataFrame:
+    """A year's daily series, month by month, on the first of each month and the days that move.
 
-    Pending amounts count only after the last payment of their own month. The rows also carry
-    their ``month_start`` and ``month_anchor``.
+    A row's balance holds ``until`` the day before the next row; it also has its ``month_start``
+    and ``month_anchor``. Pending amounts count only after the last payment of their own month.
     """
-    required = f"sequence({literal(date(year, 1, 1))}, {literal(date(year, 12, 31))})"
-    days = with_last_payment(company_days(movements, balances, required))
+    in_year = in_period("data", year)
+    days = _series_days(movements, balances, range(year, year + 1), daily=in_year)
     line = "PARTITION BY empresa_id, month_start ORDER BY data"
-    paid_day = "CASE WHEN realised_in IS NOT NULL THEN data END"
+    last_payment = f"max(if(realised_in IS NULL, NULL, data)) OVER ({line} {ALL_ROWS})"
     return (
-        with_anchors(days, "data", today)
-        .where(in_period("data", year))
+        _with_anchors(days, "data", today)
+        .where(in_year)
         .withColumns(columns(month_start=month_start("data")))
-        .withColumns(columns(last_payment=f"max({paid_day}) OVER ({line} {ALL_ROWS})"))
+        .withColumns(columns(last_payment=last_payment))
         .withColumns(
             columns(
-                counted_in=f"CASE WHEN {AFTER_LAST_PAYMENT} THEN pending_in END",
-                counted_out=f"CASE WHEN {AFTER_LAST_PAYMENT} THEN pending_out END",
+                realised_in=or_zero("realised_in"),
+                realised_out=or_zero("realised_out"),
+                counted_in=f"if({AFTER_LAST_PAYMENT}, {or_zero('pending_in')}, 0)",
+                counted_out=f"if({AFTER_LAST_PAYMENT}, {or_zero('pending_out')}, 0)",
             )
         )
         .select(
             "empresa_id",
             "data",
-            *named(**_series_columns("month_anchor", line)),
             "month_start",
             "month_anchor",
+            *named(
+                **_series_columns("month_anchor", line),
+                until=f"coalesce(lead(data) OVER ({line}) - 1, last_day(data))",
+            ),
         )
     )
 
 
-def horizon_projection(movements: DataFrame, balances: DataFrame, today: date) -> DataFrame:
-    """Expected net cash of today's month and the next three, each month on its own."""
-    first = literal(today.replace(day=1))
-    last = f"last_day(add_months({first}, {HORIZON_MONTHS - 1}))"
-    required = balances.selectExpr(
-        "empresa_id", "saldo_atual", f"explode({month_range(first, last)}) AS data"
-    )
-    net = f"{_expected('in', today)} - {_expected('out', today)}"
+def fill_silent_days(days: DataFrame) -> DataFrame:
+    """Every day of ``active_days``. The silent days, which are most, are made after all shuffles."""
     return (
-        stack(movements.where(f"data BETWEEN {first} AND {last}"), required)
-        .groupBy("empresa_id", *named(month_start=month_start("data")))
-        .agg(*named(liquido=net, has_balance="count(saldo_atual) > 0"))
-        .where("has_balance")
-        .drop("has_balance")
+        days.selectExpr("*", "explode(sequence(0, datediff(until, data))) AS _later")
+        .withColumns(
+            columns(
+                data="date_add(data, _later)",
+                entradas="if(_later = 0, entradas, 0)",
+                saidas="if(_later = 0, saidas, 0)",
+            )
+        )
+        .drop("until", "_later")
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from cashloom.functions.expressions import named
 from cashloom.functions.lists import filled_values
-from cashloom.functions.money import equal_share, or_zero
+from cashloom.functions.money import equal_share, or_zero, ratio
 from cashloom.functions.statuses import IS_EXPENSE, IS_REVENUE
 from cashloom.operators.frames import lookup
 
@@ -14,15 +14,18 @@ CATEGORY = ("empresa_id", "categoria_id")
 
 
 def split_equally(installments: DataFrame, field: str, name: str, keep: Sequence[str]) -> DataFrame:
-    """One ``share`` of the total for each category whose ``field`` is filled, shown as ``name``.
+    """One row for each category whose ``field`` is filled, shown as ``name``.
 
-    An installment without such a category keeps its whole total under a null ``name``.
+    The row stands for the installment's ``total`` divided by its number of ``parts``. An
+    installment without such a category keeps its whole total under a null ``name``.
     """
-    return (
-        installments.selectExpr(*keep, "total", f"{filled_values('categorias', field)} AS parts")
-        .selectExpr("*", f"{equal_share('total', 'array_size(parts)')} AS share")
-        .selectExpr("*", f"explode_outer(parts) AS {name}")
-        .drop("total", "parts")
+    return installments.selectExpr(
+        *keep, "total", f"{filled_values('categorias', field)} AS filled"
+    ).selectExpr(
+        *keep,
+        "total",
+        "greatest(array_size(filled), 1) AS parts",
+        f"explode_outer(filled) AS {name}",
     )
 
 
@@ -42,7 +45,7 @@ def category_shares(ledger: DataFrame, categories: DataFrame) -> DataFrame:
         "tipo_evento",
         "id",
         "categoria_id",
-        "CAST(share AS DOUBLE) AS valor",
+        f"{ratio(or_zero('total'), 'parts')} AS valor",
         "dre_grupo",
         "dre_subgrupo",
         "entrada_dre",
@@ -50,15 +53,19 @@ def category_shares(ledger: DataFrame, categories: DataFrame) -> DataFrame:
 
 
 def category_totals(ledger: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The exact ``revenue`` and ``expense`` shares of each category and the columns ``by``."""
+    """A few rows per category and columns ``by`` that add up to its ``revenue`` and ``expense``.
+
+    Totals with the same number of parts are summed first and divided once, which is both faster
+    and more exact than summing their shares.
+    """
     return (
         split_equally(ledger, "id", "categoria_id", ["empresa_id", "tipo_evento", *by])
-        .groupBy(*CATEGORY, *by)
-        .agg(
-            *named(
-                revenue=or_zero(f"sum(CASE WHEN {IS_REVENUE} THEN share END)"),
-                expense=or_zero(f"sum(CASE WHEN {IS_EXPENSE} THEN share END)"),
-            )
+        .groupBy(*CATEGORY, *by, "tipo_evento", "parts")
+        .agg(*named(share=equal_share("sum(total)", "parts")))
+        .select(
+            *CATEGORY,
+            *by,
+            *named(revenue=f"if({IS_REVENUE}, share, 0)", expense=f"if({IS_EXPENSE}, share, 0)"),
         )
     )
 

@@ -8,6 +8,9 @@ from cashloom.operators.frames import evaluate_once
 from cashloom.operators.ranking import first_per_key
 from cashloom.settings import COMPANY
 
+SAVE_STAMP = ("empresa_id", "atualizado_em", "versao_id")
+NEWEST_SAVE_FIRST = ("atualizado_em DESC", "versao_id DESC")
+
 SAVED_PROJECTION = (
     "STRUCT<id: STRING, nome: STRING, tipo: STRING, data_ini: STRING, data_fim: STRING, "
     "valor_mensal: VARIANT>"
@@ -16,7 +19,7 @@ SAVED_PROJECTION = (
 
 def latest_saves(saves: DataFrame) -> DataFrame:
     """Each company's newest save; the greater version wins between saves of one instant."""
-    return first_per_key(saves, COMPANY, ["atualizado_em DESC", "versao_id DESC"])
+    return first_per_key(saves, COMPANY, NEWEST_SAVE_FIRST)
 
 
 def _saved_list(text: str) -> str:
@@ -35,8 +38,7 @@ def read_documents(saves: DataFrame) -> DataFrame:
     projections = variants.objects_in("listed", SAVED_PROJECTION)
     exclusions = f"sort_array(array_distinct({variants.texts_in('excluded')}))"
     return parsed.select(
-        "empresa_id",
-        "versao_id",
+        *SAVE_STAMP,
         *named(
             defaulted=f"NOT ({variants.is_list('listed')} AND {variants.is_list('excluded')})",
             renovacao_ativa="defaulted OR renovacao_ativa",
@@ -53,4 +55,4 @@ def current_scenarios(saves: DataFrame) -> DataFrame:
 
 def excluded_contracts(scenarios: DataFrame) -> DataFrame:
     """One row for each company and ``id_contrato`` that its scenario leaves out of renewal."""
-    return scenarios.selectExpr("empresa_id", "explode(contratos_excluidos) AS id_contrato")
+    return scenarios.selectExpr(*SAVE_STAMP, "explode(contratos_excluidos) AS id_contrato")

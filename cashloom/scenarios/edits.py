@@ -1,7 +1,7 @@
 """Edits on top of a saved scenario, as changes of which the last one for each target stands.
 
-A change names its target, says whether the target is ``present`` afterwards, and has the
-``editado_em`` and ``edicao_id`` of its edit; both are null for what the scenario itself holds.
+A change names its target, says whether the target is ``present`` afterwards, and is stamped with
+the edit that made it, or else with the save that holds the target. Edits come after all saves.
 Removals are kept as changes too, so that an older edit which arrives late cannot undo them.
 """
 
@@ -11,7 +11,7 @@ from cashloom.functions.dates import month_start
 from cashloom.functions.expressions import columns
 from cashloom.operators.frames import stack
 from cashloom.operators.ranking import first_per_key
-from cashloom.scenarios.documents import excluded_contracts
+from cashloom.scenarios.documents import NEWEST_SAVE_FIRST, SAVE_STAMP, excluded_contracts
 from cashloom.scenarios.projections import FORM_FIELDS, PROBLEM, saved_projections
 
 SAVE = "salvar"
@@ -20,7 +20,7 @@ EXCLUDE = "excluir_contrato"
 INCLUDE = "incluir_contrato"
 
 EDIT_STAMP = ("editado_em", "edicao_id")
-LAST_EDIT_FIRST = tuple(f"{column} DESC NULLS LAST" for column in EDIT_STAMP)
+LAST_CHANGE_FIRST = ("editado_em DESC NULLS LAST", "edicao_id DESC", *NEWEST_SAVE_FIRST)
 
 
 def _checked_forms(edits: DataFrame) -> DataFrame:
@@ -40,7 +40,7 @@ def projection_changes(scenarios: DataFrame, edits: DataFrame) -> DataFrame:
         f"acao = '{REMOVE}' OR (acao = '{SAVE}' AND reason IS NULL)"
     )
     return stack(
-        saved.selectExpr("empresa_id", "id", *FORM_FIELDS, "place", "true AS present"),
+        saved.selectExpr(*SAVE_STAMP, "id", *FORM_FIELDS, "place", "true AS present"),
         accepted.selectExpr(
             "empresa_id", "alvo_id AS id", *FORM_FIELDS, *EDIT_STAMP, f"acao = '{SAVE}' AS present"
         ),
@@ -49,7 +49,7 @@ def projection_changes(scenarios: DataFrame, edits: DataFrame) -> DataFrame:
 
 def last_projection_changes(changes: DataFrame) -> DataFrame:
     """The deciding change of each projection. Of an id saved twice, the later place stands."""
-    return first_per_key(changes, ["empresa_id", "id"], [*LAST_EDIT_FIRST, "place DESC"])
+    return first_per_key(changes, ["empresa_id", "id"], [*LAST_CHANGE_FIRST, "place DESC"])
 
 
 def exclusion_changes(scenarios: DataFrame, edits: DataFrame) -> DataFrame:
@@ -64,4 +64,4 @@ def exclusion_changes(scenarios: DataFrame, edits: DataFrame) -> DataFrame:
 
 def last_exclusion_changes(changes: DataFrame) -> DataFrame:
     """The deciding change of each contract."""
-    return first_per_key(changes, ["empresa_id", "id_contrato"], LAST_EDIT_FIRST)
+    return first_per_key(changes, ["empresa_id", "id_contrato"], LAST_CHANGE_FIRST)

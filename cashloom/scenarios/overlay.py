@@ -5,10 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from cashloom.functions.expressions import columns, literal, named
-from cashloom.functions.money import as_total, or_zero, ratio, total
+from cashloom.functions.money import as_total, ratio, total
 from cashloom.operators.frames import stack
 from cashloom.reports.dues import MONTH
 from cashloom.reports.movements import ALL_ROWS, SO_FAR
+from cashloom.reports.series import fill_silent_days
 
 
 def monthly_extras(manual: DataFrame, renewals: DataFrame) -> DataFrame:
@@ -70,32 +71,28 @@ def months_with_extras(series: DataFrame, extras: DataFrame, today: date) -> Dat
     )
 
 
-def days_with_extras(anchored_days: DataFrame, extras: DataFrame, today: date) -> DataFrame:
+def days_with_extras(active_days: DataFrame, extras: DataFrame, today: date) -> DataFrame:
     """The daily series with each month's extras spread evenly over its days after today.
 
     On those days the balance runs on from today's, or from the anchor in a later month.
     """
-    line = "PARTITION BY empresa_id, month_start ORDER BY data"
+    line = f"OVER (PARTITION BY empresa_id, month_start ORDER BY data {SO_FAR})"
     ahead = f"data > {literal(today)}"
-    todays_balance = f"max(if(data = {literal(today)}, saldo, NULL)) OVER ({line} {ALL_ROWS})"
-    days = _with_extras(anchored_days, extras).withColumns(
-        columns(
-            changed=f"{ahead} AND (extra_ent > 0 OR extra_sai > 0)",
-            days_ahead=f"count_if({ahead}) OVER ({line} {ALL_ROWS})",
-            days_so_far=f"count_if({ahead}) OVER ({line} {SO_FAR})",
-            opening=f"coalesce({todays_balance}, month_anchor)",
-            net_so_far=f"sum(if({ahead}, entradas - saidas, 0)) OVER ({line} {SO_FAR})",
-        )
-    )
+    opening = f"coalesce(last(if({ahead}, NULL, saldo), true) {line}, month_anchor)"
+    carried = f"{opening} + sum(if({ahead}, entradas - saidas, 0)) {line}"
+    days = fill_silent_days(_with_extras(active_days.withColumns(columns(carried=carried)), extras))
+
+    changed = f"{ahead} AND (extra_ent > 0 OR extra_sai > 0)"
+    eve = f"greatest({literal(today)}, month_start - 1)"
 
-    def spread(extra: str) -> str:
-        return or_zero(f"CASE WHEN changed THEN {ratio(extra, 'days_ahead')} END")
+    def per_day(extra: str) -> str:
+        return f"if({changed}, {ratio(extra, f'datediff(last_day(data), {eve})')}, 0)"
 
-    extras_so_far = spread("(extra_ent - extra_sai) * days_so_far")
+    extras_so_far = f"{per_day('extra_ent - extra_sai')} * datediff(data, {eve})"
     return days.selectExpr(
         "empresa_id",
         "data",
-        f"entradas + {spread('extra_ent')} AS entradas",
-        f"saidas + {spread('extra_sai')} AS saidas",
-        f"if(changed, opening + net_so_far, saldo) + {extras_so_far} AS saldo",
+        f"entradas + {per_day('extra_ent')} AS entradas",
+        f"saidas + {per_day('extra_sai')} AS saidas",
+        f"if({changed}, carried, saldo) + {extras_so_far} AS saldo",
     )

@@ -13,6 +13,7 @@ from cashloom.functions.dates import (
 )
 from cashloom.functions.expressions import columns, named
 from cashloom.functions.money import TOTAL, total
+from cashloom.scenarios.documents import SAVE_STAMP
 
 MONEY_IN = "entrada"
 MONEY_OUT = "saida"
@@ -31,8 +32,8 @@ END"""
 
 def saved_projections(scenarios: DataFrame) -> DataFrame:
     """One typed row for each projection, valid or not, with its dates moved to month starts."""
-    return scenarios.selectExpr("empresa_id", "posexplode(projections) AS (index, saved)").select(
-        "empresa_id",
+    return scenarios.selectExpr(*SAVE_STAMP, "posexplode(projections) AS (index, saved)").select(
+        *SAVE_STAMP,
         *named(
             place="index + 1",
             id="saved.id",

@@ -63,8 +63,7 @@ class ScenarioReport:
 
     def daily_series(self) -> DataFrame:
         """The daily series with the scenario's extras."""
-        days = self._cash.anchored_daily_series()
-        return overlay.days_with_extras(days, self._extras, self._today)
+        return overlay.days_with_extras(self._cash.active_days(), self._extras, self._today)
 
     def horizon_projection(self) -> DataFrame:
         """The four-month projection with the scenario's extras."""

@@ -20,6 +20,8 @@ RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # JSON that repeats a key is valid; its last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # Staged JSON is always read back whole, so splitting it into columns would only cost time.
+    "spark.sql.variant.inferShreddingSchema": "false",
     # No row is ever too late for the streams, so their state has to live on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

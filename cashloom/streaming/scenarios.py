@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame
 
-from cashloom.scenarios.documents import latest_saves, read_documents
+from cashloom.scenarios.documents import NEWEST_SAVE_FIRST, SAVE_STAMP, latest_saves, read_documents
 from cashloom.scenarios.projections import manual_series, saved_projections
 from cashloom.streaming.job import BATCH, StreamJob
 
 
 def _months_of_newest_save(months: DataFrame) -> DataFrame:
-    newest = f"PARTITION BY empresa_id ORDER BY atualizado_em DESC, versao_id DESC, {BATCH}"
+    newest = f"PARTITION BY empresa_id ORDER BY {', '.join(NEWEST_SAVE_FIRST)}, {BATCH}"
     return months.selectExpr("*", f"rank() OVER ({newest}) AS age").where("age = 1").drop("age")
 
 
@@ -28,8 +28,7 @@ class ScenarioTotals(StreamJob):
         """
         saves = latest_saves(batch)
         series = manual_series(saved_projections(read_documents(saves)))
-        stamps = saves.select("empresa_id", "atualizado_em", "versao_id", BATCH)
-        return {"months": stamps.join(series, "empresa_id", "left")}
+        return {"months": saves.select(*SAVE_STAMP, BATCH).join(series, "empresa_id", "left")}
 
     def result(self) -> DataFrame:
         """One row for each company and month that a projection covers."""
