@@ -1,6 +1,8 @@
 """Comparing results with their SQL definitions, regardless of row order."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -18,6 +20,13 @@ def connect(data_dir) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text; the final one if the frame has been collected."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain()
+    return text.getvalue()
+
+
 def _plain(value):
     if isinstance(value, dict):
         value = list(value.values())
@@ -50,9 +59,11 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def assert_as_defined(result: DataFrame, name: str, data_dir) -> None:
-    """The result has the columns and rows that its SQL definition gives on the same tables."""
+def assert_as_defined(result: DataFrame, name: str, data_dir) -> int:
+    """The result has the columns and rows that its SQL definition gives; returns how many rows."""
     with connect(data_dir) as connection:
         expected = connection.sql(sql_definition(name))
         assert result.columns == expected.columns
-        assert_same_rows(result, expected.fetchall())
+        rows = expected.fetchall()
+    assert_same_rows(result, rows)
+    return len(rows)
