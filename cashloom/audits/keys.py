@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from cashloom.functions.expressions import named
 from cashloom.operators.frames import stack
+from cashloom.session import materialize
 
 KEYED_TABLES = (
     "contas_receber",
@@ -17,26 +18,28 @@ KEYED_TABLES = (
     "centros_custo",
 )
 
-# JSON tells null from empty and keeps the order of lists; times need their microseconds.
-ROW_DIGEST = (
-    "unhex(sha2(to_json(struct(*), map('timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS')), 256))"
-)
+# A row as text that is equal only for equal rows, given times down to their microseconds.
+ROW_TEXT = "to_json(struct(*), map('timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS'))"
 
 
 def repeated_ids(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The ids with several rows in a table, and how many different ``versions`` these are.
 
-    Rows are compared by their SHA-256 digest, so that no long text or list is shuffled.
+    A first pass reads only the ids, so that whole rows are compared just for the few repeated ones.
     """
-    digests = (
-        table.where("id IS NOT NULL").selectExpr(
-            f"'{name}' AS table_name", "empresa_id", "id", f"{ROW_DIGEST} AS digest"
+    key = ["empresa_id", "id"]
+    ids = (rows.selectExpr(f"'{name}' AS table_name", *key) for name, rows in tables.items())
+    repeated = materialize(
+        stack(*ids).where("id IS NOT NULL").groupBy("table_name", *key).count().where("count > 1")
+    )
+    suspects = (
+        rows.join(repeated.where(f"table_name = '{name}'"), key, "left_semi").selectExpr(
+            f"'{name}' AS table_name", *key, f"{ROW_TEXT} AS content"
         )
-        for name, table in tables.items()
+        for name, rows in tables.items()
     )
     return (
-        stack(*digests)
-        .groupBy("table_name", "empresa_id", "id")
-        .agg(*named(row_count="count(*)", versions="count(DISTINCT digest)"))
-        .where("row_count > 1")
+        stack(*suspects)
+        .groupBy("table_name", *key)
+        .agg(*named(row_count="count(*)", versions="count(DISTINCT content)"))
     )

@@ -1,11 +1,13 @@
 """The integrity checks, run on a folder of raw tables."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cashloom.audits.keys import KEYED_TABLES, repeated_ids
 from cashloom.audits.links import dangling_references
 from cashloom.audits.reconciliation import unreconciled_installments
-from cashloom.settings import DEFAULT_TODAY, ExtractionSettings
+from cashloom.settings import DEFAULT_SETTINGS, DEFAULT_TODAY
 from cashloom.sources.tables import RawTables
 from cashloom.star.installments import payment_candidates, recent_installments
 from cashloom.star.payments import payment_fact
@@ -23,9 +25,11 @@ def reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return dangling_references(RawTables(spark, data_dir))
 
 
-def payment_reconciliation(spark: SparkSession, data_dir: str, today=DEFAULT_TODAY) -> DataFrame:
+def payment_reconciliation(
+    spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY
+) -> DataFrame:
     """Followed-up installments whose paid amount disagrees with their payments."""
-    raw, days = RawTables(spark, data_dir), ExtractionSettings().follow_up_days
+    raw, days = RawTables(spark, data_dir), DEFAULT_SETTINGS.follow_up_days
     recent = recent_installments(
         raw["contas_receber"], raw["contas_pagar"], per_company(today), days
     )

@@ -21,7 +21,7 @@ from cashloom.reports.statement import StatementReport
 from cashloom.reports.working_set import RawWorkingSet, load_working_set
 from cashloom.scenarios.report import ScenarioReport
 from cashloom.session import build_session
-from cashloom.settings import OPTIONAL_SOURCES, ExtractionSettings, ReportOptions
+from cashloom.settings import DEFAULT_SETTINGS, OPTIONAL_SOURCES, ExtractionSettings, ReportOptions
 from cashloom.sources import files
 from cashloom.sources.jdbc import DatabaseServing, JdbcDatabase
 from cashloom.sources.serving import DEFAULT_SCHEMA, ParquetServing, ServingStore
@@ -195,7 +195,7 @@ def _add_switches(parser: Parser) -> None:
 
 
 def _add_extraction(parser: Parser) -> None:
-    defaults = ExtractionSettings()
+    defaults = DEFAULT_SETTINGS
     parser.add_argument("--lookback-years", type=int, default=defaults.lookback_years)
     parser.add_argument("--lookahead-years", type=int, default=defaults.lookahead_years)
     parser.add_argument("--follow-up-months", type=int, default=defaults.follow_up_months)

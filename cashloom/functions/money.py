@@ -72,6 +72,12 @@ def compact_label(amount: str) -> str:
         ELSE {brazilian_number(size, 2)} END"""
 
 
+def percent_label(percentage: str, decimals: int, missing: str, plus: str = "") -> str:
+    """A percentage such as '-12.5%', halves to even, or the text ``missing`` for null."""
+    size = f"bround(CAST(abs({percentage}) AS DECIMAL(38,9)), {decimals})"
+    return f"coalesce(if({percentage} < 0, '-', '{plus}') || {size} || '%', '{missing}')"
+
+
 def whole_reais_label(amount: str) -> str:
     """An amount without sign or cents, halves to even: 'R$ 1.234'."""
     whole = f"bround(CAST(abs({amount}) AS DECIMAL(38,6)), 0)"

@@ -3,6 +3,8 @@
 from cashloom.functions.money import AMOUNT, read_amount
 
 ANY_OBJECT = "STRUCT<>"
+FIELDS = "MAP<STRING, VARIANT>"
+
 END_MARK = "end of document"
 
 # A bare None outside quotes, together with everything since the previous one.
@@ -30,7 +32,8 @@ def _with_end_mark(text: str) -> str:
 
 def _before_end_mark(parsed: str) -> str:
     ends_there = f"try_variant_get(pair, '$[1]', 'STRING') = '{END_MARK}'"
-    return f"transform(array({parsed}), pair -> if({ends_there}, variant_get(pair, '$[0]'), NULL))[0]"
+    head = f"if({ends_there}, variant_get(pair, '$[0]'), NULL)"
+    return f"transform(array({parsed}), pair -> {head})[0]"
 
 
 def field(value: str, path: str, data_type: str = "VARIANT") -> str:
@@ -60,13 +63,13 @@ def is_list(value: str) -> str:
 
 def fields_of(value: str) -> str:
     """The fields of an object as a map; null for other values."""
-    return read_as(value, "MAP<STRING, VARIANT>")
+    return read_as(value, FIELDS)
 
 
-def objects_in(value: str, struct: str = ANY_OBJECT) -> str:
-    """The objects of a list, or a lone object, as structs. Anything else gives none."""
-    listed = read_as(value, f"ARRAY<{struct}>")
-    return f"array_compact(coalesce({listed}, array({read_as(value, struct)})))"
+def objects_in(value: str, data_type: str = ANY_OBJECT) -> str:
+    """The objects of a list, or a lone object, as structs or maps. Anything else gives none."""
+    listed = read_as(value, f"ARRAY<{data_type}>")
+    return f"array_compact(coalesce({listed}, array({read_as(value, data_type)})))"
 
 
 def texts_in(value: str) -> str:

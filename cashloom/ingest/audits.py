@@ -101,7 +101,7 @@ def transfer_window_outcomes(responses: DataFrame, settings: ExtractionSettings)
             "window_start",
             "window_end",
             *named(
-                outcome="CASE WHEN failed THEN 'failed' WHEN NOT failed THEN 'ok' ELSE 'missing' END",
+                outcome="if(failed IS NULL, 'missing', if(failed, 'failed', 'ok'))",
                 item_count=or_zero("item_count"),
             ),
         )

@@ -1,13 +1,13 @@
 """A batch of landed responses, parsed once and ready to be read resource by resource."""
 
 from collections.abc import Collection
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
 from cashloom.functions.expressions import columns, literals, named
 from cashloom.ingest.items import typed_items
 from cashloom.ingest.responses import (
-    CALL,
     IS_ESSENTIAL,
     REQUEST,
     latest_attempts,
@@ -15,7 +15,7 @@ from cashloom.ingest.responses import (
     untyped_items,
 )
 from cashloom.session import materialize
-from cashloom.settings import RUN, ExtractionSettings
+from cashloom.settings import DEFAULT_SETTINGS, RUN, ExtractionSettings
 from cashloom.sources.schemas import RESOURCE_FIELDS
 
 # The raw table that holds, as JSON text, the items of resources without a schema.
@@ -32,7 +32,7 @@ class Extraction:
     def __init__(
         self,
         responses: DataFrame,
-        settings: ExtractionSettings = ExtractionSettings(),
+        settings: ExtractionSettings = DEFAULT_SETTINGS,
         only: Collection[str] = (),
         skip_aborted: bool = False,
     ):
@@ -48,24 +48,22 @@ class Extraction:
             columns(corpo="if(good, NULL, corpo)", raw_table=raw_table)
         )
         self._pages = materialize(pages.drop("body"), "raw_table")
-        bad_pages = self._pages.where("NOT good")
-        self.failures = materialize(
-            bad_pages.select(*CALL, "raw_table", "resposta_id", "status_http", "corpo")
-        )
+        self.bad_pages = self._pages.where("NOT good")
+        self.failed_requests = materialize(self.bad_pages.select(*REQUEST, "raw_table").distinct())
 
     def without_aborted(self, rows: DataFrame) -> DataFrame:
         """The rows of the runs in which no essential request failed."""
-        return rows.join(self.failures.where(IS_ESSENTIAL), list(RUN), "left_anti")
+        return rows.join(self.failed_requests.where(IS_ESSENTIAL), list(RUN), "left_anti")
 
-    @property
+    @cached_property
     def pages(self) -> DataFrame:
         """The last response to each call of the runs that are processed."""
         return self.without_aborted(self._pages) if self._skip_aborted else self._pages
 
-    @property
+    @cached_property
     def usable_pages(self) -> DataFrame:
         """The pages of the requests that did not fail."""
-        return self.pages.join(self.failures, list(REQUEST), "left_anti")
+        return self.pages.join(self.failed_requests, list(REQUEST), "left_anti")
 
     def runs(self, requesting: str | None = None) -> DataFrame:
         """The runs that are processed, or those among them that asked for one resource."""
@@ -91,7 +89,8 @@ def request_outcomes(pages: DataFrame) -> DataFrame:
 
 def resource_outcomes(pages: DataFrame) -> DataFrame:
     """The requests, failures and items of each run and resource, and whether the run aborted."""
-    aborted = f"bool_or(failed_requests > 0 AND {IS_ESSENTIAL}) OVER (PARTITION BY {', '.join(RUN)})"
+    run = f"PARTITION BY {', '.join(RUN)}"
+    aborted = f"bool_or(failed_requests > 0 AND {IS_ESSENTIAL}) OVER ({run})"
     return (
         request_outcomes(pages)
         .groupBy(*RUN, "recurso")

@@ -4,57 +4,47 @@ from pyspark.sql import DataFrame
 
 from cashloom.functions import variants
 from cashloom.functions.expressions import named
-from cashloom.ingest.extraction import Extraction
-from cashloom.ingest.responses import untyped_items
-from cashloom.operators.frames import stack
-from cashloom.session import materialize
 from cashloom.settings import RUN
 
-SOURCE = (*RUN, "recurso")
-LEVELS_PER_PASS = 4
+NODE = f"STRUCT<path: STRING, fields: {variants.FIELDS}>"
 
 
-def _descend(nodes: DataFrame) -> DataFrame:
-    """Replace each object by its fields. Other values stay, and nulls and empty objects go."""
-    return (
-        nodes.selectExpr("*", f"{variants.fields_of('value')} AS fields")
-        .selectExpr(
-            *SOURCE, "path", "items", "fields IS NULL AS is_leaf", "explode_outer(fields)"
-        )
-        .where("is_leaf OR (key IS NOT NULL AND NOT is_variant_null(value))")
-        .selectExpr(*SOURCE, "concat_ws('.', path, key) AS path", "items", "value")
-    )
-
+def _value_paths(item: str) -> str:
+    """The distinct dotted paths at which an object, given as a map, holds a value.
 
-def field_profile(extraction: Extraction) -> DataFrame:
+    A node is a path with the ``fields`` of the object there, or with null for any other value. One
+    step replaces each object by its fields. Three nested loops of ten repeat it down to the 1,000
+    levels that the JSON parser accepts, and a loop is skipped as soon as no object is left.
+    """
+    children = f"""transform(
+        filter(map_entries(node.fields), child -> NOT is_variant_null(child.value)),
+        child -> struct(
+            concat_ws('.', node.path, child.key) AS path,
+            {variants.fields_of("child.value")} AS fields))"""
+    opened = f"flatten(transform(walk.nodes, node -> coalesce({children}, array(node))))"
+    step = f"""if(exists(walk.nodes, node -> node.fields IS NOT NULL),
+        struct(false AS done, {opened} AS nodes), struct(true AS done, walk.nodes AS nodes))"""
+
+    start = f"struct(false AS done, CAST(array(struct(NULL, {item})) AS ARRAY<{NODE}>) AS nodes)"
+    for origin in ("walk", "walk", start):
+        step = f"aggregate(sequence(1, 10), {origin}, (walk, _) -> if(walk.done, walk, {step}))"
+    return f"array_distinct({step}.nodes.path)"
+
+
+def field_profile(pages: DataFrame) -> DataFrame:
     """For each resource and dotted field path: the items and runs with a value, and since when.
 
-    Each pass opens a few levels of objects and counts the values that it reaches. Objects that
-    lie deeper go into the next pass, so there is no limit to the depth.
+    Items of the same shape are counted together before their paths become rows.
     """
-    nodes = extraction.usable_pages.selectExpr(
-        *SOURCE,
-        "CAST(NULL AS STRING) AS path",
-        "1L AS items",
-        f"explode({untyped_items('listing')}) AS value",
-    )
-    leaves = []
-    while True:
-        for _ in range(LEVELS_PER_PASS):
-            nodes = _descend(nodes)
-        unopened = f"CASE WHEN {variants.is_object('value')} THEN to_json(value) END"
-        counted = materialize(
-            nodes.groupBy(*SOURCE, "path", *named(unopened=unopened)).agg(*named(items="sum(items)"))
-        )
-        leaves.append(counted.where("unopened IS NULL"))
-        deeper = counted.where("unopened IS NOT NULL")
-        if deeper.isEmpty():
-            break
-        nodes = deeper.selectExpr(*SOURCE, "path", "items", "parse_json(unopened) AS value")
-
+    source = [*RUN, "recurso"]
+    items = variants.objects_in("listing", variants.FIELDS)
     return (
-        stack(*leaves)
-        .groupBy("recurso", *named(column_path="path"))
+        pages.selectExpr(*source, f"explode({items}) AS item")
+        .groupBy(*source, *named(paths=_value_paths("item")))
+        .agg(*named(items="count(*)"))
+        .selectExpr(*source, "items", "explode_outer(paths) AS column_path")
+        .where("column_path IS NOT NULL")
+        .groupBy("recurso", "column_path")
         .agg(
             *named(
                 item_count="sum(items)",

@@ -5,36 +5,44 @@ from pyspark.sql import DataFrame, SparkSession
 from cashloom.ingest import audits
 from cashloom.ingest.extraction import Extraction
 from cashloom.ingest.profile import field_profile
-from cashloom.settings import ExtractionSettings
+from cashloom.settings import DEFAULT_SETTINGS, ExtractionSettings
 from cashloom.sources.tables import RawTables
 
-DEFAULTS = ExtractionSettings()
-
 
 def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return RawTables(spark, data_dir)["respostas_api"]
 
 
-def raw_schema_profile(spark: SparkSession, data_dir: str, settings=DEFAULTS) -> DataFrame:
+def raw_schema_profile(
+    spark: SparkSession, data_dir: str, settings: ExtractionSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The flat columns that each resource's items really have."""
-    return field_profile(Extraction(_responses(spark, data_dir), settings))
+    return field_profile(Extraction(_responses(spark, data_dir), settings).usable_pages)
 
 
-def page_completeness_audit(spark: SparkSession, data_dir: str, settings=DEFAULTS) -> DataFrame:
+def page_completeness_audit(
+    spark: SparkSession, data_dir: str, settings: ExtractionSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Each paged listing against the total that it declares."""
     return audits.page_completeness(_responses(spark, data_dir), settings)
 
 
-def transfer_window_audit(spark: SparkSession, data_dir: str, settings=DEFAULTS) -> DataFrame:
+def transfer_window_audit(
+    spark: SparkSession, data_dir: str, settings: ExtractionSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Each run's yearly transfer windows, and which of them arrived."""
     return audits.transfer_window_outcomes(_responses(spark, data_dir), settings)
 
 
-def payment_fetch_audit(spark: SparkSession, data_dir: str, settings=DEFAULTS) -> DataFrame:
+def payment_fetch_audit(
+    spark: SparkSession, data_dir: str, settings: ExtractionSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """How each run's requests for payments turned out."""
     return audits.payment_fetch_outcomes(_responses(spark, data_dir), settings)
 
 
-def run_to_run_changes(spark: SparkSession, data_dir: str, settings=DEFAULTS) -> DataFrame:
+def run_to_run_changes(
+    spark: SparkSession, data_dir: str, settings: ExtractionSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The installments that appeared, vanished or changed between consecutive runs."""
     return audits.installment_changes(_responses(spark, data_dir), settings)

@@ -20,7 +20,7 @@ def identity_groups(*tables: DataFrame) -> DataFrame:
     of each of its names, which connects the same ids as linking all pairs would.
     """
     name = "nullif(lower(trim(cliente_nome)), '')"
-    mentions = stack(*(table.select("empresa_id", "cliente_id", "cliente_nome") for table in tables))
+    mentions = stack(*(rows.select("empresa_id", "cliente_id", "cliente_nome") for rows in tables))
     aliases = materialize(
         mentions.where("cliente_id IS NOT NULL")
         .selectExpr("empresa_id", "cliente_id AS node", f"{name} AS name")

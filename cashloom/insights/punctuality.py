@@ -14,9 +14,10 @@ from cashloom.star.payments import weighted_flow
 PERCENTILES = (50, 90, 99)
 
 HELD_OUT_MONTHS = 3
-# How many receivables' worth of evidence the next wider late share counts for.
+# How many receivables' worth of evidence the next wider late share counts for. Clients differ
+# a great deal, while companies differ little beyond the clients that they happen to have.
 CLIENT_PRIOR_WEIGHT = 2
-COMPANY_PRIOR_WEIGHT = 50
+COMPANY_PRIOR_WEIGHT = 500
 
 
 def delay_quantiles(payments: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -30,9 +31,8 @@ def delay_quantiles(payments: DataFrame, ledger: DataFrame) -> DataFrame:
         .where("data_vencimento_origem IS NOT NULL")
         .selectExpr("*", f"{sides} AS (tipo_evento, copies)")
         .where("copies > 0")
-        .groupBy(
-            "empresa_id", "tipo_evento", *named(delay="datediff(data_fluxo, data_vencimento_origem)")
-        )
+        .withColumns(columns(delay="datediff(data_fluxo, data_vencimento_origem)"))
+        .groupBy("empresa_id", "tipo_evento", "delay")
         .agg(*named(payments="sum(payment_rows * copies)"))
     )
     group = "PARTITION BY empresa_id, tipo_evento"
@@ -96,7 +96,8 @@ def late_payment_risk(
     clients = training.groupBy("empresa_id", "cliente_id").agg(*counts)
 
     scored = labelled.where(f"data_vencimento >= {scored_from}")
-    scored = lookup(lookup(scored, companies, ["empresa_id"]), clients, ["empresa_id", "cliente_id"])
+    scored = lookup(scored, companies, ["empresa_id"])
+    scored = lookup(scored, clients, ["empresa_id", "cliente_id"])
     return scored.select(
         "empresa_id",
         "id",

@@ -1,10 +1,12 @@
 """The analyses and models, run on a folder of raw tables."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cashloom.insights import categorisation, clients, hierarchy, lapse, punctuality
 from cashloom.insights.revenue_dynamics import churn_movements, trend_forecast
-from cashloom.settings import DEFAULT_TODAY, ExtractionSettings
+from cashloom.settings import DEFAULT_SETTINGS, DEFAULT_TODAY
 from cashloom.sources.tables import RawTables
 from cashloom.star.installments import both_sides
 from cashloom.star.payments import payment_fact
@@ -47,23 +49,29 @@ def revenue_churn_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     return churn_movements(RawTables(spark, data_dir)["vendas"])
 
 
-def revenue_trend_forecast(spark: SparkSession, data_dir: str, today=DEFAULT_TODAY) -> DataFrame:
+def revenue_trend_forecast(
+    spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY
+) -> DataFrame:
     """Each company's linear revenue trend over this month and the next three."""
     return trend_forecast(RawTables(spark, data_dir)["vendas"], today)
 
 
-def late_payment_risk(spark: SparkSession, data_dir: str, today=DEFAULT_TODAY) -> DataFrame:
+def late_payment_risk(spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY) -> DataFrame:
     """The probability that each recent or coming receivable misses its due date."""
-    raw, days = RawTables(spark, data_dir), ExtractionSettings().follow_up_days
+    raw, days = RawTables(spark, data_dir), DEFAULT_SETTINGS.follow_up_days
     payments = payment_fact(raw["baixas"])
     return punctuality.late_payment_risk(raw["contas_receber"], payments, today, days)
 
 
-def contract_lapse_risk(spark: SparkSession, data_dir: str, today=DEFAULT_TODAY) -> DataFrame:
+def contract_lapse_risk(
+    spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY
+) -> DataFrame:
     """The probability that each live contract stops being billed, beside what happened."""
     return lapse.lapse_risk(RawTables(spark, data_dir)["vendas"], today)
 
 
-def category_suggestion(spark: SparkSession, data_dir: str, today=DEFAULT_TODAY) -> DataFrame:
+def category_suggestion(
+    spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY
+) -> DataFrame:
     """A suggested category for each uncategorised or held-out payable."""
     return categorisation.suggest_categories(RawTables(spark, data_dir)["contas_pagar"], today)

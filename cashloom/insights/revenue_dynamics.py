@@ -74,7 +74,8 @@ def trend_forecast(sales: DataFrame, today: date) -> DataFrame:
             )
         )
         .where(f"months >= {MIN_HISTORY_MONTHS}")
-        .selectExpr("*", f"{slope} AS slope", f"explode(sequence(0, {HORIZON_MONTHS - 1})) AS ahead")
+        .withColumns(columns(slope=slope))
+        .selectExpr("*", f"explode(sequence(0, {HORIZON_MONTHS - 1})) AS ahead")
         .selectExpr(
             "empresa_id",
             f"add_months({this_month}, ahead) AS month_start",

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 
 from cashloom.functions.expressions import columns
 
+ANY_NUMBER_OF_PARTITIONS = 1 << 24
+
 
 def stack(*frames: DataFrame) -> DataFrame:
     """All rows of all frames. A column that a frame lacks is null in its rows."""
@@ -18,9 +20,20 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
     Adaptive execution broadcasts ``table`` if it measures small. Otherwise it splits a hot key
     over many tasks, but only where both sides come straight from a shuffle, and an aggregate
-    that is already partitioned by ``keys`` does not. Rebalancing it makes the join splittable.
+    that is already partitioned by ``keys`` does not. A ``coalesce`` that merges nothing makes
+    Spark forget that partitioning, and so keeps the join splittable.
+    """
+    return rows.join(table.coalesce(ANY_NUMBER_OF_PARTITIONS), list(keys), how)
+
+
+def left_join(rows: DataFrame, matches: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left outer join in which a key may be hot on either side.
+
+    Spark splits only the left side of a left join, but both sides of an inner one. So the
+    unmatched rows are found apart, against the distinct keys.
     """
-    return rows.join(table.hint("rebalance"), list(keys), how)
+    unmatched = lookup(rows, matches.select(*keys).distinct(), keys, "left_anti")
+    return stack(rows.join(matches, list(keys)), unmatched)
 
 
 def spread(frame: DataFrame, keys: Sequence[str]) -> DataFrame:

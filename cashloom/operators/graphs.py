@@ -1,4 +1,4 @@
-"""Graph problems as rounds of joins. Each round is written out, which cuts its lineage."""
+"""Graph problems as repeated joins. Each pass is written out, which cuts its lineage."""
 
 from collections.abc import Sequence
 
@@ -15,8 +15,8 @@ def follow_chains(links: DataFrame, keys: Sequence[str]) -> DataFrame:
     ``links`` has one row for each id within ``keys``; a parent is such an id, or null at a root.
     A chain is ``looped`` if it runs into itself instead of reaching a root.
 
-    In each round, an unfinished chain takes over the whole chain of the id that it stops before.
-    Chains thus double, and one of length n takes about log2(n) rounds.
+    In each pass, an unfinished chain takes over the whole chain of the id that it stops before.
+    Chains thus double, and one of length n takes about log2(n) passes.
     """
     latest = materialize(
         links.selectExpr(*keys, "id", "array(id) AS chain", "parent AS next", "false AS looped")
@@ -39,7 +39,7 @@ def connected_components(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Link each ``node`` straight to the smallest of its component, in column ``lower``.
 
     ``edges`` join a ``node`` to a ``lower`` one within ``keys``. The smallest node of a component
-    gets no row. The rounds alternate the large-star and small-star steps of Kiveris et al.,
+    gets no row. The passes alternate the large-star and small-star steps of Kiveris et al.,
     "Connected Components in MapReduce and Beyond" (2014). They never add edges, and they take
     minima of neighbours instead of gathering them, so a huge component loads no single task.
     """

@@ -12,8 +12,8 @@ from cashloom.ingest.responses import IS_ESSENTIAL
 from cashloom.plans.extract import Extracted, finish_load, location, write_raw_tables
 from cashloom.plans.publish import publish_runs
 from cashloom.plans.star_build import write_star
-from cashloom.session import concurrently
-from cashloom.settings import RUN, ExtractionSettings
+from cashloom.session import together
+from cashloom.settings import DEFAULT_SETTINGS, RUN, ExtractionSettings
 from cashloom.sources import files
 from cashloom.sources.serving import ServingStore
 from cashloom.sources.store import Load, Store
@@ -26,7 +26,7 @@ log = logging.getLogger(__name__)
 def run_daily(
     responses: DataFrame,
     output: str,
-    settings: ExtractionSettings = ExtractionSettings(),
+    settings: ExtractionSettings = DEFAULT_SETTINGS,
     serving: ServingStore | None = None,
 ) -> Extracted:
     """Process all runs in ``responses`` together, each on its own items and as of its own day.
@@ -42,8 +42,7 @@ def run_daily(
             STAR_TABLES,
             lambda table, rows: load.write(location(table), rows),
         )
-        concurrently(spark, lambda table: raw_layer.warn_about_gaps(table, extraction, raw), raw)
-        contents = finish_load(load, extraction, raw | star)
+        contents = finish_load(load, extraction, raw | star, check=raw)
         _write_summaries(load, extraction, contents, started_at)
     if serving is not None:
         publish_runs(star, contents, serving)
@@ -57,22 +56,25 @@ def _write_summaries(
     finished_at = datetime.now(UTC)
     times = {"started_at": started_at.isoformat(), "finished_at": finished_at.isoformat()}
 
-    contents.groupBy(*RUN).agg(
+    runs = contents.groupBy(*RUN).agg(
         *named(
             **{name: literal(time) for name, time in times.items()},
             tables="sort_array(collect_list(struct(layer, table_name, row_count)))",
             zero_row_warnings="sort_array(collect_list(if(zero_rows, table_name, NULL)))",
         )
-    ).write.json(load.path("run_summaries"))
-
-    known_tables = literals([*raw_layer.RAW_TABLES, *STAR_TABLES])
-    totals = sorted(
-        contents.where(f"table_name IN ({known_tables})")
+    )
+    tables = (
+        contents.where(f"table_name IN ({literals([*raw_layer.RAW_TABLES, *STAR_TABLES])})")
         .groupBy("layer", "table_name")
         .agg(*named(runs="count(*)", rows="sum(row_count)", zero_row_runs="count_if(zero_rows)"))
-        .collect()
     )
-    aborted = extraction.failures.where(IS_ESSENTIAL).select(*RUN).distinct().count()
+    totals, aborted, _ = together(
+        load.store.spark,
+        lambda: sorted(tables.collect()),
+        extraction.failed_requests.where(IS_ESSENTIAL).select(*RUN).distinct().count,
+        lambda: runs.write.json(load.path("run_summaries")),
+    )
+
     warnings = [
         f"{table.table_name} has no rows in {table.zero_row_runs} of {table.runs} runs"
         for table in totals

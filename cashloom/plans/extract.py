@@ -8,15 +8,17 @@ without touching any other.
 import logging
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from cashloom.functions.expressions import columns, literals, named
 from cashloom.ingest import raw_layer
 from cashloom.ingest.extraction import OTHER_RESOURCES, Extraction, resource_outcomes
+from cashloom.ingest.responses import CALL
 from cashloom.operators.frames import stack
-from cashloom.session import concurrently
-from cashloom.settings import RUN, ExtractionSettings
+from cashloom.session import concurrently, together
+from cashloom.settings import DEFAULT_SETTINGS, RUN, ExtractionSettings
 from cashloom.sources.schemas import RESOURCE_FIELDS
 from cashloom.sources.store import LOAD_NUMBER, Load, Store
 from cashloom.star.schema import COPIES, STAR_TABLES
@@ -65,7 +67,7 @@ def _expected_tables(extraction: Extraction, tables: Collection[str]) -> DataFra
     asked for people. An aborted run has no star tables.
     """
     requested = extraction.pages.select(*RUN, "recurso").distinct()
-    followed_up = {raw_layer.FOLLOWED_UP} & set(tables) - extraction.settings.disabled
+    followed_up = ({raw_layer.FOLLOWED_UP} & set(tables)) - extraction.settings.disabled
     raw = f"array(recurso) || array({literals(followed_up)})"
     star = f"array({literals(table for table in tables if table in STAR_TABLES)})"
     return stack(
@@ -77,7 +79,9 @@ def _expected_tables(extraction: Extraction, tables: Collection[str]) -> DataFra
     )
 
 
-def _count_contents(load: Load, extraction: Extraction, tables: Mapping[str, DataFrame]) -> DataFrame:
+def _count_contents(
+    load: Load, extraction: Extraction, tables: Mapping[str, DataFrame]
+) -> DataFrame:
     named_tables = [table for table in tables if table != OTHER_RESOURCES]
     layer = f"if(table_name IN ({literals(STAR_TABLES)}), '{ANALYTICS}', '{RAW}')"
     counts = [load.count_runs(map(location, named_tables)).withColumns(columns(layer=layer))]
@@ -92,25 +96,31 @@ def _count_contents(load: Load, extraction: Extraction, tables: Mapping[str, Dat
     )
 
 
-def _warn_about_failures(extraction: Extraction) -> None:
-    failed = extraction.failures.groupBy("raw_table").count()
-    for table, count in sorted(failed.collect()):
-        log.warning("%d calls for %s failed; their requests are set aside", count, table)
+def _set_failures_aside(load: Load, extraction: Extraction) -> None:
+    bad_pages = extraction.bad_pages.select(*CALL, "resposta_id", "status_http", "corpo")
+    load.write(FAILED_RESPONSES, bad_pages)
+    for table, count in sorted(extraction.failed_requests.groupBy("raw_table").count().collect()):
+        log.warning("%d requests for %s failed and are set aside", count, table)
+
 
+def finish_load(
+    load: Load, extraction: Extraction, tables: Mapping[str, DataFrame], check: Collection[str] = ()
+) -> DataFrame:
+    """Write and return the row counts of each run's tables.
 
-def finish_load(load: Load, extraction: Extraction, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Set the failed responses aside, and write and return the row counts of each run's tables."""
-    failures = extraction.failures.drop("raw_table")
-    steps = {
-        CONTENTS: lambda: load.write(CONTENTS, _count_contents(load, extraction, tables)),
-        FAILED_RESPONSES: lambda: load.write(FAILED_RESPONSES, failures),
-        "warnings": lambda: _warn_about_failures(extraction),
-    }
-    return concurrently(load.store.spark, lambda step: steps[step](), steps)[CONTENTS]
+    Also sets the failed responses aside, and warns about gaps in the raw tables to ``check``.
+    """
+    contents, *_ = together(
+        load.store.spark,
+        lambda: load.write(CONTENTS, _count_contents(load, extraction, tables)),
+        lambda: _set_failures_aside(load, extraction),
+        *(partial(raw_layer.warn_about_gaps, table, extraction, tables) for table in check),
+    )
+    return contents
 
 
 def extract_items(
-    responses: DataFrame, output: str, settings: ExtractionSettings = ExtractionSettings()
+    responses: DataFrame, output: str, settings: ExtractionSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Write every resource's items as they came, and return each run's outcome by resource."""
     extraction = Extraction(responses, settings)
@@ -128,7 +138,7 @@ def extract_tables(
     responses: DataFrame,
     output: str,
     tables: Collection[str],
-    settings: ExtractionSettings = ExtractionSettings(),
+    settings: ExtractionSettings = DEFAULT_SETTINGS,
 ) -> Extracted:
     """Write chosen raw tables, or star tables that copy one, reading only their resources."""
     spark = responses.sparkSession
@@ -138,8 +148,8 @@ def extract_tables(
         done = write_raw_tables(load, extraction, needed)
         for table in COPIES.keys() & set(tables):
             done[table] = load.write(location(table), done[COPIES[table]])
-        concurrently(spark, lambda table: raw_layer.warn_about_gaps(table, extraction, done), needed)
-        return Extracted(extraction, done, finish_load(load, extraction, done))
+        contents = finish_load(load, extraction, done, check=needed)
+    return Extracted(extraction, done, contents)
 
 
 def read_runs(store: Store, table: str) -> DataFrame:

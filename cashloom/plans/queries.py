@@ -19,7 +19,7 @@ from cashloom.reports.statement import StatementReport
 from cashloom.reports.working_set import WORKING_TABLES, RawWorkingSet, load_working_set
 from cashloom.scenarios.report import ScenarioReport
 from cashloom.session import scratch_folder
-from cashloom.settings import DEFAULT_TODAY, RUN, ReportOptions
+from cashloom.settings import DEFAULT_TODAY, RUN, UNFILTERED, ReportOptions
 from cashloom.sources import files
 from cashloom.sources.schemas import item_columns
 from cashloom.sources.serving import ParquetServing
@@ -31,8 +31,6 @@ from cashloom.star.payments import payment_fact
 from cashloom.star.schema import StarSchema
 from cashloom.star.scope import PER_RUN, per_company
 
-UNFILTERED = ReportOptions()
-
 
 def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return RawTables(spark, data_dir)["respostas_api"]
@@ -94,6 +92,24 @@ def ingest_sales(spark: SparkSession, data_dir: str, output: str | None = None)
     return sales.select(*RUN, "id", "id_contrato", "data", "total", "cliente_id", "cliente_nome")
 
 
+def ingest_contracts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write and return each run's contracts, completed with those that only its sales mention."""
+    contracts = _extract(spark, data_dir, output, "contratos").tables["contratos"]
+    return contracts.select(*RUN, *item_columns("contratos"), "backfilled")
+
+
+def ingest_categories(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write and return each run's chart of categories, parents included."""
+    categories = _extract(spark, data_dir, output, "categorias").tables["categorias"]
+    return categories.select(*RUN, *item_columns("categorias"))
+
+
+def ingest_cost_centers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write and return each run's cost centres, inactive ones included."""
+    centres = _extract(spark, data_dir, output, "centros_custo").tables["centros_custo"]
+    return centres.select(*RUN, *item_columns("centros_custo"))
+
+
 def ingest_people(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write each run's clients and suppliers, also as the people dimension, and return them."""
     people = _extract(spark, data_dir, output, "dim_pessoa").tables["pessoas"]
@@ -142,7 +158,10 @@ def working_set_load(spark: SparkSession, data_dir: str, output: str | None = No
 
 
 def cash_summary_report(
-    spark: SparkSession, data_dir: str, output: str | None = None, options=UNFILTERED
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    options: ReportOptions = UNFILTERED,
 ) -> DataFrame:
     """Write the cash report; return the balance, money in and out and runway of each month."""
     report = CashReport(RawWorkingSet(RawTables(spark, data_dir), options.today), options)
@@ -150,7 +169,10 @@ def cash_summary_report(
 
 
 def revenue_report(
-    spark: SparkSession, data_dir: str, output: str | None = None, options=UNFILTERED
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    options: ReportOptions = UNFILTERED,
 ) -> DataFrame:
     """Write the revenue report; return the recurring revenue, clients and ticket of each month."""
     report = RevenueReport(RawWorkingSet(RawTables(spark, data_dir), options.today), options)
@@ -158,7 +180,10 @@ def revenue_report(
 
 
 def income_statement_report(
-    spark: SparkSession, data_dir: str, output: str | None = None, options=UNFILTERED
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    options: ReportOptions = UNFILTERED,
 ) -> DataFrame:
     """Write the income-statement report; return the statement of each company and year."""
     report = StatementReport(RawWorkingSet(RawTables(spark, data_dir), options.today), options)
@@ -166,7 +191,10 @@ def income_statement_report(
 
 
 def scenario_report(
-    spark: SparkSession, data_dir: str, output: str | None = None, options=UNFILTERED
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    options: ReportOptions = UNFILTERED,
 ) -> DataFrame:
     """Write the scenario report; return the monthly cash summary with the scenario's extras."""
     raw = RawTables(spark, data_dir)

@@ -12,7 +12,7 @@ from cashloom.reports.runway import balance_headline, cash_runway
 from cashloom.reports.statement import expense_structure
 from cashloom.reports.working_set import WorkingSet
 from cashloom.session import materialize
-from cashloom.settings import ReportOptions
+from cashloom.settings import UNFILTERED, ReportOptions
 
 RUNWAY_FIGURES = ("runway", "funding_date")
 HEADLINE_FIGURES = ("saldo_atual", "entradas", "saidas", "liquido", *RUNWAY_FIGURES)
@@ -33,7 +33,7 @@ class CashReport:
     ignore the filters.
     """
 
-    def __init__(self, books: WorkingSet, options: ReportOptions = ReportOptions()):
+    def __init__(self, books: WorkingSet, options: ReportOptions = UNFILTERED):
         self._books = books
         self._options = options
         self._selection = Selection.of(books, options)

@@ -1,14 +1,15 @@
 """Single report tables, computed straight from a folder of raw tables."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cashloom.reports import dues, filters, rankings, revenue, runway, shares, statement
 from cashloom.reports.cash import CARD_FIGURES, CashReport
 from cashloom.reports.working_set import RawWorkingSet, WorkingSet
-from cashloom.settings import DEFAULT_TODAY, ReportOptions
+from cashloom.settings import DEFAULT_TODAY, UNFILTERED, ReportOptions
 from cashloom.sources.tables import RawTables
 
-UNFILTERED = ReportOptions()
 COMMERCIAL_VIEW = ReportOptions(
     cost_centres=("Comercial",), categories=("Mensalidades", "Salários", "Aluguel")
 )
@@ -22,12 +23,16 @@ def _cash(spark: SparkSession, data_dir: str, options: ReportOptions) -> CashRep
     return CashReport(_books(spark, data_dir, options), options)
 
 
-def cash_detail_cards(spark: SparkSession, data_dir: str, options=UNFILTERED) -> DataFrame:
+def cash_detail_cards(
+    spark: SparkSession, data_dir: str, options: ReportOptions = UNFILTERED
+) -> DataFrame:
     """Open, realised and overdue revenue and expense of each company and month."""
     return _cash(spark, data_dir, options).monthly_figures(*CARD_FIGURES)
 
 
-def cash_summary_filtered(spark: SparkSession, data_dir: str, options=COMMERCIAL_VIEW) -> DataFrame:
+def cash_summary_filtered(
+    spark: SparkSession, data_dir: str, options: ReportOptions = COMMERCIAL_VIEW
+) -> DataFrame:
     """The monthly cash figures under a filter, followed by those that no filter changes."""
     return _cash(spark, data_dir, options).monthly_figures(
         *("entradas", "saidas", "liquido"),
@@ -36,52 +41,73 @@ def cash_summary_filtered(spark: SparkSession, data_dir: str, options=COMMERCIAL
     )
 
 
-def balance_anchors(spark: SparkSession, data_dir: str, options=UNFILTERED) -> DataFrame:
+def balance_anchors(
+    spark: SparkSession, data_dir: str, options: ReportOptions = UNFILTERED
+) -> DataFrame:
     """Today's balance carried back or forward to each month and year."""
     return _cash(spark, data_dir, options).anchors()
 
 
-def daily_cash_series(spark: SparkSession, data_dir: str, options=UNFILTERED) -> DataFrame:
+def daily_cash_series(
+    spark: SparkSession, data_dir: str, options: ReportOptions = UNFILTERED
+) -> DataFrame:
     """Money in, money out and the balance on each day of a year."""
     return _cash(spark, data_dir, options).daily_series()
 
 
-def monthly_cash_series(spark: SparkSession, data_dir: str, options=UNFILTERED) -> DataFrame:
+def daily_cash_series_filtered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily series of the commercial view, whose balance starts from the company's anchor."""
+    return daily_cash_series(spark, data_dir, COMMERCIAL_VIEW)
+
+
+def monthly_cash_series(
+    spark: SparkSession, data_dir: str, options: ReportOptions = UNFILTERED
+) -> DataFrame:
     """Money in, money out and the closing balance of each month."""
     return _cash(spark, data_dir, options).monthly_series()
 
 
-def cost_center_cash_series(spark: SparkSession, data_dir: str, options=UNFILTERED) -> DataFrame:
+def cost_center_cash_series(
+    spark: SparkSession, data_dir: str, options: ReportOptions = UNFILTERED
+) -> DataFrame:
     """The monthly series of a year for each cost centre."""
     return _cash(spark, data_dir, options).cost_centre_series()
 
 
-def four_month_projection(spark: SparkSession, data_dir: str, options=UNFILTERED) -> DataFrame:
+def four_month_projection(
+    spark: SparkSession, data_dir: str, options: ReportOptions = UNFILTERED
+) -> DataFrame:
     """Expected net cash of this month and the next three."""
     return _cash(spark, data_dir, options).horizon_projection()
 
 
-def expense_structure(spark: SparkSession, data_dir: str, options=UNFILTERED) -> DataFrame:
+def expense_structure(
+    spark: SparkSession, data_dir: str, options: ReportOptions = UNFILTERED
+) -> DataFrame:
     """Operational and other payables of each month, against realised revenue."""
     return _cash(spark, data_dir, options).expense_structure()
 
 
-def top_expense_categories(spark: SparkSession, data_dir: str, options=UNFILTERED) -> DataFrame:
+def top_expense_categories(
+    spark: SparkSession, data_dir: str, options: ReportOptions = UNFILTERED
+) -> DataFrame:
     """The ten largest expense categories of each company and month."""
     return _cash(spark, data_dir, options).top_expense_categories()
 
 
-def projected_balance(spark: SparkSession, data_dir: str, today=DEFAULT_TODAY) -> DataFrame:
+def projected_balance(spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY) -> DataFrame:
     """Each company's balance over the coming due dates of its open installments."""
     return runway.projected_balance(_books(spark, data_dir), today)
 
 
-def cash_runway(spark: SparkSession, data_dir: str, today=DEFAULT_TODAY) -> DataFrame:
+def cash_runway(spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY) -> DataFrame:
     """The days until each company's projected balance turns negative."""
     return runway.cash_runway(_books(spark, data_dir), today)
 
 
-def runway_month_balances(spark: SparkSession, data_dir: str, today=DEFAULT_TODAY) -> DataFrame:
+def runway_month_balances(
+    spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY
+) -> DataFrame:
     """Month-end projected balances of the companies that run out of cash."""
     return runway.month_end_balances(projected_balance(spark, data_dir, today))
 
@@ -96,7 +122,7 @@ def monthly_due_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return dues.due_series(_books(spark, data_dir).ledger)
 
 
-def overdue_aging(spark: SparkSession, data_dir: str, today=DEFAULT_TODAY) -> DataFrame:
+def overdue_aging(spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY) -> DataFrame:
     """Overdue amounts by client or supplier and by age."""
     return dues.overdue_aging(_books(spark, data_dir).ledger, today)
 
@@ -117,13 +143,25 @@ def category_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return shares.category_shares(books.ledger, books.categories)
 
 
-def income_statement_lines(spark: SparkSession, data_dir: str, options=UNFILTERED) -> DataFrame:
+def income_statement_lines(
+    spark: SparkSession, data_dir: str, options: ReportOptions = UNFILTERED
+) -> DataFrame:
     """The income statement as ten display lines for each company and year."""
     report = statement.StatementReport(_books(spark, data_dir, options), options)
     return statement.statement_lines(report.statement)
 
 
-def rule_of_40(spark: SparkSession, data_dir: str, options=UNFILTERED) -> DataFrame:
+def income_statement_cards(
+    spark: SparkSession, data_dir: str, options: ReportOptions = UNFILTERED
+) -> DataFrame:
+    """Display texts of each year's growth, margin, score and expense cards."""
+    report = statement.StatementReport(_books(spark, data_dir, options), options)
+    return report.tables()["income_statement_cards"]
+
+
+def rule_of_40(
+    spark: SparkSession, data_dir: str, options: ReportOptions = UNFILTERED
+) -> DataFrame:
     """Sales growth plus EBITDA margin of each company and year."""
     return statement.StatementReport(_books(spark, data_dir, options), options).scores()
 
@@ -150,7 +188,9 @@ def category_search(spark: SparkSession, data_dir: str, term: str = "SERVIÇ") -
     return filters.search_categories(_books(spark, data_dir).ledger, term)
 
 
-def filter_working_set(spark: SparkSession, data_dir: str, options=COMMERCIAL_VIEW) -> DataFrame:
+def filter_working_set(
+    spark: SparkSession, data_dir: str, options: ReportOptions = COMMERCIAL_VIEW
+) -> DataFrame:
     """The receivables, payables and realised cash that pass a filter."""
     books = _books(spark, data_dir, options)
     return filters.selected_rows(books, filters.Selection.of(books, options))

@@ -10,7 +10,7 @@ from cashloom.operators.periods import whole_years
 from cashloom.reports.filters import Selection, in_period
 from cashloom.reports.rankings import top_clients
 from cashloom.reports.working_set import WorkingSet
-from cashloom.settings import ReportOptions
+from cashloom.settings import UNFILTERED, ReportOptions
 
 AVERAGE_TICKET = or_zero(ratio("mrr", "n_clientes"))
 
@@ -58,7 +58,7 @@ def recurring_revenue_series(sales: DataFrame) -> DataFrame:
 class RevenueReport:
     """The revenue report. Filters apply to receivables and never to sales."""
 
-    def __init__(self, books: WorkingSet, options: ReportOptions = ReportOptions()):
+    def __init__(self, books: WorkingSet, options: ReportOptions = UNFILTERED):
         self._sales = books.sales
         selection = Selection.of(books, options)
         self._receivables = books.receivables.where(selection.keeps_installment())

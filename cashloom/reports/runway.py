@@ -82,7 +82,9 @@ def month_end_balances(projected: DataFrame) -> DataFrame:
 
 def balance_headline(books: WorkingSet) -> DataFrame:
     """Each company's balance and the day of its last payment, with their display texts."""
-    last_payments = books.realised.groupBy("empresa_id").agg(*named(last_payment="max(data_fluxo)"))
+    last_payments = books.payments.groupBy("empresa_id").agg(
+        *named(last_payment="max(data_pagamento)")
+    )
     return (
         company_balances(books.balances)
         .join(last_payments, "empresa_id", "left")

@@ -150,7 +150,7 @@ def active_days(movements: DataFrame, balances: DataFrame, today: date, year: in
 
 
 def fill_silent_days(days: DataFrame) -> DataFrame:
-    """Every day of ``active_days``. The silent days, which are most, are made after all shuffles."""
+    """Add the silent days to ``active_days``. Made this late, they pass through no shuffle."""
     return (
         days.selectExpr("*", "explode(sequence(0, datediff(until, data))) AS _later")
         .withColumns(

@@ -12,6 +12,7 @@ from cashloom.functions.money import (
     as_total,
     or_zero,
     percent,
+    percent_label,
     percent_of_positive,
     shares_to_double,
     total,
@@ -22,7 +23,7 @@ from cashloom.reports.filters import Selection, in_period, in_years
 from cashloom.reports.shares import category_totals, with_accrual_year, with_statement_place
 from cashloom.reports.working_set import WorkingSet
 from cashloom.session import materialize
-from cashloom.settings import ReportOptions
+from cashloom.settings import UNFILTERED, ReportOptions
 
 # The statement groups of the chart of accounts, which match by exact name.
 OPERATING_REVENUE = "Receitas Operacionais"
@@ -65,6 +66,10 @@ SUBTOTALS = ("receita_bruta", *RESULT_LINES)
 
 HEALTHY_SCORE = 40
 
+# What the cards show for a figure without a prior year, and for a share without revenue.
+NOT_AVAILABLE = "N/D"
+NO_BASE = "—"
+
 
 def income_statement(
     ledger: DataFrame, categories: DataFrame, by: Sequence[str] = ()
@@ -140,6 +145,21 @@ def rule_of_40(statement: DataFrame, sales: DataFrame) -> DataFrame:
     )
 
 
+def statement_cards(statement: DataFrame, scores: DataFrame) -> DataFrame:
+    """Display texts of the rule of 40, and of operating and other expense against gross revenue."""
+    labels = {
+        "crescimento_label": percent_label("crescimento_mrr", 1, NOT_AVAILABLE, plus="+"),
+        "margem_label": percent_label("margem_ebitda", 1, NOT_AVAILABLE, plus="+"),
+        "score_label": percent_label("score_r40", 0, NOT_AVAILABLE),
+    }
+    for card, amount in {"oper": "despesas_operacionais", "nao_oper": "despesa_nao_oper"}.items():
+        share = percent(amount, "receita_bruta")
+        labels[f"{card}_label"] = whole_reais_label(amount)
+        labels[f"{card}_pct_label"] = percent_label(share, 1, NO_BASE)
+    year = ["empresa_id", "ano"]
+    return statement.join(scores, year).select(*year, *named(**labels))
+
+
 def drilldown(ledger: DataFrame, categories: DataFrame) -> DataFrame:
     """Each accrual year as a whole (depth 0) and by group, subgroup and category (1 to 3)."""
     year, levels = ["empresa_id", "ano"], ["dre_grupo", "dre_subgrupo", "categoria_id"]
@@ -191,7 +211,7 @@ def expense_structure(payables: DataFrame, categories: DataFrame, realised: Data
 class StatementReport:
     """The income-statement report. Installments are filtered whole, before they are shared out."""
 
-    def __init__(self, books: WorkingSet, options: ReportOptions = ReportOptions()):
+    def __init__(self, books: WorkingSet, options: ReportOptions = UNFILTERED):
         self._books = books
         self._options = options
 
@@ -212,8 +232,10 @@ class StatementReport:
     def tables(self) -> dict[str, DataFrame]:
         """All tables of the report. The statement that they share is computed once."""
         self.statement = materialize(self.statement)
+        scores = self.scores()
         return {
             "income_statement_report": self.statement,
             "income_statement_lines": statement_lines(self.statement),
-            "rule_of_40": self.scores(),
+            "rule_of_40": scores,
+            "income_statement_cards": statement_cards(self.statement, scores),
         }

@@ -64,6 +64,11 @@ class WorkingSet:
         """Receivables and payables together."""
         return stack(self.receivables, self.payables)
 
+    @property
+    def payments(self) -> DataFrame:
+        """Every payment at least once, with its ``data_pagamento``."""
+        return self.realised
+
     def realised_cash(self, by: Sequence[str] = ()) -> DataFrame:
         """Rows that add up to the net cash moved, by company, ``data`` and the columns ``by``.
 
@@ -93,9 +98,14 @@ class RawWorkingSet(WorkingSet):
         """Receivables and payables together."""
         return self._star.ledger
 
+    @property
+    def payments(self) -> DataFrame:
+        """Every payment once, without the join to its installment."""
+        return self._star.payments
+
     def realised_cash(self, by: Sequence[str] = ()) -> DataFrame:
         """The same sums as from the stored fact, without spelling out its repeated rows."""
-        return weighted_flow(self._star.payments, self.ledger, by).select(
+        return weighted_flow(self.payments, self.ledger, by).select(
             "empresa_id",
             *by,
             *named(

@@ -8,7 +8,7 @@ from cashloom.functions.expressions import columns, literal, named
 from cashloom.functions.money import as_total, ratio, total
 from cashloom.operators.frames import stack
 from cashloom.reports.dues import MONTH
-from cashloom.reports.movements import ALL_ROWS, SO_FAR
+from cashloom.reports.movements import SO_FAR
 from cashloom.reports.series import fill_silent_days
 
 

@@ -57,7 +57,7 @@ def checked_projections(projections: DataFrame) -> DataFrame:
         *FORM_FIELDS,
         *named(
             problem=PROBLEM,
-            n_meses=f"CASE WHEN data_ini <= data_fim AND valor_mensal IS NOT NULL THEN {length} END",
+            n_meses=f"if(data_ini <= data_fim AND valor_mensal IS NOT NULL, {length}, NULL)",
             total=f"CAST(n_meses * valor_mensal AS {TOTAL})",
         ),
     )

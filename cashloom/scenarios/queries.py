@@ -6,17 +6,17 @@ from cashloom.reports.working_set import RawWorkingSet
 from cashloom.scenarios import projections
 from cashloom.scenarios.documents import current_scenarios
 from cashloom.scenarios.report import ScenarioReport
-from cashloom.settings import ReportOptions
+from cashloom.settings import UNFILTERED, ReportOptions
 from cashloom.sources.tables import RawTables
 
-UNFILTERED = ReportOptions()
-
 
 def _projections(spark: SparkSession, data_dir: str) -> DataFrame:
     return projections.saved_projections(current_scenarios(RawTables(spark, data_dir)["cenarios"]))
 
 
-def _report(spark: SparkSession, data_dir: str, options=UNFILTERED) -> ScenarioReport:
+def _report(
+    spark: SparkSession, data_dir: str, options: ReportOptions = UNFILTERED
+) -> ScenarioReport:
     raw = RawTables(spark, data_dir)
     return ScenarioReport(RawWorkingSet(raw, options.today), raw["cenarios"], options)
 
@@ -46,18 +46,22 @@ def renewal_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return _report(spark, data_dir).renewal_series()
 
 
-def scenario_monthly_series(spark: SparkSession, data_dir: str, options=UNFILTERED) -> DataFrame:
+def scenario_monthly_series(
+    spark: SparkSession, data_dir: str, options: ReportOptions = UNFILTERED
+) -> DataFrame:
     """The monthly cash series with projections and renewals."""
     return _report(spark, data_dir, options).monthly_series()
 
 
-def scenario_daily_series(spark: SparkSession, data_dir: str, options=UNFILTERED) -> DataFrame:
+def scenario_daily_series(
+    spark: SparkSession, data_dir: str, options: ReportOptions = UNFILTERED
+) -> DataFrame:
     """The daily cash series with each month's extras spread over its future days."""
     return _report(spark, data_dir, options).daily_series()
 
 
 def scenario_four_month_projection(
-    spark: SparkSession, data_dir: str, options=UNFILTERED
+    spark: SparkSession, data_dir: str, options: ReportOptions = UNFILTERED
 ) -> DataFrame:
     """The four-month projection with projections and renewals."""
     return _report(spark, data_dir, options).horizon_projection()

@@ -8,8 +8,8 @@ from cashloom.reports.cash import HEADLINE_FIGURES, CashReport
 from cashloom.reports.working_set import WorkingSet
 from cashloom.scenarios import overlay, projections, renewals
 from cashloom.scenarios.documents import current_scenarios
-from cashloom.session import concurrently, materialize
-from cashloom.settings import ReportOptions
+from cashloom.session import materialize, together
+from cashloom.settings import UNFILTERED, ReportOptions
 
 
 class ScenarioReport:
@@ -20,7 +20,7 @@ class ScenarioReport:
     """
 
     def __init__(
-        self, books: WorkingSet, saves: DataFrame, options: ReportOptions = ReportOptions()
+        self, books: WorkingSet, saves: DataFrame, options: ReportOptions = UNFILTERED
     ):
         self._books = books
         self._today = options.today
@@ -71,8 +71,7 @@ class ScenarioReport:
 
     def tables(self) -> dict[str, DataFrame]:
         """All tables of the report. What they share is computed once."""
-        shared = {"books": self._cash.read_books_once, "extras": self._compute_extras_once}
-        concurrently(self._scenarios.sparkSession, lambda step: shared[step](), shared)
+        together(self._scenarios.sparkSession, self._cash.read_books_once, self._find_extras_once)
         return {
             "scenario_report": self.summary(),
             "scenario_projections": projections.checked_projections(self._projections),
@@ -82,6 +81,6 @@ class ScenarioReport:
             "scenario_four_month_projection": self.horizon_projection(),
         }
 
-    def _compute_extras_once(self) -> None:
+    def _find_extras_once(self) -> None:
         self._eligible = materialize(self._eligible)
         self._extras = materialize(self._extras)

@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -18,6 +19,8 @@ CONCURRENT_ACTIONS = 8
 RUNTIME_DEFAULTS = {
     # Split a skewed join even where that costs a later step one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hashing instead of sorting where every partition of one side measures this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # JSON that repeats a key is valid; its last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Staged JSON is always read back whole, so splitting it into columns would only cost time.
@@ -87,12 +90,15 @@ def materialize(frame: DataFrame, *partition_by: str) -> DataFrame:
     return files.write_parquet(frame, path, *partition_by)
 
 
+def together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Run Spark actions side by side, so that the small ones leave no cores idle."""
+    with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [future.result() for future in running]
+
+
 def concurrently(
-    spark: SparkSession, action: Callable[[str], Result], names: Iterable[str]
+    spark: SparkSession, action: Callable[[str], Result], names: Collection[str]
 ) -> dict[str, Result]:
-    """Run one Spark action per name side by side, so that small tables leave no cores idle."""
-    with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
-        running = {
-            name: pool.submit(inheritable_thread_target(spark)(action), name) for name in names
-        }
-        return {name: future.result() for name, future in running.items()}
+    """Run one action for each name side by side, and return the results by name."""
+    return dict(zip(names, together(spark, *(partial(action, name) for name in names))))

@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 from datetime import date
 
+# The day of the extraction, for callers that name none.
 DEFAULT_TODAY = date(2026, 6, 15)
 
 COMPANY = ("empresa_id",)
@@ -68,3 +69,7 @@ class ReportOptions:
     def detail_year(self) -> int:
         """The one year that the daily and the per-centre series cover."""
         return self.today.year if self.year is None else self.year
+
+
+DEFAULT_SETTINGS = ExtractionSettings()
+UNFILTERED = ReportOptions()

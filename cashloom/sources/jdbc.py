@@ -27,7 +27,7 @@ class Database(Protocol):
         """Create a table with the given rows."""
 
     def read(self, table: str) -> DataFrame:
-        """A whole table, which has an ``empresa_id``."""
+        """A whole table or named subquery, which has an ``empresa_id``."""
 
 
 class JdbcDatabase:
@@ -70,7 +70,8 @@ class JdbcDatabase:
 
     def query(self, statement: str) -> DataFrame:
         """See ``Database``."""
-        return self._spark.read.jdbc(self._url, f"({statement}) result", properties=self._properties)
+        subquery = f"({statement}) answer"
+        return self._spark.read.jdbc(self._url, subquery, properties=self._properties)
 
     def create(self, table: str, rows: DataFrame) -> None:
         """See ``Database``."""
@@ -120,7 +121,7 @@ class DatabaseServing:
         ]
         if not counts:
             raise MissingTableError(f"Nothing is published in schema {self._schema}")
-        return self._database.query(" UNION ALL ".join(counts))
+        return self._database.read(f"({' UNION ALL '.join(counts)}) contents")
 
     def read(self, table: str) -> DataFrame:
         """See ``ServingStore``."""
@@ -153,7 +154,8 @@ class DatabaseServing:
                     f"""DELETE FROM {stage} AS staged USING (
                         SELECT empresa_id, max(data_execucao) AS run FROM {target} GROUP BY 1
                     ) AS held
-                    WHERE held.empresa_id = staged.empresa_id AND held.run > staged.data_execucao""",
+                    WHERE held.empresa_id = staged.empresa_id
+                        AND held.run > staged.data_execucao""",
                     f"DELETE FROM {target} WHERE empresa_id IN (SELECT empresa_id FROM {stage})",
                     f"INSERT INTO {target} ({names}) SELECT {names} FROM {stage}",
                 ]

@@ -13,6 +13,9 @@ from cashloom.sources.schemas import TABLE_COLUMNS, schema_of
 
 log = logging.getLogger(__name__)
 
+OPTIONAL_TABLES = (*OPTIONAL_SOURCES, "cenarios", "cenario_edicoes")
+FILES_PER_BATCH = 1000
+
 
 def empty_table(spark: SparkSession, table: str) -> DataFrame:
     """A raw table with all its columns and no rows."""
@@ -31,7 +34,7 @@ class RawTables:
         """The table at rest. An optional source that is switched off or absent is empty."""
         if table in self._switched_off:
             return empty_table(self.spark, table)
-        if table in OPTIONAL_SOURCES and not files.exists(self.spark, self._path(table)):
+        if table in OPTIONAL_TABLES and not files.exists(self.spark, self._path(table)):
             log.warning("Optional source %s is absent and counts as empty", table)
             return empty_table(self.spark, table)
         return self.spark.read.schema(schema_of(table)).parquet(self._path(table))
@@ -43,8 +46,7 @@ class RawTables:
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream that picks up each file once, as it lands."""
         reader = self.spark.readStream.schema(schema_of(table))
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = reader.option("maxFilesPerTrigger", files_per_batch or FILES_PER_BATCH)
         # A plain stream path must be a directory, while a pattern also matches a single file.
         return reader.parquet(files.join(self._folder, f"{{{table}}}.parquet"))
 

@@ -10,6 +10,7 @@ from cashloom.functions.expressions import columns, first_present, named
 from cashloom.functions.lists import entry_count, first_value
 from cashloom.functions.money import or_zero, read_amount
 from cashloom.functions.statuses import EXPENSE, REVENUE
+from cashloom.operators.frames import left_join
 
 # The names under which the source sends a payment's day and amount, in order of precedence.
 DAY_FIELDS = (
@@ -82,7 +83,7 @@ def origins(ledger: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def with_origin(payments: DataFrame, ledger: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each payment fact with every row of its installment; an unmatched payment stays once."""
-    return payments.join(origins(ledger, keys), [*keys, "id_parcela"], "left")
+    return left_join(payments, origins(ledger, keys), [*keys, "id_parcela"])
 
 
 def realised_flow(payments_with_origin: DataFrame) -> DataFrame:
@@ -100,7 +101,7 @@ def weighted_flow(payments: DataFrame, ledger: DataFrame, by: Sequence[str] = ()
     ``by``; both are null for unmatched payments. Each side is reduced before the join, so an id
     with many copies and many payments never yields their product.
     """
-    installment = ["empresa_id", "id_parcela"]
+    installment = ["id_parcela", "empresa_id"]
     paid = payments.groupBy(*installment, *named(data_fluxo="data_pagamento")).agg(
         *named(valor_liquido="sum(valor_liquido)", payment_rows="count(data_pagamento)")
     )

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cashloom.settings import COMPANY, DEFAULT_TODAY, ExtractionSettings
+from cashloom.settings import COMPANY, DEFAULT_SETTINGS, DEFAULT_TODAY
 from cashloom.sources.tables import RawTables
 from cashloom.star import categories, contracts, installments
 from cashloom.star.schema import StarSchema
@@ -38,12 +38,12 @@ def calendar_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     return _star(spark, data_dir)["dim_calendario"]
 
 
-def receivable_fact(spark: SparkSession, data_dir: str, today=DEFAULT_TODAY) -> DataFrame:
+def receivable_fact(spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY) -> DataFrame:
     """Receivables with their gathered amounts, normalised status and overdue flag."""
     return _star(spark, data_dir, today).receivables.select(*INSTALLMENT_FACT_COLUMNS)
 
 
-def payable_fact(spark: SparkSession, data_dir: str, today=DEFAULT_TODAY) -> DataFrame:
+def payable_fact(spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY) -> DataFrame:
     """Payables with their gathered amounts, normalised status and overdue flag."""
     return _star(spark, data_dir, today).payables.select(*INSTALLMENT_FACT_COLUMNS)
 
@@ -84,7 +84,9 @@ def committed_cash_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def consolidated_ledger(spark: SparkSession, data_dir: str, today=DEFAULT_TODAY) -> DataFrame:
+def consolidated_ledger(
+    spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY
+) -> DataFrame:
     """Receivables and payables in one table, with their accrual and due months."""
     return _star(spark, data_dir, today)["fato_financeiro_consolidado"].select(
         "empresa_id", "id", "tipo_evento", "cliente_id", "fornecedor_id", "total", "nao_pago",
@@ -92,27 +94,31 @@ def consolidated_ledger(spark: SparkSession, data_dir: str, today=DEFAULT_TODAY)
     )
 
 
-def recent_installments(spark: SparkSession, data_dir: str, today=DEFAULT_TODAY) -> DataFrame:
+def recent_installments(
+    spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY
+) -> DataFrame:
     """The installments worth following up, under whichever id column the files have."""
     raw = RawTables(spark, data_dir)
     recent = installments.recent_installments(
         raw.as_stored("contas_receber"),
         raw.as_stored("contas_pagar"),
         per_company(today),
-        ExtractionSettings().follow_up_days,
+        DEFAULT_SETTINGS.follow_up_days,
     )
     return recent.select(
         "empresa_id", "id_parcela", "tipo_evento_financeiro", *installments.FOLLOW_UP_COLUMNS
     )
 
 
-def payment_candidates(spark: SparkSession, data_dir: str, today=DEFAULT_TODAY) -> DataFrame:
+def payment_candidates(
+    spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY
+) -> DataFrame:
     """The recent installments whose payments have to be fetched."""
     candidates = installments.payment_candidates(recent_installments(spark, data_dir, today))
     return candidates.select("empresa_id", "id_parcela", "tipo_evento_financeiro")
 
 
-def contract_backfill(spark: SparkSession, data_dir: str, today=DEFAULT_TODAY) -> DataFrame:
+def contract_backfill(spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY) -> DataFrame:
     """The listed contracts plus those that only sales mention, with a warning about the latter."""
     completed = _star(spark, data_dir, today).contracts
     contracts.warn_about_backfill(completed)
@@ -129,7 +135,9 @@ def contract_sales_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def contract_renewal_terms(spark: SparkSession, data_dir: str, today=DEFAULT_TODAY) -> DataFrame:
+def contract_renewal_terms(
+    spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY
+) -> DataFrame:
     """The period and value of each contract's assumed renewal, and whether it qualifies."""
     return _star(spark, data_dir, today)["fato_contratos"].select(
         "empresa_id", "id", "cliente_id", "cliente_nome", "valor_base_renovacao",

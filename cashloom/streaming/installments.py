@@ -11,6 +11,7 @@ from cashloom.star.installments import both_sides
 from cashloom.star.payments import payment_fact, weighted_flow
 from cashloom.streaming.job import StreamJob, latest_batch
 
+RECEIVABLE = ("empresa_id", "id")
 FLOW_DAY = ("empresa_id", "data_fluxo")
 
 
@@ -81,18 +82,18 @@ class PaymentMatching(StreamJob):
     that simply waits for the other side.
     """
 
-    merges = {"matches": latest_batch(["empresa_id", "id"])}
+    merges = {"matches": latest_batch(RECEIVABLE)}
     output_mode = "update"
 
     def changes(self) -> DataFrame:
         """The new state of each id that a batch touches."""
-        versions = self.stream("contas_receber").select("empresa_id", "id", "total", "atualizado_em")
+        versions = self.stream("contas_receber").select(*RECEIVABLE, "total", "atualizado_em")
         payments = payment_fact(self.stream("baixas").dropDuplicates()).selectExpr(
             "empresa_id", "id_parcela AS id", "valor_baixa", "data_pagamento"
         )
         return (
             stack(versions, payments)
-            .groupBy("empresa_id", "id")
+            .groupBy(*RECEIVABLE)
             .agg(
                 *named(
                     version_time="max(atualizado_em)",
@@ -114,5 +115,5 @@ class PaymentMatching(StreamJob):
     def result(self) -> DataFrame:
         """One row for each company and receivable id."""
         return self.tables.read("matches").select(
-            "empresa_id", "id", "total", "payment_count", "received", "last_payment", "settlement"
+            *RECEIVABLE, "total", "payment_count", "received", "last_payment", "settlement"
         )

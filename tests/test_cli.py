@@ -52,7 +52,7 @@ def test_from_responses_through_the_serving_store_to_a_report(spark, books, tmp_
     assert (june.saidas, june.runway, june.funding_date) == (80, 19, date(2026, 6, 20))
 
 
-def test_from_raw_tables_through_a_star_build_to_the_scenario_report(spark, awkward_books, tmp_path):
+def test_from_raw_tables_through_a_star_build_to_a_scenario(spark, awkward_books, tmp_path):
     run(f"build-star --input {awkward_books} --output {tmp_path}/star {TODAY}")
     run(f"update-scenarios --input {awkward_books} --output {tmp_path}/scenarios")
     run(

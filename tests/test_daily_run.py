@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from cashloom.ingest.audits import transfer_windows
+from cashloom.ingest.queries import raw_schema_profile
 from cashloom.plans import daily_run, queries
 from cashloom.plans.extract import CONTENTS, FAILED_RESPONSES, extract_tables, read_runs
 from cashloom.plans.publish import freshness, publish_stored_runs
@@ -47,7 +48,7 @@ def test_one_bad_page_sets_its_whole_listing_aside(spark, books, tmp_path, caplo
     assert invoices.isEmpty()
     failed = read_runs(Store(spark, tmp_path), FAILED_RESPONSES)
     assert_same_rows(failed.select("pagina", "status_http", "corpo"), [(2, 200, "<html>")])
-    assert "1 calls for notas_fiscais failed" in caplog.text
+    assert "1 requests for notas_fiscais failed" in caplog.text
 
 
 def test_nested_text_is_read_or_reported(spark, books, caplog):
@@ -72,6 +73,17 @@ def test_accounts_without_a_balance_are_reported(spark, books, tmp_path, caplog)
     assert "1 accounts have no balance: request missing" in caplog.text
 
 
+def test_the_profile_reaches_any_depth_and_counts_an_item_once_per_path(spark, books):
+    deep = 1
+    for _ in range(150):
+        deep = {"n": deep}
+    items = [deep, {"a.b": 1, "a": {"b": [{"inside": 1}], "null": None, "empty": {}}}, {}]
+    profile = raw_schema_profile(spark, books(respostas_api=[response("novo", {"itens": items})]))
+    assert_same_rows(
+        profile.select("column_path", "item_count"), [("a.b", 1), (".".join("n" * 150), 1)]
+    )
+
+
 def test_transfer_windows_around_a_leap_day(spark):
     runs = spark.sql("SELECT 1 AS empresa_id, DATE '2024-02-29' AS data_execucao")
     windows = transfer_windows(runs, ExtractionSettings(lookback_years=1, lookahead_years=2))
@@ -83,7 +95,8 @@ def test_transfer_windows_around_a_leap_day(spark):
 
 
 def test_only_optional_sources_can_be_switched_off():
-    assert ExtractionSettings(switched_off=frozenset({"parcelas"})).disabled == {"parcelas", "baixas"}
+    settings = ExtractionSettings(switched_off=frozenset({"parcelas"}))
+    assert settings.disabled == {"parcelas", "baixas"}
     with pytest.raises(ValueError, match="contas_pagar"):
         ExtractionSettings(switched_off=frozenset({"contas_pagar"}))
 

@@ -2,6 +2,7 @@
 
 import importlib
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -35,16 +36,29 @@ def test_only_estimates_and_models_lack_a_definition():
     }
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_awkward_books(spark, awkward_books, name):
-    rows = assert_as_defined(QUERIES[name](spark, awkward_books), name, awkward_books)
-    assert rows > 0
+@pytest.fixture(scope="module")
+def outcomes(request, spark, awkward_books, sample_books):
+    """Runs the selected comparisons side by side, because each alone leaves most cores idle."""
+    folders = {"awkward": awkward_books, "sample": str(sample_books / "sf0.001")}
+
+    def compare(name: str, source: str) -> int:
+        return assert_as_defined(QUERIES[name](spark, folders[source]), name, folders[source])
+
+    selected = [
+        (test.callspec.params["name"], test.callspec.params["source"])
+        for test in request.session.items
+        if test.originalname == "test_result_is_as_defined"
+    ]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(compare, *case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_sample_books(spark, sample_books, name):
-    folder = str(sample_books / "sf0.001")
-    assert_as_defined(QUERIES[name](spark, folder), name, folder)
+@pytest.mark.parametrize("source", ["awkward", "sample"])
+def test_result_is_as_defined(outcomes, source, name):
+    rows = outcomes[name, source].result()
+    assert rows > 0 or source == "sample"
 
 
 @pytest.mark.parametrize(

@@ -61,10 +61,14 @@ def test_json_numbers_are_read_exactly_and_json_text_strictly(check):
 
 
 def test_only_a_whole_valid_document_parses(check):
-    invalid = ["502 Bad Gateway", '{"a":1} x', '{"a":1}{}', '{"a":1}}', '1,"b":2', "{'a':1}", "[1,]"]
+    invalid = ["502 Bad Gateway", '{"a":1} x', '{"a":1}{}', '{"a":1}}', '1,"b":2', "{'a':1}"]
     check(
         f"to_json({variants.parse_strict('text')})",
-        {' {"a":1,"a":2}\n': '{"a":2}', "null": "null", **dict.fromkeys([*invalid, "", None])},
+        {
+            ' {"a":1,"a":2}\n': '{"a":2}',
+            "null": "null",
+            **dict.fromkeys([*invalid, "[1,]", "", None]),
+        },
     )
 
 
@@ -111,6 +115,13 @@ def test_whole_reais_label_rounds_halves_to_even(check):
     )
 
 
+def test_percent_labels(check):
+    check(
+        money.percent_label("CAST(text AS DOUBLE)", 1, "N/D", plus="+"),
+        {"12.25": "+12.2%", "0": "+0.0%", "-1234.56": "-1234.6%", None: "N/D"},
+    )
+
+
 def test_equal_shares_add_up_exactly(spark):
     share = money.equal_share("100.00", "7")
     summed = spark.range(7000).selectExpr(money.shares_to_double(f"sum({share})"))

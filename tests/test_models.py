@@ -1,7 +1,5 @@
 """Estimates against exact counts, and models against held-out labels and simple baselines."""
 
-from datetime import date
-
 import pandas as pd
 import pytest
 
@@ -30,8 +28,9 @@ WITH paid AS ({sql_definition("payment_fact")}), labelled AS (
 SELECT empresa_id, id, if(data_vencimento <= '2026-05-31', missed, NULL) AS truth,
     coalesce(client_share, (SELECT avg(missed::INT) FROM training)) AS baseline
 FROM labelled
-LEFT JOIN (SELECT empresa_id, cliente_id, avg(missed::INT) AS client_share FROM training GROUP BY ALL)
-    USING (empresa_id, cliente_id)
+LEFT JOIN (
+    SELECT empresa_id, cliente_id, avg(missed::INT) AS client_share FROM training GROUP BY ALL
+) USING (empresa_id, cliente_id)
 WHERE data_vencimento >= '2026-03-01'
 """
 LAPSES = """
@@ -41,15 +40,20 @@ HAVING bool_or(data BETWEEN '2025-09-01' AND '2025-11-30')
 """
 CATEGORIES = f"""
 WITH payables AS (
-    SELECT *, list_distinct([e.nome FOR e IN categorias IF e.nome <> '']) AS names, names[1] AS truth,
+    SELECT *, list_distinct([e.nome FOR e IN categorias IF e.nome <> '']) AS names,
+        names[1] AS truth,
         coalesce(truth IS NOT NULL AND data_competencia < '2026-01-01', false) AS trains
     FROM ({LATEST.format("contas_pagar")}) WHERE names[2] IS NULL
-), counts AS (SELECT empresa_id, fornecedor_id, truth, count(*) AS n FROM payables WHERE trains GROUP BY ALL)
+), counts AS (
+    SELECT empresa_id, fornecedor_id, truth, count(*) AS n FROM payables WHERE trains GROUP BY ALL
+)
 SELECT empresa_id, id, truth,
-    coalesce(usual, (SELECT truth FROM counts GROUP BY 1 ORDER BY sum(n) DESC, 1 LIMIT 1)) AS baseline
+    coalesce(usual, (SELECT truth FROM counts GROUP BY 1 ORDER BY sum(n) DESC, 1 LIMIT 1))
+        AS baseline
 FROM payables
 LEFT JOIN (
-    SELECT empresa_id, fornecedor_id, first(truth ORDER BY n DESC, truth) AS usual FROM counts GROUP BY ALL
+    SELECT empresa_id, fornecedor_id, first(truth ORDER BY n DESC, truth) AS usual
+    FROM counts GROUP BY ALL
 ) USING (empresa_id, fornecedor_id)
 WHERE NOT trains
 """
@@ -149,7 +153,8 @@ def test_no_model_sees_what_it_is_scored_on(spark, sample_books):
 def test_a_clue_at_the_end_of_a_long_description_counts(spark, books):
     known = [("Aluguel", "sala")] * 3 + [("Água", "hidrômetro")] * 2
     payables = [
-        {"id": str(key), "descricao": text, "categorias": entries(name), "data_competencia": date.min}
+        {"id": str(key), "descricao": text, "categorias": entries(name)}
+        | {"data_competencia": "2025-01-01"}
         for key, (name, text) in enumerate(known)
     ]
     payables += [{"id": "long", "descricao": "texto " * 5000 + "HIDRÔMETRO"}, {"id": "blank"}]

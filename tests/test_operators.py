@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from cashloom.operators import ranking
-from cashloom.operators.frames import evaluate_once, lookup
+from cashloom.operators.frames import evaluate_once, left_join, lookup
 from cashloom.operators.graphs import connected_components, follow_chains
 from tests.comparison import assert_same_rows, plan_of
 
@@ -29,6 +29,18 @@ def test_lookup_splits_a_key_with_a_third_of_the_rows(spark, with_conf):
     assert "skew=true" in plan_of(joined)
 
 
+def test_left_join_splits_copies_on_the_matched_side(spark, with_conf):
+    with_conf(EAGER_SKEW_SPLITTING)
+    rows = spark.range(-1, 9).selectExpr("nullif(id, -1) AS key", "id AS own")
+    matches = spark.range(0, 30_000, numPartitions=8).selectExpr(
+        "if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS payload"
+    )
+    joined = left_join(rows, matches, ["key"])
+
+    assert_same_rows(joined, rows.join(matches, "key", "left"))
+    assert "skew=true" in plan_of(joined)
+
+
 def test_top_per_key_limits_before_the_shuffle(spark):
     rows = spark.range(100).selectExpr("id % 2 AS key", "id")
     top = ranking.top_per_key(rows, ["key"], ["id DESC"], 2)

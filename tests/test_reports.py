@@ -9,7 +9,7 @@ import pytest
 from cashloom.reports import queries
 from cashloom.reports.cash import CashReport
 from cashloom.reports.revenue import RevenueReport
-from cashloom.reports.statement import StatementReport
+from cashloom.reports.statement import OPERATING_REVENUE, StatementReport
 from cashloom.reports.working_set import WORKING_TABLES, RawWorkingSet, WorkingSet
 from cashloom.settings import DEFAULT_TODAY, ReportOptions
 from cashloom.sources.tables import RawTables
@@ -92,6 +92,26 @@ def test_choosing_every_category_keeps_uncategorised_rows(spark, books):
     assert passing("A", "d'água") == passing() == set(lists)
 
 
+def test_filters_keep_an_installment_whole_and_never_touch_sales(spark, books):
+    dated = {"data_vencimento": "2026-06-01", "data_competencia": "2026-06-01"}
+    subgroup = {"categorias_financeiras": [{"id": "B"}]}
+    folder = books(
+        contas_receber=[
+            {"id": "both", "total": 90, "categorias": entries("A", "B"), **dated},
+            {"id": "other", "total": 500, "categorias": entries("B"), **dated},
+        ],
+        vendas=[{"id": "v", "data": "2026-06-02", "total": 20}],
+        categorias=entries("A", "B"),
+        categorias_dre=[{"posicao": 1, "descricao": OPERATING_REVENUE, "subitens": [subgroup]}],
+    )
+    working_set = RawWorkingSet(RawTables(spark, folder), DEFAULT_TODAY)
+    only_a = ReportOptions(categories=("A",))
+
+    (june,) = RevenueReport(working_set, only_a).tables()["revenue_report"].collect()
+    assert (june.mrr, june.nao_recorrente) == (20, 70)
+    assert StatementReport(working_set, only_a).statement.first().receita_bruta == 45
+
+
 def test_copies_on_both_sides_of_a_payment_are_counted_and_not_paired(spark, books):
     copies = 40_000
     folder = books(

@@ -20,9 +20,9 @@ def test_a_renewal_starts_where_invoices_drop_by_more_than_half_its_value(spark,
         "missing month": [100, None, 100],
     }
     sales = [
-        {"id": "v", "id_contrato": key, "cliente_id": key, "data": f"2026-0{month}-20", "total": 100}
+        {"id": "v", "id_contrato": key, "cliente_id": key, "data": day, "total": 100}
         for key in open_from_june
-        for month in (3, 4, 5, 6)
+        for day in ("2026-03-20", "2026-04-20", "2026-05-20", "2026-06-20")
     ]
     receivables = [
         {"id": "r", "cliente_id": key, "data_vencimento": f"2026-0{month}-10", "nao_pago": unpaid}
@@ -76,7 +76,8 @@ def test_an_invalid_form_is_set_aside_and_changes_nothing(spark, books, tmp_path
         "data_fim": "2026-07-31",
         "valor_mensal": 5,
     }
-    folder = books(cenarios=[save(1, [{"id": "p", "nome": "old"}])], cenario_edicoes=[reversed_form])
+    saved = save(1, [{"id": "p", "nome": "old"}])
+    folder = books(cenarios=[saved], cenario_edicoes=[reversed_form])
 
     assert jobs.projection_edits_merge(spark, folder, tmp_path).first().nome == "old"
     assert Store(spark, tmp_path).read("invalid_forms").first().reason == "reversed"

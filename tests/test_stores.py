@@ -5,11 +5,12 @@ from types import SimpleNamespace
 
 import duckdb
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from cashloom.reports.working_set import load_working_set
 from cashloom.session import materialize, shared_folder
 from cashloom.sources import store as stores
-from cashloom.sources.jdbc import DatabaseServing
+from cashloom.sources.jdbc import DatabaseServing, JdbcDatabase
 from cashloom.sources.serving import ParquetServing, from_published, to_published
 from cashloom.sources.store import MergedTables, MissingTableError, Store
 from tests.comparison import assert_same_rows
@@ -37,7 +38,7 @@ class InMemoryDatabase:
 
 
 def sales(spark, *rows: tuple[int, int, str]) -> dict:
-    values = ", ".join(f"({company}L, DATE '2026-06-0{day}', '{key}')" for company, day, key in rows)
+    values = ", ".join("({}L, DATE '2026-06-0{}', '{}')".format(*row) for row in rows)
     return {"fato_vendas": spark.sql(f"VALUES {values} AS sales(empresa_id, data_execucao, id)")}
 
 
@@ -112,6 +113,13 @@ def test_rows_staged_twice_never_reach_the_database_table(spark):
     ]
 
 
+def test_a_database_without_its_jdbc_jar_is_refused_before_any_rows_move(spark):
+    # The address and the user are made up for the test.
+    database = JdbcDatabase(spark, "jdbc:unknown:books", {"user": "nobody"})
+    with pytest.raises(Py4JJavaError, match="No suitable .* for jdbc:unknown:books"):
+        DatabaseServing(database).replace(sales(spark, (1, 1, "a")))
+
+
 def test_published_form_and_back(spark, with_conf):
     with_conf({"spark.sql.session.timeZone": "America/Sao_Paulo"})
     table = spark.sql(
