@@ -14,6 +14,7 @@ from cashloom.ingest.raw_layer import RAW_TABLES
 from cashloom.insights import queries as insights
 from cashloom.plans import extract, publish, scenario_store
 from cashloom.plans.daily_run import run_daily
+from cashloom.plans.reporting import write_report
 from cashloom.plans.star_build import build_star
 from cashloom.reports.cash import CashReport
 from cashloom.reports.revenue import RevenueReport
@@ -25,7 +26,7 @@ from cashloom.settings import DEFAULT_SETTINGS, OPTIONAL_SOURCES, ExtractionSett
 from cashloom.sources import files
 from cashloom.sources.jdbc import DatabaseServing, JdbcDatabase
 from cashloom.sources.serving import DEFAULT_SCHEMA, ParquetServing, ServingStore
-from cashloom.sources.store import MissingTableError, Store
+from cashloom.sources.store import FolderInUseError, MissingTableError, Store
 from cashloom.sources.tables import RawTables, empty_table
 from cashloom.streaming.installments import InstallmentUpsert, PaymentMatching, RealisedCash
 from cashloom.streaming.responses import ResponseIngest
@@ -148,7 +149,7 @@ def _report(spark: SparkSession, args: Arguments) -> None:
     else:
         saves = raw["cenarios"] if raw else empty_table(spark, "cenarios")
         report = ScenarioReport(books, saves, options)
-    Store(spark, args.output).replace(report.tables())
+    write_report(spark, report, args.output)
 
 
 def _update_scenarios(spark: SparkSession, args: Arguments) -> None:
@@ -163,12 +164,11 @@ def _update_scenarios(spark: SparkSession, args: Arguments) -> None:
 
 
 def _analyse(spark: SparkSession, args: Arguments) -> None:
-    """Write the results of audits, analyses and models."""
-    tables = {}
+    """Write the results of audits, analyses and models, each to a subfolder of its name."""
     for name in args.names:
         as_of = {"today": args.today} if ANALYSES[name] in DATED_ANALYSES else {}
-        tables[name] = ANALYSES[name](spark, args.input, **as_of)
-    Store(spark, args.output).replace(tables)
+        result = ANALYSES[name](spark, args.input, **as_of)
+        Store(spark, files.join(args.output, name)).replace(name, {name: result})
 
 
 def _stream(spark: SparkSession, args: Arguments) -> None:
@@ -177,6 +177,12 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
     job.start(args.every).awaitTermination()
 
 
+def _length(text: str) -> int:
+    if not text.isdecimal():
+        raise argparse.ArgumentTypeError(f"expected a whole number from 0, not {text!r}")
+    return int(text)
+
+
 def _add_folders(parser: Parser) -> None:
     parser.add_argument("--input", required=True, help="folder of <table>.parquet raw tables")
     parser.add_argument("--output", required=True, help="folder that receives the results")
@@ -196,9 +202,9 @@ def _add_switches(parser: Parser) -> None:
 
 def _add_extraction(parser: Parser) -> None:
     defaults = DEFAULT_SETTINGS
-    parser.add_argument("--lookback-years", type=int, default=defaults.lookback_years)
-    parser.add_argument("--lookahead-years", type=int, default=defaults.lookahead_years)
-    parser.add_argument("--follow-up-months", type=int, default=defaults.follow_up_months)
+    parser.add_argument("--lookback-years", type=_length, default=defaults.lookback_years)
+    parser.add_argument("--lookahead-years", type=_length, default=defaults.lookahead_years)
+    parser.add_argument("--follow-up-months", type=_length, default=defaults.follow_up_months)
     parser.add_argument("--run-date", nargs="+", type=date.fromisoformat, help="default: all")
     parser.add_argument("--company", nargs="+", type=int, help="default: all")
 
@@ -264,7 +270,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         args.run(build_session(args.master), args)
-    except (FileNotFoundError, MissingTableError) as problem:
+    except (FileNotFoundError, FolderInUseError, MissingTableError) as problem:
         log.error("%s", problem)
         return 1
     return 0

@@ -25,6 +25,7 @@ from cashloom.star.schema import COPIES, STAR_TABLES
 
 log = logging.getLogger(__name__)
 
+RUNS = "runs"
 RAW = "raw"
 ANALYTICS = "analytics"
 CONTENTS = "contents"
@@ -124,7 +125,7 @@ def extract_items(
 ) -> DataFrame:
     """Write every resource's items as they came, and return each run's outcome by resource."""
     extraction = Extraction(responses, settings)
-    with Store(responses.sparkSession, output).new_load() as load:
+    with Store(responses.sparkSession, output).new_load(RUNS) as load:
         tables = concurrently(
             responses.sparkSession,
             lambda table: load.write(location(table), extraction.items(table)),
@@ -144,7 +145,7 @@ def extract_tables(
     spark = responses.sparkSession
     needed = raw_layer.with_inputs(COPIES.get(table, table) for table in tables)
     extraction = Extraction(responses, settings, only=needed)
-    with Store(spark, output).new_load() as load:
+    with Store(spark, output).new_load(RUNS) as load:
         done = write_raw_tables(load, extraction, needed)
         for table in COPIES.keys() & set(tables):
             done[table] = load.write(location(table), done[COPIES[table]])

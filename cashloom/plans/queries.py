@@ -4,13 +4,12 @@ Each function runs its whole job and returns the job's main result. The tables g
 or else to a scratch folder that lasts until the application ends.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 
 from cashloom.ingest.raw_layer import account_balances
 from cashloom.plans import extract, publish, scenario_store
 from cashloom.plans.daily_run import run_daily
+from cashloom.plans.reporting import write_report
 from cashloom.plans.star_build import build_star
 from cashloom.reports.cash import CashReport
 from cashloom.reports.filters import Selection, selected_rows
@@ -23,7 +22,6 @@ from cashloom.settings import DEFAULT_TODAY, RUN, UNFILTERED, ReportOptions
 from cashloom.sources import files
 from cashloom.sources.schemas import item_columns
 from cashloom.sources.serving import ParquetServing
-from cashloom.sources.store import Store
 from cashloom.sources.tables import RawTables
 from cashloom.star.categories import flatten_tree
 from cashloom.star.installments import both_sides
@@ -43,12 +41,6 @@ def _extract(
     return extract.extract_tables(_responses(spark, data_dir), output, tables)
 
 
-def _write(
-    spark: SparkSession, output: str | None, tables: Mapping[str, DataFrame]
-) -> dict[str, DataFrame]:
-    return Store(spark, output or scratch_folder(spark)).replace(tables)
-
-
 def daily_etl_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the daily batch; return the row count of each run's raw and star tables."""
     return run_daily(_responses(spark, data_dir), output or scratch_folder(spark)).contents
@@ -165,7 +157,7 @@ def cash_summary_report(
 ) -> DataFrame:
     """Write the cash report; return the balance, money in and out and runway of each month."""
     report = CashReport(RawWorkingSet(RawTables(spark, data_dir), options.today), options)
-    return _write(spark, output, report.tables())["cash_summary_report"]
+    return write_report(spark, report, output or scratch_folder(spark))
 
 
 def revenue_report(
@@ -176,7 +168,7 @@ def revenue_report(
 ) -> DataFrame:
     """Write the revenue report; return the recurring revenue, clients and ticket of each month."""
     report = RevenueReport(RawWorkingSet(RawTables(spark, data_dir), options.today), options)
-    return _write(spark, output, report.tables())["revenue_report"]
+    return write_report(spark, report, output or scratch_folder(spark))
 
 
 def income_statement_report(
@@ -187,7 +179,7 @@ def income_statement_report(
 ) -> DataFrame:
     """Write the income-statement report; return the statement of each company and year."""
     report = StatementReport(RawWorkingSet(RawTables(spark, data_dir), options.today), options)
-    return _write(spark, output, report.tables())["income_statement_report"]
+    return write_report(spark, report, output or scratch_folder(spark))
 
 
 def scenario_report(
@@ -199,7 +191,7 @@ def scenario_report(
     """Write the scenario report; return the monthly cash summary with the scenario's extras."""
     raw = RawTables(spark, data_dir)
     report = ScenarioReport(RawWorkingSet(raw, options.today), raw["cenarios"], options)
-    return _write(spark, output, report.tables())["scenario_report"]
+    return write_report(spark, report, output or scratch_folder(spark))
 
 
 def forecast_month_base(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

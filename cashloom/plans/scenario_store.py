@@ -21,16 +21,17 @@ SAVES = "saves"
 FORECAST_BASE = "forecast_month_base"
 
 
-def _upsert(output: str, **tables: tuple[DataFrame, Merge]) -> MergedTables:
+def _upsert(output: str, content: str, **tables: tuple[DataFrame, Merge]) -> MergedTables:
     spark = tables[SAVES][0].sparkSession
-    stored = MergedTables(spark, output, {name: merge for name, (_, merge) in tables.items()})
+    merges = {name: merge for name, (_, merge) in tables.items()}
+    stored = MergedTables(spark, output, content, merges)
     stored.upsert({name: merge(rows) for name, (rows, merge) in tables.items()})
     return stored
 
 
 def upsert_saves(saves: DataFrame, output: str) -> DataFrame:
     """Keep one document for each company in ``output``, and return the scenarios in force."""
-    scenarios = read_documents(_upsert(output, saves=(saves, latest_saves)).read(SAVES))
+    scenarios = read_documents(_upsert(output, SAVES, saves=(saves, latest_saves)).read(SAVES))
     if broken := scenarios.where("defaulted").count():
         log.warning("%d companies have a broken scenario and get the default one", broken)
     return scenarios
@@ -38,7 +39,7 @@ def upsert_saves(saves: DataFrame, output: str) -> DataFrame:
 
 def stored_saves(spark: SparkSession, folder: str) -> DataFrame:
     """The save that ``upsert_saves`` holds for each company."""
-    return MergedTables(spark, folder, {SAVES: latest_saves}).read(SAVES)
+    return MergedTables(spark, folder, SAVES, {SAVES: latest_saves}).read(SAVES)
 
 
 def _in_force(stored: MergedTables, table: str) -> DataFrame:
@@ -57,6 +58,7 @@ def merge_projection_edits(saves: DataFrame, edits: DataFrame, output: str) -> D
     changes = scenario_edits.projection_changes(current_scenarios(saves), edits)
     stored = _upsert(
         output,
+        "projections",
         saves=(saves.select(*SAVE_STAMP), latest_saves),
         projections=(changes, scenario_edits.last_projection_changes),
         invalid_forms=(scenario_edits.invalid_forms(edits), lambda forms: forms.distinct()),
@@ -69,6 +71,7 @@ def merge_exclusion_edits(saves: DataFrame, edits: DataFrame, output: str) -> Da
     changes = scenario_edits.exclusion_changes(current_scenarios(saves), edits)
     stored = _upsert(
         output,
+        "exclusions",
         saves=(saves.select(*SAVE_STAMP), latest_saves),
         exclusions=(changes, scenario_edits.last_exclusion_changes),
     )
@@ -78,4 +81,5 @@ def merge_exclusion_edits(saves: DataFrame, edits: DataFrame, output: str) -> Da
 def write_forecast_base(saves: DataFrame, output: str) -> DataFrame:
     """Replace the forecast base in ``output``, and return it."""
     base = forecast_base(saved_projections(current_scenarios(saves)))
-    return Store(saves.sparkSession, output).replace({FORECAST_BASE: base})[FORECAST_BASE]
+    written = Store(saves.sparkSession, output).replace("forecast", {FORECAST_BASE: base})
+    return written[FORECAST_BASE]

@@ -61,7 +61,7 @@ def write_star(
 
 def build_star(raw: RawTables, output: str, today: date) -> DataFrame:
     """Replace the star schema in ``output``; return each table's row count and control total."""
-    with Store(raw.spark, output).new_load(full=True) as load:
+    with Store(raw.spark, output).new_load("star", full=True) as load:
         written = write_star(StarSchema(raw, per_company(today)), BUILT_TABLES, load.write)
         every_table = raw.spark.sql(f"SELECT explode(array({literals(written)})) AS table_name")
         rows = (

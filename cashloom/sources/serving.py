@@ -92,7 +92,7 @@ class ParquetServing:
     def replace(self, tables: Mapping[str, DataFrame]) -> None:
         """See ``ServingStore``."""
         earlier = self._store.loads()
-        with self._store.new_load() as load:
+        with self._store.new_load("serving") as load:
             load.write_all({name: to_published(rows) for name, rows in tables.items()})
             entries = load.count_runs(tables).selectExpr("*", f"{load.number} AS {LOAD_NUMBER}")
             if earlier:

@@ -3,12 +3,13 @@
 Each execution of a job writes plain Parquet tables into a new *load* and marks it committed
 as its last step::
 
-    <folder>/loads/00000007-part-5f3a9c1e/<table>/part-*.parquet
-    <folder>/commits/00000007-part-5f3a9c1e
+    <folder>/loads/00000007-part-runs-5f3a9c1e/<table>/part-*.parquet
+    <folder>/commits/00000007-part-runs-5f3a9c1e
 
 Readers see committed loads only, so the tables of a load appear together or not at all, and a
 stopped job is resumed by starting it again. A *full* load replaces all loads before it; a
-*part* load adds to them. Nothing is overwritten or deleted. A folder has one writer at a time.
+*part* load adds to them. Nothing is overwritten or deleted. A folder holds one kind of content,
+which its loads name, and has one writer at a time.
 """
 
 import uuid
@@ -35,6 +36,10 @@ class MissingTableError(LookupError):
     """No committed load holds the table."""
 
 
+class FolderInUseError(ValueError):
+    """An output folder holds something that the job cannot continue."""
+
+
 @dataclass(frozen=True)
 class Load:
     """The tables that one execution of a job writes."""
@@ -52,6 +57,11 @@ class Load:
         """Whether the load replaces all loads before it."""
         return self.name.split("-")[1] == "full"
 
+    @property
+    def content(self) -> str:
+        """What kind of tables the load holds."""
+        return self.name.split("-")[2]
+
     def path(self, *parts: str) -> str:
         """The folder of the load, or a location inside it."""
         return files.join(self.store.folder, "loads", self.name, *parts)
@@ -91,22 +101,24 @@ class Store:
         start = max((index for index, load in enumerate(loads) if load.full), default=0)
         return loads[start:]
 
-    def next_number(self) -> int:
-        """The number of loads committed so far."""
+    def next_number(self, content: str) -> int:
+        """The number of the next load, which must hold the same kind of content as those before."""
         loads = self.loads()
+        if loads and loads[-1].content != content:
+            raise FolderInUseError(f"{self.folder} holds {loads[-1].content}, not {content}")
         return loads[-1].number + 1 if loads else 0
 
     @contextmanager
-    def new_load(self, full: bool = False) -> Iterator[Load]:
+    def new_load(self, content: str, full: bool = False) -> Iterator[Load]:
         """Open a load, and commit it if the block ends without an error."""
-        kind = "full" if full else "part"
-        load = Load(self, f"{self.next_number():08d}-{kind}-{uuid.uuid4().hex[:8]}")
+        number, extent = self.next_number(content), "full" if full else "part"
+        load = Load(self, f"{number:08d}-{extent}-{content}-{uuid.uuid4().hex[:8]}")
         yield load
         files.write_text(self.spark, files.join(self.folder, "commits", load.name), "")
 
-    def replace(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    def replace(self, content: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Make ``tables`` the whole content of the store and return them as written."""
-        with self.new_load(full=True) as load:
+        with self.new_load(content, full=True) as load:
             return load.write_all(tables)
 
     def loads_with(self, table: str) -> list[Load]:
@@ -150,8 +162,9 @@ class MergedTables:
     merged tables in full, which bounds the number of loads that a reader has to merge.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, merges: Mapping[str, Merge]):
+    def __init__(self, spark: SparkSession, folder: str, content: str, merges: Mapping[str, Merge]):
         self.store = Store(spark, folder)
+        self._content = content
         self._merges = merges
 
     def read(self, table: str) -> DataFrame:
@@ -160,6 +173,10 @@ class MergedTables:
         rows = self.store.read(table, loads)
         return self._merges[table](rows) if len(loads) > 1 else rows
 
+    def upsert_count(self) -> int:
+        """The number of upserts applied so far."""
+        return self.store.next_number(self._content)
+
     def upsert(self, changes: Mapping[str, DataFrame]) -> None:
         """Apply changes to every table in one step. The changes must be merged among themselves."""
         if set(changes) != set(self._merges):
@@ -170,5 +187,5 @@ class MergedTables:
                 table: self._merges[table](self.store.read(table).unionByName(rows))
                 for table, rows in changes.items()
             }
-        with self.store.new_load(full=snapshot) as load:
+        with self.store.new_load(self._content, full=snapshot) as load:
             load.write_all(changes)

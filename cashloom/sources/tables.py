@@ -34,10 +34,13 @@ class RawTables:
         """The table at rest. An optional source that is switched off or absent is empty."""
         if table in self._switched_off:
             return empty_table(self.spark, table)
-        if table in OPTIONAL_TABLES and not files.exists(self.spark, self._path(table)):
-            log.warning("Optional source %s is absent and counts as empty", table)
-            return empty_table(self.spark, table)
-        return self.spark.read.schema(schema_of(table)).parquet(self._path(table))
+        path = self._path(table)
+        if files.exists(self.spark, path):
+            return self.spark.read.schema(schema_of(table)).parquet(path)
+        if table not in OPTIONAL_TABLES or not files.exists(self.spark, self._folder):
+            raise FileNotFoundError(f"No raw table at {path}")
+        log.warning("Optional source %s is absent and counts as empty", table)
+        return empty_table(self.spark, table)
 
     def as_stored(self, table: str) -> DataFrame:
         """The table with the columns that its files have, declared or not."""

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cashloom.operators.ranking import first_per_key
 from cashloom.sources import files
-from cashloom.sources.store import Merge, MergedTables
+from cashloom.sources.store import FolderInUseError, Merge, MergedTables
 from cashloom.sources.tables import RawTables
 
 BATCH = "batch_id"
@@ -33,7 +33,7 @@ class StreamJob(ABC):
 
     def __init__(self, raw: RawTables, output: str, files_per_batch: int | None = None):
         self.raw = raw
-        self.tables = MergedTables(raw.spark, output, self.merges)
+        self.tables = MergedTables(raw.spark, output, type(self).__name__, self.merges)
         self._files_per_batch = files_per_batch
 
     @abstractmethod
@@ -54,11 +54,14 @@ class StreamJob(ABC):
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Start the job: at an interval such as '1 minute', or else until it has caught up."""
+        checkpoint = files.join(self.tables.store.folder, "checkpoint")
+        if self.tables.upsert_count() and not files.exists(self.raw.spark, checkpoint):
+            raise FolderInUseError(f"{checkpoint} is gone; start again in a new output folder")
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.changes()
             .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", files.join(self.tables.store.folder, "checkpoint"))
+            .option("checkpointLocation", checkpoint)
             .foreachBatch(self._apply)
             .trigger(**trigger)
             .start()
@@ -70,7 +73,7 @@ class StreamJob(ABC):
         return self.result()
 
     def _apply(self, batch: DataFrame, number: int) -> None:
-        if number < self.tables.store.next_number():
+        if number < self.tables.upsert_count():
             # The tables have this batch, but Spark's own state advances only if it is computed.
             batch.write.format("noop").mode("append").save()
             return

@@ -77,7 +77,8 @@ def test_analyses_extractions_and_streams(spark, awkward_books, tmp_path):
     run(f"stream revenue {source} --output {tmp_path}/stream")
 
     for table in ("key_audit", "revenue_trend_forecast"):
-        assert_as_defined(Store(spark, tmp_path / "analyses").read(table), table, awkward_books)
+        written = Store(spark, tmp_path / "analyses" / table).read(table)
+        assert_as_defined(written, table, awkward_books)
     sales = read_runs(Store(spark, tmp_path / "raw"), "vendas")
     assert {row.data_execucao for row in sales.collect()} == {date(2026, 6, 14)}
     assert not Store(spark, tmp_path / "stream").read("months").isEmpty()
@@ -87,3 +88,10 @@ def test_analyses_extractions_and_streams(spark, awkward_books, tmp_path):
 def test_a_report_without_its_star_schema_fails_clearly(tmp_path, caplog):
     assert main(f"report revenue --star {tmp_path}/absent --output {tmp_path} {TODAY}".split()) == 1
     assert "run the star build first" in caplog.text
+
+
+@pytest.mark.usefixtures("spark")
+def test_a_mistyped_input_folder_is_not_taken_for_switched_off_sources(tmp_path, caplog):
+    folders = f"--input {tmp_path}/absent --output {tmp_path}"
+    assert main(f"analyse revenue_churn_movements {folders} {TODAY}".split()) == 1
+    assert "No raw table at" in caplog.text

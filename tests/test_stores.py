@@ -12,7 +12,7 @@ from cashloom.session import materialize, shared_folder
 from cashloom.sources import store as stores
 from cashloom.sources.jdbc import DatabaseServing, JdbcDatabase
 from cashloom.sources.serving import ParquetServing, from_published, to_published
-from cashloom.sources.store import MergedTables, MissingTableError, Store
+from cashloom.sources.store import FolderInUseError, MergedTables, MissingTableError, Store
 from tests.comparison import assert_same_rows
 
 
@@ -44,19 +44,28 @@ def sales(spark, *rows: tuple[int, int, str]) -> dict:
 
 def test_a_load_that_stops_is_never_seen(spark, tmp_path):
     store = Store(spark, tmp_path)
-    store.replace({"numbers": spark.range(2)})
-    with pytest.raises(KeyboardInterrupt), store.new_load(full=True) as load:
+    store.replace("numbers", {"numbers": spark.range(2)})
+    with pytest.raises(KeyboardInterrupt), store.new_load("numbers", full=True) as load:
         load.write("numbers", spark.range(50))
         raise KeyboardInterrupt
     assert store.read("numbers").count() == 2
 
-    store.replace({"numbers": spark.range(3)})
+    store.replace("numbers", {"numbers": spark.range(3)})
     assert Store(spark, tmp_path).read("numbers").count() == 3
 
 
+def test_a_job_cannot_replace_the_output_of_another(spark, tmp_path):
+    store = Store(spark, tmp_path)
+    store.replace("star", {"numbers": spark.range(2)})
+    with pytest.raises(FolderInUseError, match="holds star, not report"):
+        store.replace("report", {"other": spark.range(1)})
+    assert store.read("numbers").count() == 2
+
+
 def test_snapshots_bound_the_loads_that_a_reader_merges(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(stores, "LOADS_BETWEEN_SNAPSHOTS", 2)
-    tables = MergedTables(spark, tmp_path, {"sum": lambda rows: rows.selectExpr("sum(id) AS id")})
+    merges = {"sum": lambda rows: rows.selectExpr("sum(id) AS id")}
+    tables = MergedTables(spark, tmp_path, "sums", merges)
     for number in range(1, 7):
         tables.upsert({"sum": spark.range(number, number + 1)})
         assert len(tables.store.loads()) <= 2
@@ -133,7 +142,7 @@ def test_published_form_and_back(spark, with_conf):
 
 
 def test_a_missing_table_is_named_and_the_rest_loads(spark, tmp_path, caplog):
-    Store(spark, tmp_path).replace(sales(spark, (1, 1, "a")))
+    Store(spark, tmp_path).replace("star", sales(spark, (1, 1, "a")))
     books = load_working_set(spark, str(tmp_path))
 
     assert books.sales.count() == 1

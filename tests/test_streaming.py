@@ -80,6 +80,13 @@ def test_an_empty_save_withdraws_the_months_for_good(spark, books, tmp_path):
         assert job.catch_up().isEmpty()
 
 
+def test_a_stream_refuses_tables_whose_checkpoint_is_gone(spark, books, tmp_path):
+    job = RevenueFigures(RawTables(spark, books()), tmp_path)
+    job.tables.upsert({"months": spark.range(1)})
+    with pytest.raises(store.FolderInUseError, match="checkpoint is gone"):
+        job.start()
+
+
 def test_unusable_rows_are_set_aside(spark, books, tmp_path):
     # The unreadable date and the error page are made up for the test.
     refused = response("vendas", "<html>", status_http=503)
