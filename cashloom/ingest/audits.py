@@ -7,7 +7,14 @@ from cashloom.functions.expressions import columns, first_present, literals, nam
 from cashloom.functions.money import as_total, or_zero
 from cashloom.ingest import raw_layer
 from cashloom.ingest.extraction import Extraction, request_outcomes
-from cashloom.ingest.responses import CALL, REQUEST, UNPAGED, latest_attempts, parse_pages
+from cashloom.ingest.responses import (
+    CALL,
+    IS_ESSENTIAL,
+    REQUEST,
+    UNPAGED,
+    latest_attempts,
+    parse_pages,
+)
 from cashloom.operators.frames import lookup
 from cashloom.settings import RUN, ExtractionSettings
 from cashloom.star.installments import both_sides
@@ -136,9 +143,10 @@ def installment_changes(responses: DataFrame, settings: ExtractionSettings) -> D
     Each row takes part in two comparisons, as the later side of its own run and as the earlier
     side of the next one, so a single grouping replaces a full outer self-join.
     """
-    extraction = Extraction(responses, settings, skip_aborted=True)
+    extraction = Extraction(responses.where(IS_ESSENTIAL), settings)
+    completed = extraction.without_aborted(responses.select(*RUN).distinct())
     history = "OVER (PARTITION BY empresa_id ORDER BY data_execucao)"
-    neighbours = extraction.runs().selectExpr(
+    neighbours = completed.selectExpr(
         *RUN, f"lag(data_execucao) {history} AS before", f"lead(data_execucao) {history} AS after"
     )
     rows = both_sides(*_installments(extraction).values()).where("id IS NOT NULL")

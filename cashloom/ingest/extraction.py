@@ -10,9 +10,9 @@ from cashloom.ingest.items import typed_items
 from cashloom.ingest.responses import (
     IS_ESSENTIAL,
     REQUEST,
+    items_as_text,
     latest_attempts,
     parse_pages,
-    untyped_items,
 )
 from cashloom.session import materialize
 from cashloom.settings import DEFAULT_SETTINGS, RUN, ExtractionSettings
@@ -65,10 +65,9 @@ class Extraction:
         """The pages of the requests that did not fail."""
         return self.pages.join(self.failed_requests, list(REQUEST), "left_anti")
 
-    def runs(self, requesting: str | None = None) -> DataFrame:
-        """The runs that are processed, or those among them that asked for one resource."""
-        pages = self.pages.where(f"raw_table = '{requesting}'") if requesting else self.pages
-        return pages.select(*RUN).distinct()
+    def runs_requesting(self, resource: str) -> DataFrame:
+        """The runs that asked for a resource, whatever came of it."""
+        return self.pages.where(f"raw_table = '{resource}'").select(*RUN).distinct()
 
     def items(self, resource: str) -> DataFrame:
         """The typed items of a resource, each with its run, parameter, page and place."""
@@ -76,8 +75,7 @@ class Extraction:
         keep = [*RUN, "parametro", "pagina"]
         if resource != OTHER_RESOURCES:
             return typed_items(pages, resource, keep)
-        as_text = f"transform({untyped_items('listing')}, item -> to_json(item))"
-        return pages.selectExpr(*keep, "recurso", f"explode({as_text}) AS item")
+        return pages.selectExpr(*keep, "recurso", f"explode({items_as_text('listing')}) AS item")
 
 
 def request_outcomes(pages: DataFrame) -> DataFrame:

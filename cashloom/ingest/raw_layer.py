@@ -75,7 +75,7 @@ def raw_table(table: str, extraction: Extraction, done: Mapping[str, DataFrame])
         return items.select(*RUN, *item_columns(table)).distinct()
     if table == "contratos":
         completed = backfill_contracts(items, done["vendas"], PER_RUN)
-        return lookup(completed, extraction.runs(requesting=table), RUN, "left_semi")
+        return lookup(completed, extraction.runs_requesting(table), RUN, "left_semi")
     if table == "baixas":
         payments = items.withColumnRenamed("parametro", "id_parcela")
         return payments.join(payment_candidates(done[FOLLOWED_UP]), list(INSTALLMENT), "left_semi")

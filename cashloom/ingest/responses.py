@@ -63,7 +63,8 @@ def parse_pages(responses: DataFrame) -> DataFrame:
     )
 
 
-def untyped_items(listing: str) -> str:
-    """The objects of a listing as VARIANT values, with whatever fields they have."""
+def items_as_text(listing: str) -> str:
+    """The objects of a listing as JSON texts, with whatever fields they have."""
     elements = f"coalesce({variants.read_as(listing, 'ARRAY<VARIANT>')}, array({listing}))"
-    return f"filter({elements}, element -> {variants.is_object('element')})"
+    objects = f"filter({elements}, element -> {variants.is_object('element')})"
+    return f"CAST({objects} AS ARRAY<STRING>)"

@@ -5,15 +5,20 @@ from pyspark.sql import DataFrame
 from cashloom.functions import statuses
 from cashloom.functions.expressions import columns, named
 from cashloom.functions.money import or_zero, total
-from cashloom.operators.frames import stack
+from cashloom.operators.frames import lookup, stack
 from cashloom.operators.ranking import first_per_key
 from cashloom.star.installments import both_sides
 from cashloom.star.payments import payment_fact, weighted_flow
-from cashloom.streaming.job import StreamJob, latest_batch
+from cashloom.streaming.job import StreamJob, first_sightings
 
 RECEIVABLE = ("empresa_id", "id")
 FLOW_DAY = ("empresa_id", "data_fluxo")
 
+SETTLEMENT = """CASE WHEN atualizado_em IS NULL THEN NULL
+                     WHEN payment_count = 0 THEN 'open'
+                     WHEN received >= total THEN 'settled'
+                     ELSE 'partial' END"""
+
 
 def _latest_version(versions: DataFrame) -> DataFrame:
     return first_per_key(versions, ["empresa_id", "tipo_evento", "id"], ["atualizado_em DESC"])
@@ -56,9 +61,13 @@ class RealisedCash(StreamJob):
         return payment_fact(self.stream("baixas"))
 
     def upserts(self, batch: DataFrame) -> dict[str, DataFrame]:
-        """What the batch adds to each day, and its payments without a day."""
+        """What the batch adds to each day, and its payments without a day.
+
+        Only the installments that the batch pays are kept, so a small batch shuffles few of them.
+        """
         ledger = both_sides(self.raw["contas_receber"], self.raw["contas_pagar"])
-        flows = weighted_flow(batch, ledger).select(
+        paid = batch.selectExpr("id_parcela AS id", "empresa_id").distinct()
+        flows = weighted_flow(batch, lookup(ledger, paid, paid.columns, "left_semi")).select(
             *FLOW_DAY,
             *named(
                 entradas="valor_liquido * receivable_rows",
@@ -75,45 +84,48 @@ class RealisedCash(StreamJob):
         return self.tables.read("days")
 
 
+def _add_up_matches(parts: DataFrame) -> DataFrame:
+    return (
+        parts.groupBy(*RECEIVABLE)
+        .agg(
+            *named(
+                atualizado_em="max(atualizado_em)",
+                total=or_zero("max_by(total, atualizado_em)"),
+                payment_count=or_zero("sum(payment_count)"),
+                received=total("received"),
+                last_payment="max(last_payment)",
+            )
+        )
+        .withColumns(columns(settlement=SETTLEMENT))
+    )
+
+
 class PaymentMatching(StreamJob):
     """Tracks how far each receivable is settled, whether it or its payments arrive first.
 
-    Both streams feed one running aggregate for each id, so the state of an id is a single row
-    that simply waits for the other side.
+    Both streams add to one stored row for each id. Early payments wait in that row, without a
+    ``settlement``, until a version of their receivable arrives.
     """
 
-    merges = {"matches": latest_batch(RECEIVABLE)}
+    merges = {"matches": _add_up_matches}
     output_mode = "update"
 
     def changes(self) -> DataFrame:
-        """The new state of each id that a batch touches."""
+        """The versions of receivables, and the payments that have not been seen before."""
         versions = self.stream("contas_receber").select(*RECEIVABLE, "total", "atualizado_em")
-        payments = payment_fact(self.stream("baixas").dropDuplicates()).selectExpr(
-            "empresa_id", "id_parcela AS id", "valor_baixa", "data_pagamento"
-        )
-        return (
-            stack(versions, payments)
-            .groupBy(*RECEIVABLE)
-            .agg(
-                *named(
-                    version_time="max(atualizado_em)",
-                    total=or_zero("max_by(total, atualizado_em)"),
-                    payment_count="count(valor_baixa)",
-                    received=total("valor_baixa"),
-                    last_payment="max(data_pagamento)",
-                )
-            )
+        payments = payment_fact(first_sightings(self.stream("baixas"))).selectExpr(
+            "empresa_id",
+            "id_parcela AS id",
+            "1L AS payment_count",
+            "valor_baixa AS received",
+            "data_pagamento AS last_payment",
         )
+        return stack(versions, payments)
 
     def upserts(self, batch: DataFrame) -> dict[str, DataFrame]:
-        """The touched ids whose receivable has arrived."""
-        settlement = """CASE WHEN payment_count = 0 THEN 'open'
-                             WHEN received >= total THEN 'settled' ELSE 'partial' END"""
-        arrived = batch.where("version_time IS NOT NULL")
-        return {"matches": arrived.withColumns(columns(settlement=settlement))}
+        """What the batch adds to each id."""
+        return {"matches": _add_up_matches(batch)}
 
     def result(self) -> DataFrame:
         """One row for each company and receivable id."""
-        return self.tables.read("matches").select(
-            *RECEIVABLE, "total", "payment_count", "received", "last_payment", "settlement"
-        )
+        return self.tables.read("matches").where("settlement IS NOT NULL").drop("atualizado_em")

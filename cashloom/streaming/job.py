@@ -1,13 +1,13 @@
 """The frame of every streaming job: a stream of changes, upserted exactly once into tables."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from cashloom.operators.ranking import first_per_key
+from cashloom.functions.expressions import named
 from cashloom.sources import files
 from cashloom.sources.store import FolderInUseError, Merge, MergedTables
 from cashloom.sources.tables import RawTables
@@ -15,9 +15,20 @@ from cashloom.sources.tables import RawTables
 BATCH = "batch_id"
 
 
-def latest_batch(keys: Sequence[str]) -> Merge:
-    """The merge for a running aggregate, which emits a key's whole new value on every change."""
-    return lambda rows: first_per_key(rows, keys, [f"{BATCH} DESC"])
+def first_sightings(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch in which it first arrives (update mode).
+
+    ``dropDuplicates`` would send all copies of a row to one task, while an aggregate combines them
+    before the shuffle. In a stream, the current timestamp is the logged time of the micro-batch, so
+    a row is new as long as all its sightings share one.
+    """
+    return (
+        rows.selectExpr("*", "current_timestamp() AS _seen")
+        .groupBy(*rows.columns)
+        .agg(*named(_is_new="min(_seen) = max(_seen)"))
+        .where("_is_new")
+        .drop("_is_new")
+    )
 
 
 class StreamJob(ABC):
@@ -48,6 +59,10 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The current figures, read from the stored tables."""
 
+    def prepare(self, batch: DataFrame) -> DataFrame:
+        """Work on a micro-batch that all tables share, and that is done once before ``upserts``."""
+        return batch
+
     def stream(self, table: str) -> DataFrame:
         """A raw table as a stream."""
         return self.raw.stream(table, self._files_per_batch)
@@ -77,10 +92,11 @@ class StreamJob(ABC):
             # The tables have this batch, but Spark's own state advances only if it is computed.
             batch.write.format("noop").mode("append").save()
             return
-        batch = batch.selectExpr("*", f"{number}L AS {BATCH}")
-        if len(self.merges) > 1:
-            batch.persist()
+        batch = self.prepare(batch).selectExpr("*", f"{number}L AS {BATCH}")
         try:
+            if len(self.merges) > 1:
+                # Filled before the tables are written side by side, so that they don't race for it.
+                batch.persist().count()
             self.tables.upsert(self.upserts(batch))
         finally:
             batch.unpersist()

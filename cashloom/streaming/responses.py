@@ -3,40 +3,40 @@
 from pyspark.sql import DataFrame
 
 from cashloom.functions.expressions import columns, named
-from cashloom.ingest.responses import CALL, parse_pages, untyped_items
+from cashloom.ingest.responses import CALL, items_as_text, latest_attempts, parse_pages
+from cashloom.operators.ranking import first_per_key
 from cashloom.streaming.job import StreamJob
 
 
-def _latest_attempt(calls: DataFrame) -> DataFrame:
-    latest = "max_by(struct(resposta_id, good, item_count, items), resposta_id)"
-    return (
-        calls.groupBy(*CALL)
-        .agg(*named(latest=latest, attempts="sum(attempts)"))
-        .select(*CALL, "attempts", "latest.*")
-    )
+def _once_each(responses: DataFrame) -> DataFrame:
+    return first_per_key(responses, ["resposta_id"], ["resposta_id"])
 
 
 class ResponseIngest(StreamJob):
     """Keeps the outcome and the items, as JSON text, of each call's latest attempt."""
 
-    merges = {"calls": _latest_attempt, "bad_responses": lambda rows: rows}
+    merges = {"calls": latest_attempts, "attempts": _once_each, "bad_responses": _once_each}
 
     def changes(self) -> DataFrame:
+        """The responses."""
+        return self.stream("respostas_api")
+
+    def prepare(self, batch: DataFrame) -> DataFrame:
         """Each response once, parsed. Only a bad one keeps its body."""
-        responses = self.stream("respostas_api").dropDuplicates(["resposta_id"])
-        items = f"transform({untyped_items('listing')}, item -> to_json(item))"
-        return (
-            parse_pages(responses)
-            .withColumns(columns(items=items, corpo="if(good, NULL, corpo)", attempts="1L"))
-            .drop("body", "listing")
-        )
+        kept = columns(items=items_as_text("listing"), corpo="if(good, NULL, corpo)")
+        return parse_pages(_once_each(batch)).withColumns(kept).drop("body", "listing")
 
     def upserts(self, batch: DataFrame) -> dict[str, DataFrame]:
-        """The batch's latest attempt at each call, and all its bad responses."""
-        bad = batch.where("NOT good").select(*CALL, "resposta_id", "status_http", "corpo")
-        return {"calls": _latest_attempt(batch), "bad_responses": bad}
+        """The batch's latest attempt at each call, all its attempts, and its bad responses."""
+        attempt = [*CALL, "resposta_id"]
+        return {
+            "calls": latest_attempts(batch.select(*attempt, "good", "item_count", "items")),
+            "attempts": batch.select(*attempt),
+            "bad_responses": batch.where("NOT good").select(*attempt, "status_http", "corpo"),
+        }
 
     def result(self) -> DataFrame:
         """One row for each call."""
-        calls = self.tables.read("calls")
+        attempts = self.tables.read("attempts").groupBy(*CALL).agg(*named(attempts="count(*)"))
+        calls = self.tables.read("calls").join(attempts, list(CALL))
         return calls.select(*CALL, "resposta_id", "attempts", "good", "item_count")

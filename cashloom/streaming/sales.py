@@ -4,51 +4,59 @@ from pyspark.sql import DataFrame
 
 from cashloom.functions.dates import month_start
 from cashloom.functions.expressions import columns, named
-from cashloom.functions.money import total
+from cashloom.functions.money import or_zero, total
 from cashloom.operators.frames import stack
 from cashloom.operators.ranking import first_per_key
 from cashloom.reports.dues import MONTH
 from cashloom.reports.revenue import AVERAGE_TICKET
 from cashloom.settings import COMPANY
 from cashloom.star.contracts import billing_history, monthly_billing
-from cashloom.streaming.job import BATCH, StreamJob, latest_batch
+from cashloom.streaming.job import BATCH, StreamJob, first_sightings
 
 CONTRACT = ("empresa_id", "id_contrato")
 
 
+def _add_up_months(parts: DataFrame) -> DataFrame:
+    return (
+        parts.groupBy(*MONTH)
+        .agg(*named(mrr=total("mrr"), n_clientes=or_zero("sum(n_clientes)")))
+        .withColumns(columns(ticket_medio=AVERAGE_TICKET))
+    )
+
+
 class RevenueFigures(StreamJob):
     """Keeps each month's recurring revenue, exact number of clients and average ticket."""
 
-    merges = {"months": latest_batch(MONTH)}
+    merges = {"months": _add_up_months}
     output_mode = "update"
 
     def changes(self) -> DataFrame:
-        """The new figures of each month that a batch touches.
+        """The amounts sold, and the clients that a month has not seen before.
 
-        Every client of a month has a state row of its own, which lets only the first sale through.
-        So no state row grows with the number of clients.
+        Every client of a month has a state row of its own, so no row grows with their number.
         """
         sales = (
             self.stream("vendas")
             .where("data IS NOT NULL")
             .withColumns(columns(month_start=month_start("data")))
         )
-        new_clients = (
-            sales.where("cliente_nome IS NOT NULL").select(*MONTH, "cliente_nome").dropDuplicates()
-        )
-        return (
-            stack(sales.select(*MONTH, "total"), new_clients)
-            .groupBy(*MONTH)
-            .agg(*named(mrr=total("total"), n_clientes="count(cliente_nome)"))
+        clients = sales.where("cliente_nome IS NOT NULL").select(*MONTH, "cliente_nome")
+        return stack(
+            sales.selectExpr(*MONTH, "total AS mrr"),
+            first_sightings(clients).selectExpr(*MONTH, "1L AS n_clientes"),
         )
 
     def upserts(self, batch: DataFrame) -> dict[str, DataFrame]:
-        """The touched months with their ticket."""
-        return {"months": batch.withColumns(columns(ticket_medio=AVERAGE_TICKET))}
+        """What the batch adds to each month."""
+        return {"months": _add_up_months(batch)}
 
     def result(self) -> DataFrame:
         """One row for each company and month with a sale."""
-        return self.tables.read("months").drop(BATCH)
+        return self.tables.read("months")
+
+
+def _latest_totals(months: DataFrame) -> DataFrame:
+    return first_per_key(months, [*CONTRACT, "month_start"], [f"{BATCH} DESC"])
 
 
 def _longest_history(histories: DataFrame) -> DataFrame:
@@ -59,7 +67,7 @@ def _longest_history(histories: DataFrame) -> DataFrame:
 class ContractMetrics(StreamJob):
     """Keeps each contract's billing history, in whatever order its sales arrive."""
 
-    merges = {"months": latest_batch([*CONTRACT, "month_start"]), "contracts": _longest_history}
+    merges = {"months": _latest_totals, "contracts": _longest_history}
     output_mode = "update"
 
     def changes(self) -> DataFrame:
@@ -71,7 +79,7 @@ class ContractMetrics(StreamJob):
         months = batch
         if self.tables.store.loads():
             stored = self.tables.store.read("months").join(batch, list(CONTRACT), "left_semi")
-            months = self.merges["months"](stack(stored, batch))
+            months = _latest_totals(stack(stored, batch))
         return {"months": batch, "contracts": billing_history(months, COMPANY)}
 
     def result(self) -> DataFrame:
