@@ -109,7 +109,7 @@ def transfer_window_outcomes(responses: DataFrame, settings: ExtractionSettings)
             "window_end",
             *named(
                 outcome="if(failed IS NULL, 'missing', if(failed, 'failed', 'ok'))",
-                item_count=or_zero("item_count"),
+                item_count="if(NOT failed, item_count, 0)",
             ),
         )
     )
@@ -129,7 +129,7 @@ def payment_fetch_outcomes(responses: DataFrame, settings: ExtractionSettings) -
         "empty_ids": "count_if(outcome = 'empty')",
         "failed_ids": "count_if(outcome = 'failed')",
         "unrequested_ids": "count_if(outcome = 'missing')",
-        "payment_rows": "sum(item_count)",
+        "payment_rows": "sum(if(outcome = 'ok', item_count, 0))",
     }
     fetched = (
         raw_layer.payment_requests(extraction, followed_up).groupBy(*RUN).agg(*named(**counts))

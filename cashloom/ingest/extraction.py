@@ -26,7 +26,8 @@ class Extraction:
     """The pages that count, and the items of the requests that did not fail.
 
     One bad page fails its whole request, so no item can be used before all pages are parsed. The
-    parsed pages are therefore staged, in one partition for each resource.
+    parsed pages are therefore staged, in one partition for each resource. ``only`` limits the
+    resources that are read, and ``skip_aborted`` leaves out the runs with an essential failure.
     """
 
     def __init__(
@@ -49,11 +50,19 @@ class Extraction:
         )
         self._pages = materialize(pages.drop("body"), "raw_table")
         self.bad_pages = self._pages.where("NOT good")
-        self.failed_requests = materialize(self.bad_pages.select(*REQUEST, "raw_table").distinct())
+        # Most failures are single pages without items. Only the few that spoil other pages have to
+        # meet the pages, and written out, they are seen to be small enough to spare a shuffle.
+        self._spoilers = materialize(
+            request_outcomes(self._pages).where(f"failed AND (item_count > 0 OR {IS_ESSENTIAL})")
+        )
+
+    def aborted_runs(self) -> DataFrame:
+        """The run of each essential request that failed."""
+        return self._spoilers.where(IS_ESSENTIAL).select(*RUN)
 
     def without_aborted(self, rows: DataFrame) -> DataFrame:
         """The rows of the runs in which no essential request failed."""
-        return rows.join(self.failed_requests.where(IS_ESSENTIAL), list(RUN), "left_anti")
+        return rows.join(self.aborted_runs(), list(RUN), "left_anti")
 
     @cached_property
     def pages(self) -> DataFrame:
@@ -63,7 +72,7 @@ class Extraction:
     @cached_property
     def usable_pages(self) -> DataFrame:
         """The pages of the requests that did not fail."""
-        return self.pages.join(self.failed_requests, list(REQUEST), "left_anti")
+        return self.pages.join(self._spoilers, list(REQUEST), "left_anti")
 
     def runs_requesting(self, resource: str) -> DataFrame:
         """The runs that asked for a resource, whatever came of it."""
@@ -79,9 +88,9 @@ class Extraction:
 
 
 def request_outcomes(pages: DataFrame) -> DataFrame:
-    """Whether each request ``failed``, and its ``item_count``, which is then 0."""
+    """Whether each request ``failed``, and the ``item_count`` of its pages, usable or not."""
     return pages.groupBy(*REQUEST).agg(
-        *named(failed="NOT bool_and(good)", item_count="if(bool_and(good), sum(item_count), 0)")
+        *named(failed="NOT bool_and(good)", item_count="sum(item_count)")
     )
 
 
@@ -96,7 +105,7 @@ def resource_outcomes(pages: DataFrame) -> DataFrame:
             *named(
                 requests="count(*)",
                 failed_requests="count_if(failed)",
-                item_count="sum(item_count)",
+                item_count="sum(if(failed, 0, item_count))",
             )
         )
         .withColumns(columns(run_aborted=aborted))

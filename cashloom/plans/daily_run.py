@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 from cashloom.functions.expressions import literal, literals, named
 from cashloom.ingest import raw_layer
 from cashloom.ingest.extraction import Extraction
-from cashloom.ingest.responses import IS_ESSENTIAL
-from cashloom.plans.extract import RUNS, Extracted, finish_load, location, write_raw_tables
+from cashloom.plans.extract import Extracted, finish_load, location, write_raw_tables
 from cashloom.plans.publish import publish_runs
 from cashloom.plans.star_build import write_star
 from cashloom.session import together
@@ -35,7 +34,7 @@ def run_daily(
     """
     spark, started_at = responses.sparkSession, datetime.now(UTC)
     extraction = Extraction(responses, settings, skip_aborted=True)
-    with Store(spark, output).new_load(RUNS) as load:
+    with Store(spark, output).new_load("runs") as load:
         raw = write_raw_tables(load, extraction, raw_layer.RAW_TABLES)
         star = write_star(
             StarSchema(raw, PER_RUN),
@@ -71,7 +70,7 @@ def _write_summaries(
     totals, aborted, _ = together(
         load.store.spark,
         lambda: sorted(tables.collect()),
-        extraction.failed_requests.where(IS_ESSENTIAL).select(*RUN).distinct().count,
+        extraction.aborted_runs().distinct().count,
         lambda: runs.write.json(load.path("run_summaries")),
     )
 

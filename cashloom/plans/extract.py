@@ -12,7 +12,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from cashloom.functions.expressions import columns, literals, named
+from cashloom.functions.expressions import columns, literal, literals, named
 from cashloom.ingest import raw_layer
 from cashloom.ingest.extraction import OTHER_RESOURCES, Extraction, resource_outcomes
 from cashloom.ingest.responses import CALL
@@ -25,7 +25,6 @@ from cashloom.star.schema import COPIES, STAR_TABLES
 
 log = logging.getLogger(__name__)
 
-RUNS = "runs"
 RAW = "raw"
 ANALYTICS = "analytics"
 CONTENTS = "contents"
@@ -65,18 +64,21 @@ def _expected_tables(extraction: Extraction, tables: Collection[str]) -> DataFra
     """The tables that each run should have, so that an empty one is counted too.
 
     A run has a raw table for each resource that it asked for, and the people dimension only if it
-    asked for people. An aborted run has no star tables.
+    asked for people.
     """
-    requested = extraction.pages.select(*RUN, "recurso").distinct()
-    followed_up = ({raw_layer.FOLLOWED_UP} & set(tables)) - extraction.settings.disabled
-    raw = f"array(recurso) || array({literals(followed_up)})"
-    star = f"array({literals(table for table in tables if table in STAR_TABLES)})"
-    return stack(
-        requested.selectExpr(*RUN, f"'{RAW}' AS layer", f"explode({raw}) AS table_name"),
-        extraction.without_aborted(requested)
-        .selectExpr("*", f"'{ANALYTICS}' AS layer", f"explode({star}) AS table_name")
+
+    def entry(layer: str, name: str) -> str:
+        return f"struct('{layer}' AS layer, {name} AS table_name)"
+
+    entries = [entry(RAW, "recurso")]
+    entries += [entry(ANALYTICS, literal(table)) for table in tables if table in STAR_TABLES]
+    if raw_layer.FOLLOWED_UP in set(tables) - extraction.settings.disabled:
+        entries.append(entry(RAW, literal(raw_layer.FOLLOWED_UP)))
+    return (
+        extraction.pages.select(*RUN, "recurso")
+        .distinct()
+        .selectExpr("*", f"inline(array({', '.join(entries)}))")
         .where("table_name <> 'dim_pessoa' OR recurso = 'pessoas'")
-        .drop("recurso"),
     )
 
 
@@ -100,8 +102,8 @@ def _count_contents(
 def _set_failures_aside(load: Load, extraction: Extraction) -> None:
     bad_pages = extraction.bad_pages.select(*CALL, "resposta_id", "status_http", "corpo")
     load.write(FAILED_RESPONSES, bad_pages)
-    for table, count in sorted(extraction.failed_requests.groupBy("raw_table").count().collect()):
-        log.warning("%d requests for %s failed and are set aside", count, table)
+    for table, count in sorted(extraction.bad_pages.groupBy("raw_table").count().collect()):
+        log.warning("%d calls for %s failed; their requests are set aside", count, table)
 
 
 def finish_load(
@@ -125,7 +127,7 @@ def extract_items(
 ) -> DataFrame:
     """Write every resource's items as they came, and return each run's outcome by resource."""
     extraction = Extraction(responses, settings)
-    with Store(responses.sparkSession, output).new_load(RUNS) as load:
+    with Store(responses.sparkSession, output).new_load("items") as load:
         tables = concurrently(
             responses.sparkSession,
             lambda table: load.write(location(table), extraction.items(table)),
@@ -145,7 +147,7 @@ def extract_tables(
     spark = responses.sparkSession
     needed = raw_layer.with_inputs(COPIES.get(table, table) for table in tables)
     extraction = Extraction(responses, settings, only=needed)
-    with Store(spark, output).new_load(RUNS) as load:
+    with Store(spark, output).new_load("raw_tables") as load:
         done = write_raw_tables(load, extraction, needed)
         for table in COPIES.keys() & set(tables):
             done[table] = load.write(location(table), done[COPIES[table]])
@@ -156,9 +158,9 @@ def extract_tables(
 def read_runs(store: Store, table: str) -> DataFrame:
     """A raw or star table, the contents or the failed responses, with each run's last rows."""
     path = table if table in (CONTENTS, FAILED_RESPONSES) else location(table)
-    current = (
-        store.read_numbered(CONTENTS, store.loads_with(path))
-        .groupBy(*RUN)
-        .agg(*named(**{LOAD_NUMBER: f"max({LOAD_NUMBER})"}))
-    )
+    listed = store.read_numbered(CONTENTS, store.loads_with(path))
+    if table == FAILED_RESPONSES:
+        # An aborted run has failed responses, but no contents.
+        listed = stack(listed, store.read_numbered(path))
+    current = listed.groupBy(*RUN).agg(*named(**{LOAD_NUMBER: f"max({LOAD_NUMBER})"}))
     return store.read_current(path, current)

@@ -32,22 +32,20 @@ def publish_runs(
     """Publish the star tables among ``tables``, whose runs ``contents`` has counted.
 
     A run's table replaces the company's published rows unless it is empty. Publishing runs one
-    by one would leave each company's last non-empty table, so only those rows are written.
+    by one would leave each company's last non-empty table, so the earlier ones are not written.
+    A daily batch has none of those, and its tables then pass through without a shuffle.
     """
-    latest = materialize(
-        contents.where(f"layer = '{ANALYTICS}' AND row_count > 0")
-        .groupBy("empresa_id", "table_name")
-        .agg(*named(data_execucao="max(data_execucao)"))
-    )
+    non_empty = contents.where(f"layer = '{ANALYTICS}' AND row_count > 0")
+    last_run = "max(data_execucao) OVER (PARTITION BY empresa_id, table_name) AS last_run"
+    outdated = materialize(non_empty.selectExpr("*", last_run).where("data_execucao < last_run"))
+
+    def latest(table: str) -> DataFrame:
+        return tables[table].join(outdated.where(f"table_name = '{table}'"), list(RUN), "left_anti")
+
     offered = [table for table in STAR_TABLES if table in tables]
-    serving.replace(
-        {
-            table: tables[table].join(latest.where(f"table_name = '{table}'"), [*RUN], "left_semi")
-            for table in offered
-        }
-    )
+    serving.replace({table: latest(table) for table in offered})
 
-    filled = {row.table_name for row in latest.select("table_name").distinct().collect()}
+    filled = {row.table_name for row in non_empty.select("table_name").distinct().collect()}
     publication = Publication(
         written=tuple(table for table in offered if table in filled),
         skipped=tuple(table for table in offered if table not in filled),

@@ -35,9 +35,9 @@ def cash_summary_filtered(
 ) -> DataFrame:
     """The monthly cash figures under a filter, followed by those that no filter changes."""
     return _cash(spark, data_dir, options).monthly_figures(
-        *("entradas", "saidas", "liquido"),
-        *("rec_aberto", "rec_realizado", "des_aberto", "des_realizado"),
-        *("saldo_atual", "cr_vencidas", "cp_vencidas", "runway"),
+        "entradas", "saidas", "liquido",
+        "rec_aberto", "rec_realizado", "des_aberto", "des_realizado",
+        "saldo_atual", "cr_vencidas", "cp_vencidas", "runway",
     )
 
 
@@ -156,14 +156,15 @@ def income_statement_cards(
 ) -> DataFrame:
     """Display texts of each year's growth, margin, score and expense cards."""
     report = statement.StatementReport(_books(spark, data_dir, options), options)
-    return report.tables()["income_statement_cards"]
+    return statement.statement_cards(report.scored)
 
 
 def rule_of_40(
     spark: SparkSession, data_dir: str, options: ReportOptions = UNFILTERED
 ) -> DataFrame:
     """Sales growth plus EBITDA margin of each company and year."""
-    return statement.StatementReport(_books(spark, data_dir, options), options).scores()
+    report = statement.StatementReport(_books(spark, data_dir, options), options)
+    return report.scored.drop(*statement.LINES)
 
 
 def cost_center_income_statement(spark: SparkSession, data_dir: str) -> DataFrame:

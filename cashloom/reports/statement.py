@@ -117,8 +117,8 @@ def statement_lines(statement: DataFrame) -> DataFrame:
     )
 
 
-def rule_of_40(statement: DataFrame, sales: DataFrame) -> DataFrame:
-    """Sales growth plus EBITDA margin. There is no score without sales in the year before."""
+def with_rule_of_40(statement: DataFrame, sales: DataFrame) -> DataFrame:
+    """Add sales growth plus EBITDA margin. There is no score without sales in the year before."""
     yearly_sales = (
         sales.where("data IS NOT NULL")
         .selectExpr("empresa_id", "total", "year(data) AS sold_in")
@@ -132,20 +132,19 @@ def rule_of_40(statement: DataFrame, sales: DataFrame) -> DataFrame:
         )
     )
     growth = percent("sold - sold_before", "sold_before")
+    scores = named(
+        crescimento_mrr=f"CASE WHEN sold_before > 0 THEN {growth} END",
+        margem_ebitda=percent_of_positive("ebitda", "receita_bruta"),
+        score_r40="crescimento_mrr + margem_ebitda",
+        meets_40=f"score_r40 >= {HEALTHY_SCORE}",
+        despesa_nao_oper="resultado_financeiro + outras_nao_oper",
+    )
     return statement.join(yearly_sales, ["empresa_id", "ano"], "left").select(
-        "empresa_id",
-        "ano",
-        *named(
-            crescimento_mrr=f"CASE WHEN sold_before > 0 THEN {growth} END",
-            margem_ebitda=percent_of_positive("ebitda", "receita_bruta"),
-            score_r40="crescimento_mrr + margem_ebitda",
-            meets_40=f"score_r40 >= {HEALTHY_SCORE}",
-            despesa_nao_oper="resultado_financeiro + outras_nao_oper",
-        ),
+        *statement.columns, *scores
     )
 
 
-def statement_cards(statement: DataFrame, scores: DataFrame) -> DataFrame:
+def statement_cards(scored: DataFrame) -> DataFrame:
     """Display texts of the rule of 40, and of operating and other expense against gross revenue."""
     labels = {
         "crescimento_label": percent_label("crescimento_mrr", 1, NOT_AVAILABLE, plus="+"),
@@ -156,8 +155,7 @@ def statement_cards(statement: DataFrame, scores: DataFrame) -> DataFrame:
         share = percent(amount, "receita_bruta")
         labels[f"{card}_label"] = whole_reais_label(amount)
         labels[f"{card}_pct_label"] = percent_label(share, 1, NO_BASE)
-    year = ["empresa_id", "ano"]
-    return statement.join(scores, year).select(*year, *named(**labels))
+    return scored.select("empresa_id", "ano", *named(**labels))
 
 
 def drilldown(ledger: DataFrame, categories: DataFrame) -> DataFrame:
@@ -222,20 +220,20 @@ class StatementReport:
         selection = Selection.of(self._books, self._options)
         return income_statement(ledger.where(selection.keeps_installment()), self._books.categories)
 
-    def scores(self) -> DataFrame:
-        """The rule of 40. Sales have no categories or centres, so their growth is unfiltered."""
+    @cached_property
+    def scored(self) -> DataFrame:
+        """The statement with its rule of 40. Sales have no lists, so their growth is unfiltered."""
         sales, year = self._books.sales, self._options.year
         if year is not None:
             sales = sales.where(in_years("data", year - 1, year))
-        return rule_of_40(self.statement, sales)
+        return with_rule_of_40(self.statement, sales)
 
     def tables(self) -> dict[str, DataFrame]:
-        """All tables of the report. The statement that they share is computed once."""
-        self.statement = materialize(self.statement)
-        scores = self.scores()
+        """All tables of the report. The figures that they share are computed once."""
+        scored = materialize(self.scored)
         return {
-            "income_statement_report": self.statement,
-            "income_statement_lines": statement_lines(self.statement),
-            "rule_of_40": scores,
-            "income_statement_cards": statement_cards(self.statement, scores),
+            "income_statement_report": scored.select("empresa_id", "ano", *LINES),
+            "income_statement_lines": statement_lines(scored),
+            "rule_of_40": scored.drop(*LINES),
+            "income_statement_cards": statement_cards(scored),
         }

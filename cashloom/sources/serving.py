@@ -69,7 +69,8 @@ class ServingStore(Protocol):
     def replace(self, tables: Mapping[str, DataFrame]) -> None:
         """In each table, replace all rows of the companies that the new rows belong to.
 
-        The new rows hold one ``data_execucao`` of each company. They never replace a later one.
+        The new rows hold one ``data_execucao`` of each company. They never replace a later one,
+        and an empty table replaces nothing.
         """
 
     def contents(self) -> DataFrame:

@@ -48,7 +48,7 @@ def test_one_bad_page_sets_its_whole_listing_aside(spark, books, tmp_path, caplo
     assert invoices.isEmpty()
     failed = read_runs(Store(spark, tmp_path), FAILED_RESPONSES)
     assert_same_rows(failed.select("pagina", "status_http", "corpo"), [(2, 200, "<html>")])
-    assert "1 requests for notas_fiscais failed" in caplog.text
+    assert "1 calls for notas_fiscais failed" in caplog.text
 
 
 def test_nested_text_is_read_or_reported(spark, books, caplog):
@@ -134,6 +134,7 @@ def test_two_days_with_an_aborted_run_and_a_stop(spark, landed, tmp_path, monkey
     ]
     assert_same_rows(freshness(serving, read_runs(runs, CONTENTS)), published)
 
+    assert [row.recurso for row in read_runs(runs, FAILED_RESPONSES).collect()] == ["categorias"]
     load = Path(runs.loads()[-1].path())
     summary = json.loads((load / "summary.json").read_text())
     assert summary["aborted_runs"] == 1 and summary["duration_seconds"] > 0
