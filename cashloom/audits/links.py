@@ -1,17 +1,15 @@
 """References from one table to another that lead nowhere."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 
 from cashloom.functions.expressions import named
 from cashloom.operators.frames import stack
-from cashloom.sources.tables import RawTables
+from cashloom.sources.tables import Tables
 from cashloom.star.categories import tree_places
 from cashloom.star.installments import both_sides
 
 
-def dangling_references(raw: RawTables | Mapping[str, DataFrame]) -> DataFrame:
+def dangling_references(raw: Tables) -> DataFrame:
     """For each company and link: its references, those without a target, and their distinct ids.
 
     References and targets of all links are counted together by id. That takes no join, so

@@ -16,13 +16,20 @@ from cashloom.plans import extract, publish, scenario_store
 from cashloom.plans.daily_run import run_daily
 from cashloom.plans.reporting import write_report
 from cashloom.plans.star_build import build_star
+from cashloom.reports import queries as reports
 from cashloom.reports.cash import CashReport
 from cashloom.reports.revenue import RevenueReport
 from cashloom.reports.statement import StatementReport
 from cashloom.reports.working_set import RawWorkingSet, load_working_set
 from cashloom.scenarios.report import ScenarioReport
 from cashloom.session import build_session
-from cashloom.settings import DEFAULT_SETTINGS, OPTIONAL_SOURCES, ExtractionSettings, ReportOptions
+from cashloom.settings import (
+    DEFAULT_SETTINGS,
+    DEFAULT_TODAY,
+    OPTIONAL_SOURCES,
+    ExtractionSettings,
+    ReportOptions,
+)
 from cashloom.sources import files
 from cashloom.sources.jdbc import DatabaseServing, JdbcDatabase
 from cashloom.sources.serving import DEFAULT_SCHEMA, ParquetServing, ServingStore
@@ -41,6 +48,7 @@ Parser = argparse.ArgumentParser
 CREDENTIAL_VARIABLES = {"user": "CASHLOOM_JDBC_USER", "password": "CASHLOOM_JDBC_PASSWORD"}
 
 REPORTS = {"cash": CashReport, "revenue": RevenueReport, "statement": StatementReport}
+DATED_REPORTS = ("cash", "scenario")
 STREAMS = {
     "responses": ResponseIngest,
     "installments": InstallmentUpsert,
@@ -51,6 +59,12 @@ STREAMS = {
     "scenarios": ScenarioTotals,
 }
 UNDATED_ANALYSES = (
+    reports.balance_headline,
+    reports.monthly_due_totals,
+    reports.category_split,
+    reports.statement_drilldown,
+    reports.cost_center_income_statement,
+    reports.filter_options,
     response_audits.raw_schema_profile,
     response_audits.page_completeness_audit,
     response_audits.transfer_window_audit,
@@ -66,6 +80,10 @@ UNDATED_ANALYSES = (
     insights.revenue_churn_movements,
 )
 DATED_ANALYSES = (
+    reports.cash_runway,
+    reports.projected_balance,
+    reports.runway_month_balances,
+    reports.overdue_aging,
     table_audits.payment_reconciliation,
     insights.revenue_trend_forecast,
     insights.late_payment_risk,
@@ -75,6 +93,12 @@ DATED_ANALYSES = (
 ANALYSES = {query.__name__: query for query in (*UNDATED_ANALYSES, *DATED_ANALYSES)}
 
 
+def _today(args: Arguments) -> date:
+    if args.today is None:
+        raise argparse.ArgumentError(None, "this result depends on the day, so --today is required")
+    return args.today
+
+
 def _settings(args: Arguments) -> ExtractionSettings:
     return ExtractionSettings(
         lookback_years=args.lookback_years,
@@ -121,7 +145,7 @@ def _extract(spark: SparkSession, args: Arguments) -> None:
 
 def _build_star(spark: SparkSession, args: Arguments) -> None:
     """Build the star schema from raw tables."""
-    summary = build_star(RawTables(spark, args.input, args.without), args.output, args.today)
+    summary = build_star(RawTables(spark, args.input, args.without), args.output, _today(args))
     summary.orderBy("table_name").show(truncate=False)
 
 
@@ -132,12 +156,13 @@ def _publish(spark: SparkSession, args: Arguments) -> None:
 
 def _report(spark: SparkSession, args: Arguments) -> None:
     """Write the tables of a report, from raw tables, a star build or a serving store."""
+    today = _today(args) if args.name in DATED_REPORTS else DEFAULT_TODAY
     options = ReportOptions(
-        args.today, args.year, args.month, tuple(args.cost_centre), tuple(args.category)
+        today, args.year, args.month, tuple(args.cost_centre), tuple(args.category)
     )
     raw = RawTables(spark, args.input) if args.input else None
     if raw:
-        books = RawWorkingSet(raw, args.today)
+        books = RawWorkingSet(raw, today)
     else:
         books = load_working_set(spark, args.star, _serving(spark, args))
 
@@ -166,7 +191,7 @@ def _update_scenarios(spark: SparkSession, args: Arguments) -> None:
 def _analyse(spark: SparkSession, args: Arguments) -> None:
     """Write the results of audits, analyses and models, each to a subfolder of its name."""
     for name in args.names:
-        as_of = {"today": args.today} if ANALYSES[name] in DATED_ANALYSES else {}
+        as_of = {"today": _today(args)} if ANALYSES[name] in DATED_ANALYSES else {}
         result = ANALYSES[name](spark, args.input, **as_of)
         Store(spark, files.join(args.output, name)).replace(name, {name: result})
 
@@ -189,9 +214,7 @@ def _add_folders(parser: Parser) -> None:
 
 
 def _add_today(parser: Parser) -> None:
-    parser.add_argument(
-        "--today", type=date.fromisoformat, required=True, help="day of the extraction, yyyy-MM-dd"
-    )
+    parser.add_argument("--today", type=date.fromisoformat, help="day of extraction, yyyy-MM-dd")
 
 
 def _add_switches(parser: Parser) -> None:
@@ -265,11 +288,14 @@ def build_parser() -> Parser:
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one subcommand and return the exit status."""
-    args = build_parser().parse_args(argv)
+    parser = build_parser()
+    args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     try:
         args.run(build_session(args.master), args)
+    except argparse.ArgumentError as problem:
+        parser.error(str(problem))
     except (FileNotFoundError, FolderInUseError, MissingTableError) as problem:
         log.error("%s", problem)
         return 1

@@ -57,8 +57,8 @@ def is_object(value: str) -> str:
 
 
 def is_list(value: str) -> str:
-    """Whether a value is a JSON list; never null."""
-    return f"({read_as(value, f'ARRAY<{ANY_OBJECT}>')} IS NOT NULL)"
+    """Whether a value is a JSON list; never null. A scalar element type keeps objects unopened."""
+    return f"({read_as(value, 'ARRAY<BOOLEAN>')} IS NOT NULL)"
 
 
 def fields_of(value: str) -> str:

@@ -17,14 +17,14 @@ from cashloom.ingest.responses import (
 )
 from cashloom.operators.frames import lookup
 from cashloom.settings import RUN, ExtractionSettings
-from cashloom.star.installments import both_sides
+from cashloom.star.installments import FOLLOW_UP_COLUMNS, both_sides
 from cashloom.star.scope import DOCUMENT_ORDER
 
 # The fields under which a page may declare its request's number of items, in order of precedence.
 TOTAL_FIELDS = ("itens_totais", "total_itens", "paginacao.total_itens")
 
 SIDES = ("contas_receber", "contas_pagar")
-TRACKED_FIELDS = "status, data_vencimento, total, nao_pago"
+TRACKED_FIELDS = ("status", "data_vencimento", "total", "nao_pago")
 
 
 def page_completeness(responses: DataFrame, settings: ExtractionSettings) -> DataFrame:
@@ -115,14 +115,15 @@ def transfer_window_outcomes(responses: DataFrame, settings: ExtractionSettings)
     )
 
 
-def _installments(extraction: Extraction) -> dict[str, DataFrame]:
-    return {side: raw_layer.raw_table(side, extraction, {}) for side in SIDES}
+def _installments(extraction: Extraction, *fields: str) -> dict[str, DataFrame]:
+    return {side: raw_layer.items_in_window(extraction, side, ["id", *fields]) for side in SIDES}
 
 
 def payment_fetch_outcomes(responses: DataFrame, settings: ExtractionSettings) -> DataFrame:
     """For each run, how the payment requests for its paid installments turned out."""
     extraction = Extraction(responses, settings, only=(*SIDES, "baixas"))
-    followed_up = raw_layer.raw_table(raw_layer.FOLLOWED_UP, extraction, _installments(extraction))
+    sides = _installments(extraction, *FOLLOW_UP_COLUMNS)
+    followed_up = raw_layer.raw_table(raw_layer.FOLLOWED_UP, extraction, sides)
     counts = {
         "candidates": "count(*)",
         "answered_ids": "count_if(outcome = 'ok')",
@@ -149,12 +150,13 @@ def installment_changes(responses: DataFrame, settings: ExtractionSettings) -> D
     neighbours = completed.selectExpr(
         *RUN, f"lag(data_execucao) {history} AS before", f"lead(data_execucao) {history} AS after"
     )
-    rows = both_sides(*_installments(extraction).values()).where("id IS NOT NULL")
+    rows = both_sides(*_installments(extraction, *TRACKED_FIELDS).values()).where("id IS NOT NULL")
+    state = f"struct({', '.join(TRACKED_FIELDS)})"
     compared = lookup(rows, neighbours, RUN, "inner").selectExpr(
         "empresa_id",
         "tipo_evento",
         "id",
-        f"struct({', '.join(DOCUMENT_ORDER)}, struct({TRACKED_FIELDS}) AS state) AS version",
+        f"struct({', '.join(DOCUMENT_ORDER)}, {state} AS state) AS version",
         "stack(2, before, data_execucao, true, data_execucao, after, false) "
         "AS (previous_run, data_execucao, is_later)",
     )

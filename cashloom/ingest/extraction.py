@@ -1,6 +1,6 @@
 """A batch of landed responses, parsed once and ready to be read resource by resource."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -78,12 +78,12 @@ class Extraction:
         """The runs that asked for a resource, whatever came of it."""
         return self.pages.where(f"raw_table = '{resource}'").select(*RUN).distinct()
 
-    def items(self, resource: str) -> DataFrame:
+    def items(self, resource: str, fields: Sequence[str] = ()) -> DataFrame:
         """The typed items of a resource, each with its run, parameter, page and place."""
         pages = self.usable_pages.where(f"raw_table = '{resource}'")
         keep = [*RUN, "parametro", "pagina"]
         if resource != OTHER_RESOURCES:
-            return typed_items(pages, resource, keep)
+            return typed_items(pages, resource, keep, fields)
         return pages.selectExpr(*keep, "recurso", f"explode({items_as_text('listing')}) AS item")
 
 

@@ -63,17 +63,23 @@ def nested_struct(types: Mapping[str, str]) -> str:
     return f"STRUCT<{', '.join(members)}>"
 
 
-def typed_items(pages: DataFrame, resource: str, keep: Sequence[str]) -> DataFrame:
+def typed_items(
+    pages: DataFrame, resource: str, keep: Sequence[str], fields: Sequence[str] = ()
+) -> DataFrame:
     """One row for each item in the pages' ``listing``, with its place in the page as ``posicao``.
 
     Nested objects become columns and lists stay lists. A value that cannot be read is null and
-    costs neither its item nor its page.
+    costs neither its item nor its page. Given ``fields``, only those are read.
+
+    The items are typed before they become rows. As a projection after that, the widest resources
+    would compile to one method too long for the JVM to optimise.
     """
-    readers = {path: _reader(kind) for path, kind in RESOURCE_FIELDS[resource].items()}
+    kinds = RESOURCE_FIELDS[resource]
+    readers = {path: _reader(kinds[path]) for path in fields or kinds}
     item = nested_struct({path: taken_as for path, (taken_as, _) in readers.items()})
     flat = [f"{read(f'item.{path}')} AS {column_name(path)}" for path, (_, read) in readers.items()]
-    if resource == "categorias_dre":
+    if "subitens" in readers:
         flat.append(f"{_has_unreadable_lists('item')} AS unreadable_lists")
-    return pages.selectExpr(
-        *keep, f"posexplode({variants.objects_in('listing', item)}) AS (index, item)"
-    ).selectExpr(*keep, "index + 1 AS posicao", *flat)
+    row = f"(item, index) -> struct(index + 1 AS posicao, {', '.join(flat)})"
+    items = variants.objects_in("listing", item)
+    return pages.selectExpr(*keep, f"inline(transform({items}, {row}))")

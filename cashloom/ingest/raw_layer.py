@@ -1,7 +1,7 @@
 """The raw tables of each run: a resource's items, narrowed and completed by its own rules."""
 
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -48,6 +48,13 @@ def window_bounds(settings: ExtractionSettings) -> tuple[str, str]:
     )
 
 
+def items_in_window(extraction: Extraction, resource: str, fields: Sequence[str] = ()) -> DataFrame:
+    """The items dated within their run's window, and those without a readable date."""
+    first, last = window_bounds(extraction.settings)
+    within = f"coalesce({WINDOW_DATES[resource]} BETWEEN {first} AND {last}, true)"
+    return extraction.items(resource, fields).where(within)
+
+
 def with_inputs(tables: Iterable[str]) -> list[str]:
     """The given raw tables and all that they are made from."""
     needed = set(tables)
@@ -66,11 +73,10 @@ def raw_table(table: str, extraction: Extraction, done: Mapping[str, DataFrame])
     if table == BALANCES:
         balances = account_balances(extraction, done["contas_financeiras"])
         return balances.where("outcome = 'ok'").drop("outcome")
+    if table in WINDOW_DATES:
+        return items_in_window(extraction, table)
 
     items = extraction.items(table)
-    if table in WINDOW_DATES:
-        first, last = window_bounds(settings)
-        return items.where(f"coalesce({WINDOW_DATES[table]} BETWEEN {first} AND {last}, true)")
     if table == "transferencias":
         return items.select(*RUN, *item_columns(table)).distinct()
     if table == "contratos":

@@ -1,7 +1,7 @@
 """The eight star tables that the reports read."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import date
 from functools import cached_property
 
@@ -14,7 +14,7 @@ from cashloom.operators.frames import stack
 from cashloom.sources import files
 from cashloom.sources.serving import ServingStore, from_published
 from cashloom.sources.store import MissingTableError, Store
-from cashloom.sources.tables import RawTables
+from cashloom.sources.tables import Tables
 from cashloom.star.payments import weighted_flow
 from cashloom.star.schema import StarSchema
 from cashloom.star.scope import per_company
@@ -49,7 +49,7 @@ class WorkingSet:
     cost_centres = _table("cost_centres")
     categories = _table("categories")
 
-    def __init__(self, tables: Mapping[str, DataFrame] | StarSchema):
+    def __init__(self, tables: Tables):
         self._tables = tables
 
     def table(self, name: str) -> DataFrame:
@@ -89,7 +89,7 @@ class WorkingSet:
 class RawWorkingSet(WorkingSet):
     """A working set computed straight from the raw tables, with no star build in between."""
 
-    def __init__(self, raw: RawTables | Mapping[str, DataFrame], today: date):
+    def __init__(self, raw: Tables, today: date):
         self._star = StarSchema(raw, per_company(today))
         super().__init__(self._star)
 

@@ -27,7 +27,7 @@ from cashloom.settings import RUN
 from cashloom.sources import files
 
 LOAD_NUMBER = "load_number"
-LOADS_BETWEEN_SNAPSHOTS = 16
+LOADS_BETWEEN_SNAPSHOTS = 64
 
 Merge = Callable[[DataFrame], DataFrame]
 

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Collection
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +18,12 @@ OPTIONAL_TABLES = (*OPTIONAL_SOURCES, "cenarios", "cenario_edicoes")
 FILES_PER_BATCH = 1000
 
 
+class Tables(Protocol):
+    """Anything that gives DataFrames by table name: a dict, a folder or a star schema."""
+
+    def __getitem__(self, table: str, /) -> DataFrame: ...
+
+
 def empty_table(spark: SparkSession, table: str) -> DataFrame:
     """A raw table with all its columns and no rows."""
     return with_missing_columns(spark.range(0).drop("id"), TABLE_COLUMNS[table])

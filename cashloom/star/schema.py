@@ -1,13 +1,12 @@
 """The sixteen star tables, each as a lazy DataFrame over the raw tables."""
 
-from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 
 from cashloom.functions.statuses import EXPENSE, REVENUE
 from cashloom.operators.frames import stack
-from cashloom.sources.tables import RawTables
+from cashloom.sources.tables import Tables
 from cashloom.star import contracts, installments, payments
 from cashloom.star.calendar import calendar_dimension
 from cashloom.star.categories import category_dimension
@@ -43,7 +42,7 @@ STAR_TABLES = (*DERIVED, *COPIES)
 class StarSchema:
     """Builds star tables on demand. Facts keep their raw columns beside the derived ones."""
 
-    def __init__(self, raw: RawTables | Mapping[str, DataFrame], scope: Scope):
+    def __init__(self, raw: Tables, scope: Scope):
         self._raw = raw
         self._scope = scope
 

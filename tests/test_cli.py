@@ -95,3 +95,10 @@ def test_a_mistyped_input_folder_is_not_taken_for_switched_off_sources(tmp_path,
     folders = f"--input {tmp_path}/absent --output {tmp_path}"
     assert main(f"analyse revenue_churn_movements {folders} {TODAY}".split()) == 1
     assert "No raw table at" in caplog.text
+
+
+@pytest.mark.usefixtures("spark")
+def test_today_is_never_taken_from_the_clock(awkward_books, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        main(f"analyse cash_runway --input {awkward_books} --output {tmp_path}".split())
+    assert "--today is required" in capsys.readouterr().err
