@@ -17,7 +17,7 @@ from cashloom.ingest import raw_layer
 from cashloom.ingest.extraction import OTHER_RESOURCES, Extraction, resource_outcomes
 from cashloom.ingest.responses import CALL
 from cashloom.operators.frames import stack
-from cashloom.session import concurrently, together
+from cashloom.session import concurrently, materialize, together
 from cashloom.settings import DEFAULT_SETTINGS, RUN, ExtractionSettings
 from cashloom.sources.schemas import RESOURCE_FIELDS
 from cashloom.sources.store import LOAD_NUMBER, Load, Store
@@ -158,9 +158,21 @@ def extract_tables(
 def read_runs(store: Store, table: str) -> DataFrame:
     """A raw or star table, the contents or the failed responses, with each run's last rows."""
     path = table if table in (CONTENTS, FAILED_RESPONSES) else location(table)
-    listed = store.read_numbered(CONTENTS, store.loads_with(path))
+    loads = store.loads_with(path)
+    if len(loads) == 1:
+        return store.read(path)
+
+    listed = store.read_numbered(CONTENTS, loads)
+    rows = store.read_numbered(path)
     if table == FAILED_RESPONSES:
         # An aborted run has failed responses, but no contents.
-        listed = stack(listed, store.read_numbered(path))
-    current = listed.groupBy(*RUN).agg(*named(**{LOAD_NUMBER: f"max({LOAD_NUMBER})"}))
-    return store.read_current(path, current)
+        listed = stack(listed, rows)
+    # Few runs are ever processed twice, so this list is short however long the history is.
+    version = [*RUN, LOAD_NUMBER]
+    superseded = materialize(
+        listed.select(*version)
+        .distinct()
+        .selectExpr("*", f"max({LOAD_NUMBER}) OVER (PARTITION BY {', '.join(RUN)}) AS last_load")
+        .where(f"{LOAD_NUMBER} < last_load")
+    )
+    return rows.join(superseded, version, "left_anti").drop(LOAD_NUMBER)

@@ -8,10 +8,11 @@ from pyspark.sql.types import ArrayType, MapType, StringType, StructType, Timest
 
 from cashloom.functions.dates import read_date
 from cashloom.functions.expressions import columns
-from cashloom.operators.ranking import first_per_key
+from cashloom.operators.frames import stack
+from cashloom.session import materialize
 from cashloom.sources import files
 from cashloom.sources.schemas import COLUMN_TYPES, Kind
-from cashloom.sources.store import LOAD_NUMBER, Store
+from cashloom.sources.store import Load, Store
 
 DEFAULT_SCHEMA = "bi_analytics"
 CONTENTS = "contents"
@@ -81,10 +82,10 @@ class ServingStore(Protocol):
 
 
 class ParquetServing:
-    """A serving store in a folder.
+    """A serving store in a folder, whose last load holds all current rows as plain Parquet.
 
-    A publication writes only its new rows, and a list of which load holds each company's rows of
-    each table. All its tables change in one step.
+    A daily publication replaces nearly every company. So it takes the few remaining rows along
+    into its own load, and all tables change in one step.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: str = DEFAULT_SCHEMA):
@@ -92,27 +93,37 @@ class ParquetServing:
 
     def replace(self, tables: Mapping[str, DataFrame]) -> None:
         """See ``ServingStore``."""
-        earlier = self._store.loads()
-        with self._store.new_load("serving") as load:
-            load.write_all({name: to_published(rows) for name, rows in tables.items()})
-            entries = load.count_runs(tables).selectExpr("*", f"{load.number} AS {LOAD_NUMBER}")
-            if earlier:
-                entries = first_per_key(
-                    entries.unionByName(self._entries()),
-                    ["empresa_id", "table_name"],
-                    ["data_execucao DESC", f"{LOAD_NUMBER} DESC"],
-                )
-            load.write(CONTENTS, entries)
+        published = {name: to_published(rows) for name, rows in tables.items()}
+        with self._store.new_load("serving", full=True) as load:
+            if earlier := self._store.loads():
+                published = self._with_remaining_rows(published, earlier[-1])
+            load.write_all(published)
+            load.write(CONTENTS, load.count_runs(published))
 
     def contents(self) -> DataFrame:
         """See ``ServingStore``."""
-        return self._entries().select(*CONTENT_COLUMNS)
+        return self._store.read(CONTENTS).select(*CONTENT_COLUMNS)
 
     def read(self, table: str) -> DataFrame:
         """See ``ServingStore``."""
-        entries = self._entries()
-        current = entries.where(entries.table_name == table).select("empresa_id", LOAD_NUMBER)
-        return self._store.read_current(table, current)
-
-    def _entries(self) -> DataFrame:
-        return self._store.read(CONTENTS, self._store.loads()[-1:])
+        return self._store.read(table)
+
+    def _with_remaining_rows(self, new: dict[str, DataFrame], last: Load) -> dict[str, DataFrame]:
+        """Keep a company's published rows of a table where it has no new ones, or older ones."""
+        offered = (
+            rows.selectExpr("empresa_id", f"'{name}' AS table_name", "data_execucao AS offered_run")
+            for name, rows in new.items()
+        )
+        remaining = materialize(
+            self.contents()
+            .join(stack(*offered).distinct(), ["empresa_id", "table_name"], "left")
+            .where("offered_run IS NULL OR offered_run < data_execucao")
+        )
+        tables = dict(new)
+        for name in set(files.names_in(self._store.spark, last.path())) - {CONTENTS}:
+            companies = remaining.where(f"table_name = '{name}'")
+            parts = [self.read(name).join(companies, "empresa_id", "left_semi")]
+            if name in new:
+                parts.append(new[name].join(companies, "empresa_id", "left_anti"))
+            tables[name] = stack(*parts)
+        return tables

@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cashloom.functions.expressions import named
-from cashloom.operators.frames import lookup
 from cashloom.session import concurrently
 from cashloom.settings import RUN
 from cashloom.sources import files
@@ -139,20 +138,6 @@ class Store:
         number = "substring_index(substring_index(_metadata.file_path, '/loads/', -1), '-', 1)"
         return self.read(table, loads).selectExpr("*", f"CAST({number} AS INT) AS {LOAD_NUMBER}")
 
-    def read_current(self, table: str, current: DataFrame) -> DataFrame:
-        """The rows of a table whose keys are replaced load by load.
-
-        ``current`` has the key columns and the ``load_number`` that holds each key's rows. Loads
-        that it does not name are not read.
-        """
-        loads = self.loads_with(table)
-        if len(loads) == 1:
-            return self.read(table, loads)
-        numbers = {number for number, in current.select(LOAD_NUMBER).distinct().collect()}
-        rows = self.read_numbered(table, [load for load in loads if load.number in numbers])
-        kept = lookup(rows, current, current.columns, "left_semi")
-        return kept.select(*rows.drop(LOAD_NUMBER).columns)
-
 
 class MergedTables:
     """Tables that are kept up to date by upserts, at a cost in proportion to the changes.

@@ -97,6 +97,7 @@ def test_publishing_replaces_by_company_and_never_with_an_older_run(spark, tmp_p
     serving.replace(update)
     serving.replace(update)
     serving.replace({"fato_vendas": update["fato_vendas"].limit(0)})
+    serving.replace({"dim_pessoa": update["fato_vendas"].limit(0)})
 
     held = [(1, 3, "newer"), (2, 2, "c"), (3, 2, "corrected"), (4, 2, "e")]
     assert_same_rows(serving.read("fato_vendas"), sales(spark, *held)["fato_vendas"])
