@@ -224,10 +224,14 @@ def _add_switches(parser: Parser) -> None:
 
 
 def _add_extraction(parser: Parser) -> None:
-    defaults = DEFAULT_SETTINGS
-    parser.add_argument("--lookback-years", type=_length, default=defaults.lookback_years)
-    parser.add_argument("--lookahead-years", type=_length, default=defaults.lookahead_years)
-    parser.add_argument("--follow-up-months", type=_length, default=defaults.follow_up_months)
+    parser.add_argument("--lookback-years", type=_length, default=DEFAULT_SETTINGS.lookback_years)
+    parser.add_argument("--lookahead-years", type=_length, default=DEFAULT_SETTINGS.lookahead_years)
+    parser.add_argument(
+        "--follow-up-months",
+        type=_length,
+        default=DEFAULT_SETTINGS.follow_up_months,
+        help="how long after its due date an installment's payments are fetched",
+    )
     parser.add_argument("--run-date", nargs="+", type=date.fromisoformat, help="default: all")
     parser.add_argument("--company", nargs="+", type=int, help="default: all")
 

@@ -19,9 +19,7 @@ class ScenarioReport:
     Filters apply to the books and never to what the scenario adds.
     """
 
-    def __init__(
-        self, books: WorkingSet, saves: DataFrame, options: ReportOptions = UNFILTERED
-    ):
+    def __init__(self, books: WorkingSet, saves: DataFrame, options: ReportOptions = UNFILTERED):
         self._books = books
         self._today = options.today
         self._cash = CashReport(books, options)

@@ -1,6 +1,7 @@
 """The few file operations that the jobs need, on any file system that Spark can reach."""
 
 import json
+from collections.abc import Iterator
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,12 +25,11 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
-def names_in(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if it is absent."""
-    file_system, path = resolve(spark, folder)
-    if not file_system.exists(path):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+def names_from_last(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names in a folder in descending order, fetched only as needed; none if it is absent."""
+    file_system, pattern = resolve(spark, join(folder, "*"))
+    for status in reversed(file_system.globStatus(pattern) or []):
+        yield status.getPath().getName()
 
 
 def write_text(spark: SparkSession, location: str, text: str) -> None:

@@ -120,7 +120,7 @@ class ParquetServing:
             .where("offered_run IS NULL OR offered_run < data_execucao")
         )
         tables = dict(new)
-        for name in set(files.names_in(self._store.spark, last.path())) - {CONTENTS}:
+        for name in set(files.names_from_last(self._store.spark, last.path())) - {CONTENTS}:
             companies = remaining.where(f"table_name = '{name}'")
             parts = [self.read(name).join(companies, "empresa_id", "left_semi")]
             if name in new:

@@ -95,10 +95,12 @@ class Store:
 
     def loads(self) -> list[Load]:
         """The committed loads that still count, oldest first: the last full one and later."""
-        names = files.names_in(self.spark, files.join(self.folder, "commits"))
-        loads = [Load(self, name) for name in names]
-        start = max((index for index, load in enumerate(loads) if load.full), default=0)
-        return loads[start:]
+        loads = []
+        for name in files.names_from_last(self.spark, files.join(self.folder, "commits")):
+            loads.append(Load(self, name))
+            if loads[-1].full:
+                break
+        return loads[::-1]
 
     def next_number(self, content: str) -> int:
         """The number of the next load, which must hold the same kind of content as those before."""
