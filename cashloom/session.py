@@ -25,6 +25,8 @@ RUNTIME_DEFAULTS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Staged JSON is always read back whole, so splitting it into columns would only cost time.
     "spark.sql.variant.inferShreddingSchema": "false",
+    # Let a small cached micro-batch shrink to few partitions, so that it writes few files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # No row is ever too late for the streams, so their state has to live on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
