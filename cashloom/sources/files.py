@@ -19,6 +19,12 @@ def resolve(spark: SparkSession, location: str) -> tuple[Any, Any]:
     return path.getFileSystem(context._jsc.hadoopConfiguration()), path
 
 
+def uri(spark: SparkSession, location: str) -> str:
+    """The location with its scheme, so that it means the same outside this session."""
+    file_system, path = resolve(spark, location)
+    return file_system.makeQualified(path).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder is there."""
     file_system, path = resolve(spark, location)
@@ -32,16 +38,21 @@ def names_from_last(spark: SparkSession, folder: str) -> Iterator[str]:
         yield status.getPath().getName()
 
 
-def write_text(spark: SparkSession, location: str, text: str) -> None:
-    """Create a small text file. An existing one is never replaced."""
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    """Create a small file. An existing one is never replaced."""
     file_system, path = resolve(spark, location)
     stream = file_system.create(path, False)
     try:
-        stream.write(bytearray(text, "utf-8"))
+        stream.write(bytearray(content))
     finally:
         stream.close()
 
 
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Create a small text file. An existing one is never replaced."""
+    write_bytes(spark, location, text.encode())
+
+
 def write_json(spark: SparkSession, location: str, document: dict[str, Any]) -> None:
     """Create a small JSON file, with dates and decimals as text."""
     write_text(spark, location, json.dumps(document, indent=2, ensure_ascii=False, default=str))
