@@ -156,6 +156,7 @@ class _Job:
         return pa.concat_tables([self._packed(chunk, cool), self._packed(chunk, windows), losers])
 
     def find_losers(self, rows: pa.Table) -> pa.Table:
+        bucket = rows["bucket"][0].as_py()
         settled = rows.filter(rows["text"].is_null()).select(LOSERS.names).cast(LOSERS)
         rows = rows.filter(rows["text"].is_valid())
         unpack = zstandard.ZstdDecompressor().decompress
@@ -175,7 +176,7 @@ class _Job:
             firsts=flattened(rows["firsts"])[passage] + starts - bases[passage],
             counts=ends - starts,
         )
-        return pa.concat_tables([settled, _table(LOSERS, lists, bucket=rows["bucket"][0].as_py())])
+        return pa.concat_tables([settled, _table(LOSERS, lists, bucket=bucket)])
 
     def cut_out(self, rows: pa.Table, losers: pa.Table) -> pa.Table:
         chunk = _Chunk(rows)
