@@ -5,16 +5,17 @@ Each statement gives the leading columns of a result, as far as no model decides
 
 TOP_NEIGHBOURS = """
 WITH vectors AS (
-    SELECT vec_id, list_transform(embedding, x -> floor(1024 * x::DOUBLE)) AS vector
+    SELECT vec_id, [floor(1024 * x::DOUBLE) FOR x IN embedding] AS vector
     FROM embeddings
-    WHERE len(list_filter(embedding, x -> isfinite(x))) = len(embedding)
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
 ), scored AS (
-    SELECT query.vec_id AS query_id, other.vec_id, coalesce(list_sum(list_transform(
-        list_zip(query.vector, other.vector), pair -> pair[1] * pair[2])), 0)::BIGINT AS score
+    SELECT query.vec_id AS query_id, other.vec_id, coalesce(list_sum(
+        [pair[1] * pair[2] FOR pair IN list_zip(query.vector, other.vector)]), 0)::BIGINT AS score
     FROM vectors AS query JOIN vectors AS other ON query.vec_id <> other.vec_id
     WHERE query.vec_id % 100 = 0
 )
-SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
+SELECT query_id,
+    (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
     vec_id, score
 FROM scored
 QUALIFY rank <= 10
@@ -42,7 +43,7 @@ QUALITY_MEASURES = r"""
 WITH texts AS (
     SELECT row_number() OVER () AS serial, doc_id, coalesce(text, '') AS body,
         regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
-        list_filter(string_split(body, chr(10)), line -> regexp_matches(line, '[^\x20\x09-\x0D]'))
+        [line FOR line IN string_split(body, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')]
             AS lines
     FROM documents
 ), placed AS (
