@@ -86,9 +86,10 @@ class Mix:
         """
         words = f"regexp_extract_all(row.text, {literal(f'{WORD}{BLANK}*')}, 0)"
         after_gap = "i > 0 AND uses[i - 1].first_word + uses[i - 1].n_words < used.first_word"
+        # Within a lambda, slice would copy all words for every excerpt.
+        taken = "transform(sequence(0, used.n_words - 1), step -> words[used.first_word + step])"
         excerpts = f"""transform(array({words}), words -> array_join(transform(uses, (used, i) ->
-            if({after_gap}, '\\n', '')
-            || array_join(slice(words, used.first_word + 1, used.n_words), '')), ''))[0]"""
+            if({after_gap}, '\\n', '') || array_join({taken}, '')), ''))[0]"""
         text = F.expr(f"if(is_whole, row.text, {excerpts})")
         return unboxed(self._with_rows("serial", "epoch"), text=text)
 
