@@ -1,22 +1,26 @@
 """Turning texts into token ids with the ``tokenizers`` library, inside tasks."""
 
 import os
-import struct
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from cashloom.llm.arrays import binary_column, bytes_of
+from cashloom.llm.arrays import binary_column, bytes_of, offsets_of
 
 # Ids travel between operators as binary values of little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
-TEXT_BYTES_AT_ONCE = 2 << 20
-CACHE_BYTES = 96 << 20
-CACHE_ENTRY_OVERHEAD = 130
+TEXT_BYTES_AT_ONCE = 4 << 20
+
+CACHE = pa.schema({"word": pa.large_binary(), "ids": pa.large_binary()})
+CACHED_TEXT_BYTES = 8 << 20
+# Punctuation that is parted from the word before it, so that the word is cached only once.
+TRAILING_MARKS = ".,;:!?)#$%&*"
 
 
 @dataclass(frozen=True)
@@ -49,8 +53,7 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _encodes_words_apart(self._tokenizer)
-        self._cache: dict[bytes, bytes] = {}
-        self._cache_bytes = 0
+        self._known = pa.RecordBatch.from_pylist([], CACHE)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_offsets = bytes_of(texts)
@@ -59,20 +62,32 @@ class _Encoder:
         cuts = np.flatnonzero(is_cut)
 
         words = binary_column(data, cuts).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False)
-        encoded = [self._cache.get(word) or self._encode_word(word) for word in distinct]
-        ids, word_offsets = bytes_of(pa.array(encoded, pa.large_binary()).take(words.indices))
+        ids, word_offsets = bytes_of(self._ids_of(words.dictionary).take(words.indices))
         offsets = word_offsets[np.searchsorted(cuts, text_offsets)] // ID_TYPE.itemsize
         return ids.view(ID_TYPE), offsets
 
-    def _encode_word(self, word: bytes) -> bytes:
-        ids = self._tokenizer.encode(word.decode(errors="replace"), add_special_tokens=False).ids
-        if self._cache_bytes > CACHE_BYTES:
-            self._cache.clear()
-            self._cache_bytes = 0
-        encoded = self._cache[word] = struct.pack(f"<{len(ids)}I", *ids)
-        self._cache_bytes += len(word) + len(encoded) + CACHE_ENTRY_OVERHEAD
-        return encoded
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. They move to the front of the cache, and its end drops out."""
+        places = pc.index_in(self._known["word"], words)
+        is_wanted, places = places.is_valid(), places.drop_null().to_numpy()
+        is_new = np.ones(len(words), bool)
+        is_new[places] = False
+        found = [self._known["ids"].filter(is_wanted), self._tokenize(words.filter(is_new))]
+        source = np.empty(len(words), np.int64)
+        source[np.append(places, np.flatnonzero(is_new))] = np.arange(len(words))
+        ids = pa.concat_arrays(found).take(source)
+
+        recent = pa.record_batch([words, ids], schema=CACHE)
+        known = pa.concat_batches([recent, self._known.filter(pc.invert(is_wanted))])
+        filled = bytes_of(known["word"])[1]
+        self._known = known[: np.searchsorted(filled, CACHED_TEXT_BYTES, "right") - 1]
+        return ids
+
+    def _tokenize(self, words: pa.Array) -> pa.Array:
+        texts = (word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False))
+        ids = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        flat = np.fromiter(chain.from_iterable(ids), ID_TYPE)
+        return binary_column(flat, offsets_of(np.fromiter(map(len, ids), np.int64)))
 
 
 @lru_cache(maxsize=1)
@@ -89,7 +104,7 @@ def _encodes_words_apart(tokenizer: Tokenizer) -> bool:
         and splitter.use_regex
         and not splitter.add_prefix_space
         and not any(
-            token.lstrip or token.rstrip or token.content.split() != [token.content]
+            token.lstrip or token.rstrip or set(token.content) & set(f" \n{TRAILING_MARKS}")
             for token in tokenizer.get_added_tokens_decoder().values()
         )
     )
@@ -98,14 +113,15 @@ def _encodes_words_apart(tokenizer: Tokenizer) -> bool:
 def _word_cuts(data: np.ndarray) -> np.ndarray:
     """Mark places at which byte-level BPE starts a new token whatever surrounds them.
 
-    These lie before a space that leads a visible character, and before a space or line break that
-    follows a visible ASCII character.
+    These lie before a space that leads a visible character, before a space or line break that
+    follows a visible ASCII character, and before punctuation that follows an ASCII letter.
     """
     visible_ascii = (data > 0x20) & (data < 0x7F)
     # In UTF-8, white space beyond ASCII starts with 0xC2 or with 0xE1 to 0xE3.
     starts_visible = visible_ascii | ((data > 0xC2) & (data < 0xE1)) | (data > 0xE3)
-    space = data == ord(" ")
+    space, letter = data == ord(" "), (data | 0x20) - np.uint8(ord("a")) < 26
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = visible_ascii[:-1] & (space | (data == ord("\n")))[1:]
+    is_cut[1:-1] |= letter[:-1] & np.isin(np.arange(256), list(TRAILING_MARKS.encode()))[data[1:]]
     is_cut[:-2] |= space[:-1] & starts_visible[1:]
     return is_cut
