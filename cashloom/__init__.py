@@ -1,3 +1,3 @@
 """Cash-flow, revenue and income-statement analytics over the ERP books of many companies."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

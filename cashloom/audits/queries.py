@@ -8,7 +8,7 @@ from cashloom.audits.keys import KEYED_TABLES, repeated_ids
 from cashloom.audits.links import dangling_references
 from cashloom.audits.reconciliation import unreconciled_installments
 from cashloom.settings import DEFAULT_SETTINGS, DEFAULT_TODAY
-from cashloom.sources.tables import RawTables
+from cashloom.sources.tables import job_input
 from cashloom.star.installments import payment_candidates, recent_installments
 from cashloom.star.payments import payment_fact
 from cashloom.star.scope import per_company
@@ -16,20 +16,20 @@ from cashloom.star.scope import per_company
 
 def key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated ids in the raw tables, telling exact copies from conflicting versions."""
-    raw = RawTables(spark, data_dir)
+    raw = job_input(spark, data_dir)
     return repeated_ids({table: raw[table] for table in KEYED_TABLES})
 
 
 def reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's references to installments, contracts, categories and centres that dangle."""
-    return dangling_references(RawTables(spark, data_dir))
+    return dangling_references(job_input(spark, data_dir))
 
 
 def payment_reconciliation(
     spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY
 ) -> DataFrame:
     """Followed-up installments whose paid amount disagrees with their payments."""
-    raw, days = RawTables(spark, data_dir), DEFAULT_SETTINGS.follow_up_days
+    raw, days = job_input(spark, data_dir), DEFAULT_SETTINGS.follow_up_days
     recent = recent_installments(
         raw["contas_receber"], raw["contas_pagar"], per_company(today), days
     )

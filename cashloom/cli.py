@@ -12,17 +12,23 @@ from cashloom.audits import queries as table_audits
 from cashloom.ingest import queries as response_audits
 from cashloom.ingest.raw_layer import RAW_TABLES
 from cashloom.insights import queries as insights
-from cashloom.plans import extract, publish, scenario_store
-from cashloom.plans.daily_run import run_daily
-from cashloom.plans.reporting import write_report
-from cashloom.plans.star_build import build_star
+from cashloom.plans import extract, publish
+from cashloom.plans.daily_run import RUNS, run_daily
+from cashloom.plans.reporting import write_latest_run_report, write_report
+from cashloom.plans.scenario_store import ScenarioStore
+from cashloom.plans.star_build import OPTIONAL_INPUTS, build_star
 from cashloom.reports import queries as reports
 from cashloom.reports.cash import CashReport
 from cashloom.reports.revenue import RevenueReport
 from cashloom.reports.statement import StatementReport
-from cashloom.reports.working_set import RawWorkingSet, load_working_set
-from cashloom.scenarios.report import ScenarioReport
-from cashloom.session import build_session
+from cashloom.reports.working_set import (
+    RawWorkingSet,
+    WorkingSet,
+    load_working_set,
+    read_working_set,
+)
+from cashloom.scenarios.report import EditedScenarioReport, ScenarioReport
+from cashloom.session import build_session, together
 from cashloom.settings import (
     DEFAULT_SETTINGS,
     DEFAULT_TODAY,
@@ -154,38 +160,45 @@ def _publish(spark: SparkSession, args: Arguments) -> None:
     publish.publish_stored_runs(Store(spark, args.runs), _serving(spark, args))
 
 
-def _report(spark: SparkSession, args: Arguments) -> None:
-    """Write the tables of a report, from raw tables, a star build or a serving store."""
-    today = _today(args) if args.name in DATED_REPORTS else DEFAULT_TODAY
-    options = ReportOptions(
-        today, args.year, args.month, tuple(args.cost_centre), tuple(args.category)
-    )
-    raw = RawTables(spark, args.input) if args.input else None
-    if raw:
-        books = RawWorkingSet(raw, today)
-    else:
-        books = load_working_set(spark, args.star, _serving(spark, args))
+def _report_options(args: Arguments, today: date) -> ReportOptions:
+    choices = (tuple(chosen or ()) for chosen in (args.cost_centre, args.category, args.company))
+    return ReportOptions(today, args.year, args.month, *choices)
 
+
+def _books(spark: SparkSession, args: Arguments, options: ReportOptions) -> WorkingSet:
+    if args.input:
+        return RawWorkingSet(RawTables(spark, args.input), options.today)
+    if args.star and any(load.content == RUNS for load in Store(spark, args.star).loads()):
+        return read_working_set(extract.LatestRuns(Store(spark, args.star), options.companies).read)
+    return load_working_set(spark, args.star, _serving(spark, args), options.companies)
+
+
+def _report(spark: SparkSession, args: Arguments) -> None:
+    """Write a report's tables, from raw tables, a star build, daily runs or a serving store."""
+    options = _report_options(args, _today(args) if args.name in DATED_REPORTS else DEFAULT_TODAY)
+    books = _books(spark, args, options)
     if args.name in REPORTS:
         report = REPORTS[args.name](books, options)
     elif args.scenarios:
-        saves = scenario_store.stored_saves(spark, files.join(args.scenarios, "saves"))
-        report = ScenarioReport(books, saves, options)
+        stored = ScenarioStore(spark, args.scenarios)
+        report = EditedScenarioReport(books, stored.saves(), stored.edits(), options)
+    elif args.input:
+        report = ScenarioReport(books, RawTables(spark, args.input)["cenarios"], options)
     else:
-        saves = raw["cenarios"] if raw else empty_table(spark, "cenarios")
-        report = ScenarioReport(books, saves, options)
+        report = ScenarioReport(books, empty_table(spark, "cenarios"), options)
     write_report(spark, report, args.output)
 
 
+def _overview(spark: SparkSession, args: Arguments) -> None:
+    """Write each company's leading figures, from its latest completed daily run."""
+    write_latest_run_report(spark, args.runs, args.output, _report_options(args, _today(args)))
+
+
 def _update_scenarios(spark: SparkSession, args: Arguments) -> None:
-    """Store scenario saves, merge the edits on top of them and write the forecast base."""
-    raw = RawTables(spark, args.input)
-    folder = files.join(args.output, "saves")
-    scenario_store.upsert_saves(raw["cenarios"], folder)
-    saves, edits = scenario_store.stored_saves(spark, folder), raw["cenario_edicoes"]
-    scenario_store.merge_projection_edits(saves, edits, files.join(args.output, "projections"))
-    scenario_store.merge_exclusion_edits(saves, edits, files.join(args.output, "exclusions"))
-    scenario_store.write_forecast_base(saves, files.join(args.output, "forecast"))
+    """Store scenario saves and edits, and write the edited lists and their forecast base."""
+    raw, stored = RawTables(spark, args.input), ScenarioStore(spark, args.output)
+    stored.merge(raw["cenarios"], raw["cenario_edicoes"])
+    together(spark, stored.write_projections, stored.write_exclusions, stored.write_forecast_base)
 
 
 def _analyse(spark: SparkSession, args: Arguments) -> None:
@@ -236,6 +249,15 @@ def _add_extraction(parser: Parser) -> None:
     parser.add_argument("--company", nargs="+", type=int, help="default: all")
 
 
+def _add_report_options(parser: Parser) -> None:
+    parser.add_argument("--output", required=True, help="folder that receives the tables")
+    parser.add_argument("--year", type=int)
+    parser.add_argument("--month", type=int, choices=range(1, 13), metavar="1..12")
+    parser.add_argument("--cost-centre", action="append", help="may be repeated")
+    parser.add_argument("--category", action="append", help="may be repeated")
+    parser.add_argument("--company", nargs="+", type=int, help="default: all")
+
+
 def _add_schema(parser: Parser) -> None:
     parser.add_argument("--schema", default=DEFAULT_SCHEMA, help="schema in the serving store")
 
@@ -259,24 +281,28 @@ def build_parser() -> Parser:
     daily.add_argument("--serving", help=serving_help)
 
     command("extract", _extract, *extraction).add_argument("--table", nargs="+", choices=RAW_TABLES)
-    command("build-star", _build_star, _add_folders, _add_today, _add_switches)
+    command("build-star", _build_star, _add_folders, _add_today).add_argument(
+        "--without",
+        nargs="+",
+        default=[],
+        choices=OPTIONAL_INPUTS,
+        help="raw tables to take as empty; contracts that sales name are backfilled all the same",
+    )
 
     publishing = command("publish", _publish, _add_schema)
     publishing.add_argument("--runs", required=True, help="output folder of daily-run")
     publishing.add_argument("--serving", required=True, help=serving_help)
 
-    report = command("report", _report, _add_today, _add_schema)
+    report = command("report", _report, _add_today, _add_report_options, _add_schema)
     report.add_argument("name", choices=[*REPORTS, "scenario"])
     source = report.add_mutually_exclusive_group(required=True)
     source.add_argument("--input", help="folder of <table>.parquet raw tables")
-    source.add_argument("--star", help="output folder of build-star")
+    source.add_argument("--star", "--runs", help="output folder of build-star or of daily-run")
     source.add_argument("--serving", help=serving_help)
     report.add_argument("--scenarios", help="output folder of update-scenarios")
-    report.add_argument("--output", required=True, help="folder that receives the tables")
-    report.add_argument("--year", type=int)
-    report.add_argument("--month", type=int, choices=range(1, 13), metavar="1..12")
-    report.add_argument("--cost-centre", action="append", default=[], help="may be repeated")
-    report.add_argument("--category", action="append", default=[], help="may be repeated")
+
+    overview = command("overview", _overview, _add_today, _add_report_options)
+    overview.add_argument("--runs", required=True, help="output folder of daily-run")
 
     command("update-scenarios", _update_scenarios, _add_folders)
 

@@ -1,7 +1,9 @@
 """Plain SQL definitions of the results, in DuckDB's dialect, that the tests hold the jobs to.
 
 Each lies in the ``sql`` folder beside the code that it defines. It reads the raw tables by name,
-and the other definitions named in its ``-- uses:`` line. The SQL favours clarity over speed.
+and the other definitions named in its ``-- uses:`` line. A line ``-- swaps: a -> b`` makes all that
+it uses read ``b`` in place of ``a``, except for what ``b`` is itself made from. The SQL favours
+clarity over speed.
 """
 
 import re
@@ -9,6 +11,7 @@ from pathlib import Path
 
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+_SWAPS = re.compile(r"^-- swaps: (\w+) -> (\w+)$", re.MULTILINE)
 
 
 def _with_dependencies(name: str, found: dict[str, str]) -> dict[str, str]:
@@ -28,6 +31,10 @@ def defined_names() -> frozenset[str]:
 
 def sql_definition(name: str) -> str:
     """One self-contained statement that gives the named result from the raw tables."""
-    steps = _with_dependencies(name, {})
+    swaps = dict(_SWAPS.findall(_FILES[name].read_text(encoding="utf-8")))
+    # Each stand-in is a statement of its own, and comes before any name is given its new meaning.
+    steps = {stand_in: sql_definition(stand_in) for stand_in in swaps.values()}
+    steps |= {swapped: f"FROM {stand_in}" for swapped, stand_in in swaps.items()}
+    _with_dependencies(name, steps)
     clauses = ",\n".join(f"{step} AS (\n{text})" for step, text in steps.items())
     return f"WITH\n{clauses}\nSELECT * FROM {name}"

@@ -7,8 +7,10 @@ FIELDS = "MAP<STRING, VARIANT>"
 
 END_MARK = "end of document"
 
-# A bare None outside quotes, together with everything since the previous one.
-BARE_NONE = r"\G((?:[^\x27\x22N]|([\x27\x22])(?:\\.|(?!\2)[^\\])*+\2)*+)None"
+# Words that quoted lists use, and how JSON spells them.
+BARE_WORDS = {"None": "null", "True": "true", "False": "false"}
+# One such word outside quotes, together with everything since the previous one.
+UP_TO_BARE_WORD = r"\G((?:(?!{0})[^\x27\x22]|([\x27\x22])(?:\\.|(?!\2)[^\\])*+\2)*+){0}"
 
 
 def parse_strict(text: str) -> str:
@@ -21,8 +23,10 @@ def parse_strict(text: str) -> str:
 
 
 def parse_lenient(text: str) -> str:
-    """As ``parse_strict``, also taking single quotes and None for null."""
-    spelled = f"regexp_replace({text}, r'{BARE_NONE}', '$1null')"
+    """As ``parse_strict``, also taking single quotes, None, True and False."""
+    spelled = text
+    for word, in_json in BARE_WORDS.items():
+        spelled = f"regexp_replace({spelled}, r'{UP_TO_BARE_WORD.format(word)}', '$1{in_json}')"
     return _before_end_mark(f"from_json({_with_end_mark(spelled)}, 'VARIANT')")
 
 
@@ -80,14 +84,21 @@ def texts_in(value: str) -> str:
 
 def amount(value: str) -> str:
     """A JSON number or amount text, rounded to cents; null if unreadable."""
-    spelled = read_amount(read_as(value, "STRING"))
-    return f"if({is_text(value)}, {spelled}, {read_as(value, AMOUNT)})"
+    return _by_kind(value, if_text=read_amount(read_as(value, "STRING")))
 
 
 def amount_text(value: str) -> str:
-    """A JSON number as amount text. Text stays as it is, readable or not."""
-    number = f"CASE WHEN NOT {is_text(value)} THEN CAST({read_as(value, AMOUNT)} AS STRING) END"
-    return f"coalesce({number}, {read_as(value, 'STRING')})"
+    """A JSON number as amount text. Any other value stays as it is written, readable or not."""
+    number = _by_kind(value, if_text="NULL")
+    return f"coalesce(CAST({number} AS STRING), {read_as(value, 'STRING')})"
+
+
+def _by_kind(value: str, if_text: str) -> str:
+    """A plain cast would read true as 1."""
+    return (
+        f"CASE schema_of_variant({value}) WHEN 'STRING' THEN {if_text} WHEN 'BOOLEAN' THEN NULL "
+        f"ELSE {read_as(value, AMOUNT)} END"
+    )
 
 
 def whole_number(value: str) -> str:

@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from cashloom.functions import variants
-from cashloom.functions.expressions import columns, first_present, literals, named
+from cashloom.functions.expressions import columns, literals, named
 from cashloom.functions.money import as_total, or_zero
 from cashloom.ingest import raw_layer
 from cashloom.ingest.extraction import Extraction, request_outcomes
@@ -12,31 +11,33 @@ from cashloom.ingest.responses import (
     IS_ESSENTIAL,
     REQUEST,
     UNPAGED,
-    latest_attempts,
     parse_pages,
+    without_earlier_attempts,
 )
 from cashloom.operators.frames import lookup
 from cashloom.settings import RUN, ExtractionSettings
 from cashloom.star.installments import FOLLOW_UP_COLUMNS, both_sides
 from cashloom.star.scope import DOCUMENT_ORDER
 
-# The fields under which a page may declare its request's number of items, in order of precedence.
-TOTAL_FIELDS = ("itens_totais", "total_itens", "paginacao.total_itens")
-
 SIDES = ("contas_receber", "contas_pagar")
 TRACKED_FIELDS = ("status", "data_vencimento", "total", "nao_pago")
 
 
 def page_completeness(responses: DataFrame, settings: ExtractionSettings) -> DataFrame:
     """Hold each paged request against the total that its last good page declares."""
-    paged = responses.where(f"recurso NOT IN ({literals(UNPAGED)})")
-    declared = first_present(
-        variants.whole_number(variants.field("body", path)) for path in TOTAL_FIELDS
-    )
+    pages = parse_pages(without_earlier_attempts(responses))
+    return listing_verdicts(pages, settings, calls=responses)
+
+
+def listing_verdicts(
+    pages: DataFrame, settings: ExtractionSettings, calls: DataFrame | None = None
+) -> DataFrame:
+    """``page_completeness`` of parsed pages. ``calls`` may offer their keys at a lower cost."""
+    is_paged = f"recurso NOT IN ({literals(UNPAGED)})"
+    paged = (pages if calls is None else calls).where(is_paged)
     expected = f"coalesce((greatest(declared_total, 1) - 1) DIV {settings.page_size} + 1, 1)"
     requests = (
-        parse_pages(latest_attempts(paged))
-        .withColumns(columns(declared=declared))
+        pages.where(is_paged)
         .groupBy(*REQUEST)
         .agg(
             *named(
@@ -99,7 +100,7 @@ def transfer_windows(runs: DataFrame, settings: ExtractionSettings) -> DataFrame
 def transfer_window_outcomes(responses: DataFrame, settings: ExtractionSettings) -> DataFrame:
     """Whether the request for each of a run's transfer windows arrived, and with how many items."""
     windows = transfer_windows(responses.select(*RUN).distinct(), settings)
-    pages = parse_pages(latest_attempts(responses.where("recurso = 'transferencias'")))
+    pages = parse_pages(without_earlier_attempts(responses.where("recurso = 'transferencias'")))
     return (
         windows.withColumns(columns(parametro="concat_ws('/', window_start, window_end)"))
         .join(request_outcomes(pages), [*RUN, "parametro"], "left")

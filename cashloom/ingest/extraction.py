@@ -11,10 +11,10 @@ from cashloom.ingest.responses import (
     IS_ESSENTIAL,
     REQUEST,
     items_as_text,
-    latest_attempts,
     parse_pages,
+    without_earlier_attempts,
 )
-from cashloom.session import materialize
+from cashloom.session import materialize, release
 from cashloom.settings import DEFAULT_SETTINGS, RUN, ExtractionSettings
 from cashloom.sources.schemas import RESOURCE_FIELDS
 
@@ -45,7 +45,7 @@ class Extraction:
             responses = responses.where(f"recurso NOT IN ({literals(settings.disabled)})")
 
         raw_table = f"if(recurso IN ({literals(RESOURCE_FIELDS)}), recurso, '{OTHER_RESOURCES}')"
-        pages = parse_pages(latest_attempts(responses)).withColumns(
+        pages = parse_pages(without_earlier_attempts(responses)).withColumns(
             columns(corpo="if(good, NULL, corpo)", raw_table=raw_table)
         )
         self._pages = materialize(pages.drop("body"), "raw_table")
@@ -74,9 +74,10 @@ class Extraction:
         """The pages of the requests that did not fail."""
         return self.pages.join(self._spoilers, list(REQUEST), "left_anti")
 
-    def runs_requesting(self, resource: str) -> DataFrame:
-        """The runs that asked for a resource, whatever came of it."""
-        return self.pages.where(f"raw_table = '{resource}'").select(*RUN).distinct()
+    def runs_answered(self, resource: str) -> DataFrame:
+        """The runs that asked for a resource, and in which no request for it failed."""
+        runs = self.pages.where(f"raw_table = '{resource}'").groupBy(*RUN)
+        return runs.agg(*named(answered="bool_and(good)")).where("answered").select(*RUN)
 
     def items(self, resource: str, fields: Sequence[str] = ()) -> DataFrame:
         """The typed items of a resource, each with its run, parameter, page and place."""
@@ -84,7 +85,13 @@ class Extraction:
         keep = [*RUN, "parametro", "pagina"]
         if resource != OTHER_RESOURCES:
             return typed_items(pages, resource, keep, fields)
-        return pages.selectExpr(*keep, "recurso", f"explode({items_as_text('listing')}) AS item")
+        placed = "(item, index) -> struct(index + 1 AS posicao, item)"
+        items = f"inline(transform({items_as_text('listing')}, {placed}))"
+        return pages.selectExpr(*keep, "recurso", items)
+
+    def close(self) -> None:
+        """Free the staged pages, after which nothing made from this extraction can be computed."""
+        release(self._pages, self._spoilers)
 
 
 def request_outcomes(pages: DataFrame) -> DataFrame:

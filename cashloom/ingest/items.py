@@ -1,13 +1,15 @@
 """Turning the JSON items of a resource into flat, typed columns."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from itertools import groupby
 
 from pyspark.sql import DataFrame
 
 from cashloom.functions import variants
 from cashloom.functions.dates import read_date, read_timestamp
-from cashloom.sources.schemas import COLUMN_TYPES, RESOURCE_FIELDS, Kind, column_name
+from cashloom.functions.expressions import literals
+from cashloom.operators.frames import evaluate_once
+from cashloom.sources.schemas import COLUMN_TYPES, OTHER_FIELDS, RESOURCE_FIELDS, Kind, column_name
 
 CATEGORY_ID = "STRUCT<id: STRING>"
 SUBGROUP = "STRUCT<descricao: STRING, categorias_financeiras: VARIANT>"
@@ -63,13 +65,35 @@ def nested_struct(types: Mapping[str, str]) -> str:
     return f"STRUCT<{', '.join(members)}>"
 
 
+def _beyond(fields: str, paths: Collection[str], level: int = 0) -> str:
+    """An object, given as a map, without its nulls and without the fields at the dotted paths."""
+    name, value = f"name{level}", f"value{level}"
+    cases = [f"WHEN is_variant_null({value}) THEN NULL"]
+    if leaves := [path for path in paths if "." not in path]:
+        cases.append(f"WHEN {name} IN ({literals(leaves)}) THEN NULL")
+    for parent in sorted({path.partition(".")[0] for path in paths} - set(leaves)):
+        below = [path.partition(".")[2] for path in paths if path.startswith(f"{parent}.")]
+        inner = _beyond(variants.fields_of(value), below, level + 1)
+        rest = _unless_empty(inner, "to_variant_object")
+        cases.append(f"WHEN {name} = '{parent}' AND {variants.is_object(value)} THEN {rest}")
+    kept = f"CASE {' '.join(cases)} ELSE {value} END"
+    emptied = f"transform_values({fields}, ({name}, {value}) -> {kept})"
+    return f"map_filter({emptied}, ({name}, {value}) -> {value} IS NOT NULL)"
+
+
+def _unless_empty(fields: str, function: str) -> str:
+    return f"transform(array({fields}), rest -> if(size(rest) > 0, {function}(rest), NULL))[0]"
+
+
 def typed_items(
     pages: DataFrame, resource: str, keep: Sequence[str], fields: Sequence[str] = ()
 ) -> DataFrame:
     """One row for each item in the pages' ``listing``, with its place in the page as ``posicao``.
 
     Nested objects become columns and lists stay lists. A value that cannot be read is null and
-    costs neither its item nor its page. Given ``fields``, only those are read.
+    costs neither its item nor its page. Fields that the resource does not declare are kept as a
+    JSON object in ``outros_campos``, which is null if there are none. Given ``fields``, only those
+    are read.
 
     The items are typed before they become rows. As a projection after that, the widest resources
     would compile to one method too long for the JVM to optimise.
@@ -80,6 +104,11 @@ def typed_items(
     flat = [f"{read(f'item.{path}')} AS {column_name(path)}" for path, (_, read) in readers.items()]
     if "subitens" in readers:
         flat.append(f"{_has_unreadable_lists('item')} AS unreadable_lists")
+    if not fields:
+        others = _unless_empty(_beyond("sent", kinds), "to_json")
+        sent = variants.objects_in("listing", variants.FIELDS)
+        pages = evaluate_once(pages, others=f"transform({sent}, sent -> {others})")
+        flat.append(f"others[index] AS {OTHER_FIELDS}")
     row = f"(item, index) -> struct(index + 1 AS posicao, {', '.join(flat)})"
     items = variants.objects_in("listing", item)
     return pages.selectExpr(*keep, f"inline(transform({items}, {row}))")

@@ -1,16 +1,26 @@
 """Discovering the fields that the source really sends, without any schema."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 from cashloom.functions import variants
-from cashloom.functions.expressions import named
+from cashloom.functions.expressions import literal, literals, named
+from cashloom.ingest.extraction import OTHER_RESOURCES
+from cashloom.ingest.responses import CALL
+from cashloom.operators.frames import stack
+from cashloom.operators.ranking import first_per_key
 from cashloom.settings import RUN
+from cashloom.sources.schemas import OTHER_FIELDS, RESOURCE_FIELDS
+
+NODE = f"STRUCT<path: STRING, fields: {variants.FIELDS}, value: VARIANT>"
 
-NODE = f"STRUCT<path: STRING, fields: {variants.FIELDS}>"
+# Known fields that have no column of their own, because the request fills the one of that name.
+REQUEST_FIELDS = {"baixas": ("id_parcela",)}
 
 
-def _value_paths(item: str) -> str:
-    """The distinct dotted paths at which an object, given as a map, holds a value.
+def _values(item: str) -> str:
+    """Each ``value`` within an object, given as a map, with its dotted ``path``.
 
     A node is a path with the ``fields`` of the object there, or with null for any other value. One
     step replaces each object by its fields. Three nested loops of ten repeat it down to the 1,000
@@ -20,15 +30,17 @@ def _value_paths(item: str) -> str:
         filter(map_entries(node.fields), child -> NOT is_variant_null(child.value)),
         child -> struct(
             concat_ws('.', node.path, child.key) AS path,
-            {variants.fields_of("child.value")} AS fields))"""
+            {variants.fields_of("child.value")} AS fields,
+            child.value AS value))"""
     opened = f"flatten(transform(walk.nodes, node -> coalesce({children}, array(node))))"
     step = f"""if(exists(walk.nodes, node -> node.fields IS NOT NULL),
         struct(false AS done, {opened} AS nodes), struct(true AS done, walk.nodes AS nodes))"""
 
-    start = f"struct(false AS done, CAST(array(struct(NULL, {item})) AS ARRAY<{NODE}>) AS nodes)"
+    root = f"CAST(array(struct(NULL, {item}, NULL)) AS ARRAY<{NODE}>)"
+    start = f"struct(false AS done, {root} AS nodes)"
     for origin in ("walk", "walk", start):
         step = f"aggregate(sequence(1, 10), {origin}, (walk, _) -> if(walk.done, walk, {step}))"
-    return f"array_distinct({step}.nodes.path)"
+    return f"{step}.nodes"
 
 
 def field_profile(pages: DataFrame) -> DataFrame:
@@ -40,7 +52,7 @@ def field_profile(pages: DataFrame) -> DataFrame:
     items = variants.objects_in("listing", variants.FIELDS)
     return (
         pages.selectExpr(*source, f"explode({items}) AS item")
-        .groupBy(*source, *named(paths=_value_paths("item")))
+        .groupBy(*source, *named(paths=f"array_distinct({_values('item')}.path)"))
         .agg(*named(items="count(*)"))
         .selectExpr(*source, "items", "explode_outer(paths) AS column_path")
         .where("column_path IS NOT NULL")
@@ -54,3 +66,30 @@ def field_profile(pages: DataFrame) -> DataFrame:
             )
         )
     )
+
+
+def undeclared_values(raw: Mapping[str, DataFrame]) -> DataFrame:
+    """Each value that raw tables of items keep at a path which their resource does not declare.
+
+    ``value_json`` is the value as sent, and ``kind`` is text, number, boolean or list.
+    """
+
+    def kept(table: str) -> DataFrame:
+        is_unknown = table == OTHER_RESOURCES
+        resource, fields = ("recurso", "item") if is_unknown else (literal(table), OTHER_FIELDS)
+        known = literals([*RESOURCE_FIELDS.get(table, ()), *REQUEST_FIELDS.get(table, ())])
+        own = named(recurso=resource, kept=fields, known=f"CAST(array({known}) AS ARRAY<STRING>)")
+        return raw[table].select(*RUN, "parametro", "pagina", "posicao", *own)
+
+    kind = """CASE left(value_json, 1) WHEN '"' THEN 'text' WHEN '[' THEN 'list'
+        WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' ELSE 'number' END"""
+    values = (
+        stack(*map(kept, raw))
+        .where("kept IS NOT NULL")
+        .selectExpr("*", f"inline_outer({_values(variants.fields_of('try_parse_json(kept)'))})")
+        .where("path IS NOT NULL")
+        .where("NOT exists(known, name -> startswith(path || '.', name || '.'))")
+        .select(*CALL, *named(place="posicao", column_path="path", value_json="to_json(value)"))
+    )
+    key = [*CALL, "place", "column_path"]
+    return first_per_key(values, key, ["value_json"]).select(*key, *named(kind=kind), "value_json")

@@ -6,11 +6,11 @@ from cashloom.ingest import audits
 from cashloom.ingest.extraction import Extraction
 from cashloom.ingest.profile import field_profile
 from cashloom.settings import DEFAULT_SETTINGS, ExtractionSettings
-from cashloom.sources.tables import RawTables
+from cashloom.sources.tables import job_input
 
 
 def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return RawTables(spark, data_dir)["respostas_api"]
+    return job_input(spark, data_dir)["respostas_api"]
 
 
 def raw_schema_profile(

@@ -4,14 +4,15 @@ import logging
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cashloom.functions.expressions import columns, named
 from cashloom.ingest.extraction import OTHER_RESOURCES, Extraction, request_outcomes
 from cashloom.ingest.responses import BALANCES
 from cashloom.operators.frames import lookup
 from cashloom.settings import RUN, ExtractionSettings
-from cashloom.sources.schemas import RESOURCE_FIELDS, item_columns
-from cashloom.star.contracts import backfill_contracts, warn_about_backfill
+from cashloom.sources.schemas import OTHER_FIELDS, RESOURCE_FIELDS, item_columns
+from cashloom.star.contracts import backfill_contracts, contract_sales, warn_about_backfill
 from cashloom.star.installments import payment_candidates, recent_installments
 from cashloom.star.scope import PER_RUN
 
@@ -78,10 +79,12 @@ def raw_table(table: str, extraction: Extraction, done: Mapping[str, DataFrame])
 
     items = extraction.items(table)
     if table == "transferencias":
-        return items.select(*RUN, *item_columns(table)).distinct()
+        distinct = items.groupBy(*RUN, *item_columns(table))
+        return distinct.agg(F.max(OTHER_FIELDS).alias(OTHER_FIELDS))
     if table == "contratos":
-        completed = backfill_contracts(items, done["vendas"], PER_RUN)
-        return lookup(completed, extraction.runs_requesting(table), RUN, "left_semi")
+        # Without a usable listing, nothing shows that a contract is missing from it.
+        completed = backfill_contracts(items, contract_sales(done["vendas"], PER_RUN), RUN)
+        return lookup(completed, extraction.runs_answered(table), RUN, "left_semi")
     if table == "baixas":
         payments = items.withColumnRenamed("parametro", "id_parcela")
         return payments.join(payment_candidates(done[FOLLOWED_UP]), list(INSTALLMENT), "left_semi")
@@ -110,7 +113,7 @@ def account_balances(extraction: Extraction, accounts: DataFrame) -> DataFrame:
     balances = (
         extraction.items(BALANCES)
         .groupBy(*RUN, *named(id_conta_financeira="parametro"))
-        .agg(*named(saldo_atual="min_by(saldo_atual, pagina)"))
+        .agg(*(F.min_by(name, "pagina").alias(name) for name in ("saldo_atual", OTHER_FIELDS)))
     )
     requests = _account_requests(extraction, accounts).drop("item_count")
     return requests.join(balances, list(ACCOUNT), "left")

@@ -5,10 +5,11 @@ parameter, a *call* asks one page of a request, and each attempt at a call leave
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cashloom.functions import variants
-from cashloom.functions.expressions import columns, literals
-from cashloom.operators.frames import evaluate_once
+from cashloom.functions.expressions import columns, first_present, literals
+from cashloom.operators.frames import evaluate_once, stack
 from cashloom.operators.ranking import first_per_key
 from cashloom.settings import RUN
 
@@ -25,12 +26,31 @@ UNPAGED = (*LIST_KEYS, BALANCES)
 TOLERATED = (BALANCES, "transferencias", "notas_fiscais", "baixas")
 IS_ESSENTIAL = f"recurso NOT IN ({literals(TOLERATED)})"
 
+# The fields under which a page may declare its request's number of items, in order of precedence.
+TOTAL_FIELDS = ("itens_totais", "total_itens", "paginacao.total_itens")
+
+CALL_MARKS = 1 << 22
+
 
 def latest_attempts(responses: DataFrame) -> DataFrame:
     """The last response to each call, once."""
     return first_per_key(responses, CALL, ["resposta_id DESC"])
 
 
+def without_earlier_attempts(responses: DataFrame) -> DataFrame:
+    """As ``latest_attempts``, for a stored table: most bodies are never shuffled.
+
+    Few calls have a second row, and the key columns tell which. A call's *mark* is a hash with
+    ``CALL_MARKS`` values, so the marks of those calls are safe to broadcast. Only rows with one of
+    them are compared, which does no harm to a call that has it by chance.
+    """
+    marked = responses.selectExpr("*", f"pmod(xxhash64({', '.join(CALL)}), {CALL_MARKS}) AS mark")
+    repeated = marked.groupBy(*CALL, "mark").count().where("count > 1")
+    marks = F.broadcast(repeated.select("mark").distinct())
+    contested = latest_attempts(marked.join(marks, "mark", "left_semi"))
+    return stack(marked.join(marks, "mark", "left_anti"), contested).drop("mark")
+
+
 def _first_list(candidates: list[str], otherwise: str = "NULL") -> str:
     cases = " ".join(f"WHEN {variants.is_list(value)} THEN {value}" for value in candidates)
     return f"CASE {cases} ELSE {otherwise} END"
@@ -51,14 +71,17 @@ def parse_pages(responses: DataFrame) -> DataFrame:
     """Parse each response once.
 
     Adds its JSON ``body``; ``good`` for status 204, or 200 with valid JSON; ``listing``, the list
-    or lone object that holds its items; and ``item_count``, the number of objects in that.
+    or lone object that holds its items; ``item_count``, the number of objects in that; and
+    ``declared``, the number of items that the page claims for its whole request.
     """
+    totals = (variants.whole_number(variants.field("body", path)) for path in TOTAL_FIELDS)
     body = variants.parse_strict("if(status_http = 200, corpo, NULL)")
     parsed = evaluate_once(evaluate_once(responses, body=body), listing=_listing())
     return parsed.withColumns(
         columns(
             good="status_http <=> 204 OR body IS NOT NULL",
             item_count=f"CAST(array_size({variants.objects_in('listing')}) AS BIGINT)",
+            declared=first_present(totals),
         )
     )
 

@@ -4,10 +4,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cashloom.ingest.extraction import Extraction
 from cashloom.insights import categorisation, clients, hierarchy, lapse, punctuality
+from cashloom.insights.backtest import forecast_backtest
 from cashloom.insights.revenue_dynamics import churn_movements, trend_forecast
+from cashloom.reports.working_set import RawWorkingSet
 from cashloom.settings import DEFAULT_SETTINGS, DEFAULT_TODAY
-from cashloom.sources.tables import RawTables
+from cashloom.sources.tables import RawTables, job_input
 from cashloom.star.installments import both_sides
 from cashloom.star.payments import payment_fact
 
@@ -18,47 +21,47 @@ def _ledger(raw: RawTables) -> DataFrame:
 
 def category_ancestry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's root, depth and path, flagging chains of parents that loop."""
-    return hierarchy.ancestry(hierarchy.parent_chains(RawTables(spark, data_dir)["categorias"]))
+    return hierarchy.ancestry(hierarchy.parent_chains(job_input(spark, data_dir)["categorias"]))
 
 
 def category_subtree_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly revenue and expense rolled up the category hierarchy."""
-    raw = RawTables(spark, data_dir)
+    raw = job_input(spark, data_dir)
     return hierarchy.subtree_totals(_ledger(raw), hierarchy.parent_chains(raw["categorias"]))
 
 
 def client_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Client ids grouped by the names that they share."""
-    raw = RawTables(spark, data_dir)
+    raw = job_input(spark, data_dir)
     return clients.identity_groups(raw["contas_receber"], raw["vendas"], raw["contratos"])
 
 
 def approx_active_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated active clients by month, year and all time, by company and overall."""
-    return clients.active_client_estimates(RawTables(spark, data_dir)["vendas"])
+    return clients.active_client_estimates(job_input(spark, data_dir)["vendas"])
 
 
 def approx_payment_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and tail of payment delays, by company and side."""
-    raw = RawTables(spark, data_dir)
+    raw = job_input(spark, data_dir)
     return punctuality.delay_quantiles(payment_fact(raw["baixas"]), _ledger(raw))
 
 
 def revenue_churn_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's change in contract revenue, by cause."""
-    return churn_movements(RawTables(spark, data_dir)["vendas"])
+    return churn_movements(job_input(spark, data_dir)["vendas"])
 
 
 def revenue_trend_forecast(
     spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY
 ) -> DataFrame:
     """Each company's linear revenue trend over this month and the next three."""
-    return trend_forecast(RawTables(spark, data_dir)["vendas"], today)
+    return trend_forecast(job_input(spark, data_dir)["vendas"], today)
 
 
 def late_payment_risk(spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY) -> DataFrame:
     """The probability that each recent or coming receivable misses its due date."""
-    raw, days = RawTables(spark, data_dir), DEFAULT_SETTINGS.follow_up_days
+    raw, days = job_input(spark, data_dir), DEFAULT_SETTINGS.follow_up_days
     payments = payment_fact(raw["baixas"])
     return punctuality.late_payment_risk(raw["contas_receber"], payments, today, days)
 
@@ -67,11 +70,20 @@ def contract_lapse_risk(
     spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY
 ) -> DataFrame:
     """The probability that each live contract stops being billed, beside what happened."""
-    return lapse.lapse_risk(RawTables(spark, data_dir)["vendas"], today)
+    return lapse.lapse_risk(job_input(spark, data_dir)["vendas"], today)
 
 
 def category_suggestion(
     spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY
 ) -> DataFrame:
     """A suggested category for each uncategorised or held-out payable."""
-    return categorisation.suggest_categories(RawTables(spark, data_dir)["contas_pagar"], today)
+    return categorisation.suggest_categories(job_input(spark, data_dir)["contas_pagar"], today)
+
+
+def cash_forecast_backtest(
+    spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY
+) -> DataFrame:
+    """The four-month projection of each past daily run, against the cash that really moved."""
+    raw = job_input(spark, data_dir)
+    past = Extraction(raw["respostas_api"], skip_aborted=True)
+    return forecast_backtest(past, RawWorkingSet(raw, today), today)

@@ -1,9 +1,10 @@
 """Combining and reshaping DataFrames."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cashloom.functions.expressions import columns
 
@@ -30,10 +31,21 @@ def left_join(rows: DataFrame, matches: DataFrame, keys: Sequence[str]) -> DataF
     """A left outer join in which a key may be hot on either side.
 
     Spark splits only the left side of a left join, but both sides of an inner one. So the
-    unmatched rows are found apart, against the distinct keys.
+    unmatched rows are found apart, against the distinct keys. Both joins share one shuffle of
+    ``rows``, because null-safe equality keeps Spark from filtering them for only one of the two.
     """
-    unmatched = lookup(rows, matches.select(*keys).distinct(), keys, "left_anti")
-    return stack(rows.join(matches, list(keys)), unmatched)
+    renamed = {key: f"_matched_{key}" for key in keys}
+    matches = matches.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+    matches = matches.withColumnsRenamed(renamed)
+    equal = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
+    known = matches.select(*renamed.values()).distinct().coalesce(ANY_NUMBER_OF_PARTITIONS)
+    joined = stack(rows.join(matches, equal), rows.join(known, equal, "left_anti"))
+    return joined.select(*keys, *joined.drop(*keys, *renamed.values()).columns)
+
+
+def of_companies(rows: DataFrame, companies: Collection[int]) -> DataFrame:
+    """The rows of the chosen companies, or all rows if none is chosen."""
+    return rows.where(F.col("empresa_id").isin(*companies)) if companies else rows
 
 
 def spread(frame: DataFrame, keys: Sequence[str]) -> DataFrame:

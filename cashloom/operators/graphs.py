@@ -1,4 +1,4 @@
-"""Graph problems as repeated joins. Each pass is written out, which cuts its lineage."""
+"""Graph problems as repeated joins. Each pass is written out, and frees the one before it."""
 
 from collections.abc import Sequence
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from cashloom.functions.expressions import named
 from cashloom.operators.frames import lookup, stack
-from cashloom.session import materialize
+from cashloom.session import materialize, release
 
 
 def follow_chains(links: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -21,18 +21,18 @@ def follow_chains(links: DataFrame, keys: Sequence[str]) -> DataFrame:
     latest = materialize(
         links.selectExpr(*keys, "id", "array(id) AS chain", "parent AS next", "false AS looped")
     )
-    finished: list[DataFrame] = []
     while not (unfinished := latest.where("next IS NOT NULL")).isEmpty():
-        ahead = stack(latest, *finished).selectExpr(
+        ahead = latest.selectExpr(
             *keys, "id AS next", "chain AS rest", "next AS beyond", "looped AS rest_looped"
         )
-        finished.append(latest.where("next IS NULL"))
         looped = "rest_looped OR arrays_overlap(chain, rest)"
         extended = named(
             chain="array_union(chain, rest)", next=f"if({looped}, NULL, beyond)", looped=looped
         )
-        latest = materialize(unfinished.join(ahead, [*keys, "next"]).select(*keys, "id", *extended))
-    return stack(latest, *finished).drop("next")
+        longer = unfinished.join(ahead, [*keys, "next"]).select(*keys, "id", *extended)
+        previous, latest = latest, materialize(stack(latest.where("next IS NULL"), longer))
+        release(previous)
+    return latest.drop("next")
 
 
 def connected_components(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -58,7 +58,8 @@ def connected_components(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
         small_star = with_lowest_neighbour(large_star, of="node").selectExpr(
             *keys, "if(lower = lowest, node, lower) AS node", "lowest AS lower"
         )
-        edges = materialize(small_star.distinct())
+        previous, edges = edges, materialize(small_star.distinct())
+        release(previous, large_star)
     return edges
 
 

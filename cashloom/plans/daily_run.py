@@ -1,14 +1,17 @@
 """The daily batch: landed responses to raw tables, star schema, summary and serving store."""
 
 import logging
+from contextlib import closing
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
 from cashloom.functions.expressions import literal, literals, named
 from cashloom.ingest import raw_layer
+from cashloom.ingest.audits import listing_verdicts
 from cashloom.ingest.extraction import Extraction
-from cashloom.plans.extract import Extracted, finish_load, location, write_raw_tables
+from cashloom.operators.frames import stack
+from cashloom.plans.extract import INCOMPLETE_LISTINGS, finish_load, location, write_raw_tables
 from cashloom.plans.publish import publish_runs
 from cashloom.plans.star_build import write_star
 from cashloom.session import together
@@ -21,45 +24,83 @@ from cashloom.star.scope import PER_RUN
 
 log = logging.getLogger(__name__)
 
+RUNS = "runs"
+
+# The summary of each run and the table of incomplete listings name all of them.
+LISTINGS_IN_BATCH_SUMMARY = 1000
+INCOMPLETE = (
+    "Listing %(recurso)s[%(parametro)s] of company %(empresa_id)s on %(data_execucao)s "
+    "is incomplete: %(verdict)s, with %(item_count)s items of %(declared_total)s"
+)
+
 
 def run_daily(
     responses: DataFrame,
     output: str,
     settings: ExtractionSettings = DEFAULT_SETTINGS,
     serving: ServingStore | None = None,
-) -> Extracted:
-    """Process all runs in ``responses`` together, each on its own items and as of its own day.
+) -> DataFrame:
+    """Process all runs in ``responses`` together, and return the row counts of their tables.
 
-    An aborted run leaves only its failed responses, and holds up no other run.
+    Each run stands on its own items and is as of its own day. An aborted run leaves only its
+    failed responses, and holds up no other run. A listing that does not match the total it
+    declares is used as it is, and is named in the summaries and the log.
     """
     spark, started_at = responses.sparkSession, datetime.now(UTC)
     extraction = Extraction(responses, settings, skip_aborted=True)
-    with Store(spark, output).new_load("runs") as load:
-        raw = write_raw_tables(load, extraction, raw_layer.RAW_TABLES)
+    with closing(extraction), Store(spark, output).new_load(RUNS) as load:
+        raw, incomplete = together(
+            spark,
+            lambda: write_raw_tables(load, extraction, raw_layer.RAW_TABLES),
+            lambda: load.write(
+                INCOMPLETE_LISTINGS,
+                listing_verdicts(extraction.pages, settings).where("verdict <> 'complete'"),
+            ),
+        )
         star = write_star(
             StarSchema(raw, PER_RUN),
             STAR_TABLES,
             lambda table, rows: load.write(location(table), rows),
         )
         contents = finish_load(load, extraction, raw | star, check=raw)
-        _write_summaries(load, extraction, contents, started_at)
+        _write_summaries(load, extraction, contents, incomplete, started_at)
     if serving is not None:
         publish_runs(star, contents, serving)
-    return Extracted(extraction, raw | star, contents)
+    return contents
+
+
+def _name_incomplete(listings: DataFrame) -> dict[str, object]:
+    """Log every incomplete listing, and return the entries for the batch's summary."""
+    count, first = 0, []
+    for count, listing in enumerate(listings.toLocalIterator(), 1):
+        log.warning(INCOMPLETE, listing.asDict())
+        if count <= LISTINGS_IN_BATCH_SUMMARY:
+            first.append(listing.asDict())
+    return {"incomplete_listing_count": count, INCOMPLETE_LISTINGS: first}
 
 
 def _write_summaries(
-    load: Load, extraction: Extraction, contents: DataFrame, started_at: datetime
+    load: Load,
+    extraction: Extraction,
+    contents: DataFrame,
+    incomplete: DataFrame,
+    started_at: datetime,
 ) -> None:
     """Write ``run_summaries``, one JSON line for each run, and ``summary.json`` for the batch."""
     finished_at = datetime.now(UTC)
     times = {"started_at": started_at.isoformat(), "finished_at": finished_at.isoformat()}
 
-    runs = contents.groupBy(*RUN).agg(
+    def listed(entry: str, where: str) -> str:
+        return f"sort_array(collect_list({entry}) FILTER (WHERE {where}))"
+
+    listing = "struct(recurso, parametro, verdict, item_count, declared_total)"
+    facts = stack(contents, incomplete)
+    runs = facts.groupBy(*RUN).agg(
         *named(
             **{name: literal(time) for name, time in times.items()},
-            tables="sort_array(collect_list(struct(layer, table_name, row_count)))",
-            zero_row_warnings="sort_array(collect_list(if(zero_rows, table_name, NULL)))",
+            tables=listed("struct(layer, table_name, row_count)", "verdict IS NULL"),
+            zero_row_warnings=listed("table_name", "zero_rows"),
+            incomplete_listings=listed(listing, "verdict IS NOT NULL"),
         )
     )
     tables = (
@@ -67,10 +108,11 @@ def _write_summaries(
         .groupBy("layer", "table_name")
         .agg(*named(runs="count(*)", rows="sum(row_count)", zero_row_runs="count_if(zero_rows)"))
     )
-    totals, aborted, _ = together(
+    totals, aborted, named_listings, _ = together(
         load.store.spark,
         lambda: sorted(tables.collect()),
         extraction.aborted_runs().distinct().count,
+        lambda: _name_incomplete(incomplete),
         lambda: runs.write.json(load.path("run_summaries")),
     )
 
@@ -84,6 +126,7 @@ def _write_summaries(
         "duration_seconds": (finished_at - started_at).total_seconds(),
         "aborted_runs": aborted,
         "zero_row_warnings": warnings,
+        **named_listings,
         "tables": [table.asDict() for table in totals],
     }
     files.write_json(load.store.spark, load.path("summary.json"), summary)

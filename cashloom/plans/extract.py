@@ -14,13 +14,15 @@ from pyspark.sql import DataFrame
 
 from cashloom.functions.expressions import columns, literal, literals, named
 from cashloom.ingest import raw_layer
-from cashloom.ingest.extraction import OTHER_RESOURCES, Extraction, resource_outcomes
+from cashloom.ingest.extraction import OTHER_RESOURCES, Extraction
 from cashloom.ingest.responses import CALL
-from cashloom.operators.frames import stack
+from cashloom.operators.frames import of_companies, stack
+from cashloom.operators.ranking import first_per_key
 from cashloom.session import concurrently, materialize, together
-from cashloom.settings import DEFAULT_SETTINGS, RUN, ExtractionSettings
+from cashloom.settings import COMPANY, DEFAULT_SETTINGS, RUN, ExtractionSettings
+from cashloom.sources import files
 from cashloom.sources.schemas import RESOURCE_FIELDS
-from cashloom.sources.store import LOAD_NUMBER, Load, Store
+from cashloom.sources.store import LOAD_NUMBER, Load, MissingTableError, Store
 from cashloom.star.schema import COPIES, STAR_TABLES
 
 log = logging.getLogger(__name__)
@@ -29,10 +31,16 @@ RAW = "raw"
 ANALYTICS = "analytics"
 CONTENTS = "contents"
 FAILED_RESPONSES = "failed_responses"
+INCOMPLETE_LISTINGS = "incomplete_listings"
+
+# A run as one load holds it.
+VERSION = (*RUN, LOAD_NUMBER)
 
 
 def location(table: str) -> str:
-    """Where a raw or star table lies within a load."""
+    """Where a table lies within a load."""
+    if table in (CONTENTS, FAILED_RESPONSES, INCOMPLETE_LISTINGS):
+        return table
     return f"{ANALYTICS if table in STAR_TABLES else RAW}/{table}"
 
 
@@ -124,8 +132,8 @@ def finish_load(
 
 def extract_items(
     responses: DataFrame, output: str, settings: ExtractionSettings = DEFAULT_SETTINGS
-) -> DataFrame:
-    """Write every resource's items as they came, and return each run's outcome by resource."""
+) -> Extracted:
+    """Write every resource's items as they came, with all their fields."""
     extraction = Extraction(responses, settings)
     with Store(responses.sparkSession, output).new_load("items") as load:
         tables = concurrently(
@@ -133,8 +141,8 @@ def extract_items(
             lambda table: load.write(location(table), extraction.items(table)),
             [*RESOURCE_FIELDS, OTHER_RESOURCES],
         )
-        finish_load(load, extraction, tables)
-    return resource_outcomes(extraction.pages)
+        contents = finish_load(load, extraction, tables)
+    return Extracted(extraction, tables, contents)
 
 
 def extract_tables(
@@ -156,8 +164,8 @@ def extract_tables(
 
 
 def read_runs(store: Store, table: str) -> DataFrame:
-    """A raw or star table, the contents or the failed responses, with each run's last rows."""
-    path = table if table in (CONTENTS, FAILED_RESPONSES) else location(table)
+    """The whole history of a stored table, with each run's last rows."""
+    path = location(table)
     loads = store.loads_with(path)
     if len(loads) == 1:
         return store.read(path)
@@ -168,11 +176,43 @@ def read_runs(store: Store, table: str) -> DataFrame:
         # An aborted run has failed responses, but no contents.
         listed = stack(listed, rows)
     # Few runs are ever processed twice, so this list is short however long the history is.
-    version = [*RUN, LOAD_NUMBER]
     superseded = materialize(
-        listed.select(*version)
+        listed.select(*VERSION)
         .distinct()
         .selectExpr("*", f"max({LOAD_NUMBER}) OVER (PARTITION BY {', '.join(RUN)}) AS last_load")
         .where(f"{LOAD_NUMBER} < last_load")
     )
-    return rows.join(superseded, version, "left_anti").drop(LOAD_NUMBER)
+    return rows.join(superseded, list(VERSION), "left_anti").drop(LOAD_NUMBER)
+
+
+def read_versions(
+    store: Store, table: str, versions: DataFrame, numbers: Collection[int]
+) -> DataFrame:
+    """The rows of chosen runs, each from its ``load_number``, opening only loads ``numbers``."""
+    loads = [load for load in store.loads() if load.number in numbers] or store.loads()[-1:]
+    if not all(files.exists(store.spark, load.path(location(table))) for load in loads):
+        raise MissingTableError(f"No table {table} in {store.folder}")
+    return store.read_numbered(location(table), loads).join(versions, list(VERSION), "left_semi")
+
+
+class LatestRuns:
+    """The tables of each company's latest completed run, in the output folder of the daily batch.
+
+    An earlier run never fills a table that the latest one left empty.
+    """
+
+    def __init__(self, store: Store, companies: Collection[int] = ()):
+        if not files.exists(store.spark, store.folder):
+            raise FileNotFoundError(f"No daily runs at {store.folder}; run the daily batch first")
+        self._store, self._companies = store, companies
+        completed = store.read_numbered(CONTENTS).where(f"layer = '{ANALYTICS}'").select(*VERSION)
+        latest_first = ["data_execucao DESC", f"{LOAD_NUMBER} DESC"]
+        self.runs = materialize(
+            first_per_key(of_companies(completed, companies), COMPANY, latest_first)
+        )
+        self._numbers = {number for (number,) in self.runs.select(LOAD_NUMBER).distinct().collect()}
+
+    def read(self, table: str) -> DataFrame:
+        """A table with the rows of those runs."""
+        rows = read_versions(self._store, table, self.runs, self._numbers)
+        return of_companies(rows, self._companies)

@@ -6,13 +6,15 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cashloom.functions.expressions import literal, named
-from cashloom.plans.extract import ANALYTICS, CONTENTS, read_runs
-from cashloom.session import materialize
+from cashloom.operators.ranking import first_per_key
+from cashloom.plans.extract import ANALYTICS, CONTENTS, read_versions
+from cashloom.session import concurrently, materialize
 from cashloom.settings import RUN
-from cashloom.sources.serving import CONTENT_COLUMNS, ServingStore
-from cashloom.sources.store import Store
+from cashloom.sources.serving import COMPANY_TABLE, CONTENT_COLUMNS, ServingStore
+from cashloom.sources.store import LOAD_NUMBER, Store
 from cashloom.star.schema import STAR_TABLES, StarSchema
 
 log = logging.getLogger(__name__)
@@ -57,9 +59,22 @@ def publish_runs(
 
 
 def publish_stored_runs(runs: Store, serving: ServingStore) -> Publication:
-    """Publish from the output folder of earlier daily runs, to fill or repair a serving store."""
-    tables = {table: read_runs(runs, table) for table in STAR_TABLES}
-    return publish_runs(tables, read_runs(runs, CONTENTS), serving)
+    """Publish from the output folder of earlier daily runs, to fill or repair a serving store.
+
+    The row counts decide which run of each company and table stands, and only the loads that hold
+    such a run are opened.
+    """
+    stored = runs.read_numbered(CONTENTS).where(f"layer = '{ANALYTICS}'")
+    last_load = f"max({LOAD_NUMBER}) OVER (PARTITION BY {', '.join(RUN)}) AS last_load"
+    filled = stored.selectExpr("*", last_load).where(f"{LOAD_NUMBER} = last_load AND row_count > 0")
+    standing = materialize(first_per_key(filled, COMPANY_TABLE, ["data_execucao DESC"]))
+    numbers = dict(standing.groupBy("table_name").agg(F.collect_set(LOAD_NUMBER)).collect())
+
+    def standing_rows(table: str) -> DataFrame:
+        versions = standing.where(standing.table_name == table)
+        return read_versions(runs, table, versions, numbers.get(table, ()))
+
+    return publish_runs(concurrently(runs.spark, standing_rows, STAR_TABLES), standing, serving)
 
 
 def publish_star(

@@ -6,23 +6,28 @@ or else to a scratch folder that lasts until the application ends.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cashloom.ingest.extraction import resource_outcomes
+from cashloom.ingest.profile import undeclared_values
 from cashloom.ingest.raw_layer import account_balances
-from cashloom.plans import extract, publish, scenario_store
+from cashloom.plans import extract, publish
 from cashloom.plans.daily_run import run_daily
-from cashloom.plans.reporting import write_report
+from cashloom.plans.reporting import write_latest_run_report, write_report
+from cashloom.plans.scenario_store import ScenarioStore, write_forecast_base
 from cashloom.plans.star_build import build_star
 from cashloom.reports.cash import CashReport
 from cashloom.reports.filters import Selection, selected_rows
 from cashloom.reports.revenue import RevenueReport
 from cashloom.reports.statement import StatementReport
 from cashloom.reports.working_set import WORKING_TABLES, RawWorkingSet, load_working_set
-from cashloom.scenarios.report import ScenarioReport
+from cashloom.scenarios.documents import current_scenarios
+from cashloom.scenarios.projections import saved_projections
+from cashloom.scenarios.report import EditedScenarioReport, ScenarioReport
 from cashloom.session import scratch_folder
 from cashloom.settings import DEFAULT_TODAY, RUN, UNFILTERED, ReportOptions
 from cashloom.sources import files
-from cashloom.sources.schemas import item_columns
+from cashloom.sources.schemas import OTHER_FIELDS, item_columns
 from cashloom.sources.serving import ParquetServing
-from cashloom.sources.tables import RawTables
+from cashloom.sources.tables import job_input
 from cashloom.star.categories import flatten_tree
 from cashloom.star.installments import both_sides
 from cashloom.star.payments import payment_fact
@@ -31,7 +36,7 @@ from cashloom.star.scope import PER_RUN, per_company
 
 
 def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return RawTables(spark, data_dir)["respostas_api"]
+    return job_input(spark, data_dir)["respostas_api"]
 
 
 def _extract(
@@ -41,22 +46,48 @@ def _extract(
     return extract.extract_tables(_responses(spark, data_dir), output, tables)
 
 
+def _merged_scenarios(spark: SparkSession, data_dir: str, output: str | None) -> ScenarioStore:
+    raw, store = job_input(spark, data_dir), ScenarioStore(spark, output or scratch_folder(spark))
+    store.merge(raw["cenarios"], raw["cenario_edicoes"])
+    return store
+
+
 def daily_etl_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the daily batch; return the row count of each run's raw and star tables."""
-    return run_daily(_responses(spark, data_dir), output or scratch_folder(spark)).contents
+    return run_daily(_responses(spark, data_dir), output or scratch_folder(spark))
 
 
 def warehouse_publish(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the daily batch and publish it; return what the serving store holds afterwards."""
     output = output or scratch_folder(spark)
     serving = ParquetServing(spark, files.join(output, "serving"))
-    batch = run_daily(_responses(spark, data_dir), files.join(output, "runs"), serving=serving)
-    return publish.freshness(serving, batch.contents)
+    contents = run_daily(_responses(spark, data_dir), files.join(output, "runs"), serving=serving)
+    return publish.freshness(serving, contents)
 
 
 def raw_layer_extract(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the items of all resources; return each run's requests, failures and items."""
-    return extract.extract_items(_responses(spark, data_dir), output or scratch_folder(spark))
+    batch = extract.extract_items(_responses(spark, data_dir), output or scratch_folder(spark))
+    return resource_outcomes(batch.extraction.pages)
+
+
+def raw_field_retention(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the items of all resources; read back the values that no schema declares."""
+    batch = extract.extract_items(_responses(spark, data_dir), output or scratch_folder(spark))
+    return undeclared_values(batch.tables)
+
+
+def latest_run_report(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    options: ReportOptions = UNFILTERED,
+) -> DataFrame:
+    """Run the daily batch; write and return each company's leading figures from its latest run."""
+    output = output or scratch_folder(spark)
+    runs = files.join(output, "runs")
+    run_daily(_responses(spark, data_dir), runs)
+    return write_latest_run_report(spark, runs, files.join(output, "report"), options)
 
 
 def payments_extract(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -116,7 +147,8 @@ def ingest_invoices(spark: SparkSession, data_dir: str, output: str | None = Non
 
 def ingest_transfers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write each run's distinct transfers, also as the transfers fact, and return them."""
-    return _extract(spark, data_dir, output, "fato_transferencias").tables["transferencias"]
+    batch = _extract(spark, data_dir, output, "fato_transferencias")
+    return batch.tables["transferencias"].drop(OTHER_FIELDS)
 
 
 def ingest_account_balances(
@@ -124,7 +156,7 @@ def ingest_account_balances(
 ) -> DataFrame:
     """Write each run's accounts and balances; return every account with its balance, if any."""
     batch = _extract(spark, data_dir, output, "saldos_contas_financeiras")
-    return account_balances(batch.extraction, batch.tables["contas_financeiras"])
+    return account_balances(batch.extraction, batch.tables["contas_financeiras"]).drop(OTHER_FIELDS)
 
 
 def ingest_statement_tree(
@@ -137,13 +169,13 @@ def ingest_statement_tree(
 
 def star_schema_build(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build the star schema; return each table's row count and control total."""
-    return build_star(RawTables(spark, data_dir), output or scratch_folder(spark), DEFAULT_TODAY)
+    return build_star(job_input(spark, data_dir), output or scratch_folder(spark), DEFAULT_TODAY)
 
 
 def working_set_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the reports' tables and load them again; return the rows that have lists."""
     serving = ParquetServing(spark, output or scratch_folder(spark))
-    star = StarSchema(RawTables(spark, data_dir), per_company(DEFAULT_TODAY))
+    star = StarSchema(job_input(spark, data_dir), per_company(DEFAULT_TODAY))
     publish.publish_star(star, WORKING_TABLES.values(), DEFAULT_TODAY, serving)
     books = load_working_set(spark, serving=serving)
     return selected_rows(books, Selection(), extra=["categorias", "centros_de_custo"])
@@ -156,7 +188,7 @@ def cash_summary_report(
     options: ReportOptions = UNFILTERED,
 ) -> DataFrame:
     """Write the cash report; return the balance, money in and out and runway of each month."""
-    report = CashReport(RawWorkingSet(RawTables(spark, data_dir), options.today), options)
+    report = CashReport(RawWorkingSet(job_input(spark, data_dir), options.today), options)
     return write_report(spark, report, output or scratch_folder(spark))
 
 
@@ -167,7 +199,7 @@ def revenue_report(
     options: ReportOptions = UNFILTERED,
 ) -> DataFrame:
     """Write the revenue report; return the recurring revenue, clients and ticket of each month."""
-    report = RevenueReport(RawWorkingSet(RawTables(spark, data_dir), options.today), options)
+    report = RevenueReport(RawWorkingSet(job_input(spark, data_dir), options.today), options)
     return write_report(spark, report, output or scratch_folder(spark))
 
 
@@ -178,7 +210,7 @@ def income_statement_report(
     options: ReportOptions = UNFILTERED,
 ) -> DataFrame:
     """Write the income-statement report; return the statement of each company and year."""
-    report = StatementReport(RawWorkingSet(RawTables(spark, data_dir), options.today), options)
+    report = StatementReport(RawWorkingSet(job_input(spark, data_dir), options.today), options)
     return write_report(spark, report, output or scratch_folder(spark))
 
 
@@ -189,23 +221,38 @@ def scenario_report(
     options: ReportOptions = UNFILTERED,
 ) -> DataFrame:
     """Write the scenario report; return the monthly cash summary with the scenario's extras."""
-    raw = RawTables(spark, data_dir)
+    raw = job_input(spark, data_dir)
     report = ScenarioReport(RawWorkingSet(raw, options.today), raw["cenarios"], options)
     return write_report(spark, report, output or scratch_folder(spark))
 
 
+def scenario_edit_cycle(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    options: ReportOptions = UNFILTERED,
+) -> DataFrame:
+    """Store saves and edits, and write the report under them; return its months and balances."""
+    output = output or scratch_folder(spark)
+    store = _merged_scenarios(spark, data_dir, files.join(output, "scenarios"))
+    books = RawWorkingSet(job_input(spark, data_dir), options.today)
+    report = EditedScenarioReport(books, store.saves(), store.edits(), options)
+    return write_report(spark, report, files.join(output, "report"))
+
+
 def forecast_month_base(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write and return the forecast base: one row for each manual projection and month."""
-    saves = RawTables(spark, data_dir)["cenarios"]
-    return scenario_store.write_forecast_base(saves, output or scratch_folder(spark))
+    scenarios = current_scenarios(job_input(spark, data_dir)["cenarios"])
+    return write_forecast_base(saved_projections(scenarios), output or scratch_folder(spark))
 
 
 def scenario_store_upsert(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Upsert the saves into the scenario store; describe each company's scenario in force."""
-    saves = RawTables(spark, data_dir)["cenarios"]
-    return scenario_store.upsert_saves(saves, output or scratch_folder(spark)).selectExpr(
+    store = ScenarioStore(spark, output or scratch_folder(spark))
+    store.merge(job_input(spark, data_dir)["cenarios"])
+    return store.scenarios().selectExpr(
         "empresa_id",
         "versao_id",
         "defaulted",
@@ -219,13 +266,11 @@ def projection_edits_merge(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Merge the submitted edits into the saved projections; return those that are left."""
-    raw, output = RawTables(spark, data_dir), output or scratch_folder(spark)
-    return scenario_store.merge_projection_edits(raw["cenarios"], raw["cenario_edicoes"], output)
+    return _merged_scenarios(spark, data_dir, output).write_projections()
 
 
 def contract_exclusions_merge(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Merge the submitted edits into the saved exclusions; return the excluded contracts."""
-    raw, output = RawTables(spark, data_dir), output or scratch_folder(spark)
-    return scenario_store.merge_exclusion_edits(raw["cenarios"], raw["cenario_edicoes"], output)
+    return _merged_scenarios(spark, data_dir, output).write_exclusions()

@@ -1,11 +1,18 @@
-"""The job that writes a report."""
+"""The jobs that write reports."""
 
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cashloom.functions.expressions import named
+from cashloom.plans.extract import INCOMPLETE_LISTINGS, LatestRuns
+from cashloom.reports.overview import company_overview
+from cashloom.reports.working_set import read_working_set
+from cashloom.settings import RUN, UNFILTERED, ReportOptions
 from cashloom.sources.store import Store
 
+LATEST_RUN_REPORT = "latest_run_report"
+
 
 class Report(Protocol):
     """The cash, revenue, statement or scenario report."""
@@ -19,3 +26,19 @@ def write_report(spark: SparkSession, report: Report, output: str) -> DataFrame:
     tables = report.tables()
     headline = next(iter(tables))
     return Store(spark, output).replace(headline, tables)[headline]
+
+
+def write_latest_run_report(
+    spark: SparkSession, runs_folder: str, output: str, options: ReportOptions = UNFILTERED
+) -> DataFrame:
+    """Replace and return the overview of each company's latest completed run in ``runs_folder``.
+
+    It counts the run's ``incomplete_listings``, since figures that rest on those may be too low.
+    """
+    latest = LatestRuns(Store(spark, runs_folder), options.companies)
+    overview = company_overview(latest.runs.select(*RUN), read_working_set(latest.read), options)
+    listings = latest.read(INCOMPLETE_LISTINGS)
+    doubts = listings.groupBy(*RUN).agg(*named(incomplete_listings="count(*)"))
+    report = overview.join(doubts, list(RUN), "left").fillna(0, INCOMPLETE_LISTINGS)
+    written = Store(spark, output).replace(LATEST_RUN_REPORT, {LATEST_RUN_REPORT: report})
+    return written[LATEST_RUN_REPORT]

@@ -1,85 +1,99 @@
-"""Jobs that keep saved scenarios, and the edits on top of them, in stored tables.
-
-In every table the latest change of a key wins, whenever it arrives. So applying an input again,
-or an older input later, changes nothing.
-"""
+"""The job that keeps saved scenarios, and the edits on top of them, in stored tables."""
 
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cashloom.operators.frames import lookup
-from cashloom.scenarios import edits as scenario_edits
-from cashloom.scenarios.documents import SAVE_STAMP, current_scenarios, latest_saves, read_documents
-from cashloom.scenarios.projections import FORM_FIELDS, forecast_base, saved_projections
+from cashloom.operators.frames import lookup, stack
+from cashloom.operators.ranking import first_per_key
+from cashloom.scenarios import edits as editing
+from cashloom.scenarios.documents import excluded_contracts, latest_saves, read_documents
+from cashloom.scenarios.projections import forecast_base, saved_projections
 from cashloom.settings import COMPANY
-from cashloom.sources.store import Merge, MergedTables, Store
+from cashloom.sources import files
+from cashloom.sources.store import MergedTables, Store
+from cashloom.sources.tables import empty_table
 
 log = logging.getLogger(__name__)
 
 SAVES = "saves"
-FORECAST_BASE = "forecast_month_base"
-
-
-def _upsert(output: str, content: str, **tables: tuple[DataFrame, Merge]) -> MergedTables:
-    spark = tables[SAVES][0].sparkSession
-    merges = {name: merge for name, (_, merge) in tables.items()}
-    stored = MergedTables(spark, output, content, merges)
-    stored.upsert({name: merge(rows) for name, (rows, merge) in tables.items()})
-    return stored
-
+EDITS = "edits"
+INVALID_FORMS = "invalid_forms"
 
-def upsert_saves(saves: DataFrame, output: str) -> DataFrame:
-    """Keep one document for each company in ``output``, and return the scenarios in force."""
-    scenarios = read_documents(_upsert(output, SAVES, saves=(saves, latest_saves)).read(SAVES))
-    if broken := scenarios.where("defaulted").count():
-        log.warning("%d companies have a broken scenario and get the default one", broken)
-    return scenarios
 
+def _once_each(edits: DataFrame) -> DataFrame:
+    return first_per_key(edits, ["edicao_id"], ["retired DESC"])
 
-def stored_saves(spark: SparkSession, folder: str) -> DataFrame:
-    """The save that ``upsert_saves`` holds for each company."""
-    return MergedTables(spark, folder, SAVES, {SAVES: latest_saves}).read(SAVES)
 
+class ScenarioStore:
+    """A folder with each company's newest save and all edits that it has been given.
 
-def _in_force(stored: MergedTables, table: str) -> DataFrame:
-    """The present targets, without those that only a since replaced save held."""
-    current = stored.read(SAVES).selectExpr("empresa_id", "versao_id AS current_save")
-    return lookup(stored.read(table).where("present"), current, COMPANY).where(
-        "edicao_id IS NOT NULL OR versao_id = current_save"
-    )
-
-
-def merge_projection_edits(saves: DataFrame, edits: DataFrame, output: str) -> DataFrame:
-    """Merge saves and edits into the stored projections, and return those that are left.
-
-    Forms that break an entry rule change nothing and go to the table ``invalid_forms``.
+    A save holds the whole document, so it overrides the stored edits made before it, unless the
+    input that brings it still lists them. Those edits are *retired*, even if they come again.
+    So merging an input again, or an older input later, changes nothing.
     """
-    changes = scenario_edits.projection_changes(current_scenarios(saves), edits)
-    stored = _upsert(
-        output,
-        "projections",
-        saves=(saves.select(*SAVE_STAMP), latest_saves),
-        projections=(changes, scenario_edits.last_projection_changes),
-        invalid_forms=(scenario_edits.invalid_forms(edits), lambda forms: forms.distinct()),
-    )
-    return _in_force(stored, "projections").select("empresa_id", "id", *FORM_FIELDS, "edicao_id")
-
-
-def merge_exclusion_edits(saves: DataFrame, edits: DataFrame, output: str) -> DataFrame:
-    """Merge saves and edits into the stored exclusions, and return the contracts left out."""
-    changes = scenario_edits.exclusion_changes(current_scenarios(saves), edits)
-    stored = _upsert(
-        output,
-        "exclusions",
-        saves=(saves.select(*SAVE_STAMP), latest_saves),
-        exclusions=(changes, scenario_edits.last_exclusion_changes),
-    )
-    return _in_force(stored, "exclusions").select("empresa_id", "id_contrato", "edicao_id")
-
-
-def write_forecast_base(saves: DataFrame, output: str) -> DataFrame:
-    """Replace the forecast base in ``output``, and return it."""
-    base = forecast_base(saved_projections(current_scenarios(saves)))
-    written = Store(saves.sparkSession, output).replace("forecast", {FORECAST_BASE: base})
-    return written[FORECAST_BASE]
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark, self._folder = spark, folder
+        self._merges = {SAVES: latest_saves, EDITS: _once_each, INVALID_FORMS: DataFrame.distinct}
+        self._tables = MergedTables(spark, folder, "scenarios", self._merges)
+
+    def merge(self, saves: DataFrame, edits: DataFrame | None = None) -> None:
+        """Store saves and edits in one step. Invalid forms also go to ``invalid_forms``."""
+        listed = empty_table(self._spark, "cenario_edicoes") if edits is None else edits
+        marked = listed.selectExpr("*", "false AS retired")
+        if self._tables.upsert_count():
+            overridden = self._made_before(saves).join(listed, "edicao_id", "left_anti")
+            marked = stack(marked, overridden.selectExpr("*", "true AS retired"))
+        changes = {SAVES: saves, EDITS: marked, INVALID_FORMS: editing.invalid_forms(listed)}
+        self._tables.upsert({name: self._merges[name](rows) for name, rows in changes.items()})
+        if broken := self.scenarios().where("defaulted").count():
+            log.warning("%d companies have a broken scenario and get the default one", broken)
+
+    def saves(self) -> DataFrame:
+        """The newest save of each company."""
+        return self._tables.read(SAVES)
+
+    def edits(self) -> DataFrame:
+        """The edits that apply on top of those saves."""
+        return self._tables.read(EDITS).where("NOT retired").drop("retired")
+
+    def scenarios(self) -> DataFrame:
+        """The saves as parsed documents, without the edits."""
+        return read_documents(self.saves())
+
+    def write_projections(self) -> DataFrame:
+        """Replace and return the edited projections, one for each id, in ``projections/``."""
+        return self._write("projections", editing.one_for_each_id(self._edited()))
+
+    def write_exclusions(self) -> DataFrame:
+        """Replace and return the contracts left out after the edits, in ``exclusions/``."""
+        excluded = editing.edited_exclusions(excluded_contracts(self.scenarios()), self.edits())
+        return self._write("exclusions", excluded)
+
+    def write_forecast_base(self) -> DataFrame:
+        """Replace and return the months of the edited projections, in ``forecast/``."""
+        output = files.join(self._folder, "forecast")
+        return write_forecast_base(editing.renumbered(self._edited()), output)
+
+    def _edited(self) -> DataFrame:
+        return editing.edited_projections(saved_projections(self.scenarios()), self.edits())
+
+    def _made_before(self, saves: DataFrame) -> DataFrame:
+        """The stored edits that are older than a save which replaces their company's stored one."""
+        held = self.saves()
+        arriving = latest_saves(stack(held, saves)).join(held, "versao_id", "left_anti")
+        times = arriving.selectExpr("empresa_id", "atualizado_em AS saved_at")
+        older = lookup(self.edits(), times, COMPANY, "inner").where("editado_em < saved_at")
+        return older.drop("saved_at")
+
+    def _write(self, table: str, rows: DataFrame) -> DataFrame:
+        store = Store(self._spark, files.join(self._folder, table))
+        return store.replace(table, {table: rows})[table]
+
+
+def write_forecast_base(projections: DataFrame, output: str) -> DataFrame:
+    """Replace the forecast base of these projections in ``output``, and return it."""
+    tables = {"forecast_month_base": forecast_base(projections)}
+    written = Store(projections.sparkSession, output).replace("forecast", tables)
+    return written["forecast_month_base"]

@@ -1,4 +1,4 @@
--- Each run's listed contracts and, if it asked for contracts, those that only its sales mention.
+-- Each run's listed contracts and, if its listing did not fail, those that only its sales mention.
 -- uses: landed_items, landed_requests, ingest_sales
 WITH listed AS (
     SELECT empresa_id, data_execucao, item->>'id' AS id, item->>'status' AS status,
@@ -15,7 +15,8 @@ SELECT empresa_id, data_execucao, id_contrato, if(max(data) OVER sales >= data_e
     min(data) OVER sales, min(data) FILTER (data >= data_execucao) OVER sales,
     cliente_id, cliente_nome, true
 FROM ingest_sales
-SEMI JOIN (FROM landed_requests WHERE recurso = 'contratos') USING (empresa_id, data_execucao)
+SEMI JOIN (FROM landed_requests WHERE recurso = 'contratos' QUALIFY NOT bool_or(failed) OVER (
+    PARTITION BY empresa_id, data_execucao)) USING (empresa_id, data_execucao)
 ANTI JOIN (SELECT *, id AS id_contrato FROM listed) USING (empresa_id, data_execucao, id_contrato)
 WHERE id_contrato IS NOT NULL
 WINDOW sales AS (PARTITION BY empresa_id, data_execucao, id_contrato)

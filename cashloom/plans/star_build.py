@@ -10,6 +10,7 @@ from cashloom.functions.expressions import literals, named
 from cashloom.functions.money import total
 from cashloom.operators.frames import stack
 from cashloom.session import concurrently
+from cashloom.sources.layout import in_stored_order
 from cashloom.sources.store import Store
 from cashloom.sources.tables import RawTables
 from cashloom.star.contracts import warn_about_backfill
@@ -25,6 +26,7 @@ REALISED_FLOW = "fato_fluxo_caixa_realizado"
 # These come only from landed responses; a folder of raw tables has no source for them.
 RESPONSE_ONLY = ("dim_conta_financeira", "dim_pessoa", "fato_transferencias")
 BUILT_TABLES = tuple(table for table in STAR_TABLES if table not in RESPONSE_ONLY)
+OPTIONAL_INPUTS = ("vendas", "contratos", "baixas")
 
 # The amount whose sum lets a build be checked against its source.
 CONTROL_AMOUNTS = {
@@ -43,15 +45,16 @@ CONTROL_AMOUNTS = {
 def write_star(
     star: StarSchema, tables: Collection[str], write: Callable[[str, DataFrame], DataFrame]
 ) -> dict[str, DataFrame]:
-    """Write star tables side by side and return them as written.
+    """Write star tables side by side, by company and date within each file; return them as written.
 
     The realised flow is made from the written payments, so their large join runs only once.
     """
 
     def write_one(table: str) -> dict[str, DataFrame]:
-        written = {table: write(table, star[table])}
+        written = {table: write(table, in_stored_order(table, star[table]))}
         if table == PAYMENTS:
-            written[REALISED_FLOW] = write(REALISED_FLOW, realised_flow(written[table]))
+            flow = in_stored_order(REALISED_FLOW, realised_flow(written[table]))
+            written[REALISED_FLOW] = write(REALISED_FLOW, flow)
         return written
 
     independent = [table for table in tables if table != REALISED_FLOW]

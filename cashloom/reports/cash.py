@@ -8,7 +8,7 @@ from cashloom.reports import movements, series, summary
 from cashloom.reports.dues import MONTH
 from cashloom.reports.filters import Selection, in_period
 from cashloom.reports.rankings import top_expense_categories
-from cashloom.reports.runway import balance_headline, cash_runway
+from cashloom.reports.runway import balance_headline, runway_of
 from cashloom.reports.statement import expense_structure
 from cashloom.reports.working_set import WorkingSet
 from cashloom.session import materialize
@@ -27,16 +27,16 @@ CARD_FIGURES = (
 
 
 class CashReport:
-    """Cash figures of all companies for one choice of period and filters.
+    """Cash figures for one choice of companies, period and filters.
 
     The balance, its anchors, the overdue amounts and the runway describe the whole company and
     ignore the filters.
     """
 
     def __init__(self, books: WorkingSet, options: ReportOptions = UNFILTERED):
-        self._books = books
+        self._books = books.only(options.companies)
         self._options = options
-        self._selection = Selection.of(books, options)
+        self._selection = Selection.of(self._books, options)
 
     @cached_property
     def _balances(self) -> DataFrame:
@@ -60,8 +60,8 @@ class CashReport:
         today, years = self._options.today, self._options.years
         months = summary.monthly_figures(self._movements, self._balances, today, years)
         if set(figures) & set(RUNWAY_FIGURES):
-            runway = cash_runway(self._books, today).select("empresa_id", *RUNWAY_FIGURES)
-            months = months.join(runway, "empresa_id")
+            runway = runway_of(self._movements, self._balances, today)
+            months = months.join(runway.select("empresa_id", *RUNWAY_FIGURES), "empresa_id")
         return months.where(self._chosen("month_start")).select(*MONTH, *figures)
 
     def anchors(self) -> DataFrame:
@@ -124,5 +124,4 @@ class CashReport:
         return in_period(day, self._options.year, self._options.month)
 
     def _due(self, installments: DataFrame) -> DataFrame:
-        due = installments.where(self._chosen("data_vencimento"))
-        return due.where(self._selection.keeps_installment())
+        return self._selection.installments(installments.where(self._chosen("data_vencimento")))

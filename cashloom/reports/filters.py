@@ -1,6 +1,6 @@
 """The cost-centre, category and period filters of the reports, and the options they offer."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -11,47 +11,65 @@ from cashloom.functions.lists import names_any
 from cashloom.operators.frames import stack
 from cashloom.operators.ranking import number_rows
 from cashloom.reports.working_set import WorkingSet
+from cashloom.session import materialize
 from cashloom.settings import ReportOptions
 
+NameTest = Callable[[str, Sequence[str]], Column]
+
 
 @dataclass(frozen=True)
 class Selection:
-    """Chosen cost-centre and category names. An empty choice filters nothing."""
+    """Chosen cost-centre and category names. An empty choice filters nothing.
+
+    A company that uses chosen categories only is ``exempt`` from the category test, and so keeps
+    its uncategorised rows too.
+    """
 
     cost_centres: tuple[str, ...] = ()
     categories: tuple[str, ...] = ()
+    exempt: DataFrame | None = None
 
     @classmethod
     def of(cls, books: WorkingSet, options: ReportOptions) -> "Selection":
-        """The choice in ``options``. Choosing every category also keeps uncategorised rows."""
-        categories = tuple(options.categories)
-        if categories:
-            left_out = category_names(books.ledger).where(~F.col("nome").isin(*categories))
-            if left_out.isEmpty():
-                categories = ()
-        return cls(tuple(options.cost_centres), categories)
+        """The choice in ``options``, judged for each company on its own."""
+        centres, categories = tuple(options.cost_centres), tuple(options.categories)
+        if not categories:
+            return cls(centres)
+        all_chosen = F.bool_and(F.col("nome").isin(*categories)).alias("exempt")
+        exempt = materialize(
+            category_names(books.ledger).groupBy("empresa_id").agg(all_chosen).where("exempt")
+        )
+        return cls(centres, categories, exempt)
 
     @property
-    def realised_names(self) -> dict[str, tuple[str, ...]]:
-        """The chosen names for each realised-flow column that is filtered."""
+    def realised_columns(self) -> list[str]:
+        """The columns of the realised flow that the choice looks at."""
         chosen = {"centro_custo_nome": self.cost_centres, "categoria_nome": self.categories}
-        return {column: names for column, names in chosen.items() if names}
+        return [column for column, names in chosen.items() if names]
+
+    def mark_installments(self, installments: DataFrame) -> DataFrame:
+        """Add ``selected``. An installment passes, whole, if any entry of each list is chosen."""
+        return self._mark(installments, names_any, "centros_de_custo", "categorias")
 
-    def keeps_installment(self) -> Column:
-        """An installment passes, with its whole amount, if any entry of each list is chosen."""
-        passes = F.lit(True)
+    def mark_realised(self, realised: DataFrame) -> DataFrame:
+        """Add ``selected``. Cash passes by the first centre and category of its installment."""
+        return self._mark(realised, _is_among, "centro_custo_nome", "categoria_nome")
+
+    def installments(self, installments: DataFrame) -> DataFrame:
+        """The installments that pass."""
+        return self.mark_installments(installments).where("selected").drop("selected")
+
+    def _mark(self, rows: DataFrame, test: NameTest, centres: str, categories: str) -> DataFrame:
+        passes = test(categories, self.categories) if self.categories else F.lit(True)
+        if self.exempt is not None:
+            rows, passes = rows.join(self.exempt, "empresa_id", "left"), passes | F.col("exempt")
         if self.cost_centres:
-            passes &= names_any("centros_de_custo", self.cost_centres)
-        if self.categories:
-            passes &= names_any("categorias", self.categories)
-        return passes
+            passes &= test(centres, self.cost_centres)
+        return rows.withColumn("selected", passes).drop("exempt")
+
 
-    def keeps_realised(self) -> Column:
-        """Realised cash passes by the first cost centre and category of its installment."""
-        passes = F.lit(True)
-        for column, names in self.realised_names.items():
-            passes &= F.col(column).isin(*names)
-        return passes
+def _is_among(column: str, names: Sequence[str]) -> Column:
+    return F.col(column).isin(*names)
 
 
 def in_years(day: str, first: int, last: int) -> str:
@@ -76,11 +94,10 @@ def selected_rows(books: WorkingSet, selection: Selection, extra: Sequence[str]
         shown = named(source=f"'{source}'", id="id", data=day, valor=amount)
         return table.select("empresa_id", *shown, *extra)
 
-    passes = selection.keeps_installment()
-    realised = books.realised.where(selection.keeps_realised())
+    realised = selection.mark_realised(books.realised).where("selected")
     return stack(
-        rows(books.receivables.where(passes), "cr", "data_vencimento", "total"),
-        rows(books.payables.where(passes), "cp", "data_vencimento", "total"),
+        rows(selection.installments(books.receivables), "cr", "data_vencimento", "total"),
+        rows(selection.installments(books.payables), "cp", "data_vencimento", "total"),
         rows(realised, "realizado", "data_fluxo", "valor_liquido"),
     )
 

@@ -47,8 +47,8 @@ def installment_movements(ledger: DataFrame, selection: Selection) -> DataFrame:
         return f"CASE WHEN {' AND '.join(conditions)} THEN {unpaid} END"
 
     return (
-        ledger.where(f"{IS_OPEN} AND data_vencimento IS NOT NULL")
-        .withColumn("selected", selection.keeps_installment())
+        selection.mark_installments(ledger)
+        .where(f"{IS_OPEN} AND data_vencimento IS NOT NULL")
         .select(
             "empresa_id",
             *named(
@@ -67,18 +67,14 @@ def installment_movements(ledger: DataFrame, selection: Selection) -> DataFrame:
 
 def payment_movements(books: WorkingSet, selection: Selection) -> DataFrame:
     """Realised cash, on its payment day."""
-    return (
-        books.realised_cash(by=list(selection.realised_names))
-        .withColumn("selected", selection.keeps_realised())
-        .select(
-            *DAY,
-            *named(
-                realised_in="CASE WHEN selected THEN realised_in END",
-                realised_out="CASE WHEN selected THEN realised_out END",
-                book_realised="realised_in - realised_out",
-                last_payment="data",
-            ),
-        )
+    return selection.mark_realised(books.realised_cash(by=selection.realised_columns)).select(
+        *DAY,
+        *named(
+            realised_in="CASE WHEN selected THEN realised_in END",
+            realised_out="CASE WHEN selected THEN realised_out END",
+            book_realised="realised_in - realised_out",
+            last_payment="data",
+        ),
     )
 
 

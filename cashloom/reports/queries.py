@@ -8,15 +8,14 @@ from cashloom.reports import dues, filters, rankings, revenue, runway, shares, s
 from cashloom.reports.cash import CARD_FIGURES, CashReport
 from cashloom.reports.working_set import RawWorkingSet, WorkingSet
 from cashloom.settings import DEFAULT_TODAY, UNFILTERED, ReportOptions
-from cashloom.sources.tables import RawTables
+from cashloom.sources.tables import job_input
 
-COMMERCIAL_VIEW = ReportOptions(
-    cost_centres=("Comercial",), categories=("Mensalidades", "Salários", "Aluguel")
-)
+CORE_CATEGORIES = ReportOptions(categories=("Mensalidades", "Salários", "Aluguel"))
+COMMERCIAL_VIEW = ReportOptions(cost_centres=("Comercial",), categories=CORE_CATEGORIES.categories)
 
 
 def _books(spark: SparkSession, data_dir: str, options: ReportOptions = UNFILTERED) -> WorkingSet:
-    return RawWorkingSet(RawTables(spark, data_dir), options.today)
+    return RawWorkingSet(job_input(spark, data_dir), options.today).only(options.companies)
 
 
 def _cash(spark: SparkSession, data_dir: str, options: ReportOptions) -> CashReport:
@@ -167,6 +166,14 @@ def rule_of_40(
     return report.scored.drop(*statement.LINES)
 
 
+def income_statement_filtered(
+    spark: SparkSession, data_dir: str, options: ReportOptions = CORE_CATEGORIES
+) -> DataFrame:
+    """The statement and rule of 40 of the installments that pass a filter, against all sales."""
+    report = statement.StatementReport(_books(spark, data_dir, options), options)
+    return report.scored.drop("meets_40", "despesa_nao_oper")
+
+
 def cost_center_income_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yearly income statement of each cost centre."""
     books = _books(spark, data_dir)

@@ -59,19 +59,23 @@ class RevenueReport:
     """The revenue report. Filters apply to receivables and never to sales."""
 
     def __init__(self, books: WorkingSet, options: ReportOptions = UNFILTERED):
+        books = books.only(options.companies)
         self._sales = books.sales
-        selection = Selection.of(books, options)
-        self._receivables = books.receivables.where(selection.keeps_installment())
+        self._receivables = Selection.of(books, options).installments(books.receivables)
         self._year, self._month = options.year, options.month
 
+    def figures(self) -> DataFrame:
+        """The ``revenue_figures`` of each company and month of the period."""
+        return revenue_figures(
+            self._sales.where(self._chosen("data")),
+            self._receivables.where(self._chosen("data_competencia")),
+        )
+
     def tables(self) -> dict[str, DataFrame]:
         """All tables of the report. The series covers the whole year of a chosen month."""
         sales, receivables = self._sales, self._receivables
         return {
-            "revenue_report": revenue_figures(
-                sales.where(self._chosen("data")),
-                receivables.where(self._chosen("data_competencia")),
-            ),
+            "revenue_report": self.figures(),
             "recurring_revenue_series": recurring_revenue_series(
                 sales.where(in_period("data", self._year))
             ),

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from cashloom.functions.dates import day_label, month_start
 from cashloom.functions.expressions import columns, literal, named
 from cashloom.functions.money import as_total, compact_label, or_zero
-from cashloom.functions.statuses import IS_OPEN, signed
+from cashloom.reports.filters import Selection
 from cashloom.reports.movements import (
     ALL_ROWS,
     COMPANY_DAYS,
@@ -15,6 +15,7 @@ from cashloom.reports.movements import (
     SO_FAR,
     company_balances,
     company_days,
+    installment_movements,
 )
 from cashloom.reports.working_set import WorkingSet
 
@@ -25,13 +26,16 @@ NO_FUNDING_LABEL = "Sem previsao"
 CHARTED_MONTHS = 6
 
 
-def _days_ahead(books: WorkingSet, today: date) -> DataFrame:
+def _unfiltered(books: WorkingSet) -> tuple[DataFrame, DataFrame]:
+    return installment_movements(books.ledger, Selection()), company_balances(books.balances)
+
+
+def _days_ahead(movements: DataFrame, balances: DataFrame, today: date) -> DataFrame:
     """Today and each later due date. Only due dates have a ``net_flow`` and are ``projected``."""
-    flows = books.ledger.where(f"{IS_OPEN} AND data_vencimento >= {literal(today)}").select(
-        "empresa_id",
-        *named(data="data_vencimento", net_flow=signed(or_zero("nao_pago"), "tipo_evento")),
-    )
-    days = company_days(flows, company_balances(books.balances), f"array({literal(today)})")
+    flows = movements.where(
+        f"data >= {literal(today)} AND coalesce(book_open_in, book_open_out) IS NOT NULL"
+    ).select(*DAY, *named(net_flow=f"{or_zero('book_open_in')} - {or_zero('book_open_out')}"))
+    days = company_days(flows, balances, f"array({literal(today)})")
     balance = f"saldo_atual + sum(net_flow) OVER ({COMPANY_DAYS} {SO_FAR})"
     return days.withColumns(columns(projected=f"if(net_flow IS NULL, NULL, {balance})"))
 
@@ -39,7 +43,7 @@ def _days_ahead(books: WorkingSet, today: date) -> DataFrame:
 def projected_balance(books: WorkingSet, today: date) -> DataFrame:
     """The balance after each day, from today on, on which an open installment is due."""
     return (
-        _days_ahead(books, today)
+        _days_ahead(*_unfiltered(books), today)
         .where("net_flow IS NOT NULL")
         .select(*DAY, *named(net_flow=as_total("net_flow"), saldo=as_total("projected")))
     )
@@ -47,9 +51,14 @@ def projected_balance(books: WorkingSet, today: date) -> DataFrame:
 
 def cash_runway(books: WorkingSet, today: date) -> DataFrame:
     """The first due date with a negative projected balance, and the days until then."""
+    return runway_of(*_unfiltered(books), today)
+
+
+def runway_of(movements: DataFrame, balances: DataFrame, today: date) -> DataFrame:
+    """``cash_runway`` from movements and company balances that are at hand already."""
     funding_date = "min(CASE WHEN projected < 0 THEN data END)"
     return (
-        _days_ahead(books, today)
+        _days_ahead(movements, balances, today)
         .groupBy("empresa_id")
         .agg(
             *named(

@@ -1,8 +1,9 @@
 -- Dated money in and out of three kinds: realised, pending and open, each with its filter names.
--- uses: realised_cash_flow, installment_rows
+-- uses: realised_cash_flow, installment_rows, core_category_companies
 SELECT *, money_in - money_out AS net,
     coalesce(list_contains(centres, 'Comercial')
-        AND list_has_any(categories, ['Mensalidades', 'Salários', 'Aluguel']), false) AS commercial
+        AND (list_has_any(categories, ['Mensalidades', 'Salários', 'Aluguel'])
+            OR empresa_id IN (FROM core_category_companies)), false) AS commercial
 FROM (
     SELECT empresa_id, 'realised' AS kind, data_fluxo AS data,
         coalesce(if(tipo_evento_origem = 'RECEITA', valor_liquido, 0), 0)::DECIMAL(38,2) AS money_in,

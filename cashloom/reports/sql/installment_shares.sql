@@ -3,6 +3,7 @@
 SELECT *
 FROM (
     SELECT empresa_id, tipo_evento, id, data_vencimento, year(data_competencia)::INT AS ano, centros_de_custo,
+        categorias,
         unnest(if(len(ids) > 0, ids, [NULL])) AS categoria_id,
         coalesce(total, 0)::DOUBLE / greatest(len(ids), 1) AS valor
     FROM (SELECT *, [e.id FOR e IN categorias IF e.id <> ''] AS ids FROM installment_rows)

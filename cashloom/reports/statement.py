@@ -66,9 +66,13 @@ SUBTOTALS = ("receita_bruta", *RESULT_LINES)
 
 HEALTHY_SCORE = 40
 
-# What the cards show for a figure without a prior year, and for a share without revenue.
+# What the cards show for a figure without a prior year, and what they say about the score.
 NOT_AVAILABLE = "N/D"
-NO_BASE = "—"
+SCORE_STATUS = """CASE WHEN meets_40 THEN 'Acima de 40%' WHEN NOT meets_40 THEN 'Abaixo de 40%'
+    ELSE 'Sem dados do ano anterior' END"""
+
+# Shares are of gross revenue, or of 1 in a year without any.
+SHARE_BASE = "if(receita_bruta = 0, 1, receita_bruta)"
 
 
 def income_statement(
@@ -105,7 +109,7 @@ def statement_lines(statement: DataFrame) -> DataFrame:
         statement.selectExpr(
             "empresa_id",
             "ano",
-            "if(receita_bruta = 0, 1, receita_bruta) AS base",
+            f"{SHARE_BASE} AS base",
             f"stack({len(LINES)}, {lines}) AS (line_number, line_name, subtotal, valor)",
         )
         .withColumns(
@@ -152,10 +156,10 @@ def statement_cards(scored: DataFrame) -> DataFrame:
         "score_label": percent_label("score_r40", 0, NOT_AVAILABLE),
     }
     for card, amount in {"oper": "despesas_operacionais", "nao_oper": "despesa_nao_oper"}.items():
-        share = percent(amount, "receita_bruta")
+        share = percent(amount, SHARE_BASE)
         labels[f"{card}_label"] = whole_reais_label(amount)
-        labels[f"{card}_pct_label"] = percent_label(share, 1, NO_BASE)
-    return scored.select("empresa_id", "ano", *named(**labels))
+        labels[f"{card}_pct_label"] = percent_label(share, 1, NOT_AVAILABLE)
+    return scored.select("empresa_id", "ano", *named(**labels, r40_status=SCORE_STATUS))
 
 
 def drilldown(ledger: DataFrame, categories: DataFrame) -> DataFrame:
@@ -210,15 +214,16 @@ class StatementReport:
     """The income-statement report. Installments are filtered whole, before they are shared out."""
 
     def __init__(self, books: WorkingSet, options: ReportOptions = UNFILTERED):
-        self._books = books
+        self._books = books.only(options.companies)
         self._options = options
 
     @cached_property
     def statement(self) -> DataFrame:
-        """The statement of each company and year."""
+        """The statement of each company and year, also where nothing passes the filters."""
         ledger = self._books.ledger.where(in_period("data_competencia", self._options.year))
-        selection = Selection.of(self._books, self._options)
-        return income_statement(ledger.where(selection.keeps_installment()), self._books.categories)
+        marked = Selection.of(self._books, self._options).mark_installments(ledger)
+        passing = marked.withColumns(columns(total="if(selected, total, NULL)"))
+        return income_statement(passing, self._books.categories)
 
     @cached_property
     def scored(self) -> DataFrame:

@@ -1,9 +1,9 @@
 """The eight star tables that the reports read."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +14,7 @@ from cashloom.operators.frames import stack
 from cashloom.sources import files
 from cashloom.sources.serving import ServingStore, from_published
 from cashloom.sources.store import MissingTableError, Store
-from cashloom.sources.tables import Tables
+from cashloom.sources.tables import CompanyTables, Tables
 from cashloom.star.payments import weighted_flow
 from cashloom.star.schema import StarSchema
 from cashloom.star.scope import per_company
@@ -52,6 +52,10 @@ class WorkingSet:
     def __init__(self, tables: Tables):
         self._tables = tables
 
+    def only(self, companies: Collection[int]) -> "WorkingSet":
+        """The books of the chosen companies, or these books if none is chosen."""
+        return WorkingSet(CompanyTables(self._tables, companies)) if companies else self
+
     def table(self, name: str) -> DataFrame:
         """One of the star tables by name."""
         try:
@@ -90,9 +94,16 @@ class RawWorkingSet(WorkingSet):
     """A working set computed straight from the raw tables, with no star build in between."""
 
     def __init__(self, raw: Tables, today: date):
+        self._raw, self._today = raw, today
         self._star = StarSchema(raw, per_company(today))
         super().__init__(self._star)
 
+    def only(self, companies: Collection[int]) -> WorkingSet:
+        """The books of the chosen companies, narrowed as the raw tables are read."""
+        if not companies:
+            return self
+        return RawWorkingSet(CompanyTables(self._raw, companies), self._today)
+
     @property
     def ledger(self) -> DataFrame:
         """Receivables and payables together."""
@@ -117,19 +128,25 @@ class RawWorkingSet(WorkingSet):
 
 
 def load_working_set(
-    spark: SparkSession, star_folder: str | None = None, serving: ServingStore | None = None
+    spark: SparkSession,
+    star_folder: str | None = None,
+    serving: ServingStore | None = None,
+    companies: Collection[int] = (),
 ) -> WorkingSet:
-    """Load from the serving store if one is given, else from the folder of a star build.
-
-    A missing table is reported by name, and the others are loaded.
-    """
-    if serving is None and not (star_folder and files.exists(spark, star_folder)):
+    """Load from the serving store if one is given, else from the folder of a star build."""
+    if serving is not None:
+        return read_working_set(partial(serving.read, companies=companies))
+    if not (star_folder and files.exists(spark, star_folder)):
         raise FileNotFoundError(f"No star schema at {star_folder}; run the star build first")
-    source = serving or Store(spark, star_folder)
+    return read_working_set(Store(spark, star_folder).read).only(companies)
+
+
+def read_working_set(read: Callable[[str], DataFrame]) -> WorkingSet:
+    """Load each table by ``read``. A missing one is reported by name, and the others are loaded."""
     tables = {}
     for name in WORKING_TABLES.values():
         try:
-            tables[name] = from_published(source.read(name))
+            tables[name] = from_published(read(name))
         except MissingTableError:
             log.warning("Table %s is missing; the reports that need it cannot run", name)
     return WorkingSet(tables)

@@ -1,26 +1,21 @@
-"""Edits on top of a saved scenario, as changes of which the last one for each target stands.
-
-A change names its target, says whether the target is ``present`` afterwards, and is stamped with
-the edit that made it, or else with the save that holds the target. Edits come after all saves.
-Removals are kept as changes too, so that an older edit which arrives late cannot undo them.
-"""
+"""Edits on top of a saved scenario. Of those with one target, the last one stands."""
 
 from pyspark.sql import DataFrame
 
 from cashloom.functions.dates import month_start
-from cashloom.functions.expressions import columns
-from cashloom.operators.frames import stack
-from cashloom.operators.ranking import first_per_key
-from cashloom.scenarios.documents import NEWEST_SAVE_FIRST, SAVE_STAMP, excluded_contracts
-from cashloom.scenarios.projections import FORM_FIELDS, PROBLEM, saved_projections
+from cashloom.functions.expressions import columns, named
+from cashloom.operators.frames import lookup, stack
+from cashloom.operators.ranking import first_per_key, number_rows
+from cashloom.scenarios.projections import FORM_FIELDS, PROBLEM
+from cashloom.settings import COMPANY
 
 SAVE = "salvar"
 REMOVE = "remover"
 EXCLUDE = "excluir_contrato"
 INCLUDE = "incluir_contrato"
 
-EDIT_STAMP = ("editado_em", "edicao_id")
-LAST_CHANGE_FIRST = ("editado_em DESC NULLS LAST", "edicao_id DESC", *NEWEST_SAVE_FIRST)
+PROJECTION = ("empresa_id", "id")
+CONTRACT = ("empresa_id", "id_contrato")
 
 
 def _checked_forms(edits: DataFrame) -> DataFrame:
@@ -28,40 +23,49 @@ def _checked_forms(edits: DataFrame) -> DataFrame:
     return edits.withColumns(months).withColumns(columns(reason=PROBLEM))
 
 
+def _deciding(edits: DataFrame, target: str) -> DataFrame:
+    last = first_per_key(edits, ["empresa_id", "alvo_id"], ["editado_em DESC", "edicao_id DESC"])
+    return last.withColumnRenamed("alvo_id", target)
+
+
 def invalid_forms(edits: DataFrame) -> DataFrame:
     """The submitted projections that break an entry rule, with the rule as ``reason``."""
     return _checked_forms(edits).where(f"acao = '{SAVE}' AND reason IS NOT NULL")
 
 
-def projection_changes(scenarios: DataFrame, edits: DataFrame) -> DataFrame:
-    """The saved projections that have an id, the valid forms and the removals."""
-    saved = saved_projections(scenarios).where("id IS NOT NULL")
-    accepted = _checked_forms(edits).where(
-        f"acao = '{REMOVE}' OR (acao = '{SAVE}' AND reason IS NULL)"
-    )
+def edited_projections(saved: DataFrame, edits: DataFrame) -> DataFrame:
+    """Saved projections after the valid forms and the removals, with the ``edicao_id`` of a form.
+
+    An edit takes the place of all saved projections with its id. Those that no edit names stay,
+    also with a null or repeated id. A projection that was never saved has no ``place``.
+    """
+    accepted = f"acao = '{REMOVE}' OR (acao = '{SAVE}' AND reason IS NULL)"
+    deciding = _deciding(_checked_forms(edits).where(accepted), "id")
+    places = saved.groupBy(*PROJECTION).agg(*named(place="max(place)"))
+    forms = deciding.where(f"acao = '{SAVE}'").join(places, list(PROJECTION), "left")
     return stack(
-        saved.selectExpr(*SAVE_STAMP, "id", *FORM_FIELDS, "place", "true AS present"),
-        accepted.selectExpr(
-            "empresa_id", "alvo_id AS id", *FORM_FIELDS, *EDIT_STAMP, f"acao = '{SAVE}' AS present"
-        ),
+        lookup(saved, deciding, PROJECTION, "left_anti"),
+        forms.select(*PROJECTION, "place", *FORM_FIELDS, "editado_em", "edicao_id"),
     )
 
 
-def last_projection_changes(changes: DataFrame) -> DataFrame:
-    """The deciding change of each projection. Of an id saved twice, the later place stands."""
-    return first_per_key(changes, ["empresa_id", "id"], [*LAST_CHANGE_FIRST, "place DESC"])
+def one_for_each_id(projections: DataFrame) -> DataFrame:
+    """The projections that have an id. Of an id saved twice, the later place stands."""
+    last = first_per_key(projections.where("id IS NOT NULL"), PROJECTION, ["place DESC"])
+    return last.select(*PROJECTION, *FORM_FIELDS, "edicao_id")
 
 
-def exclusion_changes(scenarios: DataFrame, edits: DataFrame) -> DataFrame:
-    """The saved exclusions, and the edits that exclude a contract or take it back in."""
-    return stack(
-        excluded_contracts(scenarios).selectExpr("*", "true AS present"),
-        edits.where(f"acao IN ('{EXCLUDE}', '{INCLUDE}')").selectExpr(
-            "empresa_id", "alvo_id AS id_contrato", *EDIT_STAMP, f"acao = '{EXCLUDE}' AS present"
-        ),
+def renumbered(projections: DataFrame) -> DataFrame:
+    """Edited projections with gapless places again: the saved ones first, then the added ones."""
+    order = ["is_added", "saved_place", "editado_em", "edicao_id"]
+    rows = projections.withColumnRenamed("place", "saved_place").withColumns(
+        columns(is_added="saved_place IS NULL", copies="1")
     )
+    return number_rows(rows, COMPANY, order).withColumns(columns(place="CAST(place AS INT)"))
 
 
-def last_exclusion_changes(changes: DataFrame) -> DataFrame:
-    """The deciding change of each contract."""
-    return first_per_key(changes, ["empresa_id", "id_contrato"], LAST_CHANGE_FIRST)
+def edited_exclusions(saved: DataFrame, edits: DataFrame) -> DataFrame:
+    """Each ``id_contrato`` that is left out after the edits, with any deciding ``edicao_id``."""
+    deciding = _deciding(edits.where(f"acao IN ('{EXCLUDE}', '{INCLUDE}')"), "id_contrato")
+    untouched = lookup(saved, deciding, CONTRACT, "left_anti")
+    return stack(untouched, deciding.where(f"acao = '{EXCLUDE}'")).select(*CONTRACT, "edicao_id")

@@ -7,17 +7,17 @@ from cashloom.scenarios import projections
 from cashloom.scenarios.documents import current_scenarios
 from cashloom.scenarios.report import ScenarioReport
 from cashloom.settings import UNFILTERED, ReportOptions
-from cashloom.sources.tables import RawTables
+from cashloom.sources.tables import job_input
 
 
 def _projections(spark: SparkSession, data_dir: str) -> DataFrame:
-    return projections.saved_projections(current_scenarios(RawTables(spark, data_dir)["cenarios"]))
+    return projections.saved_projections(current_scenarios(job_input(spark, data_dir)["cenarios"]))
 
 
 def _report(
     spark: SparkSession, data_dir: str, options: ReportOptions = UNFILTERED
 ) -> ScenarioReport:
-    raw = RawTables(spark, data_dir)
+    raw = job_input(spark, data_dir)
     return ScenarioReport(RawWorkingSet(raw, options.today), raw["cenarios"], options)
 
 

@@ -6,18 +6,15 @@ from cashloom.functions.dates import month_range, month_start
 from cashloom.functions.expressions import columns, named
 from cashloom.functions.money import or_zero, total
 from cashloom.operators.frames import evaluate_once, lookup
-from cashloom.scenarios.documents import excluded_contracts
 
 START = "competencia_inicio_renovacao"
 END = "competencia_fim_renovacao"
 VALUE = "valor_base_renovacao"
 
 
-def eligible_contracts(contracts: DataFrame, scenarios: DataFrame) -> DataFrame:
+def eligible_contracts(contracts: DataFrame, exclusions: DataFrame) -> DataFrame:
     """The contract facts that qualify for renewal, marked ``excluido`` if left out by hand."""
-    excluded = excluded_contracts(scenarios).selectExpr(
-        "empresa_id", "id_contrato AS id", "true AS excluido"
-    )
+    excluded = exclusions.selectExpr("empresa_id", "id_contrato AS id", "true AS excluido")
     return (
         contracts.where("elegivel_renovacao_sem_churn")
         .select("empresa_id", "id", "cliente_id", "cliente_nome", START, END, VALUE)

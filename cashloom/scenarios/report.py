@@ -4,10 +4,13 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from cashloom.operators.frames import of_companies
 from cashloom.reports.cash import HEADLINE_FIGURES, CashReport
+from cashloom.reports.dues import MONTH
 from cashloom.reports.working_set import WorkingSet
 from cashloom.scenarios import overlay, projections, renewals
-from cashloom.scenarios.documents import current_scenarios
+from cashloom.scenarios.documents import current_scenarios, excluded_contracts
+from cashloom.scenarios.edits import edited_exclusions, edited_projections, renumbered
 from cashloom.session import materialize, together
 from cashloom.settings import UNFILTERED, ReportOptions
 
@@ -20,18 +23,16 @@ class ScenarioReport:
     """
 
     def __init__(self, books: WorkingSet, saves: DataFrame, options: ReportOptions = UNFILTERED):
-        self._books = books
+        self._books = books.only(options.companies)
         self._today = options.today
         self._cash = CashReport(books, options)
-        self._scenarios = current_scenarios(saves)
-
-    @cached_property
-    def _projections(self) -> DataFrame:
-        return projections.saved_projections(self._scenarios)
+        self._scenarios = current_scenarios(of_companies(saves, options.companies))
+        self._projections = projections.saved_projections(self._scenarios)
+        self._exclusions = excluded_contracts(self._scenarios)
 
     @cached_property
     def _eligible(self) -> DataFrame:
-        return renewals.eligible_contracts(self._books.contracts, self._scenarios)
+        return materialize(renewals.eligible_contracts(self._books.contracts, self._exclusions))
 
     @cached_property
     def _extras(self) -> DataFrame:
@@ -73,6 +74,7 @@ class ScenarioReport:
         return {
             "scenario_report": self.summary(),
             "scenario_projections": projections.checked_projections(self._projections),
+            "forecast_month_base": projections.forecast_base(self._projections),
             "renewal_contract_list": self.contract_list(),
             "scenario_daily_series": self.daily_series(),
             "scenario_monthly_series": self.monthly_series(),
@@ -80,5 +82,26 @@ class ScenarioReport:
         }
 
     def _find_extras_once(self) -> None:
-        self._eligible = materialize(self._eligible)
         self._extras = materialize(self._extras)
+
+
+class EditedScenarioReport(ScenarioReport):
+    """The scenario report with edits applied on top of the saves, whenever they were made."""
+
+    def __init__(
+        self,
+        books: WorkingSet,
+        saves: DataFrame,
+        edits: DataFrame,
+        options: ReportOptions = UNFILTERED,
+    ):
+        super().__init__(books, saves, options)
+        edits = of_companies(edits, options.companies)
+        self._projections = renumbered(edited_projections(self._projections, edits))
+        self._exclusions = edited_exclusions(self._exclusions, edits)
+
+    def tables(self) -> dict[str, DataFrame]:
+        """All tables, led by the summary with the closing ``saldo`` of each month."""
+        tables = super().tables()
+        closing = tables["scenario_monthly_series"].select(*MONTH, "saldo")
+        return {"edited_scenario": tables["scenario_report"].join(closing, list(MONTH)), **tables}

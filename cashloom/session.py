@@ -2,10 +2,13 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import partial
+from threading import Lock
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -27,13 +30,12 @@ RUNTIME_DEFAULTS = {
     "spark.sql.variant.inferShreddingSchema": "false",
     # Let a small cached micro-batch shrink to few partitions, so that it writes few files.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    # No row is ever too late for the streams, so their state has to live on disk.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# The scratch folder that ``materialize`` made for each of its results.
+_scratch_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_settings_lock = Lock()
+
 
 def build_session(master: str | None = None, conf: dict[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to spark-submit applies."""
@@ -59,6 +61,20 @@ def with_defaults(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def passing_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Fill in settings for the length of a short block, and leave the session as it was."""
+    with _settings_lock:
+        unset = [key for key in settings if spark.conf.get(key, None) is None]
+        try:
+            for key in unset:
+                spark.conf.set(key, settings[key])
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor reaches, as named by ``spark.checkpoint.dir``.
 
@@ -68,7 +84,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="cashloom-"))
     return context.getCheckpointDir()
@@ -88,8 +104,18 @@ def materialize(frame: DataFrame, *partition_by: str) -> DataFrame:
 
     The lineage is cut, the rows outlive any executor, and later joins see their true size.
     """
-    path = files.join(scratch_folder(frame.sparkSession), "rows")
-    return files.write_parquet(frame, path, *partition_by)
+    folder = scratch_folder(frame.sparkSession)
+    table = files.write_parquet(frame, files.join(folder, "rows"), *partition_by)
+    _scratch_tables[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the space of results of ``materialize`` that nothing will read again."""
+    for table in tables:
+        file_system, path = files.resolve(table.sparkSession, _scratch_tables.pop(table))
+        file_system.delete(path, True)
+        file_system.cancelDeleteOnExit(path)
 
 
 def together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:

@@ -45,13 +45,14 @@ class ExtractionSettings:
 
 @dataclass(frozen=True)
 class ReportOptions:
-    """The period and filters of a report. Left at their defaults, they select everything."""
+    """The period, filters and companies of a report. The defaults select everything."""
 
     today: date = DEFAULT_TODAY
     year: int | None = None
     month: int | None = None
     cost_centres: tuple[str, ...] = ()
     categories: tuple[str, ...] = ()
+    companies: tuple[int, ...] = ()
     years_around: int = 3
 
     def __post_init__(self) -> None:

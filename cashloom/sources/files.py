@@ -4,8 +4,12 @@ import json
 from collections.abc import Iterator
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
+# Several row groups to a file, so that a reader can skip most of a sorted one.
+ROW_GROUP_BYTES = 32 << 20
+
 
 def join(folder: str, *parts: str) -> str:
     """A path or URI below ``folder``."""
@@ -53,6 +57,38 @@ def write_text(spark: SparkSession, location: str, text: str) -> None:
     write_bytes(spark, location, text.encode())
 
 
+def publish_text(spark: SparkSession, draft: str, location: str, text: str) -> None:
+    """Make a small file appear whole, by way of a new ``draft``, unless one is there already."""
+    write_text(spark, draft, text)
+    context = spark.sparkContext
+    (file_system, source), (_, target) = resolve(spark, draft), resolve(spark, location)
+    file_system.mkdirs(target.getParent())
+    package = context._jvm.org.apache.hadoop.fs
+    # Unlike a file system's own rename, this one never replaces its target.
+    renamer = package.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
+    try:
+        renamer.rename(source, target, context._gateway.new_array(package.Options.Rename, 0))
+    except Py4JJavaError as problem:
+        if file_system.exists(target):
+            raise FileExistsError(location) from problem
+        raise
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    """The content of a small text file."""
+    file_system, path = resolve(spark, location)
+    stream = file_system.open(path)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def read_json(spark: SparkSession, location: str) -> dict[str, Any]:
+    """The content of a small JSON file."""
+    return json.loads(read_text(spark, location))
+
+
 def write_json(spark: SparkSession, location: str, document: dict[str, Any]) -> None:
     """Create a small JSON file, with dates and decimals as text."""
     write_text(spark, location, json.dumps(document, indent=2, ensure_ascii=False, default=str))
@@ -60,5 +96,6 @@ def write_json(spark: SparkSession, location: str, document: dict[str, Any]) ->
 
 def write_parquet(frame: DataFrame, folder: str, *partition_by: str) -> DataFrame:
     """Write a new Parquet table and return its rows as written."""
-    frame.write.parquet(folder, mode="errorifexists", partitionBy=list(partition_by) or None)
+    writer = frame.write.option("parquet.block.size", ROW_GROUP_BYTES)
+    writer.parquet(folder, mode="errorifexists", partitionBy=list(partition_by) or None)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)

@@ -2,17 +2,22 @@
 
 import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cashloom.session import materialize
+from cashloom.functions.expressions import literals
+from cashloom.operators.frames import of_companies
+from cashloom.session import materialize, release
 from cashloom.sources.serving import DEFAULT_SCHEMA, to_published
 from cashloom.sources.store import MissingTableError
 
 STAGE_PREFIX = "stage_"
 
+# The columns that tell the rows of the published tables apart.
+ROW_KEYS = ("empresa_id", "id", "id_parcela", "id_conta_financeira", "posicao", "data")
+
 
 class Database(Protocol):
     """What the serving store needs from a database."""
@@ -79,18 +84,21 @@ class JdbcDatabase:
         writer.jdbc(self._url, table, mode="errorifexists", properties=self._properties)
 
     def read(self, table: str) -> DataFrame:
-        """See ``Database``. Each connection reads a range of companies."""
-        bounds = f"SELECT min(empresa_id) AS lowest, max(empresa_id) AS highest FROM {table}"
-        lowest, highest = self.query(bounds).first()
-        return self._spark.read.jdbc(
-            self._url,
-            table,
-            column="empresa_id",
-            lowerBound=lowest or 0,
-            upperBound=highest or 0,
-            numPartitions=self._connections,
-            properties=self._properties,
-        )
+        """See ``Database``. Each connection reads an even share, also of the largest company."""
+        names = self.query(f"SELECT * FROM {table}").columns
+        shares = even_shares(names, self._connections)
+        reader = self._spark.read
+        return reader.jdbc(self._url, table, predicates=shares, properties=self._properties)
+
+
+def even_shares(names: Collection[str], count: int) -> list[str]:
+    """Conditions that deal out the rows of a table with these columns, by a hash of their keys."""
+    keys = ", ".join(f'"{name}"' for name in ROW_KEYS if name in names)
+    prefixes = [f"{byte:02x}" for byte in range(256)]
+    return [
+        f"substr(md5(concat({keys})), 1, 2) IN ({literals(prefixes[share::count])})"
+        for share in range(min(count, len(prefixes)))
+    ]
 
 
 class DatabaseServing:
@@ -110,7 +118,9 @@ class DatabaseServing:
         """See ``ServingStore``."""
         self._database.execute([f"CREATE SCHEMA IF NOT EXISTS {self._schema}"])
         for name, rows in tables.items():
-            self._swap_in(f"{self._schema}.{name}", materialize(to_published(rows)))
+            published = materialize(to_published(rows))
+            self._swap_in(f"{self._schema}.{name}", published)
+            release(published)
 
     def contents(self) -> DataFrame:
         """See ``ServingStore``."""
@@ -123,11 +133,11 @@ class DatabaseServing:
             raise MissingTableError(f"Nothing is published in schema {self._schema}")
         return self._database.read(f"({' UNION ALL '.join(counts)}) contents")
 
-    def read(self, table: str) -> DataFrame:
+    def read(self, table: str, companies: Collection[int] = ()) -> DataFrame:
         """See ``ServingStore``."""
         if table not in self._tables():
             raise MissingTableError(f"No table {table} in schema {self._schema}")
-        return self._database.read(f"{self._schema}.{table}")
+        return of_companies(self._database.read(f"{self._schema}.{table}"), companies)
 
     def _tables(self) -> list[str]:
         listed = self._database.query(
@@ -136,6 +146,22 @@ class DatabaseServing:
         )
         return [row.name for row in listed.collect() if not row.name.startswith(STAGE_PREFIX)]
 
+    def _column_types(self, table: str) -> dict[str, str]:
+        listed = self._database.query(
+            "SELECT CAST(column_name AS VARCHAR(63)) AS name, CAST(data_type AS TEXT) AS kind "
+            f"FROM information_schema.columns WHERE table_schema || '.' || table_name = '{table}'"
+        )
+        return dict(listed.collect())
+
+    def _new_columns(self, target: str, stage: str) -> list[str]:
+        """Statements that give an existing table the columns that only the new rows have."""
+        held = self._column_types(target)
+        return [
+            f'ALTER TABLE {target} ADD COLUMN "{name}" {kind}'
+            for name, kind in self._column_types(stage).items()
+            if held and name not in held
+        ]
+
     def _swap_in(self, target: str, rows: DataFrame) -> None:
         expected = rows.count()
         if not expected:
@@ -148,9 +174,10 @@ class DatabaseServing:
             staged = self._database.query(f"SELECT count(*) AS staged FROM {stage}").first().staged
             if staged != expected:
                 raise RuntimeError(f"Staged {staged} rows for {target} instead of {expected}")
+            create = f"CREATE TABLE IF NOT EXISTS {target} AS SELECT * FROM {stage} WHERE 1 = 0"
+            self._database.execute([*self._new_columns(target, stage), create])
             self._database.execute(
                 [
-                    f"CREATE TABLE IF NOT EXISTS {target} AS SELECT * FROM {stage} WHERE 1 = 0",
                     f"""DELETE FROM {stage} AS staged USING (
                         SELECT empresa_id, max(data_execucao) AS run FROM {target} GROUP BY 1
                     ) AS held

@@ -152,6 +152,9 @@ RESOURCE_FIELDS = {
     },
 }
 
+# The column of a raw table that keeps, as a JSON object, the fields of an item without a column.
+OTHER_FIELDS = "outros_campos"
+
 # Columns that come from the request or from the item's place in the body, not from the item.
 _CONTEXT_COLUMNS = {
     "categorias_dre": {"posicao": "INT"},

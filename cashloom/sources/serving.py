@@ -1,22 +1,26 @@
 """The serving store: star tables in published form, with one run of each company per table."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType, TimestampType
 
 from cashloom.functions.dates import read_date
-from cashloom.functions.expressions import columns
-from cashloom.operators.frames import stack
-from cashloom.session import materialize
-from cashloom.sources import files
+from cashloom.functions.expressions import columns, literal, named
+from cashloom.operators.frames import of_companies, stack
+from cashloom.session import concurrently, materialize, release
+from cashloom.sources import files, layout
+from cashloom.sources.layout import BUCKET, COMPANY_BUCKETS
 from cashloom.sources.schemas import COLUMN_TYPES, Kind
-from cashloom.sources.store import Load, Store
+from cashloom.sources.store import FolderInUseError, MissingTableError, Store
 
 DEFAULT_SCHEMA = "bi_analytics"
 CONTENTS = "contents"
-CONTENT_COLUMNS = ("empresa_id", "table_name", "data_execucao", "row_count")
+LAYOUT = "layout.json"
+COMPANY_TABLE = ("empresa_id", "table_name")
+CONTENT_COLUMNS = (*COMPANY_TABLE, "data_execucao", "row_count")
+CONTENT_SCHEMA = "empresa_id BIGINT, table_name STRING, data_execucao DATE, row_count BIGINT"
 
 # Columns of the star tables that are published as JSON text, and their own types.
 LIST_COLUMNS = {
@@ -77,53 +81,112 @@ class ServingStore(Protocol):
     def contents(self) -> DataFrame:
         """The ``data_execucao`` and ``row_count`` of each company and ``table_name`` with rows."""
 
-    def read(self, table: str) -> DataFrame:
-        """A published table; raises ``MissingTableError`` if there is none."""
+    def read(self, table: str, companies: Collection[int] = ()) -> DataFrame:
+        """A published table, by default of all companies; ``MissingTableError`` without one."""
 
 
 class ParquetServing:
-    """A serving store in a folder, whose last load holds all current rows as plain Parquet.
+    """A serving store in a folder, cut into a fixed number of buckets of companies.
 
-    A daily publication replaces nearly every company. So it takes the few remaining rows along
-    into its own load, and all tables change in one step.
+    A publication rewrites all tables of the buckets that it has newer rows for, in one load, and
+    leaves the other buckets where they are. So a bucket's rows are in the last load that has it.
+    The first publication fixes ``n_buckets``; choose it so that one bucket is cheap to rewrite.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str = DEFAULT_SCHEMA):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str = DEFAULT_SCHEMA,
+        n_buckets: int = COMPANY_BUCKETS,
+    ):
         self._store = Store(spark, files.join(folder, schema))
+        self._n_buckets = n_buckets
 
     def replace(self, tables: Mapping[str, DataFrame]) -> None:
         """See ``ServingStore``."""
-        published = {name: to_published(rows) for name, rows in tables.items()}
-        with self._store.new_load("serving", full=True) as load:
-            if earlier := self._store.loads():
-                published = self._with_remaining_rows(published, earlier[-1])
-            load.write_all(published)
-            load.write(CONTENTS, load.count_runs(published))
+        spark, held = self._store.spark, _Published(self._store, self._n_buckets)
+        new = {name: to_published(rows) for name, rows in tables.items()}
+        accepted = materialize(held.unless_later(_count_runs(new)))
+        buckets = layout.with_bucket(accepted, held.n_buckets).select(BUCKET).distinct()
+        touched = {bucket for (bucket,) in buckets.collect()}
+
+        def rewritten(name: str) -> DataFrame:
+            replaced = accepted.where(accepted.table_name == name)
+            parts = [new[name].join(replaced, "empresa_id", "left_semi")] if name in new else []
+            if name in held.schemas:
+                parts.append(held.read(name, touched).join(replaced, "empresa_id", "left_anti"))
+            return stack(*parts)
+
+        merged = {name: rewritten(name) for name in {*new, *held.schemas} - {CONTENTS}}
+        remaining = held.read(CONTENTS, touched).join(accepted, list(COMPANY_TABLE), "left_anti")
+        merged[CONTENTS] = stack(accepted, remaining)
+
+        def write(name: str) -> None:
+            order = layout.stored_order(name, merged[name])
+            load.write(name, layout.by_bucket(merged[name], held.n_buckets, order), BUCKET)
+
+        with self._store.new_load("serving", full=touched >= set(held.homes)) as load:
+            if load.number != held.next_number:
+                raise FolderInUseError(f"Another job has published to {self._store.folder}")
+            concurrently(spark, write, merged)
+            schemas = {name: rows.schema.jsonValue() for name, rows in merged.items()}
+            recorded = {"buckets": held.n_buckets, "tables": schemas}
+            files.write_json(spark, load.path(LAYOUT), recorded)
+        release(accepted)
 
     def contents(self) -> DataFrame:
         """See ``ServingStore``."""
-        return self._store.read(CONTENTS).select(*CONTENT_COLUMNS)
+        return self.read(CONTENTS)
+
+    def read(self, table: str, companies: Collection[int] = ()) -> DataFrame:
+        """See ``ServingStore``. Only the buckets of the chosen companies are opened."""
+        held = _Published(self._store, self._n_buckets)
+        if not held.next_number or table not in held.schemas:
+            raise MissingTableError(f"No table {table} in {self._store.folder}")
+        buckets = {layout.bucket_of(company, held.n_buckets) for company in companies}
+        return of_companies(held.read(table, buckets or held.homes), companies)
+
+
+class _Published:
+    """What a serving folder holds at one moment: its tables, and the load of each bucket."""
+
+    def __init__(self, store: Store, n_buckets: int):
+        self._spark, loads = store.spark, store.loads()
+        self.homes = {bucket: load for load in loads for bucket in load.buckets(CONTENTS)}
+        self.n_buckets, self.next_number = n_buckets, 0
+        self.schemas = {CONTENTS: StructType.fromDDL(CONTENT_SCHEMA)}
+        if loads:
+            recorded = files.read_json(store.spark, loads[-1].path(LAYOUT))
+            self.n_buckets, self.next_number = recorded["buckets"], loads[-1].number + 1
+            self.schemas = {name: StructType.fromJson(s) for name, s in recorded["tables"].items()}
+
+    def read(self, table: str, buckets: Collection[int]) -> DataFrame:
+        """The rows of some buckets. A column that came later than a bucket's rows is null."""
+        wanted = {bucket: load for bucket, load in self.homes.items() if bucket in buckets}
+        folders = [
+            folder
+            for load in set(wanted.values())
+            for bucket, folder in load.buckets(table).items()
+            if wanted.get(bucket) == load
+        ]
+        return self._spark.read.schema(self.schemas[table]).parquet(*folders)
+
+    def unless_later(self, offered: DataFrame) -> DataFrame:
+        """The offered runs, except where a later run of that company and table is held."""
+        runs = self.read(CONTENTS, self.homes).selectExpr(*COMPANY_TABLE, "data_execucao AS held")
+        return (
+            offered.join(runs, list(COMPANY_TABLE), "left")
+            .where("held IS NULL OR held <= data_execucao")
+            .drop("held")
+        )
 
-    def read(self, table: str) -> DataFrame:
-        """See ``ServingStore``."""
-        return self._store.read(table)
 
-    def _with_remaining_rows(self, new: dict[str, DataFrame], last: Load) -> dict[str, DataFrame]:
-        """Keep a company's published rows of a table where it has no new ones, or older ones."""
-        offered = (
-            rows.selectExpr("empresa_id", f"'{name}' AS table_name", "data_execucao AS offered_run")
-            for name, rows in new.items()
-        )
-        remaining = materialize(
-            self.contents()
-            .join(stack(*offered).distinct(), ["empresa_id", "table_name"], "left")
-            .where("offered_run IS NULL OR offered_run < data_execucao")
+def _count_runs(tables: Mapping[str, DataFrame]) -> DataFrame:
+    rows = stack(
+        *(
+            table.selectExpr("empresa_id", f"{literal(name)} AS table_name", "data_execucao")
+            for name, table in tables.items()
         )
-        tables = dict(new)
-        for name in set(files.names_from_last(self._store.spark, last.path())) - {CONTENTS}:
-            companies = remaining.where(f"table_name = '{name}'")
-            parts = [self.read(name).join(companies, "empresa_id", "left_semi")]
-            if name in new:
-                parts.append(new[name].join(companies, "empresa_id", "left_anti"))
-            tables[name] = stack(*parts)
-        return tables
+    )
+    return rows.groupBy(*rows.columns).agg(*named(row_count="count(*)"))

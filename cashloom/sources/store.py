@@ -4,18 +4,19 @@ Each execution of a job writes plain Parquet tables into a new *load* and marks
 as its last step::
 
     <folder>/loads/00000007-part-runs-5f3a9c1e/<table>/part-*.parquet
-    <folder>/commits/00000007-part-runs-5f3a9c1e
+    <folder>/commits/00000007        (holds the name of the load)
 
 Readers see committed loads only, so the tables of a load appear together or not at all, and a
 stopped job is resumed by starting it again. A *full* load replaces all loads before it; a
 *part* load adds to them. Nothing is overwritten or deleted. A folder holds one kind of content,
-which its loads name, and has one writer at a time.
+which its loads name. Of two writers that open a load at the same time, only one can commit it.
 """
 
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -24,6 +25,7 @@ from cashloom.functions.expressions import named
 from cashloom.session import concurrently
 from cashloom.settings import RUN
 from cashloom.sources import files
+from cashloom.sources.layout import BUCKET
 
 LOAD_NUMBER = "load_number"
 LOADS_BETWEEN_SNAPSHOTS = 64
@@ -65,10 +67,19 @@ class Load:
         """The folder of the load, or a location inside it."""
         return files.join(self.store.folder, "loads", self.name, *parts)
 
-    def write(self, table: str, rows: DataFrame) -> DataFrame:
+    def write(self, table: str, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Write one table and return its rows as written."""
         self.store.schemas[table] = rows.schema
-        return files.write_parquet(rows, self.path(table))
+        return files.write_parquet(rows, self.path(table), *partition_by)
+
+    def buckets(self, table: str) -> dict[int, str]:
+        """The folder of each bucket that has rows of a table which was written by bucket."""
+        names = files.names_from_last(self.store.spark, self.path(table))
+        return {
+            int(name.removeprefix(f"{BUCKET}=")): self.path(table, name)
+            for name in names
+            if name.startswith(f"{BUCKET}=")
+        }
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Write several tables side by side and return their rows as written."""
@@ -92,12 +103,15 @@ class Store:
         self.spark = spark
         self.folder = str(folder)
         self.schemas: dict[str, StructType] = {}
+        self._commits = files.join(self.folder, "commits")
+        self._read_mark = cache(partial(files.read_text, spark))
 
     def loads(self) -> list[Load]:
         """The committed loads that still count, oldest first: the last full one and later."""
         loads = []
-        for name in files.names_from_last(self.spark, files.join(self.folder, "commits")):
-            loads.append(Load(self, name))
+        for mark in files.names_from_last(self.spark, self._commits):
+            # An empty mark, as version 0.1 wrote them, is named after its load.
+            loads.append(Load(self, self._read_mark(files.join(self._commits, mark)) or mark))
             if loads[-1].full:
                 break
         return loads[::-1]
@@ -115,7 +129,11 @@ class Store:
         number, extent = self.next_number(content), "full" if full else "part"
         load = Load(self, f"{number:08d}-{extent}-{content}-{uuid.uuid4().hex[:8]}")
         yield load
-        files.write_text(self.spark, files.join(self.folder, "commits", load.name), "")
+        try:
+            mark = files.join(self._commits, f"{number:08d}")
+            files.publish_text(self.spark, load.path("_commit"), mark, load.name)
+        except FileExistsError:
+            raise FolderInUseError(f"Another job has written to {self.folder} meanwhile") from None
 
     def replace(self, content: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Make ``tables`` the whole content of the store and return them as written."""
@@ -132,8 +150,9 @@ class Store:
     def read(self, table: str, loads: Sequence[Load] = ()) -> DataFrame:
         """The rows of a table in the given loads, by default in all that still count."""
         paths = [load.path(table) for load in loads or self.loads_with(table)]
-        schema = self.schemas.get(table)
-        return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(*paths)
+        # The last load decides the columns, so that one added later is null in earlier rows.
+        schema = self.schemas.get(table) or self.spark.read.parquet(paths[-1]).schema
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def read_numbered(self, table: str, loads: Sequence[Load] = ()) -> DataFrame:
         """As ``read``, with the ``load_number`` that each row comes from."""

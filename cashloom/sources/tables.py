@@ -2,11 +2,12 @@
 
 import logging
 from collections.abc import Collection
+from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cashloom.operators.frames import with_missing_columns
+from cashloom.operators.frames import of_companies, with_missing_columns
 from cashloom.session import with_defaults
 from cashloom.settings import OPTIONAL_SOURCES
 from cashloom.sources import files
@@ -24,6 +25,17 @@ class Tables(Protocol):
     def __getitem__(self, table: str, /) -> DataFrame: ...
 
 
+@dataclass(frozen=True)
+class CompanyTables:
+    """The same tables with only the rows of some companies."""
+
+    tables: Tables
+    companies: Collection[int]
+
+    def __getitem__(self, table: str) -> DataFrame:
+        return of_companies(self.tables[table], self.companies)
+
+
 def empty_table(spark: SparkSession, table: str) -> DataFrame:
     """A raw table with all its columns and no rows."""
     return with_missing_columns(spark.range(0).drop("id"), TABLE_COLUMNS[table])
@@ -33,7 +45,7 @@ class RawTables:
     """Reads raw tables with their declared schemas, so a column that the files lack is null."""
 
     def __init__(self, spark: SparkSession, folder: str, switched_off: Collection[str] = ()):
-        self.spark = with_defaults(spark)
+        self.spark = spark
         self._folder = folder
         self._switched_off = switched_off
 
@@ -43,7 +55,7 @@ class RawTables:
             return empty_table(self.spark, table)
         path = self._path(table)
         if files.exists(self.spark, path):
-            return self.spark.read.schema(schema_of(table)).parquet(path)
+            return self.from_files(table, [path])
         if table not in OPTIONAL_TABLES or not files.exists(self.spark, self._folder):
             raise FileNotFoundError(f"No raw table at {path}")
         log.warning("Optional source %s is absent and counts as empty", table)
@@ -53,6 +65,20 @@ class RawTables:
         """The table with the columns that its files have, declared or not."""
         return self.spark.read.parquet(self._path(table))
 
+    def file_versions(self, table: str) -> dict[str, int]:
+        """The files of a table, each with a number that changes if the file is replaced.
+
+        A table that is one file goes by its time. Those in a directory never change once landed.
+        """
+        landed = self[table].inputFiles()
+        file_system, path = files.resolve(self.spark, self._path(table))
+        status = file_system.getFileStatus(path)
+        return dict.fromkeys(landed, status.getModificationTime() if status.isFile() else 0)
+
+    def from_files(self, table: str, paths: Collection[str]) -> DataFrame:
+        """The rows in some of a table's files."""
+        return self.spark.read.schema(schema_of(table)).parquet(*paths)
+
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream that picks up each file once, as it lands."""
         reader = self.spark.readStream.schema(schema_of(table))
@@ -62,3 +88,8 @@ class RawTables:
 
     def _path(self, table: str) -> str:
         return files.join(self._folder, f"{table}.parquet")
+
+
+def job_input(spark: SparkSession, folder: str) -> RawTables:
+    """The start of a job or query: fill in the settings that it relies on, and open a folder."""
+    return RawTables(with_defaults(spark), folder)

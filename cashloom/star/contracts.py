@@ -24,72 +24,28 @@ RENEWAL_MONTHS = 12
 IS_BILLED_SALE = "id_contrato IS NOT NULL AND data IS NOT NULL"
 
 
-def backfill_contracts(contracts: DataFrame, sales: DataFrame, scope: Scope) -> DataFrame:
-    """The listed contracts plus, marked ``backfilled``, those that only their sales mention.
+def contract_sales(sales: DataFrame, scope: Scope) -> DataFrame:
+    """One row for each contract ``id`` that sales name, with all that they say about it.
 
-    An added contract is active while it has a sale from today on. Its client is that of its
-    last sale, where a sale without a date counts as the last.
+    Silent months count, in the months spanned and as zeros in the mean of the last three. A sale
+    without a date is no part of the billing history, but counts as the last for ``last_client``.
     """
-    contract = [*scope.keys, "id"]
-    mentioned = (
+    contract = [*scope.keys, "id_contrato"]
+    months = (
         sales.where("id_contrato IS NOT NULL")
-        .groupBy(*scope.keys, "id_contrato")
+        .groupBy(*contract, *named(month_start=month_start("data")))
         .agg(
             *named(
-                first_sale="min(data)",
-                next_sale=f"min(if(data >= {scope.today}, data, NULL))",
-                last_sale="max(struct(data IS NULL, data, id, cliente_id, cliente_nome))",
-            )
-        )
-        .select(
-            *scope.keys,
-            *named(
-                id="id_contrato",
-                status=f"if(next_sale IS NULL, '{INACTIVE}', '{ACTIVE}')",
-                numero="0",
-                data_inicio="first_sale",
-                proximo_vencimento="next_sale",
-                cliente_id="last_sale.cliente_id",
-                cliente_nome="last_sale.cliente_nome",
-                backfilled="true",
-            ),
-        )
-    )
-    unlisted = mentioned.join(contracts.select(*contract).distinct(), contract, "left_anti")
-    return stack(contracts.selectExpr("*", "false AS backfilled"), unlisted)
-
-
-def warn_about_backfill(contracts: DataFrame) -> int:
-    """Count the backfilled contracts and warn if there are any: the source's list had gaps."""
-    added = contracts.where("backfilled").count()
-    if added:
-        log.warning("Added %d contracts that sales refer to but the source did not list", added)
-    return added
-
-
-def monthly_billing(sales: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The dated sales of each contract and month. Works on a stream of sales too."""
-    return (
-        sales.where(IS_BILLED_SALE)
-        .groupBy(*keys, "id_contrato", *named(month_start=month_start("data")))
-        .agg(
-            *named(
-                sale_count="count(*)",
+                sale_count="count(data)",
                 billed=total("total"),
                 first_day="min(data)",
                 last_day="max(data)",
+                next_sale=f"min(if(data >= {scope.today}, data, NULL))",
                 last_sale=f"max(struct(data, id, {or_zero('total')} AS total))",
+                last_client="max(struct(data IS NULL, data, id, cliente_id, cliente_nome))",
             )
         )
     )
-
-
-def billing_history(months: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Reduce ``monthly_billing`` to one row for each contract.
-
-    Silent months count, in the months spanned and as zeros in the mean of the last three.
-    """
-    contract = [*keys, "id_contrato"]
     last_month = f"max(month_start) OVER (PARTITION BY {', '.join(contract)})"
     span = month_span("min(first_day)", "max(last_day)")
     recent = total("billed", where=f"month_start > add_months(last_month, -{AVERAGED_MONTHS})")
@@ -104,21 +60,54 @@ def billing_history(months: DataFrame, keys: Sequence[str]) -> DataFrame:
                 ultima_venda="max(last_day)",
                 competencia_ultima_venda="max(month_start)",
                 valor_ultima_venda="max(if(month_start = last_month, last_sale.total, NULL))",
-                valor_medio_ultimos_3_meses=as_total(
-                    f"round({recent} / least({AVERAGED_MONTHS}, {span}), 2)"
-                ),
+                valor_medio_ultimos_3_meses=recent_mean(recent, span),
+                next_sale="min(next_sale)",
+                last_client="max(last_client)",
             )
         )
+        .withColumnRenamed("id_contrato", "id")
+    )
+
+
+def recent_mean(recently_billed: str, months_spanned: str) -> str:
+    """The monthly mean of the last three months' billing, or of all if there are fewer."""
+    return as_total(f"round(({recently_billed}) / least({AVERAGED_MONTHS}, {months_spanned}), 2)")
+
+
+def backfill_contracts(contracts: DataFrame, sold: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The listed contracts plus, marked ``backfilled``, those that only ``contract_sales`` has.
+
+    An added contract is active while it has a sale from today on, and has its last sale's client.
+    """
+    contract = [*keys, "id"]
+    mentioned = sold.select(
+        *contract,
+        *named(
+            status=f"if(next_sale IS NULL, '{INACTIVE}', '{ACTIVE}')",
+            numero="0",
+            data_inicio="primeira_venda",
+            proximo_vencimento="next_sale",
+            cliente_id="last_client.cliente_id",
+            cliente_nome="last_client.cliente_nome",
+            backfilled="true",
+        ),
     )
+    unlisted = mentioned.join(contracts.select(*contract).distinct(), contract, "left_anti")
+    return stack(contracts.selectExpr("*", "false AS backfilled"), unlisted)
+
+
+def warn_about_backfill(contracts: DataFrame) -> int:
+    """Count the backfilled contracts and warn if there are any: the source's list had gaps."""
+    added = contracts.where("backfilled").count()
+    if added:
+        log.warning("Added %d contracts that sales refer to but the source did not list", added)
+    return added
 
 
-def with_sales_metrics(contracts: DataFrame, sales: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add each contract's billing history: zeros and null dates if it has no dated sale."""
-    history = billing_history(monthly_billing(sales, keys), keys)
+def with_sales_metrics(contracts: DataFrame, sold: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the billing history in ``contract_sales``: zeros and null dates without a dated sale."""
     sale_count = or_zero("quantidade_vendas_vinculadas")
-    return lookup(
-        contracts, history.withColumnRenamed("id_contrato", "id"), [*keys, "id"]
-    ).withColumns(
+    return lookup(contracts, sold.drop("next_sale", "last_client"), [*keys, "id"]).withColumns(
         columns(
             quantidade_vendas_vinculadas=sale_count,
             meses_faturados=or_zero("meses_faturados"),
@@ -129,18 +118,18 @@ def with_sales_metrics(contracts: DataFrame, sales: DataFrame, keys: Sequence[st
     )
 
 
-def contract_fact(contracts: DataFrame, sales: DataFrame, keys: Sequence[str]) -> DataFrame:
+def contract_fact(contracts: DataFrame, sold: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add the billing history and the terms of an assumed twelve-month renewal.
 
     A renewal starts in the month after the last sale, or else after the next due date. Books in
     which no dated sale names a contract say nothing about billing and get no renewal period.
     """
     billing_books = (
-        sales.where(IS_BILLED_SALE).select(*keys).distinct().selectExpr("*", "true AS bills")
+        sold.where("ultima_venda IS NOT NULL").selectExpr(*keys, "true AS bills").distinct()
     )
     billed_through = month_start("coalesce(ultima_venda, if(bills, proximo_vencimento, NULL))")
     return (
-        lookup(with_sales_metrics(contracts, sales, keys), billing_books, keys)
+        lookup(with_sales_metrics(contracts, sold, keys), billing_books, keys)
         .withColumns(
             columns(
                 valor_base_renovacao="valor_medio_ultimos_3_meses",

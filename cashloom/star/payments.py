@@ -10,7 +10,8 @@ from cashloom.functions.expressions import columns, first_present, named
 from cashloom.functions.lists import entry_count, first_value
 from cashloom.functions.money import or_zero, read_amount
 from cashloom.functions.statuses import EXPENSE, REVENUE
-from cashloom.operators.frames import left_join
+from cashloom.operators.frames import evaluate_once, left_join, lookup
+from cashloom.settings import COMPANY
 
 # The names under which the source sends a payment's day and amount, in order of precedence.
 DAY_FIELDS = (
@@ -93,20 +94,20 @@ def realised_flow(payments_with_origin: DataFrame) -> DataFrame:
     )
 
 
-def weighted_flow(payments: DataFrame, ledger: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def weighted_flow(
+    payments: DataFrame, ledger: DataFrame, by: Sequence[str] = (), keys: Sequence[str] = COMPANY
+) -> DataFrame:
     """The dated realised flow for summing: counts stand in for its repeated rows.
 
     ``payment_rows`` payments of one installment and day, together worth ``valor_liquido``, meet
     ``receivable_rows`` and ``payable_rows`` installment rows that agree in the origin columns
-    ``by``; both are null for unmatched payments. Each side is reduced before the join, so an id
-    with many copies and many payments never yields their product.
+    ``by``; both are null for unmatched payments. With ``by``, an id can have many such rows, so the
+    payments are reduced too. An id with many copies and many payments never yields their product.
     """
-    installment = ["id_parcela", "empresa_id"]
-    paid = payments.groupBy(*installment, *named(data_fluxo="data_pagamento")).agg(
-        *named(valor_liquido="sum(valor_liquido)", payment_rows="count(data_pagamento)")
-    )
+    installment = ["id_parcela", *keys]
+    sides = ledger.select(*keys, *named(id_parcela="id", tipo_evento_origem="tipo_evento"))
     copies = (
-        origins(ledger, ["empresa_id"])
+        (origins(ledger, keys) if by else sides)
         .groupBy(*installment, *by)
         .agg(
             *named(
@@ -115,4 +116,11 @@ def weighted_flow(payments: DataFrame, ledger: DataFrame, by: Sequence[str] = ()
             )
         )
     )
-    return paid.where("payment_rows > 0").join(copies, installment, "left")
+    if by:
+        paid = payments.groupBy(*installment, *named(data_fluxo="data_pagamento")).agg(
+            *named(valor_liquido="sum(valor_liquido)", payment_rows="count(data_pagamento)")
+        )
+        return paid.where("payment_rows > 0").join(copies, installment, "left")
+    dated = evaluate_once(payments, data_fluxo="data_pagamento").where("data_fluxo IS NOT NULL")
+    paid = dated.selectExpr(*installment, "data_fluxo", "valor_liquido", "1L AS payment_rows")
+    return lookup(paid, copies, installment)

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from cashloom.settings import COMPANY, DEFAULT_SETTINGS, DEFAULT_TODAY
-from cashloom.sources.tables import RawTables
+from cashloom.sources.tables import job_input
 from cashloom.star import categories, contracts, installments
 from cashloom.star.schema import StarSchema
 from cashloom.star.scope import per_company
@@ -17,12 +17,12 @@ INSTALLMENT_FACT_COLUMNS = (
 
 
 def _star(spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY) -> StarSchema:
-    return StarSchema(RawTables(spark, data_dir), per_company(today))
+    return StarSchema(job_input(spark, data_dir), per_company(today))
 
 
 def statement_tree_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statement group and subgroup of each category in the tree."""
-    tree = RawTables(spark, data_dir)["categorias_dre"]
+    tree = job_input(spark, data_dir)["categorias_dre"]
     return categories.flatten_tree(tree, per_company(DEFAULT_TODAY))
 
 
@@ -98,7 +98,7 @@ def recent_installments(
     spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY
 ) -> DataFrame:
     """The installments worth following up, under whichever id column the files have."""
-    raw = RawTables(spark, data_dir)
+    raw = job_input(spark, data_dir)
     recent = installments.recent_installments(
         raw.as_stored("contas_receber"),
         raw.as_stored("contas_pagar"),
@@ -128,7 +128,7 @@ def contract_backfill(spark: SparkSession, data_dir: str, today: date = DEFAULT_
 def contract_sales_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The billing history of each contract."""
     star = _star(spark, data_dir)
-    return contracts.with_sales_metrics(star.contracts, star["fato_vendas"], COMPANY).select(
+    return contracts.with_sales_metrics(star.contracts, star.contract_sales, COMPANY).select(
         "empresa_id", "id", "quantidade_vendas_vinculadas", "meses_faturados",
         "possui_historico_recorrente", "primeira_venda", "ultima_venda",
         "competencia_ultima_venda", "valor_ultima_venda", "valor_medio_ultimos_3_meses",

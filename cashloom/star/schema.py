@@ -1,4 +1,4 @@
-"""The sixteen star tables, each as a lazy DataFrame over the raw tables."""
+"""The sixteen star tables, each as a DataFrame over the raw tables."""
 
 from functools import cached_property
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from cashloom.functions.statuses import EXPENSE, REVENUE
 from cashloom.operators.frames import stack
+from cashloom.session import materialize
 from cashloom.sources.tables import Tables
 from cashloom.star import contracts, installments, payments
 from cashloom.star.calendar import calendar_dimension
@@ -55,7 +56,7 @@ class StarSchema:
             case "fato_fluxo_caixa_realizado":
                 return payments.realised_flow(self["fato_baixas"])
             case "fato_contratos":
-                return contracts.contract_fact(self.contracts, raw["vendas"], scope.keys)
+                return contracts.contract_fact(self.contracts, self.contract_sales, scope.keys)
             case "fato_financeiro_consolidado":
                 return installments.with_ledger_months(self.ledger)
             case "fato_fluxo_caixa_compromissado":
@@ -91,10 +92,15 @@ class StarSchema:
         """The payment facts, before they meet their installments."""
         return payments.payment_fact(self._raw["baixas"])
 
+    @cached_property
+    def contract_sales(self) -> DataFrame:
+        """What the sales say about each contract, from one pass over them."""
+        return materialize(contracts.contract_sales(self._raw["vendas"], self._scope))
+
     @cached_property
     def contracts(self) -> DataFrame:
         """The complete contract list. A raw table that is marked as completed stays as it is."""
         listed = self._raw["contratos"]
         if "backfilled" in listed.columns:
             return listed
-        return contracts.backfill_contracts(listed, self._raw["vendas"], self._scope)
+        return contracts.backfill_contracts(listed, self.contract_sales, self._scope.keys)

@@ -1,5 +1,7 @@
 """Streams of installment versions and of payments."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 
 from cashloom.functions import statuses
@@ -7,9 +9,11 @@ from cashloom.functions.expressions import columns, named
 from cashloom.functions.money import or_zero, total
 from cashloom.operators.frames import lookup, stack
 from cashloom.operators.ranking import first_per_key
+from cashloom.sources import files
 from cashloom.star.installments import both_sides
 from cashloom.star.payments import payment_fact, weighted_flow
 from cashloom.streaming.job import StreamJob, first_sightings
+from cashloom.streaming.sides import InstallmentSides
 
 RECEIVABLE = ("empresa_id", "id")
 FLOW_DAY = ("empresa_id", "data_fluxo")
@@ -56,6 +60,11 @@ class RealisedCash(StreamJob):
 
     merges = {"days": _add_up_days, "undated_payments": lambda rows: rows}
 
+    @cached_property
+    def sides(self) -> InstallmentSides:
+        """Where a batch finds the sides of its payments, without reading all installments."""
+        return InstallmentSides(self.raw, files.join(self.tables.store.folder, "sides"))
+
     def changes(self) -> DataFrame:
         """The prepared payments."""
         return payment_fact(self.stream("baixas"))
@@ -65,7 +74,7 @@ class RealisedCash(StreamJob):
 
         Only the installments that the batch pays are kept, so a small batch shuffles few of them.
         """
-        ledger = both_sides(self.raw["contas_receber"], self.raw["contas_pagar"])
+        ledger = self.sides.around(batch)
         paid = batch.selectExpr("id_parcela AS id", "empresa_id").distinct()
         flows = weighted_flow(batch, lookup(ledger, paid, paid.columns, "left_semi")).select(
             *FLOW_DAY,
@@ -108,7 +117,6 @@ class PaymentMatching(StreamJob):
     """
 
     merges = {"matches": _add_up_matches}
-    output_mode = "update"
 
     def changes(self) -> DataFrame:
         """The versions of receivables, and the payments that have not been seen before."""

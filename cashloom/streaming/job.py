@@ -8,26 +8,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from cashloom.functions.expressions import named
+from cashloom.session import passing_defaults
 from cashloom.sources import files
 from cashloom.sources.store import FolderInUseError, Merge, MergedTables
 from cashloom.sources.tables import RawTables
 
 BATCH = "batch_id"
 
+# No row is ever too late for the streams, so their state has to live on disk.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def first_sightings(rows: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, in the batch in which it first arrives (update mode).
+    """Each distinct row of a stream once, in the batch in which it first arrives.
 
-    ``dropDuplicates`` would send all copies of a row to one task, while an aggregate combines them
-    before the shuffle. In a stream, the current timestamp is the logged time of the micro-batch, so
-    a row is new as long as all its sightings share one.
+    The state holds a digest of each row. Copies are first dropped among the rows that one task has
+    read, so that no more than one from each task meets the others.
     """
+    as_json = "to_json(struct(*), map('timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS'))"
     return (
-        rows.selectExpr("*", "current_timestamp() AS _seen")
-        .groupBy(*rows.columns)
-        .agg(*named(_is_new="min(_seen) = max(_seen)"))
-        .where("_is_new")
-        .drop("_is_new")
+        rows.select("*", *named(_digest=f"unhex(sha2({as_json}, 256))"))
+        .selectExpr("*", "spark_partition_id() AS _task")
+        .dropDuplicates(["_digest", "_task"])
+        .dropDuplicates(["_digest"])
+        .drop("_digest", "_task")
     )
 
 
@@ -40,7 +49,6 @@ class StreamJob(ABC):
     """
 
     merges: ClassVar[Mapping[str, Merge]]
-    output_mode: ClassVar[str] = "append"
 
     def __init__(self, raw: RawTables, output: str, files_per_batch: int | None = None):
         self.raw = raw
@@ -73,14 +81,10 @@ class StreamJob(ABC):
         if self.tables.upsert_count() and not files.exists(self.raw.spark, checkpoint):
             raise FolderInUseError(f"{checkpoint} is gone; start again in a new output folder")
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
-            self.changes()
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", checkpoint)
-            .foreachBatch(self._apply)
-            .trigger(**trigger)
-            .start()
-        )
+        writer = self.changes().writeStream.option("checkpointLocation", checkpoint)
+        # A stream copies the session's settings as it starts.
+        with passing_defaults(self.raw.spark, STATE_ON_DISK):
+            return writer.foreachBatch(self._apply).trigger(**trigger).start()
 
     def catch_up(self) -> DataFrame:
         """Process all files that have landed since the last time, and return the result."""

@@ -7,7 +7,7 @@ one it starts afresh in a scratch folder.
 from pyspark.sql import DataFrame, SparkSession
 
 from cashloom.session import scratch_folder
-from cashloom.sources.tables import RawTables
+from cashloom.sources.tables import job_input
 from cashloom.streaming.installments import InstallmentUpsert, PaymentMatching, RealisedCash
 from cashloom.streaming.job import StreamJob
 from cashloom.streaming.responses import ResponseIngest
@@ -16,7 +16,7 @@ from cashloom.streaming.scenarios import ScenarioTotals
 
 
 def _run(job: type[StreamJob], spark: SparkSession, data_dir: str, output: str | None) -> DataFrame:
-    return job(RawTables(spark, data_dir), output or scratch_folder(spark)).catch_up()
+    return job(job_input(spark, data_dir), output or scratch_folder(spark)).catch_up()
 
 
 def response_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -2,16 +2,14 @@
 
 from pyspark.sql import DataFrame
 
-from cashloom.functions.dates import month_start
+from cashloom.functions.dates import month_index, month_span, month_start
 from cashloom.functions.expressions import columns, named
 from cashloom.functions.money import or_zero, total
 from cashloom.operators.frames import stack
-from cashloom.operators.ranking import first_per_key
 from cashloom.reports.dues import MONTH
 from cashloom.reports.revenue import AVERAGE_TICKET
-from cashloom.settings import COMPANY
-from cashloom.star.contracts import billing_history, monthly_billing
-from cashloom.streaming.job import BATCH, StreamJob, first_sightings
+from cashloom.star.contracts import AVERAGED_MONTHS, IS_BILLED_SALE, recent_mean
+from cashloom.streaming.job import StreamJob, first_sightings
 
 CONTRACT = ("empresa_id", "id_contrato")
 
@@ -28,7 +26,6 @@ class RevenueFigures(StreamJob):
     """Keeps each month's recurring revenue, exact number of clients and average ticket."""
 
     merges = {"months": _add_up_months}
-    output_mode = "update"
 
     def changes(self) -> DataFrame:
         """The amounts sold, and the clients that a month has not seen before.
@@ -55,40 +52,58 @@ class RevenueFigures(StreamJob):
         return self.tables.read("months")
 
 
-def _latest_totals(months: DataFrame) -> DataFrame:
-    return first_per_key(months, [*CONTRACT, "month_start"], [f"{BATCH} DESC"])
+def _add_up_histories(parts: DataFrame) -> DataFrame:
+    """Merge parts of billing histories. ``billed`` has the last months' totals, latest first.
 
-
-def _longest_history(histories: DataFrame) -> DataFrame:
-    """Sales are only ever added, so a contract's newest history is the one with most of them."""
-    return first_per_key(histories, CONTRACT, ["quantidade_vendas_vinculadas DESC"])
+    A contract's last month only moves forward, so a month that has left the list is never needed.
+    """
+    month = month_index("ultima_venda")
+    behind = f"max({month}) OVER (PARTITION BY {', '.join(CONTRACT)}) - {month}"
+    aligned = ", ".join(total(f"get(billed, {back} - behind)") for back in range(AVERAGED_MONTHS))
+    return (
+        parts.withColumns(columns(behind=behind))
+        .groupBy(*CONTRACT)
+        .agg(
+            *named(
+                quantidade_vendas_vinculadas="sum(quantidade_vendas_vinculadas)",
+                primeira_venda="min(primeira_venda)",
+                ultima_venda="max(ultima_venda)",
+                billed=f"array({aligned})",
+            )
+        )
+    )
 
 
 class ContractMetrics(StreamJob):
     """Keeps each contract's billing history, in whatever order its sales arrive."""
 
-    merges = {"months": _latest_totals, "contracts": _longest_history}
-    output_mode = "update"
+    merges = {"histories": _add_up_histories}
 
     def changes(self) -> DataFrame:
-        """The new totals of each contract month that a batch touches."""
-        return monthly_billing(self.stream("vendas"), COMPANY)
+        """The dated sales under a contract."""
+        return self.stream("vendas").where(IS_BILLED_SALE)
 
     def upserts(self, batch: DataFrame) -> dict[str, DataFrame]:
-        """The touched months, and their contracts' histories over these and the stored months."""
-        months = batch
-        if self.tables.store.loads():
-            stored = self.tables.store.read("months").join(batch, list(CONTRACT), "left_semi")
-            months = _latest_totals(stack(stored, batch))
-        return {"months": batch, "contracts": billing_history(months, COMPANY)}
+        """The batch's own part of each history. Nothing stored is read."""
+        months = batch.groupBy(*CONTRACT, *named(month_start=month_start("data"))).agg(
+            *named(
+                quantidade_vendas_vinculadas="count(*)",
+                primeira_venda="min(data)",
+                ultima_venda="max(data)",
+                billed=f"array({total('total')})",
+            )
+        )
+        return {"histories": _add_up_histories(months)}
 
     def result(self) -> DataFrame:
         """One row for each contract with a dated sale."""
-        return self.tables.read("contracts").selectExpr(
+        span = month_span("primeira_venda", "ultima_venda")
+        recent = " + ".join(f"billed[{back}]" for back in range(AVERAGED_MONTHS))
+        return self.tables.read("histories").selectExpr(
             *CONTRACT,
             "quantidade_vendas_vinculadas",
-            "meses_faturados",
+            f"{span} AS meses_faturados",
             "primeira_venda",
             "ultima_venda",
-            "valor_medio_ultimos_3_meses AS valor_base_renovacao",
+            f"{recent_mean(recent, span)} AS valor_base_renovacao",
         )

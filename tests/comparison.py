@@ -1,6 +1,7 @@
 """Comparing results with their SQL definitions, regardless of row order."""
 
 import io
+import json
 import math
 from contextlib import redirect_stdout
 from pathlib import Path
@@ -61,9 +62,20 @@ def assert_same_rows(actual, expected) -> None:
 
 def assert_as_defined(result: DataFrame, name: str, data_dir) -> int:
     """The result has the columns and rows that its SQL definition gives; returns how many rows."""
+    columns = result.columns
     with connect(data_dir) as connection:
         expected = connection.sql(sql_definition(name))
-        assert result.columns == expected.columns
+        assert columns == expected.columns
         rows = expected.fetchall()
-    assert_same_rows(result, rows)
+
+    def respelled(row) -> list:
+        """JSON texts are compared by what they mean."""
+        return [
+            json.dumps(json.loads(value, parse_int=float), sort_keys=True)
+            if column.endswith("_json")
+            else value
+            for column, value in zip(columns, row)
+        ]
+
+    assert_same_rows(map(respelled, result.collect()), map(respelled, rows))
     return len(rows)

@@ -25,6 +25,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_books() -> Path:
     """The folder that holds the sample books at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the sample books")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

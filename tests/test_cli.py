@@ -7,7 +7,8 @@ import pytest
 from cashloom.cli import main
 from cashloom.plans.extract import CONTENTS, read_runs
 from cashloom.sources.store import Store
-from tests.comparison import assert_as_defined
+from tests.awkward_books import awkward_tables
+from tests.comparison import assert_as_defined, assert_same_rows
 from tests.tables import response
 
 TODAY = "--today 2026-06-15"
@@ -51,14 +52,25 @@ def test_from_responses_through_the_serving_store_to_a_report(spark, books, tmp_
     (june,) = Store(spark, tmp_path / "cash").read("cash_summary_report").collect()
     assert (june.saidas, june.runway, june.funding_date) == (80, 19, date(2026, 6, 20))
 
+    chosen = "--today 2026-06-01 --year 2026 --month 6 --cost-centre Sede --company 1"
+    run(f"report cash --runs {tmp_path}/runs --output {tmp_path}/direct {chosen}")
+    assert Store(spark, tmp_path / "direct").read("cash_summary_report").collect() == [june]
+    run(f"overview --runs {tmp_path}/runs --output {tmp_path}/overview {chosen}")
+    (row,) = Store(spark, tmp_path / "overview").read("latest_run_report").collect()
+    assert (row.saldo_atual, row.saidas, row.runway, row.incomplete_listings) == (50, 80, 19, 2)
+
+
+def test_from_raw_tables_through_a_star_build_to_a_scenario(spark, books, awkward_books, tmp_path):
+    def report_after_update(folder: str) -> Store:
+        run(f"update-scenarios --input {folder} --output {tmp_path}/scenarios")
+        run(
+            f"report scenario --star {tmp_path}/star --scenarios {tmp_path}/scenarios "
+            f"--output {tmp_path}/report {TODAY}"
+        )
+        return Store(spark, tmp_path / "report")
 
-def test_from_raw_tables_through_a_star_build_to_a_scenario(spark, awkward_books, tmp_path):
     run(f"build-star --input {awkward_books} --output {tmp_path}/star {TODAY}")
-    run(f"update-scenarios --input {awkward_books} --output {tmp_path}/scenarios")
-    run(
-        f"report scenario --star {tmp_path}/star --scenarios {tmp_path}/scenarios "
-        f"--output {tmp_path}/report {TODAY}"
-    )
+    unedited = report_after_update(books(cenarios=awkward_tables(seed=1)["cenarios"]))
     for table in (
         "scenario_report",
         "scenario_projections",
@@ -67,7 +79,12 @@ def test_from_raw_tables_through_a_star_build_to_a_scenario(spark, awkward_books
         "scenario_monthly_series",
         "scenario_four_month_projection",
     ):
-        assert_as_defined(Store(spark, tmp_path / "report").read(table), table, awkward_books)
+        assert_as_defined(unedited.read(table), table, awkward_books)
+
+    edited = report_after_update(awkward_books)
+    assert_as_defined(edited.read("edited_scenario"), "scenario_edit_cycle", awkward_books)
+    forecast = Store(spark, tmp_path / "scenarios" / "forecast")
+    assert_same_rows(forecast.read("forecast_month_base"), edited.read("forecast_month_base"))
 
 
 def test_analyses_extractions_and_streams(spark, awkward_books, tmp_path):
@@ -88,6 +105,14 @@ def test_analyses_extractions_and_streams(spark, awkward_books, tmp_path):
 def test_a_report_without_its_star_schema_fails_clearly(tmp_path, caplog):
     assert main(f"report revenue --star {tmp_path}/absent --output {tmp_path} {TODAY}".split()) == 1
     assert "run the star build first" in caplog.text
+    assert main(f"overview --runs {tmp_path}/absent --output {tmp_path} {TODAY}".split()) == 1
+    assert "run the daily batch first" in caplog.text
+
+
+def test_a_star_build_refuses_a_switch_that_would_do_nothing(capsys):
+    with pytest.raises(SystemExit):
+        main(f"build-star --input in --output out {TODAY} --without parcelas".split())
+    assert "invalid choice: 'parcelas'" in capsys.readouterr().err
 
 
 @pytest.mark.usefixtures("spark")

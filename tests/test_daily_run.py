@@ -9,7 +9,7 @@ import pytest
 from cashloom.ingest.audits import transfer_windows
 from cashloom.ingest.queries import raw_schema_profile
 from cashloom.plans import daily_run, queries
-from cashloom.plans.extract import CONTENTS, FAILED_RESPONSES, extract_tables, read_runs
+from cashloom.plans.extract import CONTENTS, FAILED_RESPONSES, LatestRuns, extract_tables, read_runs
 from cashloom.plans.publish import freshness, publish_stored_runs
 from cashloom.settings import ExtractionSettings
 from cashloom.sources.serving import ParquetServing
@@ -147,3 +147,76 @@ def test_two_days_with_an_aborted_run_and_a_stop(spark, landed, tmp_path, monkey
     assert len(publication.skipped) == 14
     assert_same_rows(freshness(serving, read_runs(runs, CONTENTS)), published)
     assert serving.read("fato_vendas").count() == 3
+
+
+def test_a_failed_contract_listing_is_not_made_up_from_sales(spark, books):
+    listed = {"itens": [{"id": "k", "status": "SUSPENSO", "numero": 7}]}
+    sold = {"itens": [{"id": "v", "id_contrato": "k", "data": "2026-07-01"}]}
+    responses = [
+        response("contratos", listed),
+        response("contratos", None, pagina=2, status_http=500),
+        listing("contratos", empresa_id=2),
+        *(response("vendas", sold, empresa_id=company) for company in (1, 2)),
+    ]
+    contracts = queries.ingest_contracts(spark, books(respostas_api=responses))
+    assert_same_rows(contracts.select("empresa_id", "id", "backfilled"), [(2, "k", True)])
+
+
+def test_quoted_lists_may_hold_any_bare_word(spark, books):
+    name = "True, False or None"
+    subgroup = dict(a=True, b=[False, None], descricao=name, categorias_financeiras={"id": "c"})
+    groups = [{"descricao": "G", "subitens": str([subgroup])}]
+    folder = books(respostas_api=[response("categorias_dre", groups)])
+    tree = queries.ingest_statement_tree(spark, folder)
+    assert_same_rows(tree, [(1, FIRST_DAY, "c", "G", name)])
+
+
+def test_undeclared_fields_come_back_as_sent(spark, books):
+    items = [
+        {"id": "v", "total": {"below": 1}, "cliente.id": "c", "nothing": None, "empty": {}},
+        7,
+        {"cliente": {"nome": "n", "vip": False}, "anexos": {"itens": [{"a": None}], "n": 1.5}},
+        {"cliente": 'a "name"', "ID": "7"},
+    ]
+    responses = [response("vendas", {"itens": items}), response("novo", {"itens": [{"id": 1}]})]
+    values = queries.raw_field_retention(spark, books(respostas_api=responses))
+    assert_same_rows(
+        values.select("recurso", "place", "column_path", "kind", "value_json"),
+        [
+            ("vendas", 2, "cliente.vip", "boolean", "false"),
+            ("vendas", 2, "anexos.itens", "list", '[{"a":null}]'),
+            ("vendas", 2, "anexos.n", "number", "1.5"),
+            ("vendas", 3, "cliente", "text", json.dumps('a "name"')),
+            ("vendas", 3, "ID", "text", '"7"'),
+            ("novo", 1, "id", "number", "1"),
+        ],
+    )
+
+
+def test_a_later_run_names_what_it_lost_and_supersedes_the_earlier_one(
+    spark, landed, tmp_path, caplog
+):
+    runs, serving = Store(spark, tmp_path / "runs"), ParquetServing(spark, tmp_path / "serving")
+    daily_run.run_daily(landed(listing("vendas", "old"), listing("contratos", "k")), runs.folder)
+    cut_short = {"itens": [{"id": "new", "canal": "web"}], "itens_totais": 150}
+    second_day = landed(response("vendas", cut_short, data_execucao=SECOND_DAY))
+    daily_run.run_daily(second_day, runs.folder)
+
+    earlier, later = (Path(load.path()) for load in runs.loads())
+    (named,) = json.loads((later / "summary.json").read_text())["incomplete_listings"]
+    assert (named["recurso"], named["verdict"]) == ("vendas", "missing_pages")
+    assert "vendas[] of company 1 on 2026-06-02 is incomplete: missing_pages" in caplog.text
+    (own,) = spark.read.json(str(later / "run_summaries")).first().incomplete_listings
+    assert (own.item_count, own.declared_total) == (1, 150)
+
+    # The superseded files are spoilt on purpose, so that opening them would fail.
+    for part in earlier.glob("analytics/fato_vendas/*.parquet"):
+        part.write_bytes(b"spoilt")
+    publish_stored_runs(runs, serving)
+    published = serving.read("fato_vendas").select("id", "outros_campos")
+    assert_same_rows(published, [("new", '{"canal":"web"}')])
+    assert serving.read("fato_contratos").count() == 1
+
+    latest = LatestRuns(runs)
+    assert [row.id for row in latest.read("fato_vendas").collect()] == ["new"]
+    assert latest.read("fato_contratos").isEmpty()

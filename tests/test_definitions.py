@@ -3,6 +3,7 @@
 import importlib
 import inspect
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 
 import pytest
 
@@ -37,9 +38,11 @@ def test_only_estimates_and_models_lack_a_definition():
 
 
 @pytest.fixture(scope="module")
-def outcomes(request, spark, awkward_books, sample_books):
+def outcomes(request, spark, awkward_books):
     """Runs the selected comparisons side by side, because each alone leaves most cores idle."""
-    folders = {"awkward": awkward_books, "sample": str(sample_books / "sf0.001")}
+    folders = {"awkward": awkward_books}
+    with suppress(pytest.skip.Exception):
+        folders["sample"] = str(request.getfixturevalue("sample_books") / "sf0.001")
 
     def compare(name: str, source: str) -> int:
         return assert_as_defined(QUERIES[name](spark, folders[source]), name, folders[source])
@@ -50,13 +53,14 @@ def outcomes(request, spark, awkward_books, sample_books):
         if test.originalname == "test_result_is_as_defined"
     ]
     pool = ThreadPoolExecutor(4)
-    yield {case: pool.submit(compare, *case) for case in selected}
+    yield {case: pool.submit(compare, *case) for case in selected if case[1] in folders}
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", DEFINED)
 @pytest.mark.parametrize("source", ["awkward", "sample"])
-def test_result_is_as_defined(outcomes, source, name):
+def test_result_is_as_defined(request, outcomes, source, name):
+    request.getfixturevalue(f"{source}_books")
     rows = outcomes[name, source].result()
     assert rows > 0 or source == "sample"
 

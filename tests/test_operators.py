@@ -2,12 +2,14 @@
 
 import random
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
 from cashloom.operators import ranking
 from cashloom.operators.frames import evaluate_once, left_join, lookup
 from cashloom.operators.graphs import connected_components, follow_chains
+from cashloom.session import shared_folder
 from tests.comparison import assert_same_rows, plan_of
 
 EAGER_SKEW_SPLITTING = {
@@ -103,3 +105,11 @@ def test_connected_components_agree_with_merging_sets(spark, shape):
     found = connected_components(spark.createDataFrame(edges, ["key", "node", "lower"]), ["key"])
     expected = [(1, node, min(group)) for node, group in groups.items() if node != min(group)]
     assert_same_rows(found, expected)
+
+
+def test_finished_graph_passes_free_their_scratch(spark):
+    scratch = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(scratch.iterdir())
+    connected_components(spark.range(1, 9).selectExpr("id AS node", "id - 1 AS lower"), [])
+    follow_chains(spark.range(9).selectExpr("id", "nullif(id - 1, -1) AS parent"), [])
+    assert len(set(scratch.iterdir()) - before) == 2

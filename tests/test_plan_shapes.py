@@ -6,36 +6,76 @@ import re
 import pytest
 
 from cashloom.audits import queries as audits
+from cashloom.ingest import queries as ingest
+from cashloom.ingest.responses import without_earlier_attempts
+from cashloom.insights import queries as insights
 from cashloom.reports import queries as reports
 from cashloom.scenarios import queries as scenarios
+from cashloom.settings import ReportOptions
+from cashloom.sources import files
+from cashloom.sources.tables import RawTables
 from cashloom.star import queries as star
 from tests.comparison import plan_of
 
 QUERIES = [
     function
-    for module in (star, reports, scenarios, audits)
+    for module in (star, reports, scenarios, audits, ingest, insights)
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 ]
 
 
 @pytest.fixture
-def plan(spark, awkward_books, with_conf):
-    """The plan of a query as it would be if no table were small enough to broadcast."""
+def plan(spark, awkward_books, with_conf, monkeypatch):
+    """The plans of a query and its scratch tables, if none were small enough to broadcast."""
     with_conf(
         {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "9999"}
     )
-    return lambda query: plan_of(query(spark, awkward_books))
+    written, write = [], files.write_parquet
+
+    def note_and_write(rows, *arguments):
+        written.append(rows)
+        return write(rows, *arguments)
+
+    monkeypatch.setattr(files, "write_parquet", note_and_write)
+    return lambda run, *more: "".join(map(plan_of, [run(spark, awkward_books, *more), *written]))
 
 
 @pytest.mark.parametrize("query", QUERIES)
 def test_no_forced_broadcast_product_python_step_or_single_task(plan, query):
     shape = plan(query)
-    assert not re.search("Broadcast|CartesianProduct|EvalPython|InPandas", shape)
+    assert not re.search("NestedLoop|CartesianProduct|EvalPython|InPandas", shape)
+    # The marks of repeated calls have a fixed number of values.
+    assert set(re.findall(r"BroadcastHashJoin \[(\w+)", shape)) <= {"mark"}
     # The calendar gathers two dates from each task.
     assert "SinglePartition" not in shape or query is star.calendar_dim
 
 
+@pytest.mark.parametrize("query", [star.contract_renewal_terms, scenarios.renewal_contract_list])
+def test_renewals_read_the_sales_once(plan, query):
+    assert plan(query).count("/vendas.parquet") == 1
+
+
+@pytest.mark.usefixtures("plan")
+def test_payments_meet_their_installments_in_one_shuffle(spark, awkward_books):
+    matched = star.payment_with_origin(spark, awkward_books)
+    matched.collect()
+    final = plan_of(matched).partition("Initial Plan")[0]
+    assert final.count("/baixas.parquet") == 1 and "ReusedExchange" in final
+
+
+def test_only_the_bodies_of_repeated_calls_are_shuffled(spark, awkward_books):
+    shape = plan_of(without_earlier_attempts(RawTables(spark, awkward_books)["respostas_api"]))
+    single_calls = shape[: shape.index("FileScan")]
+    assert "LeftAnti" in single_calls and "Exchange" not in single_calls
+
+
+def test_a_chosen_company_reaches_every_scan(plan):
+    options = ReportOptions(categories=("Aluguel",), companies=(2,))
+    scans = re.findall(r"\.parquet\].*", plan(scenarios.scenario_monthly_series, options))
+    assert len(scans) > 8 and all("EqualTo(empresa_id,2)" in scan for scan in scans)
+
+
 def test_the_runway_reads_four_columns_of_the_installments_due_from_today(plan):
     scans = [line for line in plan(reports.cash_runway).splitlines() if "/contas_" in line]
     assert len(scans) == 2

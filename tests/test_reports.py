@@ -92,6 +92,23 @@ def test_choosing_every_category_keeps_uncategorised_rows(spark, books):
     assert passing("A", "d'água") == passing() == set(lists)
 
 
+def test_another_company_never_changes_a_company_s_rows(spark, books):
+    folder = books(
+        contas_pagar=[
+            {"id": "chosen", "categorias": entries("A")},
+            {"id": "kept"},
+            {"empresa_id": 2, "id": "other", "categorias": entries("B")},
+            {"empresa_id": 2, "id": "uncategorised"},
+            {"empresa_id": 3, "id": "no options at all"},
+        ],
+        baixas=[{"id": "paid", "id_parcela": "kept"}],
+    )
+    for companies in ((), (1,)):
+        options = ReportOptions(categories=("A",), companies=companies)
+        rows = queries.filter_working_set(spark, folder, options).collect()
+        assert {row.id for row in rows} == {"chosen", "kept", "paid"}
+
+
 def test_filters_keep_an_installment_whole_and_never_touch_sales(spark, books):
     dated = {"data_vencimento": "2026-06-01", "data_competencia": "2026-06-01"}
     subgroup = {"categorias_financeiras": [{"id": "B"}]}

@@ -11,6 +11,18 @@ from tests.awkward_books import awkward_tables
 from tests.comparison import assert_as_defined, assert_same_rows
 from tests.tables import save
 
+JULY = {"nome": "p", "tipo": "entrada", "data_ini": "2026-07-01", "data_fim": "2026-07-01"}
+
+
+def saved_on(day: int, amount: int) -> dict:
+    projection = {"id": "p", **JULY, "valor_mensal": amount}
+    return save(day, [projection], atualizado_em=f"2026-06-0{day}")
+
+
+def edit(number: int, action: str, target: str, day: int = 2, **form) -> dict:
+    stamp = {"edicao_id": number, "editado_em": f"2026-06-0{day}"}
+    return {**stamp, "acao": action, "alvo_id": target, **form}
+
 
 def test_a_renewal_starts_where_invoices_drop_by_more_than_half_its_value(spark, books):
     open_from_june = {
@@ -59,7 +71,11 @@ def test_a_broken_save_defaults_and_no_older_one_stands_in(spark, books, tmp_pat
 def test_merging_in_parts_and_again_equals_merging_at_once(spark, books, tmp_path, job):
     tables = awkward_tables(seed=2)
     inputs = {name: tables[name] for name in ("cenarios", "cenario_edicoes")}
-    halves = [books(**{name: rows[half::2] for name, rows in inputs.items()}) for half in (0, 1)]
+    # The second half brings newer saves, so it lists the edits of the first again to keep them.
+    halves = [
+        books(**{name: rows[0::2] for name, rows in inputs.items()}),
+        books(**inputs | {"cenarios": inputs["cenarios"][1::2]}),
+    ]
     for part in (*halves, halves[0]):
         merged = job(spark, part, tmp_path)
     assert_as_defined(merged, job.__name__, books(**inputs))
@@ -81,3 +97,60 @@ def test_an_invalid_form_is_set_aside_and_changes_nothing(spark, books, tmp_path
 
     assert jobs.projection_edits_merge(spark, folder, tmp_path).first().nome == "old"
     assert Store(spark, tmp_path).read("invalid_forms").first().reason == "reversed"
+
+
+def test_a_later_save_overrides_the_stored_edits_that_the_input_no_longer_lists(
+    spark, books, tmp_path
+):
+    def after(folder: str) -> tuple:
+        amount = jobs.projection_edits_merge(spark, folder, tmp_path / "p").first().valor_mensal
+        excluded = jobs.contract_exclusions_merge(spark, folder, tmp_path / "e").collect()
+        return amount, {row.id_contrato for row in excluded}
+
+    listed_again = edit(3, "excluir_contrato", "listed again")
+    first_day = books(
+        cenarios=[saved_on(1, 100)],
+        cenario_edicoes=[
+            edit(1, "salvar", "p", **JULY, valor_mensal=200),
+            edit(2, "excluir_contrato", "k"),
+            listed_again,
+            edit(4, "excluir_contrato", "made after the save", day=9),
+        ],
+    )
+    second_day = books(cenarios=[saved_on(3, 300)], cenario_edicoes=[listed_again])
+    lasting = {"listed again", "made after the save"}
+    assert after(first_day) == (200, {"k", *lasting})
+    assert after(second_day) == after(first_day) == (300, lasting)
+
+
+def test_without_a_newer_save_edits_add_up_in_any_order(spark, books, tmp_path):
+    later, earlier = (edit(n, "salvar", "p", day=n, **JULY, valor_mensal=n) for n in (3, 2))
+    newest, older = saved_on(5, 100), saved_on(4, 9)
+    for saves, edits in ([newest], [later]), ([newest, older], [earlier]):
+        folder = books(cenarios=saves, cenario_edicoes=edits)
+        assert jobs.projection_edits_merge(spark, folder, tmp_path).first().valor_mensal == 3
+
+
+def test_an_edit_reaches_the_report_its_list_and_its_forecast_base(spark, books, tmp_path):
+    saved = [{"id": key, **JULY, "valor_mensal": 100} for key in ("gone", "p", None)]
+    folder = books(
+        saldos_contas_financeiras=[{"id_conta_financeira": "bank", "saldo_atual": 1000}],
+        cenarios=[save(1, saved)],
+        cenario_edicoes=[
+            edit(1, "salvar", "added", **JULY, valor_mensal=7),
+            edit(2, "salvar", "p", **JULY, valor_mensal=200),
+            edit(3, "remover", "gone"),
+        ],
+    )
+    july = jobs.scenario_edit_cycle(spark, folder, tmp_path).where("month_start = '2026-07-01'")
+    assert july.select("extra_ent", "saldo").first() == (307, 1307)
+
+    report, amounts = Store(spark, tmp_path / "report"), {1: 200, 2: 100, 3: 7}
+    assert dict(report.read("scenario_projections").select("place", "total").collect()) == amounts
+    assert dict(report.read("forecast_month_base").select("place", "valor").collect()) == amounts
+
+
+def test_a_boolean_is_no_amount(spark, books):
+    saved = [{**JULY, "valor_mensal": value} for value in (True, False)]
+    checked = queries.scenario_projections(spark, books(cenarios=[save(1, saved)]))
+    assert_same_rows(checked.select("valor_mensal", "problem"), [(None, "unreadable")] * 2)

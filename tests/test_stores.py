@@ -4,16 +4,24 @@ from datetime import date, datetime
 from types import SimpleNamespace
 
 import duckdb
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 
+from cashloom.ingest.audits import SIDES
+from cashloom.plans.star_build import write_star
 from cashloom.reports.working_set import load_working_set
 from cashloom.session import materialize, shared_folder
+from cashloom.settings import DEFAULT_TODAY
+from cashloom.sources import files
 from cashloom.sources import store as stores
-from cashloom.sources.jdbc import DatabaseServing, JdbcDatabase
+from cashloom.sources.jdbc import DatabaseServing, JdbcDatabase, even_shares
 from cashloom.sources.serving import ParquetServing, from_published, to_published
 from cashloom.sources.store import FolderInUseError, MergedTables, MissingTableError, Store
-from tests.comparison import assert_same_rows
+from cashloom.sources.tables import RawTables, empty_table
+from cashloom.star.schema import StarSchema
+from cashloom.star.scope import per_company
+from tests.comparison import assert_same_rows, plan_of
 
 
 class InMemoryDatabase:
@@ -155,3 +163,84 @@ def test_a_missing_table_is_named_and_the_rest_loads(spark, tmp_path, caplog):
 def test_an_absent_star_folder_is_a_clear_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="run the star build first"):
         load_working_set(spark, str(tmp_path / "absent"))
+
+
+def test_of_two_writers_only_the_first_commits(spark, tmp_path):
+    with pytest.raises(FolderInUseError, match="Another job"):
+        with Store(spark, tmp_path).new_load("numbers") as slow:
+            slow.write("numbers", spark.range(50))
+            Store(spark, tmp_path).replace("numbers", {"numbers": spark.range(2)})
+    assert Store(spark, tmp_path).read("numbers").count() == 2
+
+
+def test_reading_tables_changes_no_setting(spark, awkward_books):
+    fresh = spark.newSession()
+    before = fresh.conf.getAll
+    RawTables(fresh, awkward_books)["vendas"].count()
+    assert fresh.conf.getAll == before
+
+
+def many_sales(spark, day: int):
+    """Company 1 has a third of the rows, and each task has rows of all companies."""
+    return spark.range(0, 60_000, numPartitions=4).selectExpr(
+        "if(id % 3 = 0, 1, id % 100) AS empresa_id",
+        f"DATE '2026-06-0{day}' AS data_execucao",
+        "md5(string(id)) AS id",
+        "date_add(DATE '2024-01-01', int(id % 997)) AS data",
+    )
+
+
+def test_republishing_one_company_rewrites_only_its_bucket(spark, tmp_path, with_conf):
+    with_conf({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "300k"})
+    serving = ParquetServing(spark, tmp_path)
+    serving.replace({"fato_vendas": many_sales(spark, 1)})
+    before = set(serving.read("fato_vendas").inputFiles())
+    own = set(serving.read("fato_vendas", companies=[1]).inputFiles())
+    assert len(own) > 1 and len({file.split("/")[-2] for file in before - own}) == 15
+
+    # The first publication has fixed the number of buckets.
+    ParquetServing(spark, tmp_path, n_buckets=3).replace(sales(spark, (1, 2, "only")))
+    after = serving.read("fato_vendas")
+    assert before - set(after.inputFiles()) == own
+    assert len(set(after.inputFiles()) - before) == 1
+    assert after.count() == many_sales(spark, 1).where("empresa_id <> 1").count() + 1
+
+
+def test_reading_one_company_of_a_stored_fact_skips_most_row_groups(
+    spark, tmp_path, monkeypatch, with_conf
+):
+    with_conf({"spark.sql.maxMetadataStringLength": "999"})
+    monkeypatch.setattr(files, "ROW_GROUP_BYTES", 20_000)
+    raw = {"vendas": many_sales(spark, 1)}
+    raw |= {table: empty_table(spark, table) for table in SIDES}
+    star = StarSchema(raw, per_company(DEFAULT_TODAY))
+    with Store(spark, tmp_path).new_load("star", full=True) as load:
+        write_star(star, ["fato_vendas"], load.write)
+
+    parts = [pq.ParquetFile(part).metadata for part in tmp_path.rglob("*.parquet")]
+    groups = [p.row_group(n).column(0).statistics for p in parts for n in range(p.num_row_groups)]
+    assert len(parts) == 4
+    assert sum(group.min <= 50 <= group.max for group in groups) < len(groups) / 10
+    chosen = load_working_set(spark, str(tmp_path), companies=[50]).sales
+    assert "EqualTo(empresa_id,50)" in plan_of(chosen).partition("PushedFilters")[2]
+
+
+@pytest.mark.parametrize("kind", ["folder", "database"])
+def test_a_new_column_reaches_a_published_table(spark, tmp_path, kind):
+    if kind == "folder":
+        serving = ParquetServing(spark, tmp_path)
+    else:
+        serving = DatabaseServing(InMemoryDatabase(spark))
+    serving.replace(sales(spark, (1, 1, "a")))
+    wider = sales(spark, (2, 1, "b"))["fato_vendas"].selectExpr("*", "'web' AS canal")
+    serving.replace({"fato_vendas": wider})
+    assert_same_rows(serving.read("fato_vendas").select("id", "canal"), [("a", None), ("b", "web")])
+
+
+def test_database_connections_share_one_company_evenly():
+    rows = "SELECT 1 AS empresa_id, nullif(range, 0)::TEXT AS id FROM range(16000)"
+    counts = [
+        duckdb.sql(f"SELECT count(*) FROM ({rows}) WHERE {share}").fetchall()[0][0]
+        for share in even_shares(["empresa_id", "id"], 16)
+    ]
+    assert sum(counts) == 16_000 and max(counts) < 1200

@@ -1,14 +1,18 @@
 """The streaming jobs across batches, restarts and stops."""
 
+from datetime import date
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from cashloom.sources import store
+from cashloom.sources.layout import bucket_of
 from cashloom.sources.tables import RawTables
 from cashloom.streaming.installments import InstallmentUpsert, PaymentMatching, RealisedCash
 from cashloom.streaming.responses import ResponseIngest
 from cashloom.streaming.sales import ContractMetrics, RevenueFigures
 from cashloom.streaming.scenarios import ScenarioTotals
+from cashloom.streaming.sides import InstallmentSides
 from tests.awkward_books import awkward_tables
 from tests.comparison import assert_as_defined
 from tests.tables import land, response, save
@@ -102,3 +106,54 @@ def test_unusable_rows_are_set_aside(spark, books, tmp_path):
     assert ingest.catch_up().first().attempts == 2
     assert ingest.tables.read("calls").first()["items"] == ['{"id":"v"}']
     assert [row.corpo for row in ingest.tables.read("bad_responses").collect()] == ["<html>"]
+
+
+def files_read_by_next_batch(job, monkeypatch) -> set[str]:
+    read, upsert = set(), job.tables.upsert
+
+    def note_and_upsert(changes):
+        read.update(file for rows in changes.values() for file in rows.inputFiles())
+        upsert(changes)
+
+    monkeypatch.setattr(job.tables, "upsert", note_and_upsert)
+    job.catch_up()
+    return read
+
+
+def test_one_more_sale_reads_no_history(spark, books, tmp_path, monkeypatch):
+    def sale(month: int, amount: int) -> dict:
+        return {"id": "v", "id_contrato": "k", "data": f"2026-0{month}-10", "total": amount}
+
+    folder = books(vendas=[sale(1, 1000), sale(3, 100), sale(4, 20)])
+    job = ContractMetrics(RawTables(spark, folder), tmp_path)
+    job.catch_up()
+    land(folder, "vendas", [sale(6, 10)])
+
+    assert not files_read_by_next_batch(job, monkeypatch)
+    (row,) = job.result().collect()
+    assert row[2:] == (4, 6, date(2026, 1, 10), date(2026, 6, 10), 10)
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_one_more_payment_reads_one_bucket_of_installments(spark, books, tmp_path, monkeypatch):
+    def payment(key: str) -> dict:
+        return dict(id_parcela=key, data_pagamento="2026-06-01", valor_composicao_valor_liquido=5)
+
+    receivables = [{"empresa_id": company, "id": "r"} for company in range(100)]
+    folder = books(contas_receber=receivables, baixas=[payment("r")])
+    job = RealisedCash(RawTables(spark, folder), tmp_path)
+    job.catch_up()
+    land(folder, "contas_pagar", [{"id": "late"}])
+    land(folder, "baixas", [payment("late")])
+
+    read = files_read_by_next_batch(job, monkeypatch)
+    assert len(read) == 2 and all(f"/bucket={bucket_of(1, 16)}/" in file for file in read)
+    assert len(list(tmp_path.glob("sides/loads/*/sides/bucket=*"))) == 16 + 1
+    assert job.result().select("entradas", "saidas", "unmatched").first() == (5, 5, 0)
+
+
+def test_replaced_installment_tables_are_looked_up_anew(spark, books, tmp_path):
+    payments = spark.sql("SELECT 1L AS empresa_id")
+    for key in ("old", "new"):
+        sides = InstallmentSides(RawTables(spark, books(contas_pagar=[{"id": key}])), tmp_path)
+        assert [row.id for row in sides.around(payments).collect()] == [key]
