@@ -50,7 +50,7 @@ def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 
 
 def machine_words(data: np.ndarray) -> np.ndarray:
-    """A view of bytes whose element ``i`` is the little-endian integer of eight bytes from ``i``."""
+    """A view of bytes whose element ``i`` is the little-endian integer of the eight from ``i``."""
     return np.ndarray((max(len(data) - WORD_BYTES + 1, 0),), "<u8", data, strides=(1,))
 
 

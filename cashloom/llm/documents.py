@@ -24,7 +24,7 @@ def row_key(id_column: str, *content: str) -> Column:
 
 
 def boxed(frame: DataFrame, key: Column) -> DataFrame:
-    """Each row as one struct ``row`` beside its ``key``, so that no name of it clashes in a join."""
+    """Each row as one struct ``row`` beside its ``key``, so that no name clashes in a join."""
     return frame.select(key.alias("key"), F.struct("*").alias("row"))
 
 

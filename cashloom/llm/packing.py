@@ -79,7 +79,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFrame
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row for each ``sequence_id``: its ``ids``, and its pieces' ``doc_ids`` and ``offsets``."""
+    """Each ``sequence_id`` with its ``ids``, and its pieces' ``doc_ids`` and ``offsets``."""
     return (
         packed.groupBy("sequence_id")
         .agg(*named(pieces="sort_array(collect_list(struct(offset, doc_id, ids)))"))

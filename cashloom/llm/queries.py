@@ -78,7 +78,8 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def token_file_index(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write all documents as token files, to ``output`` or scratch, and list what they hold."""
     output = output or scratch_folder(spark)
-    token_files.write_token_files(read_table(spark, folder, "documents"), output, Vocabulary.named())
+    docs = read_table(spark, folder, "documents")
+    token_files.write_token_files(docs, output, Vocabulary.named())
     return token_files.read_token_files(spark, output).selectExpr(
         "doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32"
     )

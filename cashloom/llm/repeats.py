@@ -149,7 +149,8 @@ class _Job:
         chunk = _Chunk(rows)
         passages = find_passages(chunk.data, chunk.offsets, self.length)
         addresses = self._addresses(passages.hashes)
-        known = _for_each(shared, "bucket", "keys") << 32 | flattened(shared["keys"]).view(np.uint32)
+        keys = flattened(shared["keys"]).view(np.uint32)
+        known = _for_each(shared, "bucket", "keys") << 32 | keys
         is_hot = flattened(shared["hot"])
         cool = passages.where(np.isin(addresses, known[~is_hot]))
         windows, losers = self._settle_hot(chunk, passages.where(np.isin(addresses, known[is_hot])))

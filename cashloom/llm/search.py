@@ -29,7 +29,8 @@ def quantized(column: str, scale: int = 1024) -> Column:
     A component that is not finite, or that 64 bits cannot hold, becomes null.
     """
     scaled = f"{scale} * double(x)"
-    return F.expr(f"transform({column}, x -> if(abs({scaled}) < pow(2, 63), floor({scaled}), NULL))")
+    whole = f"if(abs({scaled}) < pow(2, 63), floor({scaled}), NULL)"
+    return F.expr(f"transform({column}, x -> {whole})")
 
 
 def top_inner_products(

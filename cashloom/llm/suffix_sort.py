@@ -57,7 +57,8 @@ def _multikey_quicksort(
             leaves = np.repeat(done, sizes)
             order[ranges(bases[done], sizes[done])] = members[leaves]
             ties[bases[done]] = False
-            members, bases, sizes, known = members[~leaves], bases[~done], sizes[~done], known[~done]
+            members = members[~leaves]
+            bases, sizes, known = bases[~done], sizes[~done], known[~done]
         if not len(members):
             return SuffixArray(order, ties)
 

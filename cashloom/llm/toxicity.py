@@ -182,7 +182,8 @@ def _leans_toxic(
     n_all = np.add.reduceat(is_first, bounds[:-1], dtype=np.int32)
     n_toxic = np.add.reduceat(is_first & toxic[documents], bounds[:-1], dtype=np.int32)
 
-    usual, rate = (np.clip(x, 1e-9, 1 - 1e-9) for x in (n_toxic.sum() / n_all.sum(), n_toxic / n_all))
+    usual = np.clip(n_toxic.sum() / n_all.sum(), 1e-9, 1 - 1e-9)
+    rate = np.clip(n_toxic / n_all, 1e-9, 1 - 1e-9)
     divergence = rate * np.log(rate / usual) + (1 - rate) * np.log((1 - rate) / (1 - usual))
     return np.repeat((rate > usual) & (n_all * divergence >= min_evidence), np.diff(bounds))
 
@@ -193,7 +194,7 @@ def _score(
     for batch in text_portions(batches, TEXT_BYTES_AT_ONCE):
         found = split_sentences(batch["text"])
         hazards = np.logaddexp(0, model.log_odds(found))
-        own, overall = (-np.expm1(-x) for x in (hazards, np.bincount(found.row, hazards, len(batch))))
+        own, overall = -np.expm1(-hazards), -np.expm1(-np.bincount(found.row, hazards, len(batch)))
         worst = np.zeros(len(batch))
         np.maximum.at(worst, found.row, own)
         bar = np.where(overall >= threshold, np.minimum(worst, threshold), threshold)

@@ -65,7 +65,7 @@ def count_page_words(pages: DataFrame, known: Sequence[str] = UNWANTED_WORDS) ->
     visible = f"lower(regexp_replace(coalesce(html, ''), {MARKUP}, ' '))"
     in_text = f"array_except({_letter_runs(visible)}, {_letter_runs(_host())})"
     words = pages.selectExpr(
-        f"explode(array_union({in_text}, regexp_extract_all({_host()}, {BESIDE_HYPHEN}, 0))) AS word"
+        f"explode(array_union({in_text}, regexp_extract_all({_host()}, {BESIDE_HYPHEN}, 0))) word"
     )
     listed = pages.sparkSession.range(1).selectExpr(f"explode({_array(known)}) AS word")
     usable = stack(words, listed).where(f"length(word) <= {MAX_WORD_LENGTH}")
@@ -88,7 +88,7 @@ def tokenize_urls(urls: DataFrame, word_counts: DataFrame) -> DataFrame:
         .groupBy("host")
         .agg(*named(host_words="flatten(sort_array(collect_list(struct(place, words))).words)"))
     )
-    words = named(host_words="coalesce(host_words, array())", path_words=_letter_runs("lower(path)"))
+    words = named(host_words="ifnull(host_words, array())", path_words=_letter_runs("lower(path)"))
     addresses = urls.select("host", "path").distinct()
     return materialize(lookup(addresses, hosts, ["host"]).select("host", "path", *words))
 
@@ -98,7 +98,8 @@ def label_by_words(tokenized: DataFrame, unwanted: Sequence[str] = UNWANTED_WORD
 
     From these, the model learns the other words that such sites use.
     """
-    return tokenized.withColumn("blocked", F.expr(f"arrays_overlap(host_words, {_array(unwanted)})"))
+    has_one = F.expr(f"arrays_overlap(host_words, {_array(unwanted)})")
+    return tokenized.withColumn("blocked", has_one)
 
 
 def fit_url_model(labelled: DataFrame, smoothing: float = 0.1) -> UrlModel:

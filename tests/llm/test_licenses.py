@@ -46,7 +46,7 @@ def test_seeds_find_all_that_trying_every_run_of_words_does(text, phrase, limit)
 def test_matches_have_their_edits_and_spans_in_the_original_text(spark):
     rows = sorted(find_notices(frame(spark, numbered(TEXTS))).collect())
     spans = [
-        [(match.label, match.edits, match.word, text[match.start : match.end]) for match in row.matches]
+        [(hit.label, hit.edits, hit.word, text[hit.start : hit.end]) for hit in row.matches]
         for row, text in zip(rows, TEXTS)
     ]
     assert spans == [

@@ -20,9 +20,10 @@ SMALL = MixSettings(block_length=8, blocks_per_shard=4)
 def traceable_documents() -> list[tuple]:
     """Every word names its document and place. One source holds most of them."""
     chance = random.Random(3)
+    sources = chance.choices(["hot", "b", "c", None], [9, 1, 3, 2], k=200)
     return [
         (doc_id, " ".join(f"{doc_id}:{i}" for i in range(chance.randrange(40))), source)
-        for doc_id, source in enumerate(chance.choices(["hot", "b", "c", None], [9, 1, 3, 2], k=200))
+        for doc_id, source in enumerate(sources)
     ]
 
 
@@ -96,7 +97,8 @@ def test_blocks_documents_and_usage_tell_the_same_mix(spark):
 
 def test_only_the_seed_changes_a_mix(spark, with_conf):
     def blocks(rows, chosen):
-        return sorted(mix_sources(frame(spark, rows), {"hot": 1, "c": 1}, chosen).blocks().collect())
+        mix = mix_sources(frame(spark, rows), {"hot": 1, "c": 1}, chosen)
+        return sorted(mix.blocks().collect())
 
     first = blocks(traceable_documents(), SMALL)
     with_conf({"spark.sql.shuffle.partitions": "3"})

@@ -47,7 +47,8 @@ def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, ids_of
     words = Counter(row.source for row in after["source_mixing"] for _ in words_of(row.text))
     assert words == pytest.approx({"a": 10_900 * 5 / 7, "b": 10_900 * 2 / 7}, abs=64)
     packed = np.frombuffer(b"".join(row.ids for row in after["best_fit_packing"]), "<u4")
-    assert Counter(packed) == Counter(i for text in texts_after("source_mixing") for i in ids_of(text))
+    mixed = [token for text in texts_after("source_mixing") for token in ids_of(text)]
+    assert Counter(packed) == Counter(mixed)
 
 
 @pytest.mark.parametrize("name", STAGES)

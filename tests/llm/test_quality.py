@@ -85,4 +85,5 @@ def test_the_sample_is_as_defined_and_no_step_runs_python(spark, sample, monkeyp
         expected = connection.sql(definitions.QUALITY_MEASURES).fetchall()
     assert_same_rows(queries.quality_verdicts(spark, sample).select(*BASE), expected)
     monkeypatch.setattr(quality, "materialize", lambda rows: rows)
-    assert not re.search("Python|Pandas|Arrow|RDD", plan_of(queries.quality_verdicts(spark, sample)))
+    whole_plan = plan_of(queries.quality_verdicts(spark, sample))
+    assert not re.search("Python|Pandas|Arrow|RDD", whole_plan)

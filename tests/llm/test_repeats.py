@@ -66,7 +66,7 @@ def test_passages_cover_each_window_once_and_equal_windows_share_an_anchor(texts
     joined, offsets = b"".join(texts), offsets_of([len(text) for text in texts])
     firsts, counts, hashes = find_passages(np.frombuffer(joined, np.uint8), offsets, length)
     windows = list(ranges(firsts, counts))
-    assert windows == [i for start, end in pairwise(offsets) for i in range(start, end - length + 1)]
+    assert windows == [i for at, end in pairwise(offsets) for i in range(at, end - length + 1)]
     anchors = {}
     for start, anchor in zip(windows, np.repeat(hashes, counts)):
         assert anchors.setdefault(joined[start : start + length], anchor) == anchor

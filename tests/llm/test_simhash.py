@@ -68,7 +68,8 @@ def test_crowded_buckets_lose_no_link(spark, slice_size):
     distinct = spark.createDataFrame([(value,) for value in set(values)], "fingerprint long")
     links = simhash.link_fingerprints(distinct, simhash.SimHashSettings(slice_size=slice_size))
     found = {frozenset(link) for link in links.collect()}
-    assert components(values, lambda *pair: frozenset(pair) in found) == components(values, is_close)
+    linked = components(values, lambda *pair: frozenset(pair) in found)
+    assert linked == components(values, is_close)
 
 
 def test_a_chain_of_small_edits_is_one_group(spark):

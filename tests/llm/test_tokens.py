@@ -85,7 +85,8 @@ def test_shards_join_into_one_flat_array(spark, vocabulary, ids_of, tmp_path, wi
     # What a lost attempt of a task left behind is not listed, and so never read.
     (tmp_path / "shards" / "00000000-000000-lost.tokens").write_bytes(b"\x01")
     assert read_token_files(spark, str(tmp_path)).count() == 60
-    flat = np.concatenate([np.memmap(tmp_path / f"shards/{m.shard}.tokens", "<u2") for m in manifest])
+    paths = [tmp_path / "shards" / f"{listed.shard}.tokens" for listed in manifest]
+    flat = np.concatenate([np.memmap(path, "<u2") for path in paths])
     assert list(flat) == [token for text in texts for token in ids_of(text)]
     for listed in manifest:
         shard = TokenShard(str(tmp_path), listed.shard, listed.id_type)
@@ -95,7 +96,8 @@ def test_shards_join_into_one_flat_array(spark, vocabulary, ids_of, tmp_path, wi
 
 def test_large_ids_get_wide_files_and_no_documents_give_none(spark, vocabulary, tmp_path):
     wide = Vocabulary(vocabulary.file, end_id=70_000)
-    assert write_token_files(frame(spark, numbered([""])), f"{tmp_path}/a", wide).first()[1] == "<u4"
+    manifest = write_token_files(frame(spark, numbered([""])), f"{tmp_path}/a", wide)
+    assert manifest.first().id_type == "<u4"
     assert read_token_files(spark, f"{tmp_path}/a").first().ids == as_bytes([70_000])
     assert write_token_files(frame(spark, []), f"{tmp_path}/b", vocabulary).isEmpty()
     assert read_token_files(spark, f"{tmp_path}/b").isEmpty()

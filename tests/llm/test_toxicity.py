@@ -59,7 +59,8 @@ def test_a_document_is_the_noisy_or_of_its_sentences_to_the_very_last(spark, mod
     filler = "Nothing much. "
     texts = [filler, "You dolt.", filler * 20_000 + "You dolt."]
     plain, rude, long = sorted(score_toxicity(frame(spark, numbered(texts)), model).collect())
-    assert math.isclose(1 - long.score, (1 - plain.score) ** 20_000 * (1 - rude.score), abs_tol=1e-9)
+    all_harmless = (1 - plain.score) ** 20_000 * (1 - rude.score)
+    assert math.isclose(1 - long.score, all_harmless, abs_tol=1e-9)
     assert [found.start for found in long.offending] == [20_000 * len(filler)]
 
 

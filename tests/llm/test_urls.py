@@ -3,7 +3,6 @@
 import math
 from collections import Counter
 
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -44,7 +43,8 @@ def test_names_are_split_by_the_counts_of_their_substrings(spark):
         spark.createDataFrame([(name,) for name in names], "name string"),
         spark.createDataFrame(list(counts.items()), "word string, count long"),
     )
-    assert_same_rows(split.select("words"), [(["experts", "exchange"],), (["café", "qzx", "change"],)])
+    expected = [["café", "qzx", "change"], ["experts", "exchange"]]
+    assert sorted(row.words for row in split.collect()) == expected
 
 
 def test_scores_are_those_of_multinomial_naive_bayes(spark):
@@ -63,11 +63,13 @@ def test_scores_are_those_of_multinomial_naive_bayes(spark):
 
     def joint(kind, prior, words):
         total = counts[kind].total() + len(known)
-        return prior * math.prod((counts[kind][word] + 1) / total for word in words if word in known)
+        seen = [word for word in words if word in known]
+        return prior * math.prod((counts[kind][word] + 1) / total for word in seen)
 
     odds = [joint(True, 2, row[2] + row[3]) / joint(False, 3, row[2] + row[3]) for row in rows]
     model = urls.fit_url_model(labelled, smoothing=1)
-    judged = urls.judge_urls(labelled.selectExpr("1 AS page_id", "host", "path"), labelled, model, {})
+    pages = labelled.selectExpr("1 AS page_id", "host", "path")
+    judged = urls.judge_urls(pages, labelled, model, {})
     expected = [(row[0], x / (1 + x), "block" if x > 1 else "allow") for row, x in zip(rows, odds)]
     assert_same_rows(judged.select("host", "score", "verdict"), expected)
 
