@@ -105,7 +105,7 @@ def _verdicts(docs: DataFrame, host: str, limits: QualityLimits) -> DataFrame:
 def _frequent_lines(profiles: DataFrame, lines: DataFrame, limits: QualityLimits) -> DataFrame:
     """The ``host`` and ``hash`` of each line above the limits.
 
-    A distinct count is shuffled by the counted value too, so a line in every document is no hot key.
+    A distinct count is shuffled by the counted value too, so a common line is no hot key.
     """
     hosts = profiles.groupBy("host").agg(*named(in_host="count(DISTINCT key.content)"))
     repeated = (
@@ -135,17 +135,21 @@ def _profiles(docs: DataFrame, host: str, window: int) -> DataFrame:
         words="flatten(by_line)",
         worded="filter(raw_lines, (line, i) -> size(by_line[i]) > 0)",
     )
+
+    def each_window(array: str, template: str) -> str:
+        # Within a lambda, slice would copy the whole array for every window.
+        members = ", ".join(f"{array}[start + {step}]" for step in range(window))
+        starts = f"sequence(0, size(words) - {window})"
+        return f"transform({starts}, start -> {template.format(members)})"
+
+    texts = evaluate_once(texts, hashes="transform(words, word -> xxhash64(word))")
+    marks = each_window("hashes", "xxhash64({})")
+    texts = evaluate_once(texts, marks=f"if(size(words) < {window}, array(), {marks})")
+    # Sorting makes equal windows neighbours. Hashes show that most texts have none, and spare it.
+    windows = each_window("words", "struct(concat_ws(' ', {}) AS text, start)")
     texts = evaluate_once(
         texts,
-        windows=f"""if(size(words) < {window}, array(), transform(
-            sequence(1, size(words) - {window} + 1),
-            i -> concat_ws(' ', slice(words, i, {window}))))""",
-    )
-    # Equal windows become neighbours. Most texts have none, and are spared the sort.
-    texts = evaluate_once(
-        texts,
-        sorted="""if(size(array_distinct(windows)) = size(windows), array(),
-            sort_array(transform(windows, (text, start) -> struct(text, start))))""",
+        sorted=f"if(size(array_distinct(marks)) = size(marks), array(), sort_array({windows}))",
     )
     texts = evaluate_once(
         texts,
