@@ -26,9 +26,8 @@ THRESHOLD = 0.3
 TEXT_BYTES_AT_ONCE = 1 << 20
 # What each example counts towards the sample beyond its text, which bounds their number too.
 EXAMPLE_OVERHEAD_BYTES = 128
-# Keeps a toxic label possible for a document without any sentence.
-LEAK = 1e-4
 QUICK_LOOKUP_BITS = 20
+VALID_TEXT = "make_valid_utf8(text) AS text"
 
 
 @dataclass(frozen=True)
@@ -37,12 +36,14 @@ class Training:
 
     ``max_sample_bytes`` bounds the labelled text that is gathered for fitting; whole documents are
     taken in a pseudorandom order until it is reached. A feature takes part only if it leans towards
-    toxic documents by a log-likelihood ratio of ``min_evidence``.
+    toxic documents by a log-likelihood ratio of ``min_evidence``. ``label_noise`` is the share of
+    labels taken to be wrong; without it they would raise the score of every long clean text.
     """
 
     max_sample_bytes: int = 24 << 20
-    min_evidence: float = 4.0
-    l1_penalty: float = 0.1
+    min_evidence: float = 6.0
+    label_noise: float = 0.02
+    l2_penalty: float = 0.0003
     steps: int = 300
     step_size: float = 0.3
 
@@ -92,7 +93,7 @@ def fit_toxicity(
     bags = (
         on_workers(docs.select("doc_id", "text"))
         .join(F.broadcast(sample.select("doc_id", "toxic")), "doc_id")
-        .selectExpr("xxhash64(doc_id, text) AS lot", "toxic", "text")
+        .selectExpr("xxhash64(doc_id, text) AS lot", "toxic", VALID_TEXT)
         .mapInArrow(_as_bags, "lot long, toxic boolean, sentences array<array<int>>")
         .toArrow()
     )
@@ -109,7 +110,8 @@ def score_toxicity(
     counts. A text without a word, or a null one, scores 0. Rows are scored one by one, repeated or
     not; other columns are ignored, and no rows give no rows.
     """
-    scored = on_workers(docs.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "text")).mapInArrow(
+    texts = docs.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", VALID_TEXT)
+    scored = on_workers(texts).mapInArrow(
         partial(_score, model=model, threshold=threshold),
         "doc_id long, score double, offending array<struct<start:long, score:double, text:string>>",
     )
@@ -138,7 +140,7 @@ def _as_bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _fit(bags: pa.Table, training: Training) -> ToxicityModel:
     """Maximise the noisy-or likelihood by Adam steps, projected onto non-negative weights."""
-    toxic = bags["toxic"].to_numpy()
+    toxic, noise = bags["toxic"].to_numpy(), max(training.label_noise, 1e-9)
     sentences = pc.list_flatten(bags["sentences"])
     document = pc.list_parent_indices(bags["sentences"]).to_numpy().astype(np.int32)
     if not toxic[document].any():
@@ -157,11 +159,11 @@ def _fit(bags: pa.Table, training: Training) -> ToxicityModel:
     for step in range(1, training.steps + 1):
         log_odds = parameters[-1] + np.bincount(owners, parameters[column], len(document))
         hazards = np.logaddexp(0, log_odds)
-        totals = np.bincount(document, hazards, len(toxic)) + LEAK
-        by_document = np.where(toxic, np.exp(-totals) / np.expm1(-totals), 1)
+        clean = (1 - 2 * noise) * np.exp(-np.bincount(document, hazards, len(toxic)))
+        by_document = clean / (noise + clean - toxic)
         by_sentence = by_document[document] * -np.expm1(-hazards)
-        by_feature = np.bincount(column, by_sentence[owners], len(features)) + training.l1_penalty
-        gradient = np.append(by_feature, by_sentence.sum())
+        by_feature = np.bincount(column, by_sentence[owners], len(features))
+        gradient = np.append(by_feature + training.l2_penalty * parameters[:-1], by_sentence.sum())
 
         momentum = 0.9 * momentum + 0.1 * gradient
         energy = 0.99 * energy + 0.01 * gradient**2
