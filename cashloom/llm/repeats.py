@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cashloom.llm import arrays
@@ -88,8 +88,10 @@ def remove_repeats(
     chunks = spread(dealt, ["chunk"])
 
     def by_chunk(step, news: DataFrame, schema: StructType) -> DataFrame:
+        # Timestamps come in the session's time zone, but have to go back in UTC.
+        types = to_arrow_schema(schema)
         together = chunks.groupBy("chunk").cogroup(news.groupBy("chunk"))
-        return together.applyInArrow(lambda rows, their_news: step(rows, their_news), schema)
+        return together.applyInArrow(lambda rows, theirs: step(rows, theirs).cast(types), schema)
 
     def by(key: str, step, rows: DataFrame, schema: pa.Schema) -> DataFrame:
         return rows.groupBy(key).applyInArrow(lambda group: step(group), from_arrow_schema(schema))

@@ -1,8 +1,14 @@
 import pytest
+from hypothesis import HealthCheck, settings
 from tokenizers import Tokenizer
 
 from cashloom.llm.tokenizer import Vocabulary
 
+settings.register_profile(
+    "repeatable", derandomize=True, deadline=None, suppress_health_check=[HealthCheck.too_slow]
+)
+settings.load_profile("repeatable")
+
 
 @pytest.fixture(scope="session")
 def vocabulary() -> Vocabulary:

@@ -9,6 +9,7 @@ DOCUMENTS = "doc_id long, text string, source string"
 
 # Names that the operators use for columns of their own.
 CLASHING = ("key", "row", "start", "size", "chunk", "serial", "lot", "words", "kept", "a.b c")
+UNUSUAL = ("TIMESTAMP '2026-01-01 10:00:00.000001' AS seen", "map('a', array(1.5)) AS tags")
 
 
 def words_of(text: str | None) -> list[str]:
@@ -40,9 +41,9 @@ def odd_documents() -> list[tuple]:
 
 
 def frame(spark: SparkSession, rows: list[tuple], schema: str = DOCUMENTS) -> DataFrame:
-    """The rows, with extra columns whose names invite a clash."""
+    """The rows, with extra columns whose names invite a clash or whose types are unusual."""
     extras = (f"'extra' AS `{name}`" for name in CLASHING)
-    return spark.createDataFrame(rows, schema).coalesce(3).selectExpr("*", *extras)
+    return spark.createDataFrame(rows, schema).coalesce(3).selectExpr("*", *extras, *UNUSUAL)
 
 
 def numbered(texts: list[str], source: str = "a") -> list[tuple]:

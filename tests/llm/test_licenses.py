@@ -29,7 +29,7 @@ def edit_distance(one: str, other: str) -> int:
     return row[-1]
 
 
-@settings(deadline=None, database=None, max_examples=1000)
+@settings(max_examples=1000)
 @given(words, st.sampled_from(["ab ca", "abc ab c", "a a a", "cabc"]), st.integers(0, 3))
 def test_seeds_find_all_that_trying_every_run_of_words_does(text, phrase, limit):
     runs = [(first, end) for first in range(len(text)) for end in range(first + 1, len(text) + 1)]

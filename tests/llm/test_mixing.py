@@ -5,7 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from cashloom.llm import draws, queries
@@ -42,7 +42,6 @@ def test_the_excess_of_a_small_source_is_shared_again_and_again():
     assert source_targets({"a": 40, "b": 40}, weights, share=0.875) == {"a": 50, "b": 20}
 
 
-@settings(deadline=None, database=None)
 @given(st.integers(1, 3000), st.integers(0, 2**63 - 1))
 def test_a_key_gives_a_permutation(size, key):
     shuffled = draws.permute(np.arange(size), np.full(size, size), np.full(size, key))

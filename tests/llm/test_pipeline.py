@@ -52,7 +52,8 @@ def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, ids_of
 
 
 @pytest.mark.parametrize("name", STAGES)
-def test_each_stage_takes_odd_rows_and_extra_columns(spark, name):
+def test_each_stage_takes_odd_rows_and_extra_columns(spark, with_conf, name):
+    with_conf({"spark.sql.session.timeZone": "America/Sao_Paulo"})
     docs = frame(spark, odd_documents())
     result = STAGES[name](spark, docs, "")
     assert 1 in {row.doc_id for row in result.collect()}

@@ -8,7 +8,7 @@ from itertools import pairwise
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from cashloom.llm import queries
@@ -47,7 +47,6 @@ def assert_as_brute_force(spark, rows, min_length=50, **options):
     assert_same_rows(found, brute_force(rows, min_length))
 
 
-@settings(deadline=None, database=None)
 @given(repetitive, st.integers(8, 70), st.integers(8, 40))
 def test_suffixes_come_in_the_order_of_a_plain_sort(text, depth, shallow_depth):
     text += b"a" * depth
@@ -60,7 +59,6 @@ def test_suffixes_come_in_the_order_of_a_plain_sort(text, depth, shallow_depth):
     assert list(ties) == [False, *(before == own for before, own in pairwise(windows))]
 
 
-@settings(deadline=None, database=None)
 @given(st.lists(repetitive, min_size=1, max_size=4), st.integers(8, 60))
 def test_passages_cover_each_window_once_and_equal_windows_share_an_anchor(texts, length):
     joined, offsets = b"".join(texts), offsets_of([len(text) for text in texts])

@@ -41,7 +41,6 @@ def searched(points: np.ndarray, every: int, k: int) -> cover_tree.Matches:
     return found
 
 
-@settings(deadline=None, database=None)
 @given(small_points)
 def test_a_tree_is_nested_covering_and_separated(points):
     tree = cover_tree.build_tree(np.arange(len(points)), points)
@@ -58,7 +57,7 @@ def test_a_tree_is_nested_covering_and_separated(points):
             assert gaps[np.triu_indices(len(children), 1)].min() > tree.radius[children].max()
 
 
-@settings(deadline=None, database=None, max_examples=200)
+@settings(max_examples=200)
 @given(small_points, st.integers(1, 3), st.integers(1, 5))
 def test_the_search_is_exact_among_ties_and_copies(points, every, k):
     searched(points, every, k)

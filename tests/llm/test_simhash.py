@@ -5,7 +5,7 @@ import re
 
 import pytest
 import xxhash
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from cashloom.llm import queries, simhash
@@ -48,7 +48,6 @@ def assert_as_brute_force(spark, rows):
     assert_same_rows(in_hex, brute_force(rows))
 
 
-@settings(deadline=None, database=None)
 @given(st.sampled_from([0, 10**7, 10**10, 10**12]), st.sets(st.integers(0, 63), max_size=4))
 def test_some_mask_misses_any_four_bits(n_fingerprints, bits):
     flipped = sum(1 << bit for bit in bits)

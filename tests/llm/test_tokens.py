@@ -45,7 +45,7 @@ def gapless_fills(places) -> list[int]:
     return sorted(fills.values())
 
 
-@settings(deadline=None, database=None, max_examples=500)
+@settings(max_examples=500)
 @given(st.lists(st.none() | st.lists(st.sampled_from(TRICKY)).map("".join), max_size=4))
 def test_encoding_word_by_word_gives_the_ids_of_whole_texts(vocabulary, ids_of, texts):
     ids, offsets = vocabulary.encode(pa.array(texts, pa.string()))
@@ -113,7 +113,7 @@ def test_the_index_of_the_sample(spark, sample, ids_of):
     assert_same_rows(queries.token_file_index(spark, sample), expected)
 
 
-@settings(deadline=None, database=None, max_examples=300)
+@settings(max_examples=300)
 @given(st.data(), st.integers(1, 33))
 def test_packing_by_counts_is_best_fit_decreasing(data, capacity):
     lengths = data.draw(st.lists(st.integers(1, capacity), max_size=80))

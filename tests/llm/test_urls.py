@@ -3,7 +3,7 @@
 import math
 from collections import Counter
 
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from cashloom.llm import definitions, queries, urls
@@ -22,7 +22,6 @@ def all_splits(name: str):
         yield from ([name[:end], *rest] for rest in all_splits(name[end:]))
 
 
-@settings(deadline=None, database=None)
 @given(
     st.text("abc", min_size=1, max_size=8),
     st.dictionaries(st.text("abc", min_size=1, max_size=3), st.integers(1, 50)),
