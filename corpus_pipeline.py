@@ -14,7 +14,7 @@ from cashloom.llm import mixing, packing, quality, repeats, simhash
 from cashloom.llm.documents import unboxed
 from cashloom.llm.queries import read_table, weights_in_turn
 from cashloom.llm.tokenizer import Vocabulary
-from cashloom.session import build_session, materialize
+from cashloom.session import build_session, materialize, release
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -72,8 +72,10 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``<sf_dir>/documents.parquet``. No documents give no pieces."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for number, (_, stage) in enumerate(STAGES):
+        previous, docs = docs, materialize(stage(spark, docs, sf_dir))
+        if number:
+            release(previous)
     return docs
 
 
