@@ -38,6 +38,7 @@ from cashloom.settings import (
 )
 from cashloom.sources import files
 from cashloom.sources.jdbc import DatabaseServing, JdbcDatabase
+from cashloom.sources.layout import COMPANY_BUCKETS
 from cashloom.sources.serving import DEFAULT_SCHEMA, ParquetServing, ServingStore
 from cashloom.sources.store import FolderInUseError, MissingTableError, Store
 from cashloom.sources.tables import RawTables, empty_table
@@ -92,6 +93,7 @@ DATED_ANALYSES = (
     reports.overdue_aging,
     table_audits.payment_reconciliation,
     insights.revenue_trend_forecast,
+    insights.cash_forecast_backtest,
     insights.late_payment_risk,
     insights.contract_lapse_risk,
     insights.category_suggestion,
@@ -111,6 +113,7 @@ def _settings(args: Arguments) -> ExtractionSettings:
         lookahead_years=args.lookahead_years,
         follow_up_months=args.follow_up_months,
         switched_off=frozenset(args.without),
+        window_contracts=args.window_contracts,
     )
 
 
@@ -127,7 +130,7 @@ def _serving(spark: SparkSession, args: Arguments) -> ServingStore | None:
     if args.serving is None:
         return None
     if not args.serving.startswith("jdbc:"):
-        return ParquetServing(spark, args.serving, args.schema)
+        return ParquetServing(spark, args.serving, args.schema, args.buckets)
     credentials = {
         name: os.environ[variable]
         for name, variable in CREDENTIAL_VARIABLES.items()
@@ -221,6 +224,12 @@ def _length(text: str) -> int:
     return int(text)
 
 
+def _count(text: str) -> int:
+    if not _length(text):
+        raise argparse.ArgumentTypeError("expected a whole number from 1")
+    return int(text)
+
+
 def _add_folders(parser: Parser) -> None:
     parser.add_argument("--input", required=True, help="folder of <table>.parquet raw tables")
     parser.add_argument("--output", required=True, help="folder that receives the results")
@@ -245,6 +254,9 @@ def _add_extraction(parser: Parser) -> None:
         default=DEFAULT_SETTINGS.follow_up_months,
         help="how long after its due date an installment's payments are fetched",
     )
+    parser.add_argument(
+        "--window-contracts", action="store_true", help="skip contracts that start after the window"
+    )
     parser.add_argument("--run-date", nargs="+", type=date.fromisoformat, help="default: all")
     parser.add_argument("--company", nargs="+", type=int, help="default: all")
 
@@ -260,6 +272,12 @@ def _add_report_options(parser: Parser) -> None:
 
 def _add_schema(parser: Parser) -> None:
     parser.add_argument("--schema", default=DEFAULT_SCHEMA, help="schema in the serving store")
+    parser.add_argument(
+        "--buckets",
+        type=_count,
+        default=COMPANY_BUCKETS,
+        help="number of company buckets of a new serving folder",
+    )
 
 
 def build_parser() -> Parser:

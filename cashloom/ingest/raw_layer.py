@@ -84,6 +84,8 @@ def raw_table(table: str, extraction: Extraction, done: Mapping[str, DataFrame])
     if table == "contratos":
         # Without a usable listing, nothing shows that a contract is missing from it.
         completed = backfill_contracts(items, contract_sales(done["vendas"], PER_RUN), RUN)
+        if settings.window_contracts:
+            completed = completed.where(f"(data_inicio > {window_bounds(settings)[1]}) IS NOT TRUE")
         return lookup(completed, extraction.runs_answered(table), RUN, "left_semi")
     if table == "baixas":
         payments = items.withColumnRenamed("parametro", "id_parcela")

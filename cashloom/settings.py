@@ -14,13 +14,17 @@ OPTIONAL_SOURCES = ("pessoas", "vendas", "contratos", "notas_fiscais", "parcelas
 
 @dataclass(frozen=True)
 class ExtractionSettings:
-    """How far an extraction reaches and which optional sources it leaves out."""
+    """How far an extraction reaches and which optional sources it leaves out.
+
+    With ``window_contracts``, listed contracts that start only after the window are left out too.
+    """
 
     lookback_years: int = 3
     lookahead_years: int = 3
     follow_up_months: int = 12
     page_size: int = 100
     switched_off: frozenset[str] = frozenset()
+    window_contracts: bool = False
 
     def __post_init__(self) -> None:
         unknown = sorted(set(self.switched_off) - set(OPTIONAL_SOURCES))

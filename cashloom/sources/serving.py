@@ -17,6 +17,7 @@ from cashloom.sources.store import FolderInUseError, MissingTableError, Store
 
 DEFAULT_SCHEMA = "bi_analytics"
 CONTENTS = "contents"
+KIND_OF_LOAD = "serving_buckets"
 LAYOUT = "layout.json"
 COMPANY_TABLE = ("empresa_id", "table_name")
 CONTENT_COLUMNS = (*COMPANY_TABLE, "data_execucao", "row_count")
@@ -126,7 +127,7 @@ class ParquetServing:
             order = layout.stored_order(name, merged[name])
             load.write(name, layout.by_bucket(merged[name], held.n_buckets, order), BUCKET)
 
-        with self._store.new_load("serving", full=touched >= set(held.homes)) as load:
+        with self._store.new_load(KIND_OF_LOAD, full=touched >= set(held.homes)) as load:
             if load.number != held.next_number:
                 raise FolderInUseError(f"Another job has published to {self._store.folder}")
             concurrently(spark, write, merged)
@@ -154,11 +155,11 @@ class _Published:
     def __init__(self, store: Store, n_buckets: int):
         self._spark, loads = store.spark, store.loads()
         self.homes = {bucket: load for load in loads for bucket in load.buckets(CONTENTS)}
-        self.n_buckets, self.next_number = n_buckets, 0
+        self.n_buckets, self.next_number = n_buckets, store.next_number(KIND_OF_LOAD)
         self.schemas = {CONTENTS: StructType.fromDDL(CONTENT_SCHEMA)}
         if loads:
             recorded = files.read_json(store.spark, loads[-1].path(LAYOUT))
-            self.n_buckets, self.next_number = recorded["buckets"], loads[-1].number + 1
+            self.n_buckets = recorded["buckets"]
             self.schemas = {name: StructType.fromJson(s) for name, s in recorded["tables"].items()}
 
     def read(self, table: str, buckets: Collection[int]) -> DataFrame:

@@ -162,6 +162,14 @@ def test_a_failed_contract_listing_is_not_made_up_from_sales(spark, books):
     assert_same_rows(contracts.select("empresa_id", "id", "backfilled"), [(2, "k", True)])
 
 
+def test_contracts_can_be_held_to_the_window(spark, landed, tmp_path):
+    starts = ["1999-01-01", "2029-06-01", "2029-06-02", "unknown"]
+    listed = response("contratos", {"itens": [{"id": day, "data_inicio": day} for day in starts]})
+    settings = ExtractionSettings(window_contracts=True)
+    kept = extract_tables(landed(listed), tmp_path, ["contratos"], settings).tables["contratos"]
+    assert set(starts) - {row.id for row in kept.collect()} == {"2029-06-02"}
+
+
 def test_quoted_lists_may_hold_any_bare_word(spark, books):
     name = "True, False or None"
     subgroup = dict(a=True, b=[False, None], descricao=name, categorias_financeiras={"id": "c"})
