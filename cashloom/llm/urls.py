@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cashloom.functions.expressions import literal, literals, named
 from cashloom.llm.documents import ascii_lower
 from cashloom.llm.segmentation import MAX_WORD_LENGTH, segment_names
-from cashloom.operators.frames import lookup, stack
+from cashloom.operators.frames import evaluate_once, lookup, stack
 from cashloom.session import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -79,18 +79,18 @@ def tokenize_urls(urls: DataFrame, word_counts: DataFrame) -> DataFrame:
     distinct one once.
     """
     runs = (
-        urls.select("host")
+        urls.select(*named(host_key=_digest("host")), "host")
         .distinct()
-        .selectExpr("host", f"posexplode({_letter_runs('host')}) AS (place, name)")
+        .selectExpr("host_key", f"posexplode({_letter_runs('host')}) AS (place, name)")
     )
     hosts = (
         lookup(runs, segment_names(runs, word_counts), ["name"], "inner")
-        .groupBy("host")
+        .groupBy("host_key")
         .agg(*named(host_words="flatten(sort_array(collect_list(struct(place, words))).words)"))
     )
     words = named(host_words="ifnull(host_words, array())", path_words=_letter_runs("lower(path)"))
-    addresses = urls.select("host", "path").distinct()
-    return materialize(lookup(addresses, hosts, ["host"]).select("host", "path", *words))
+    addresses = urls.select("host", "path", *named(host_key=_digest("host"))).distinct()
+    return materialize(lookup(addresses, hosts, ["host_key"]).select("host", "path", *words))
 
 
 def label_by_words(tokenized: DataFrame, unwanted: Sequence[str] = UNWANTED_WORDS) -> DataFrame:
@@ -134,15 +134,16 @@ def judge_urls(
     the model's probability, is above one half. Words that the model has not met count for nothing,
     so an empty URL gets the prior. Repeated rows each get a row, and no rows give no rows.
     """
+    keyed = evaluate_once(tokenized, url_key=_digest("host || '?' || path"))
     evidence = (
-        lookup(_tokens(tokenized, "host", "path"), model.weights, ["token"], "inner")
-        .groupBy("host", "path")
+        lookup(_tokens(keyed, "url_key"), model.weights, ["token"], "inner")
+        .groupBy("url_key")
         # Decimals add up to the same in any order.
         .agg(*named(evidence="double(sum(CAST(weight AS DECIMAL(18, 12))))"))
     )
     log_odds = F.coalesce("evidence", F.lit(0.0)) + model.prior
     return (
-        lookup(urls, tokenized.join(evidence, ["host", "path"], "left"), ["host", "path"])
+        lookup(urls, keyed.join(evidence, "url_key", "left"), ["host", "path"])
         .withColumns({"score": 1 / (1 + F.exp(-log_odds)), "fit": F.expr(_longest_fit(rules))})
         .selectExpr(
             "page_id",
@@ -186,6 +187,11 @@ def _tokens(tokenized: DataFrame, *kept: str) -> DataFrame:
     return tokenized.selectExpr(*kept, "explode(concat(host_words, path_words)) AS token")
 
 
+def _digest(text: str) -> str:
+    """Stands for a host or URL beside each of its words, where the text itself could be long."""
+    return f"unhex(sha1({text}))"
+
+
 def _part(group: int) -> str:
     return f"regexp_extract(coalesce(url, ''), {HOST_AND_PATH}, {group})"
 

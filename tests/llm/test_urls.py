@@ -95,6 +95,7 @@ def test_odd_urls_and_the_longest_rule(spark):
         "x://com/de/\n": ("com", "/de/\n", "com/de/", "block"),
         "http://É.com:80/de/": ("É.com:80", "/de/", None, "allow"),
         f"://{'ab' * 5000}": ("ab" * 5000, "", None, "allow"),
+        f"://{'a-' * 50_000}{'/b' * 50_000}": ("a-" * 50_000, "/b" * 50_000, None, "allow"),
         "example.org/es/": ("", "", None, "allow"),
         "": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
