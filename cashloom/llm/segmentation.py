@@ -52,12 +52,9 @@ def segment_names(names: DataFrame, word_counts: DataFrame) -> DataFrame:
 
     substrings = f"""array_distinct(flatten(transform(sequence(1, length(name)), start -> transform(
         sequence(1, least(length(name) - start + 1, {MAX_WORD_LENGTH})),
-        size -> array_join(slice(letters, start, size), '')))))"""
-    candidates = (
-        on_workers(names.select("name").where("name <> ''").distinct())
-        .selectExpr("name", "explode(array(split(name, ''))) AS letters")
-        .selectExpr("name", f"explode({substrings}) AS word")
-    )
+        size -> substr(name, start, size)))))"""
+    distinct = on_workers(names.select("name").where("name <> ''").distinct())
+    candidates = distinct.selectExpr("name", f"explode({substrings}) AS word")
     return (
         lookup(candidates, word_counts.select("word", "count"), ["word"])
         .groupBy("name")
