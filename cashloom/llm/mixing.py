@@ -166,7 +166,8 @@ def mix_sources(
         partial(_fill_slots, sizes=words, settings=settings),
         "shard long, slot long, source_number long, epoch long, block long",
     )
-    return Mix(docs, sized, slots.join(parts, ["source_number", "block"]))
+    # Spark sizes the slots by the few rows that they come from, and would broadcast them.
+    return Mix(docs, sized, slots.hint("merge").join(parts, ["source_number", "block"]))
 
 
 def source_targets(
