@@ -70,13 +70,15 @@ def search(queries: CoverTree, data: CoverTree, k: int, skip_own_id: bool) -> Ma
     query node. Otherwise the wider node is opened. Pairs are handled in batches, best first.
     """
     width = min(queries.points.shape[1], data.points.shape[1])
-    asking, offered = _Side(queries, width), _Side(data, width)
+    asking, offered = _Side(queries), _Side(data)
+    exact = _exact_type(asking.norm.max() * offered.norm.max())
+    query_points, points = (tree.points[:, :width].astype(exact) for tree in (queries, data))
     best = _Best(len(queries.ids), k)
     stack, n_products = [], 0
 
     def visit(left: np.ndarray, right: np.ndarray, is_new: np.ndarray) -> int:
         query, point = queries.centre[left], data.centre[right]
-        scores = _inner_products(asking, query, offered, point)
+        scores = _inner_products(query_points.take(query, 0), points.take(point, 0))
         if skip_own_id:
             is_new = is_new & (queries.ids[query] != data.ids[point])
         best.offer(query[is_new], data.ids[point[is_new]], scores[is_new])
@@ -115,12 +117,10 @@ def search(queries: CoverTree, data: CoverTree, k: int, skip_own_id: bool) -> Ma
 class _Side:
     """What the search needs of one tree beyond its own columns."""
 
-    def __init__(self, tree: CoverTree, width: int):
-        self.points = np.ascontiguousarray(tree.points[:, :width])
+    def __init__(self, tree: CoverTree):
         self.first_child = offsets_of(tree.n_children)[:-1] + 1
         self.norm = np.linalg.norm(tree.points.astype(float), axis=1)[tree.centre]
         self.reach = self.norm + tree.radius
-        self.largest_norm = self.norm.max()
 
 
 class _Best:
@@ -152,11 +152,18 @@ class _Best:
         return np.minimum.reduceat(self._kth, np.stack([firsts, firsts + sizes], 1).ravel())[::2]
 
 
-def _inner_products(left: _Side, rows: np.ndarray, right: _Side, others: np.ndarray) -> np.ndarray:
-    if left.largest_norm * right.largest_norm < HIGHEST / 2:
-        return np.einsum("ij,ij->i", left.points.take(rows, 0), right.points.take(others, 0))
-    products = (left.points[rows].astype(object) * right.points[others].astype(object)).sum(axis=1)
-    return products.clip(LOWEST, HIGHEST).astype(np.int64)
+def _exact_type(largest_sum: float) -> type:
+    """The fastest type in which integers add up without error, if no sum exceeds the given one."""
+    for kind, bits in (np.float32, 23), (np.float64, 52), (np.int64, 62):
+        if largest_sum < 2**bits:
+            return kind
+    return object
+
+
+def _inner_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    if left.dtype == object:
+        return (left * right).sum(axis=1).clip(LOWEST, HIGHEST).astype(np.int64)
+    return np.einsum("ij,ij->i", left, right).astype(np.int64)
 
 
 def _distances_from_first(coordinates: np.ndarray) -> np.ndarray:

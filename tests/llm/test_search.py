@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
@@ -63,6 +64,11 @@ def test_the_search_is_exact_among_ties_and_copies(points, every, k):
     searched(points, every, k)
 
 
+@pytest.mark.parametrize("bits", [10, 13, 24, 28, 30])
+def test_scores_are_exact_at_any_magnitude(bits):
+    searched(np.random.default_rng(bits).integers(-(2**bits), 2**bits, (200, 7)), 20, 3)
+
+
 def test_clustered_points_are_mostly_pruned():
     chance = np.random.default_rng(0)
     centres = chance.integers(-1000, 1000, (40, 16))
