@@ -1,7 +1,7 @@
 """The raw tables of each run: a resource's items, narrowed and completed by its own rules."""
 
 import logging
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from cashloom.ingest.responses import BALANCES
 from cashloom.operators.frames import lookup
 from cashloom.settings import RUN, ExtractionSettings
 from cashloom.sources.schemas import OTHER_FIELDS, RESOURCE_FIELDS, item_columns
+from cashloom.sources.tables import Tables
 from cashloom.star.contracts import backfill_contracts, contract_sales, warn_about_backfill
 from cashloom.star.installments import payment_candidates, recent_installments
 from cashloom.star.scope import PER_RUN
@@ -64,7 +65,7 @@ def with_inputs(tables: Iterable[str]) -> list[str]:
     return [table for table in RAW_TABLES if table in needed]
 
 
-def raw_table(table: str, extraction: Extraction, done: Mapping[str, DataFrame]) -> DataFrame:
+def raw_table(table: str, extraction: Extraction, done: Tables) -> DataFrame:
     """The rows of one raw table. ``done`` holds the raw tables that it is made from."""
     settings = extraction.settings
     if table == FOLLOWED_UP:
@@ -127,7 +128,7 @@ def payment_requests(extraction: Extraction, followed_up: DataFrame) -> DataFram
     return _with_outcome(candidates, extraction, "baixas", "id_parcela")
 
 
-def warn_about_gaps(table: str, extraction: Extraction, done: Mapping[str, DataFrame]) -> None:
+def warn_about_gaps(table: str, extraction: Extraction, done: Tables) -> None:
     """Log what a finished raw table lacks or had to make up for."""
     if table == "contratos":
         warn_about_backfill(done[table])

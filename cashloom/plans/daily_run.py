@@ -11,7 +11,7 @@ from cashloom.ingest import raw_layer
 from cashloom.ingest.audits import listing_verdicts
 from cashloom.ingest.extraction import Extraction
 from cashloom.operators.frames import stack
-from cashloom.plans.extract import INCOMPLETE_LISTINGS, finish_load, location, write_raw_tables
+from cashloom.plans.extract import INCOMPLETE_LISTINGS, RawWriter, finish_load, location
 from cashloom.plans.publish import publish_runs
 from cashloom.plans.star_build import write_star
 from cashloom.session import together
@@ -49,19 +49,20 @@ def run_daily(
     spark, started_at = responses.sparkSession, datetime.now(UTC)
     extraction = Extraction(responses, settings, skip_aborted=True)
     with closing(extraction), Store(spark, output).new_load(RUNS) as load:
-        raw, incomplete = together(
+        writer = RawWriter(load, extraction)
+        raw, star, incomplete = together(
             spark,
-            lambda: write_raw_tables(load, extraction, raw_layer.RAW_TABLES),
+            lambda: writer.write_all(raw_layer.RAW_TABLES),
+            lambda: write_star(
+                StarSchema(writer, PER_RUN),
+                STAR_TABLES,
+                lambda table, rows: load.write(location(table), rows),
+            ),
             lambda: load.write(
                 INCOMPLETE_LISTINGS,
                 listing_verdicts(extraction.pages, settings).where("verdict <> 'complete'"),
             ),
         )
-        star = write_star(
-            StarSchema(raw, PER_RUN),
-            STAR_TABLES,
-            lambda table, rows: load.write(location(table), rows),
-        )
         contents = finish_load(load, extraction, raw | star, check=raw)
         _write_summaries(load, extraction, contents, incomplete, started_at)
     if serving is not None:

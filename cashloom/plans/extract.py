@@ -7,6 +7,7 @@ without touching any other.
 
 import logging
 from collections.abc import Collection, Mapping
+from concurrent.futures import Future
 from dataclasses import dataclass
 from functools import partial
 
@@ -53,19 +54,29 @@ class Extracted:
     contents: DataFrame
 
 
-def write_raw_tables(
-    load: Load, extraction: Extraction, tables: Collection[str]
-) -> dict[str, DataFrame]:
-    """Write raw tables side by side, each after those that it is made from."""
-    done: dict[str, DataFrame] = {}
+class RawWriter:
+    """Writes each raw table when it is first asked for, and gives it as written.
 
-    def write(table: str) -> DataFrame:
-        return load.write(location(table), raw_layer.raw_table(table, extraction, done))
+    So work that runs side by side waits only for the tables that it is made from.
+    """
+
+    def __init__(self, load: Load, extraction: Extraction):
+        self._load, self._extraction = load, extraction
+        self._written: dict[str, Future[DataFrame]] = {}
+
+    def __getitem__(self, table: str) -> DataFrame:
+        own: Future[DataFrame] = Future()
+        if self._written.setdefault(table, own) is own:
+            try:
+                rows = raw_layer.raw_table(table, self._extraction, self)
+                own.set_result(self._load.write(location(table), rows))
+            except BaseException as problem:
+                own.set_exception(problem)
+        return self._written[table].result()
 
-    while waiting := [table for table in raw_layer.with_inputs(tables) if table not in done]:
-        ready = [table for table in waiting if done.keys() >= set(raw_layer.INPUTS.get(table, ()))]
-        done.update(concurrently(load.store.spark, write, ready))
-    return done
+    def write_all(self, tables: Collection[str]) -> dict[str, DataFrame]:
+        """Write raw tables side by side."""
+        return concurrently(self._load.store.spark, self.__getitem__, tables)
 
 
 def _expected_tables(extraction: Extraction, tables: Collection[str]) -> DataFrame:
@@ -156,7 +167,7 @@ def extract_tables(
     needed = raw_layer.with_inputs(COPIES.get(table, table) for table in tables)
     extraction = Extraction(responses, settings, only=needed)
     with Store(spark, output).new_load("raw_tables") as load:
-        done = write_raw_tables(load, extraction, needed)
+        done = RawWriter(load, extraction).write_all(needed)
         for table in COPIES.keys() & set(tables):
             done[table] = load.write(location(table), done[COPIES[table]])
         contents = finish_load(load, extraction, done, check=needed)

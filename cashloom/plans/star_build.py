@@ -47,14 +47,13 @@ def write_star(
 ) -> dict[str, DataFrame]:
     """Write star tables side by side, by company and date within each file; return them as written.
 
-    The realised flow is made from the written payments, so their large join runs only once.
+    The realised flow is made from the written payments, so they are joined and sorted only once.
     """
 
     def write_one(table: str) -> dict[str, DataFrame]:
         written = {table: write(table, in_stored_order(table, star[table]))}
         if table == PAYMENTS:
-            flow = in_stored_order(REALISED_FLOW, realised_flow(written[table]))
-            written[REALISED_FLOW] = write(REALISED_FLOW, flow)
+            written[REALISED_FLOW] = write(REALISED_FLOW, realised_flow(written[table]))
         return written
 
     independent = [table for table in tables if table != REALISED_FLOW]

@@ -32,7 +32,7 @@ class ScenarioReport:
 
     @cached_property
     def _eligible(self) -> DataFrame:
-        return materialize(renewals.eligible_contracts(self._books.contracts, self._exclusions))
+        return renewals.eligible_contracts(self._books.contracts, self._exclusions)
 
     @cached_property
     def _extras(self) -> DataFrame:
@@ -41,7 +41,7 @@ class ScenarioReport:
 
     def contract_list(self) -> DataFrame:
         """The contracts that qualify for renewal, marking those left out."""
-        return renewals.contract_list(self._eligible)
+        return renewals.contract_list(materialize(self._eligible))
 
     def gap_scan(self) -> DataFrame:
         """The month from which each renewal adds cash."""
@@ -74,14 +74,14 @@ class ScenarioReport:
         return {
             "scenario_report": self.summary(),
             "scenario_projections": projections.checked_projections(self._projections),
-            "forecast_month_base": projections.forecast_base(self._projections),
-            "renewal_contract_list": self.contract_list(),
+            "renewal_contract_list": renewals.contract_list(self._eligible),
             "scenario_daily_series": self.daily_series(),
             "scenario_monthly_series": self.monthly_series(),
             "scenario_four_month_projection": self.horizon_projection(),
         }
 
     def _find_extras_once(self) -> None:
+        self._eligible = materialize(self._eligible)
         self._extras = materialize(self._extras)
 
 
@@ -101,7 +101,8 @@ class EditedScenarioReport(ScenarioReport):
         self._exclusions = edited_exclusions(self._exclusions, edits)
 
     def tables(self) -> dict[str, DataFrame]:
-        """All tables, led by the summary with the closing ``saldo`` of each month."""
+        """All tables and the forecast base, led by the summary with each closing ``saldo``."""
         tables = super().tables()
+        tables["forecast_month_base"] = projections.forecast_base(self._projections)
         closing = tables["scenario_monthly_series"].select(*MONTH, "saldo")
         return {"edited_scenario": tables["scenario_report"].join(closing, list(MONTH)), **tables}

@@ -45,6 +45,9 @@ def build_session(master: str | None = None, conf: dict[str, str] | None = None)
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.session.timeZone": "UTC",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            # The tables of a job share many stages, more than the default cache of code holds.
+            "spark.sql.codegen.cache.maxEntries": "3000",
+            "spark.sql.ui.explainMode": "simple",
             **(conf or {}),
         }
     )

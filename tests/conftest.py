@@ -15,7 +15,6 @@ def spark():
         "spark.driver.memory": "6g",
         # The tests run many plans on few rows, which the quick compiler alone serves best.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.sql.codegen.cache.maxEntries": "3000",
     }
     session = build_session("local[*]", conf)
     session.sparkContext.setLogLevel("ERROR")
