@@ -20,7 +20,8 @@ def row_key(id_column: str, *content: str) -> Column:
 
     Results find their way back by it, also to rows whose id is null or repeated.
     """
-    return F.struct(F.col(id_column).alias("id"), F.xxhash64(*content).alias("content"))
+    # This is its type after a trip through Parquet. A cast within a join would cost a shuffle.
+    return F.struct(id_column, F.xxhash64(*content)).cast("struct<id: bigint, content: bigint>")
 
 
 def boxed(frame: DataFrame, key: Column) -> DataFrame:

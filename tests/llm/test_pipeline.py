@@ -1,12 +1,14 @@
 """The stages from raw documents to packed sequences."""
 
 import random
+import re
 from collections import Counter
 
 import numpy as np
 import pytest
 
 import corpus_pipeline
+from cashloom.llm.queries import read_table
 from cashloom.session import materialize
 from tests.llm.corpora import frame, odd_documents, prose, words_of
 
@@ -64,3 +66,10 @@ def test_each_stage_takes_odd_rows_and_extra_columns(spark, with_conf, name):
 def test_nothing_to_keep_gives_no_pieces(spark, tmp_path, rows):
     frame(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
+@pytest.mark.parametrize("name", ["quality_rules", "simhash_near_dedup", "source_mixing"])
+def test_a_stage_shuffles_the_texts_once(spark, sample, with_conf, capsys, name):
+    with_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    STAGES[name](spark, read_table(spark, sample, "documents"), sample).explain("formatted")
+    assert len(re.findall(r"\) Exchange\nInput .*(row|text)#", capsys.readouterr().out)) == 1
