@@ -87,3 +87,5 @@ def text_portions(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.
     for batch in batches:
         for rows in portions(pc.binary_length(batch["text"]).fill_null(0).to_numpy(), limit):
             yield batch[rows]
+    # A worker outlives its task, and would hold on to the memory that the portions took.
+    pa.default_memory_pool().release_unused()
