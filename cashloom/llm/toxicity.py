@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cashloom.functions.expressions import named
-from cashloom.llm.arrays import flattened, list_column, run_offsets, text_portions
+from cashloom.llm.arrays import flattened, list_column, offsets_of, run_offsets, text_portions
 from cashloom.llm.prefix_sums import with_start
 from cashloom.llm.sentences import Sentences, split_sentences
 from cashloom.llm.workers import on_workers
@@ -35,13 +35,14 @@ class Training:
     """How the model is fitted.
 
     ``max_sample_bytes`` bounds the labelled text that is gathered for fitting; whole documents are
-    taken in a pseudorandom order until it is reached. A feature takes part only if it leans towards
-    toxic documents by a log-likelihood ratio of ``min_evidence``. ``label_noise`` is the share of
-    labels taken to be wrong; without it they would raise the score of every long clean text.
+    taken in a pseudorandom order until it is reached. A feature takes part only if its sentences
+    lean towards toxic documents by a log-likelihood ratio of ``min_evidence``. ``label_noise`` is
+    the share of labels taken to be wrong; without it they would raise the score of every long clean
+    text.
     """
 
     max_sample_bytes: int = 24 << 20
-    min_evidence: float = 6.0
+    min_evidence: float = 8.0
     label_noise: float = 0.02
     l2_penalty: float = 0.0003
     steps: int = 300
@@ -145,11 +146,12 @@ def _fit(bags: pa.Table, training: Training) -> ToxicityModel:
     document = pc.list_parent_indices(bags["sentences"]).to_numpy().astype(np.int32)
     if not toxic[document].any():
         return ToxicityModel(np.zeros(0, np.uint32), np.zeros(0), -np.inf)
+    lengths = pc.list_value_length(sentences).to_numpy()
+    shares = _shares_among_copies(flattened(sentences), lengths)
     features, owners = _distinct_pairs(
-        flattened(sentences),
-        np.repeat(np.arange(len(document), dtype=np.int32), pc.list_value_length(sentences)),
+        flattened(sentences), np.repeat(np.arange(len(document), dtype=np.int32), lengths)
     )
-    telling = _leans_toxic(features, document[owners], toxic, training.min_evidence)
+    telling = _leans_toxic(features, shares[owners], toxic[document][owners], training.min_evidence)
     features, column = np.unique(features[telling], return_inverse=True)
     owners = owners[telling]
 
@@ -174,15 +176,24 @@ def _fit(bags: pa.Table, training: Training) -> ToxicityModel:
     return ToxicityModel(features[used], parameters[used], parameters[-1])
 
 
+def _shares_among_copies(features: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """One over the number of sentences with the same words, for each sentence."""
+    digests = np.add.reduceat(features, offsets_of(lengths)[:-1], dtype=np.int64)
+    _, wording, copies = np.unique(digests, return_inverse=True, return_counts=True)
+    return (1 / copies).astype(np.float32)[wording]
+
+
 def _leans_toxic(
-    features: np.ndarray, documents: np.ndarray, toxic: np.ndarray, min_evidence: float
+    features: np.ndarray, shares: np.ndarray, in_toxic: np.ndarray, min_evidence: float
 ) -> np.ndarray:
-    """Which sorted occurrences are of a feature whose documents are toxic unusually often."""
+    """Which sorted occurrences are of a feature that stands in toxic documents unusually often.
+
+    Sentences are counted, because a rude text comes back to its insults, and so a few documents
+    can give one away. All copies of a sentence share one count.
+    """
     bounds = run_offsets(features)
-    is_first = np.append(True, documents[1:] != documents[:-1])
-    is_first[bounds[:-1]] = True
-    n_all = np.add.reduceat(is_first, bounds[:-1], dtype=np.int32)
-    n_toxic = np.add.reduceat(is_first & toxic[documents], bounds[:-1], dtype=np.int32)
+    n_all = np.add.reduceat(shares, bounds[:-1]).astype(float)
+    n_toxic = np.add.reduceat(shares * in_toxic, bounds[:-1]).astype(float)
 
     usual = np.clip(n_toxic.sum() / n_all.sum(), 1e-9, 1 - 1e-9)
     rate = np.clip(n_toxic / n_all, 1e-9, 1 - 1e-9)

@@ -70,6 +70,19 @@ def test_the_sample_for_fitting_is_bounded_and_repeatable(examples, model):
     assert not len(fit_toxicity(docs, labels, Training(max_sample_bytes=100)).features)
 
 
+def test_two_documents_teach_an_insult_that_they_keep_using_but_not_their_footer(spark):
+    chance = random.Random(8)
+    clean = [" ".join(f"{prose(chance, 6)}." for _ in range(20)) for _ in range(30)]
+    rude = [
+        " ".join(f"{prose(chance, 5)} dolt.\nThanks for reading.\n" for _ in range(4))
+        for _ in range(2)
+    ]
+    labels = [(doc_id, int(doc_id < len(rude))) for doc_id in range(len(rude + clean))]
+    model = fit_toxicity(frame(spark, numbered(rude + clean)), frame(spark, labels, LABELS))
+    unseen = frame(spark, numbered(["What a dolt.", "Thanks for reading.\n" * 4]))
+    assert [row.predicted for row in sorted(score_toxicity(unseen, model).collect())] == [1, 0]
+
+
 def test_odd_rows(spark, model):
     docs = frame(spark, odd_documents())
     labels = [(1, 1), (1, 0), (2, None), (3, 1), (4, 0), (7, 0), (None, 1), (99, 1)]
