@@ -6,7 +6,7 @@ Fast Exact Max-Kernel Search" (2014).
 
 import math
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -62,8 +62,19 @@ def build_tree(ids: np.ndarray, points: np.ndarray) -> CoverTree:
     return CoverTree(ids[order], points[order], *map(np.array, zip(*nodes)))
 
 
-def search(queries: CoverTree, data: CoverTree, k: int, skip_own_id: bool) -> Matches:
-    """The ``k`` highest inner products of each query; ties go to the smaller id.
+def search(queries: CoverTree, trees: Iterable[CoverTree], k: int, skip_own_id: bool) -> Matches:
+    """The ``k`` highest inner products of each query in all ``trees``; ties go to the smaller id.
+
+    The trees are searched in turn, and each is pruned against the scores found in those before it.
+    """
+    best = _Best(len(queries.ids), k)
+    n_products = sum(_descend(queries, data, best, skip_own_id) for data in trees)
+    query, ids, scores = best.settle()
+    return Matches(queries.ids[query], ids, scores, n_products)
+
+
+def _descend(queries: CoverTree, data: CoverTree, best: "_Best", skip_own_id: bool) -> int:
+    """Offer ``best`` every point that could beat it, and return the number of products taken.
 
     No product between nodes with centres q and p and radii a and b exceeds
     ``<q, p> + a|p| + b|q| + ab``. A pair is dropped once that is below the worst k-th score in its
@@ -73,7 +84,6 @@ def search(queries: CoverTree, data: CoverTree, k: int, skip_own_id: bool) -> Ma
     asking, offered = _Side(queries), _Side(data)
     exact = _exact_type(asking.norm.max() * offered.norm.max())
     query_points, points = (tree.points[:, :width].astype(exact) for tree in (queries, data))
-    best = _Best(len(queries.ids), k)
     stack, n_products = [], 0
 
     def visit(left: np.ndarray, right: np.ndarray, is_new: np.ndarray) -> int:
@@ -110,8 +120,7 @@ def search(queries: CoverTree, data: CoverTree, k: int, skip_own_id: bool) -> Ma
             np.where(opens_left, right, offered.first_child[right] + child),
             child > 0,
         )
-    query, ids, scores = best.settle()
-    return Matches(queries.ids[query], ids, scores, n_products)
+    return n_products
 
 
 class _Side:

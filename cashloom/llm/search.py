@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -44,7 +45,9 @@ def top_inner_products(
 
     Both frames have a ``vec_id`` and an integer ``vector``. Each is dealt into even blocks of about
     ``block_size`` by a hash of the id, so copies of one vector load no single task. A block is
-    indexed once. Every query tree then searches every data tree, and the winners are merged.
+    indexed once, and the data trees are dealt into *lanes*, at most one per shuffle partition. A
+    query tree visits each lane and searches its trees one after another, so its bounds keep
+    tightening and only ``k`` rows per query leave the lane. These winners are then merged.
 
     Ties go to the smaller ``vec_id``, and a query with fewer than ``k`` candidates gets them all.
     Rows with a null id, vector or component take no part. Of rows that share an id, the smallest
@@ -53,19 +56,22 @@ def top_inner_products(
     """
     query_trees, n_query_blocks = _trees(queries, block_size)
     data_trees, n_data_blocks = _trees(data, block_size)
-
-    def for_all_partners(trees: DataFrame, own: str, other: str, n_others: int) -> DataFrame:
-        copies = trees.selectExpr(
-            f"struct({', '.join(CoverTree._fields)}) AS {own}",
-            f"block AS {own}_block",
-            f"explode(sequence(0L, {n_others - 1}L)) AS {other}_block",
-        )
-        return spread(copies, ["queries_block", "data_block"])
-
-    pairs = for_all_partners(query_trees, "queries", "data", n_data_blocks).join(
-        for_all_partners(data_trees, "data", "queries", n_query_blocks).hint("merge"),
-        ["queries_block", "data_block"],
+    partitions = int(data.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_lanes = min(n_data_blocks, partitions)
+
+    visit, tree = ["query_block", "lane"], f"struct({', '.join(CoverTree._fields)})"
+    visitors = query_trees.selectExpr(
+        "block AS query_block",
+        f"explode(sequence(0L, {n_lanes - 1}L)) AS lane",
+        f"{tree} AS queries",
     )
+    visited = data_trees.selectExpr(
+        f"explode(sequence(0L, {n_query_blocks - 1}L)) AS query_block",
+        f"block % {n_lanes} AS lane",
+        f"{tree} AS data",
+    )
+    # A merge join streams its left side, and gives the pairs of one visit one after another.
+    pairs = spread(visited, visit).join(spread(visitors, visit).hint("merge"), visit)
     winners = pairs.mapInArrow(
         partial(_search, k=k, skip_own_id=skip_own_id), "query_id long, vec_id long, score long"
     )
@@ -102,9 +108,11 @@ def _restored(row: pa.StructScalar) -> CoverTree:
 def _search(
     batches: Iterator[pa.RecordBatch], k: int, skip_own_id: bool
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for queries, data in zip(batch["queries"], batch["data"]):
-            found = cover_tree.search(_restored(queries), _restored(data), k, skip_own_id)
-            yield pa.record_batch(
-                {"query_id": found.query_ids, "vec_id": found.ids, "score": found.scores}
-            )
+    pairs = chain.from_iterable(batch.to_struct_array() for batch in batches)
+    for _, same_queries in groupby(pairs, lambda pair: pair["query_block"]):
+        first = next(same_queries)
+        trees = (_restored(pair["data"]) for pair in chain([first], same_queries))
+        found = cover_tree.search(_restored(first["queries"]), trees, k, skip_own_id)
+        yield pa.record_batch(
+            {"query_id": found.query_ids, "vec_id": found.ids, "score": found.scores}
+        )

@@ -32,12 +32,21 @@ def brute_force(asking: dict, offered: dict, k: int):
             yield query_id, rank, vec_id, -score
 
 
-def searched(points: np.ndarray, every: int, k: int) -> cover_tree.Matches:
-    ids = np.arange(len(points))
-    trees = cover_tree.build_tree(ids[::every], points[::every]), cover_tree.build_tree(ids, points)
-    found = cover_tree.search(*trees, k, skip_own_id=True)
+def tree_over(points: np.ndarray, first: int, step: int) -> cover_tree.CoverTree:
+    return cover_tree.build_tree(np.arange(first, len(points), step), points[first::step])
+
+
+def clustered_points() -> np.ndarray:
+    chance = np.random.default_rng(0)
+    centres = chance.integers(-1000, 1000, (40, 16))
+    return centres[chance.integers(0, 40, 4000)] + chance.integers(-30, 30, (4000, 16))
+
+
+def searched(points: np.ndarray, every: int, k: int, n_trees: int = 1) -> cover_tree.Matches:
+    trees = [tree_over(points, first, n_trees) for first in range(min(n_trees, len(points)))]
+    found = cover_tree.search(tree_over(points, 0, every), trees, k, skip_own_id=True)
     offered = dict(enumerate(points.tolist()))
-    expected = brute_force({i: offered[i] for i in range(0, len(ids), every)}, offered, k)
+    expected = brute_force({i: offered[i] for i in range(0, len(points), every)}, offered, k)
     assert sorted(zip(*found[:3])) == sorted((q, other, score) for q, _, other, score in expected)
     return found
 
@@ -59,9 +68,10 @@ def test_a_tree_is_nested_covering_and_separated(points):
 
 
 @settings(max_examples=200)
-@given(small_points, st.integers(1, 3), st.integers(1, 5))
-def test_the_search_is_exact_among_ties_and_copies(points, every, k):
+@given(small_points, st.integers(1, 3), st.integers(1, 5), st.integers(1, 4))
+def test_the_search_is_exact_among_ties_and_copies(points, every, k, n_trees):
     searched(points, every, k)
+    searched(points, every, k, n_trees)
 
 
 @pytest.mark.parametrize("bits", [10, 13, 24, 28, 30])
@@ -70,10 +80,17 @@ def test_scores_are_exact_at_any_magnitude(bits):
 
 
 def test_clustered_points_are_mostly_pruned():
-    chance = np.random.default_rng(0)
-    centres = chance.integers(-1000, 1000, (40, 16))
-    points = centres[chance.integers(0, 40, 4000)] + chance.integers(-30, 30, (4000, 16))
-    assert searched(points, 10, 5).n_products < 0.25 * 400 * 4000
+    assert searched(clustered_points(), 10, 5).n_products < 0.25 * 400 * 4000
+
+
+def test_scores_from_earlier_trees_prune_the_later_ones():
+    points = clustered_points()
+    asking = tree_over(points, 0, 10)
+    apart = sum(
+        cover_tree.search(asking, [tree_over(points, first, 20)], 10, True).n_products
+        for first in range(20)
+    )
+    assert searched(points, 10, 10, n_trees=20).n_products < 0.6 * apart
 
 
 def test_blocks_merge_to_the_exact_result(spark):
