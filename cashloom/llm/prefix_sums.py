@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cashloom.operators.frames import lookup
@@ -15,23 +15,33 @@ def with_start(rows: DataFrame, keys: Sequence[str], size: str, order: Sequence[
 
     The first column of ``order`` must be a 64-bit hash, and no key may be null. The leading bits
     of the hash cut every group into even slices. Each slice sums its own rows and adds the totals
-    of the slices before it, so no task sees a whole group, and the result does not depend on the
-    number of slices.
+    of the slices before it. Those totals are summed in the same way, in bands of slices, so the
+    most that one task sees of a whole group is one row per band: about the square root of the
+    number of slices. The result does not depend on that number.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bits = (partitions * SLICES_PER_PARTITION - 1).bit_length()
-    sliced = rows.withColumn("_slice", F.shiftright(order[0], 64 - bits))
+    sliced = rows.withColumns(
+        {
+            "_band": F.shiftright(order[0], 64 - bits // 2),
+            "_slice": F.shiftright(order[0], 64 - bits),
+        }
+    )
+    band = [*keys, "_band"]
+    slices = sliced.groupBy(*band, "_slice").agg(F.sum(F.expr(size)).alias("_total"))
+    bands = slices.groupBy(*band).agg(F.sum("_total").alias("_total"))
 
-    across = Window.partitionBy(*keys).orderBy("_slice")
-    bases = (
-        sliced.groupBy(*keys, "_slice")
-        .agg(F.sum(F.expr(size)).alias("_total"))
-        .select(*keys, "_slice", (F.sum("_total").over(across) - F.col("_total")).alias("_base"))
+    band_bases = bands.select(*band, _sum_before("_total", keys, ["_band"]).alias("_base"))
+    slice_bases = lookup(slices, band_bases, band, "inner").select(
+        *band, "_slice", (F.col("_base") + _sum_before("_total", band, ["_slice"])).alias("_base")
     )
-    within = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    so_far = F.sum(F.expr(size)).over(within.rowsBetween(Window.unboundedPreceding, 0))
     return (
-        lookup(sliced, bases, [*keys, "_slice"], "inner")
-        .withColumn("start", F.col("_base") + so_far - F.expr(size))
-        .drop("_slice", "_base")
+        lookup(sliced, slice_bases, [*band, "_slice"], "inner")
+        .withColumn("start", F.col("_base") + _sum_before(size, [*band, "_slice"], order))
+        .drop("_band", "_slice", "_base")
     )
+
+
+def _sum_before(size: str, keys: Sequence[str], order: Sequence[str]) -> Column:
+    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return F.sum(F.expr(size)).over(so_far) - F.expr(size)
