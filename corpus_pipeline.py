@@ -15,6 +15,7 @@ from cashloom.llm.documents import unboxed
 from cashloom.llm.queries import read_table, weights_in_turn
 from cashloom.llm.tokenizer import Vocabulary
 from cashloom.session import build_session, materialize, release
+from cashloom.sources.store import Store
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -79,6 +80,30 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def run_resumably(spark: SparkSession, sf_dir: str, work: str) -> dict[str, DataFrame]:
+    """As ``run``, but keep each stage's table in the folder ``work``, and return them all by name.
+
+    A job that was stopped goes on after its last finished stage when it is started again. A folder
+    whose stages came from other input files, or from earlier versions of them, is refused.
+    """
+    docs, tables = read_table(spark, sf_dir, "documents"), {}
+    store, content = Store(spark, work), f"stages_of_{_files_digest(docs)}"
+    n_finished = store.next_number(content)
+    for number, (name, stage) in enumerate(STAGES):
+        if number >= n_finished:
+            with store.new_load(content) as load:
+                load.write(name, stage(spark, docs, sf_dir))
+        docs = tables[name] = store.read(name)
+    return tables
+
+
+def _files_digest(table: DataFrame) -> str:
+    """A hash of the name, size and time of all files that hold a row of the table."""
+    version = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
+    versions = table.selectExpr(f"{version} AS version").distinct()
+    return versions.selectExpr("hex(coalesce(bit_xor(version), 0))").first()[0]
+
+
 def _recounted(docs: DataFrame) -> DataFrame:
     if "n_chars" not in docs.columns:
         return docs
@@ -90,8 +115,14 @@ def main() -> None:
     parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
     parser.add_argument("--input", required=True, help="folder that holds documents.parquet")
     parser.add_argument("--output", required=True, help="new folder for the packed pieces")
+    parser.add_argument("--work", help="folder that keeps each stage, so that a run can resume")
     arguments = parser.parse_args()
-    run(build_session(), arguments.input).write.parquet(arguments.output)
+    spark = build_session()
+    if arguments.work:
+        *_, pieces = run_resumably(spark, arguments.input, arguments.work).values()
+    else:
+        pieces = run(spark, arguments.input)
+    pieces.write.parquet(arguments.output)
 
 
 if __name__ == "__main__":

@@ -6,10 +6,12 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 import corpus_pipeline
 from cashloom.llm.queries import read_table
 from cashloom.session import materialize
+from cashloom.sources.store import FolderInUseError
 from tests.llm.corpora import frame, odd_documents, prose, words_of
 
 STAGES = dict(corpus_pipeline.STAGES)
@@ -68,6 +70,35 @@ def test_nothing_to_keep_gives_no_pieces(spark, tmp_path, rows):
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
 
 
+def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    started = []
+
+    def stage(name: str, doc_id: str):
+        def apply(_spark, docs, _folder):
+            started.append(name)
+            return docs.selectExpr(f"{doc_id} AS doc_id")
+
+        return name, apply
+
+    def run(second: str) -> dict[str, list[int]]:
+        stages = [stage("shift", "doc_id + 1"), stage("scale", second), stage("flip", "-doc_id")]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        tables = corpus_pipeline.run_resumably(spark, str(tmp_path), str(tmp_path / "work"))
+        return {name: sorted(row.doc_id for row in rows.collect()) for name, rows in tables.items()}
+
+    more_documents = spark.range(2).toDF("doc_id").write.mode("append")
+    more_documents.parquet(str(tmp_path / "documents.parquet"))
+    with pytest.raises(SparkRuntimeException, match="stopped"):
+        run("if(doc_id = 2, raise_error('stopped'), doc_id * 10)")
+    for _ in range(2):
+        assert run("doc_id * 10") == {"shift": [1, 2], "scale": [10, 20], "flip": [-20, -10]}
+    assert started == ["shift", "scale", "scale", "flip"]
+
+    more_documents.parquet(str(tmp_path / "documents.parquet"))
+    with pytest.raises(FolderInUseError):
+        run("doc_id * 10")
+
+
 @pytest.mark.parametrize("name", ["quality_rules", "simhash_near_dedup", "source_mixing"])
 def test_a_stage_shuffles_the_texts_once(spark, sample, with_conf, capsys, name):
     with_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
