@@ -1,6 +1,7 @@
 """URL rules, host segmentation and the naive Bayes model. All sites here are made up."""
 
 import math
+import random
 from collections import Counter
 
 from hypothesis import given
@@ -85,6 +86,30 @@ def test_run_together_hosts_are_blocked_also_without_a_listed_word(spark):
     assert judged[-1].host_words == ["lucky", "jackpot", "bonus", "test"]
 
 
+def test_labels_of_held_out_hosts_are_predicted_from_their_segmented_words(spark):
+    chance, neutral = random.Random(4), ["best", "daily", "online", "world", "club", "star"]
+    telling = {
+        True: ["lucky", "bonus", "jackpot", "slots", "wager", "tablets", "loans", "prize"],
+        False: ["garden", "library", "weather", "museum", "school", "recipes", "hiking", "maps"],
+    }
+    hosts = {
+        "".join(chance.sample([*chance.sample(words, 2), chance.choice(neutral)], 3)): blocked
+        for blocked, words in chance.choices(list(telling.items()), [1, 3], k=400)
+    }
+    rows = [
+        (page_id, f"{name}.test", f"/{chance.choice(neutral)}", blocked)
+        for page_id, (name, blocked) in enumerate(hosts.items())
+    ]
+    sites = frame(spark, rows, "page_id long, host string, path string, blocked boolean")
+    vocabulary = [(word, 10) for word in [*neutral, *telling[True], *telling[False], "test"]]
+    tokenized = urls.tokenize_urls(sites, frame(spark, vocabulary, "word string, count long"))
+    known = sites.where("page_id % 4 > 0").select("host", "blocked")
+    model = urls.fit_url_model(tokenized.join(known, "host", "left"))
+    judged = urls.judge_urls(sites.where("page_id % 4 = 0"), tokenized, model, {}).collect()
+    right = sum((row.verdict == "block") == rows[row.page_id][3] for row in judged)
+    assert len(judged) > 80 and right >= 0.98 * len(judged)
+
+
 def test_odd_urls_and_the_longest_rule(spark):
     cases = {
         "HTTP://WWW.Example.ORG/es/a?x#y": ("www.example.org", "/es/a", "example.org/es/", "block"),
