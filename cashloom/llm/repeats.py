@@ -37,6 +37,9 @@ from cashloom.operators.frames import spread
 
 MIN_LENGTH = 50
 CHUNK_BYTES = 4 << 20
+# Each chunk sends a row to each bucket, and few long rows compress better than many short ones.
+# A bucket needs far less memory for each byte than a chunk, so it takes the share of several.
+CHUNKS_PER_BUCKET = 4
 # An anchor is hot if it occurs more than once for so many bytes of one chunk.
 CHUNK_BYTES_PER_OCCURRENCE = 512
 SUFFIXES_AT_ONCE = 1 << 16
@@ -76,8 +79,10 @@ def remove_repeats(
     if min_length < arrays.WORD_BYTES:
         raise ValueError(f"min_length must be at least {arrays.WORD_BYTES}")
     total = docs.select(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_chunks = max(-(-total // chunk_bytes), docs.sparkSession.sparkContext.defaultParallelism)
-    job = _Job(min_length, n_chunks, hot_count=chunk_bytes // CHUNK_BYTES_PER_OCCURRENCE)
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    n_chunks = max(-(-total // chunk_bytes), cores)
+    n_buckets = max(n_chunks // CHUNKS_PER_BUCKET, cores)
+    job = _Job(min_length, n_buckets, hot_count=chunk_bytes // CHUNK_BYTES_PER_OCCURRENCE)
 
     dealt = on_workers(docs).select(
         F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_chunks)).cast("int").alias("chunk"),
@@ -240,7 +245,7 @@ class _Job:
         sent = windows[leads]
         return (
             Passages(sent, np.ones_like(sent), hash_at(chunk.data, sent, self.length)),
-            _table(PASSAGES, fates, chunk=chunk.number, bucket=chunk.number),
+            _table(PASSAGES, fates, chunk=chunk.number, bucket=chunk.number % self.n_buckets),
         )
 
     def _packed(self, chunk: _Chunk, passages: Passages) -> pa.Table:
