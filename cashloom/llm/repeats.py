@@ -101,10 +101,15 @@ def remove_repeats(
     def by(key: str, step, rows: DataFrame, schema: pa.Schema) -> DataFrame:
         return rows.groupBy(key).applyInArrow(lambda group: step(group), from_arrow_schema(schema))
 
+    def by_bucket(step, rows: DataFrame, schema: pa.Schema) -> DataFrame:
+        # Buckets are few and large. Dealt by a hash, some tasks would get several and others none.
+        partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return by("bucket", step, rows.repartitionById(partitions, "bucket"), schema)
+
     counts = by("chunk", job.count_anchors, chunks, ANCHOR_COUNTS)
-    shared = by("bucket", job.find_shared_anchors, counts, SHARED_ANCHORS)
+    shared = by_bucket(job.find_shared_anchors, counts, SHARED_ANCHORS)
     passages = by_chunk(job.send_passages, shared, from_arrow_schema(PASSAGES))
-    losers = by("bucket", job.find_losers, passages, LOSERS)
+    losers = by_bucket(job.find_losers, passages, LOSERS)
     added = StructType.fromDDL(RESULT)
     result = by_chunk(job.cut_out, losers, StructType([dealt.schema["row"], *added]))
     return unboxed(result, **{name: F.col(name) for name in added.names})
