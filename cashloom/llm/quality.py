@@ -17,11 +17,16 @@ from cashloom.session import materialize
 SYMBOL = r"[#*$%&|<>]"
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
+# A sketch holds the smallest hashes of a text's word pairs. Near copies share most of theirs.
+SKETCH_SIZE = 64
+NEAR_COPY_PERCENT = 80
+
 
 @dataclass(frozen=True)
 class QualityLimits:
     """A line goes if more than ``max_line_documents`` of its host's documents hold it, and also
-    more than ``max_line_percent`` of them. The other percentages are of a document's words."""
+    more than ``max_line_percent`` of them. If more than ``line_documents_ceiling`` do, it goes
+    whatever the size of the host. The other percentages are of a document's words."""
 
     min_words: int = 20
     repeat_window: int = 8
@@ -29,6 +34,7 @@ class QualityLimits:
     max_line_documents: int = 3
     max_line_percent: float = 1
     max_removed_percent: float = 70
+    line_documents_ceiling: int = 9
 
 
 def judge_documents(
@@ -45,8 +51,9 @@ def judge_documents(
 
     Lines are compared in lower case, with white space collapsed and all numbers alike. Documents
     with the same text count once, so a much-copied page is left to deduplication and is not taken
-    for a template. A null text has no words and fails. Null hosts form one host. Repeated rows get
-    equal results, other columns are ignored, and no rows give no rows.
+    for a template. Lines that only a group of near copies makes frequent stay in one of its texts.
+    A null text has no words and fails. Null hosts form one host. Repeated rows get equal results,
+    other columns are ignored, and no rows give no rows.
     """
     return _verdicts(docs, host, limits).drop("key")
 
@@ -65,27 +72,31 @@ def clean_documents(
 
 
 def _verdicts(docs: DataFrame, host: str, limits: QualityLimits) -> DataFrame:
-    profiles = materialize(_profiles(docs, host, limits.repeat_window))
+    too_repetitive = f"100 * n_repeat_words > {limits.max_repeat_percent} * n_words"
+    profiles = materialize(_profiles(docs, host, limits.repeat_window)).withColumns(
+        columns(base_failed=f"n_words < {limits.min_words} OR {too_repetitive}")
+    )
     lines = (
         profiles.selectExpr("key", "host", "posexplode(lines) AS (number, line)")
         .selectExpr("key", "host", "number", "line.*")
         .where("n_words > 0")
     )
-    removals = (
+    frequent = materialize(
         lookup(lines, _frequent_lines(profiles, lines, limits), ["host", "hash"], "left_semi")
+    ).withColumn("content", F.col("key.content"))
+    removals = (
+        lookup(frequent, _spared_lines(profiles, frequent, limits), ["content", "hash"], "anti")
         .groupBy("key")
         .agg(*named(removed="sort_array(collect_set(struct(number, n_words)))"))
     )
-    too_repetitive = f"100 * n_repeat_words > {limits.max_repeat_percent} * n_words"
     depleted = (
         f"n_words - n_removed_words < {limits.min_words}"
         f" OR 100 * n_removed_words > {limits.max_removed_percent} * n_words"
     )
     return (
-        lookup(profiles.select("key", *MEASURES), removals, ["key"])
+        lookup(profiles.select("key", *MEASURES, "base_failed"), removals, ["key"])
         .withColumns(
             columns(
-                base_failed=f"n_words < {limits.min_words} OR {too_repetitive}",
                 removed_lines="coalesce(removed.number, array())",
                 n_removed_words="coalesce(aggregate(removed.n_words, 0L, (sum, n) -> sum + n), 0)",
             )
@@ -108,17 +119,58 @@ def _frequent_lines(profiles: DataFrame, lines: DataFrame, limits: QualityLimits
     A distinct count is shuffled by the counted value too, so a common line is no hot key.
     """
     hosts = profiles.groupBy("host").agg(*named(in_host="count(DISTINCT key.content)"))
+    above_ceiling = f"with_line > {limits.line_documents_ceiling}"
     repeated = (
         lines.groupBy("host", "hash")
         .agg(*named(with_line="count(DISTINCT key.content)"))
-        .where(f"with_line > {limits.max_line_documents}")
+        .where(f"{above_ceiling} OR with_line > {limits.max_line_documents}")
     )
     frequent = lookup(repeated, hosts, ["host"], "inner").where(
-        f"100 * with_line > {limits.max_line_percent} * in_host"
+        f"{above_ceiling} OR 100 * with_line > {limits.max_line_percent} * in_host"
     )
     return frequent.select("host", "hash")
 
 
+def _spared_lines(profiles: DataFrame, frequent: DataFrame, limits: QualityLimits) -> DataFrame:
+    """The ``hash`` of each line that only near copies make frequent, and the ``content`` of the
+    one text that keeps it.
+
+    The keeper is the text with the largest share of frequent lines, and so the same for all its
+    lines. A text is a near copy if it has little besides frequent lines, or if its sketch is close
+    to the keeper's, as happens where one word of a long line differs. The copies must be most of
+    the line's texts, and counted as one they must bring it within ``max_line_documents``.
+    """
+    by_text = frequent.groupBy("key").agg(
+        *named(lines="collect_set(struct(number, n_words))", hashes="collect_set(hash)")
+    )
+    texts = profiles.where("NOT base_failed").select("key", "host", "n_words", "sketch")
+    holders = (
+        lookup(texts, by_text, ["key"], "inner")
+        .withColumn("shared", F.expr("aggregate(lines.n_words, 0L, (sum, n) -> sum + n)"))
+        .selectExpr("key", "host", "n_words", "sketch", "shared", "explode(hashes) AS hash")
+    )
+    hollow = f"100 * shared > {limits.max_removed_percent} * n_words"
+    # Among texts with little else the fullest comes first, so that no excerpt is preferred.
+    rank = f"-if({hollow}, shared, shared / n_words)"
+    keepers = holders.groupBy("host", "hash").agg(
+        *named(keeper=f"min(struct({rank} AS rank, key, sketch))")
+    )
+    alike = f"""100 * size(array_intersect(sketch, keeper.sketch))
+        >= {NEAR_COPY_PERCENT} * greatest(size(sketch), size(keeper.sketch))"""
+    return (
+        lookup(holders, keepers, ["host", "hash"], "inner")
+        .select(
+            "hash",
+            *named(content="keeper.key.content", text="key.content", copy=f"{hollow} OR {alike}"),
+        )
+        .distinct()
+        .groupBy("content", "hash")
+        .agg(*named(copies="count_if(copy)", others="count_if(NOT copy)"))
+        .where(f"copies > greatest(others, 1) AND others + 1 <= {limits.max_line_documents}")
+        .select("content", "hash")
+    )
+
+
 def _profiles(docs: DataFrame, host: str, window: int) -> DataFrame:
     """All that the rules need of each text, from a single pass over it."""
     texts = docs.select(
@@ -158,6 +210,7 @@ def _profiles(docs: DataFrame, host: str, window: int) -> DataFrame:
     )
     newly_covered = f"transform(starts, (start, i) -> least(start - get(starts, i - 1), {window}))"
     normalised = "regexp_replace(lower(concat_ws(' ', line)), '[0-9]+', '0')"
+    pairs = "transform(hashes, (word, i) -> hash(word, get(hashes, i + 1)))"
     return texts.select(
         "key",
         "host",
@@ -167,6 +220,7 @@ def _profiles(docs: DataFrame, host: str, window: int) -> DataFrame:
             n_symbols=f"bigint(regexp_count(text, {literal(SYMBOL)}))",
             n_dup_lines="bigint(size(worded) - size(array_distinct(worded)))",
             n_repeat_words=f"aggregate({newly_covered}, 0L, (sum, n) -> sum + n)",
+            sketch=f"array_distinct(slice(sort_array({pairs}), 1, {SKETCH_SIZE}))",
             lines=f"""transform(by_line, line ->
                 struct(xxhash64({normalised}) AS hash, size(line) AS n_words))""",
         ),

@@ -69,6 +69,40 @@ def test_a_line_must_also_be_frequent_for_the_size_of_its_host(spark, site):
     assert quality.judge_documents(frame(spark, site), limits=lenient).where("NOT kept").isEmpty()
 
 
+def test_a_large_host_loses_a_rare_footer_and_keeps_one_of_its_near_copies(spark):
+    chance = random.Random(6)
+    footer, quote = prose(chance, 8), prose(chance, 8)
+    rare, common = ("\n".join(prose(chance, 20) for _ in range(4)) for _ in range(2))
+    pages = [prose(chance, 25) for _ in range(5000)]
+    texts = [
+        *(f"{rare}\n{prose(chance, 3)}\n{footer}" for _ in range(30)),
+        *(f"{common}\n{prose(chance, 3)}" for _ in range(300)),
+        *(f"{page}\n{footer}" for page in pages[:5]),
+        *(f"{MENU}\n{page}" for page in pages[5:15]),
+        *(f"{page}\n{quote}" for page in pages[15:24]),
+        *pages[24:],
+    ]
+    cleaned = quality.clean_documents(frame(spark, numbered(texts)))
+    expected = [texts[0].removesuffix(f"\n{footer}"), texts[30], *pages[:15], *texts[345:]]
+    assert_same_rows(cleaned.select("text"), [(text,) for text in expected])
+
+
+@pytest.mark.parametrize(
+    ("lengths", "n_groups"), [([10] * 10, 1), ([50] * 3, 1), ([60, 20, 20, 20], 1), ([15, 15], 2)]
+)
+def test_one_near_copy_stays_whole_wherever_the_edits_fall(spark, lengths, n_groups):
+    """Copies of two lines, with one of them edited, form two groups that share no line."""
+    chance = random.Random(9)
+    lines, texts = [prose(chance, length) for length in lengths], []
+    for copy in range(40):
+        edited = lines.copy()
+        edited[copy % len(lines)] += f" {prose(chance, 1)}"
+        texts.append("\n".join(edited))
+    quoting = f"{prose(chance, 200)}\n{lines[0]}"
+    cleaned = quality.clean_documents(frame(spark, numbered([quoting, *texts])))
+    assert len({row.text for row in cleaned.collect()} & set(texts)) == n_groups
+
+
 def test_odd_rows_are_as_defined(spark):
     docs = frame(spark, odd_documents())
     with duckdb.connect() as connection:
