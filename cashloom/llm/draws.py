@@ -4,7 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from cashloom.llm.arrays import scramble
+from cashloom.llm.arrays import ranges, scramble
 
 SHARDS_PER_GROUP = 64
 FEISTEL_ROUNDS = 6
@@ -15,16 +15,45 @@ def count_groups(n_draws: int, shard_size: int) -> int:
     return -(-n_draws // (shard_size * SHARDS_PER_GROUP))
 
 
+def groups_drawing(
+    quotas: np.ndarray, starts: np.ndarray, n_draws: int, shard_size: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The index of the source and the group, for each group that draws from one of the sources."""
+    n_full = count_groups(n_draws, shard_size) - 1
+    first = _in_full_groups(starts, n_draws, shard_size)
+    dealt = _in_full_groups(starts + quotas, n_draws, shard_size) - first
+    reached, in_last = np.minimum(dealt, n_full), np.flatnonzero(dealt < quotas)
+    return (
+        np.append(np.repeat(np.arange(len(quotas)), reached), in_last),
+        np.append(ranges(first, reached) % max(n_full, 1), np.full(len(in_last), n_full)),
+    )
+
+
 def shard_counts(
-    quotas: np.ndarray, shard_size: int, group: int, seed: int
+    quotas: np.ndarray,
+    shard_size: int,
+    group: int,
+    seed: int,
+    starts: np.ndarray | None = None,
+    n_draws: int | None = None,
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each shard of a group: its number, the draws of each source before it, and those in it.
 
     A shard's counts are multinomial over what the group has left of each source's quota, and
     draws beyond that are drawn again. So shards vary by chance, but together they meet the quotas
     exactly. All but the last shard of the mix hold ``shard_size`` draws.
+
+    Sources that the group does not draw from may be left out. Then ``starts`` says where each
+    quota begins when all ``n_draws`` of the mix are laid end to end.
     """
-    before, left = _share_of_group(quotas, shard_size, group)
+    if starts is None:
+        starts, n_draws = quotas.cumsum() - quotas, int(quotas.sum())
+    before, after = (
+        _before_group(starts + quotas, n_draws, shard_size, bound)
+        - _before_group(starts, n_draws, shard_size, bound)
+        for bound in (group, group + 1)
+    )
+    left = after - before
     chance = np.random.default_rng([seed, group])
     shard = group * SHARDS_PER_GROUP
     while size := min(shard_size, left.sum()):
@@ -56,20 +85,20 @@ def permute(indices: np.ndarray, sizes: np.ndarray, keys: np.ndarray) -> np.ndar
     return values.astype(np.int64)
 
 
-def _share_of_group(
-    quotas: np.ndarray, shard_size: int, group: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The draws of each source before a group and in it, by halving the quotas in proportion."""
-    before, share = np.zeros_like(quotas), quotas
-    first, end = 0, count_groups(int(quotas.sum()), shard_size)
-    while end - first > 1:
-        middle = (first + end) // 2
-        slots = (middle - first) * SHARDS_PER_GROUP * shard_size
-        # The products can exceed 64 bits.
-        running = share.cumsum().astype(object) * slots // int(share.sum())
-        front = np.diff(running.astype(np.int64), prepend=0)
-        if group < middle:
-            share, end = front, middle
-        else:
-            before, share, first = before + front, share - front, middle
-    return before, share
+def _before_group(ends: np.ndarray, n_draws: int, shard_size: int, group: int) -> np.ndarray:
+    """How many of the draws up to each end fall to the groups before this one.
+
+    The last group takes its share at even steps, and the rest are dealt to the others in turn.
+    """
+    n_full = count_groups(n_draws, shard_size) - 1
+    if group > n_full:
+        return ends
+    turns, rest = np.divmod(_in_full_groups(ends, n_draws, shard_size), max(n_full, 1))
+    return turns * group + np.minimum(rest, group)
+
+
+def _in_full_groups(ends: np.ndarray, n_draws: int, shard_size: int) -> np.ndarray:
+    """How many of the draws up to each end the last group leaves to the others."""
+    in_last = (n_draws - 1) % (shard_size * SHARDS_PER_GROUP) + 1
+    # The products can exceed 64 bits.
+    return ends - (ends.astype(object) * in_last // n_draws).astype(np.int64)

@@ -14,7 +14,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cashloom.functions.expressions import literal, named
@@ -29,8 +29,7 @@ from cashloom.session import materialize
 
 Source = str | None
 Weights = Mapping[Source, float]
-
-MAX_SOURCES = 100_000
+WeightRule = Callable[[Column, Column], Column]
 
 
 @dataclass(frozen=True)
@@ -106,18 +105,19 @@ class Mix:
 
 def mix_sources(
     docs: DataFrame,
-    weights: Weights | Callable[[list[Source]], Weights],
+    weights: Weights | WeightRule,
     settings: MixSettings = MixSettings(),
 ) -> Mix:
     """Mix documents by their ``source``, so that each source comes within half a block of its
     target (see ``source_targets``). The same input and seed give the same mix, however partitioned.
 
-    ``weights`` are given by source, or by a function of all sources in code point order, null
-    last. A null source is a source like any other, and one without a weight is left out. Texts
-    without words are never taken, and long ones span many blocks. Repeated rows are documents of
-    their own. More than ``MAX_SOURCES`` sources are refused. No documents give an empty mix.
+    ``weights`` are given by source, or by a function of two columns: the source, and its place
+    from 0 among all sources in code point order, null last. A null source is a source like any
+    other, and one without a weight is left out. Texts without words are never taken, and long ones
+    span many blocks. Repeated rows are documents of their own. Sources stay in a table, so there
+    may be any number of them. No documents give an empty mix.
     """
-    spark, length = docs.sparkSession, settings.block_length
+    length = settings.block_length
     measured = materialize(
         docs.select(
             "doc_id",
@@ -127,18 +127,14 @@ def mix_sources(
             F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
         )
     )
-    sizes = _source_sizes(measured)
-    chosen = weights(list(sizes)) if callable(weights) else weights
-    targets = source_targets(sizes, chosen, settings.share, settings.max_epochs)
-    sources = pa.table(
-        {
-            "name": pa.array(sizes, pa.string()),
-            "source_number": pa.array(range(len(sizes)), pa.int64()),
-            "source_size": pa.array(sizes.values(), pa.int64()),
-            "target": pa.array([float(targets[source]) for source in sizes], pa.float64()),
-        }
+    weighed = _weighed(_source_sizes(measured), weights)
+    sources = materialize(
+        on_workers(weighed).mapInArrow(
+            partial(_set_targets, level=_level(weighed, settings), settings=settings),
+            "name string, source_number long, source_size long, target double, quota long",
+        )
     )
-    sized = measured.join(F.broadcast(spark.createDataFrame(sources)), F.expr("source <=> name"))
+    sized = measured.join(sources.drop("quota"), F.expr("source <=> name"))
 
     in_line = sized.where("size > 0").selectExpr(
         "key", "serial", "size", "source_number", f"xxhash64(key, {settings.seed}) AS lot"
@@ -155,17 +151,7 @@ def mix_sources(
         .drop("lot", "start")
     )
 
-    words = np.array(list(sizes.values()), np.int64)
-    quotas = np.array([_quota(sizes[name], targets[name], length) for name in sizes], np.int64)
-    groups = spark.range(draws.count_groups(int(quotas.sum()), settings.blocks_per_shard))
-    shards = on_workers(groups).mapInArrow(
-        partial(_draw_shards, quotas=quotas, settings=settings),
-        "shard long, firsts array<long>, counts array<long>",
-    )
-    slots = spread(shards, ["shard"]).mapInArrow(
-        partial(_fill_slots, sizes=words, settings=settings),
-        "shard long, slot long, source_number long, epoch long, block long",
-    )
+    slots = _slots(sources, settings)
     # Spark sizes the slots by the few rows that they come from, and would broadcast them.
     return Mix(docs, sized, slots.hint("merge").join(parts, ["source_number", "block"]))
 
@@ -192,12 +178,81 @@ def _key():
     return row_key("doc_id", "source", "text")
 
 
-def _source_sizes(measured: DataFrame) -> dict[Source, int]:
-    totals = measured.groupBy("source").sum("size")
-    found = totals.orderBy(F.asc_nulls_last("source")).limit(MAX_SOURCES + 1).collect()
-    if len(found) > MAX_SOURCES:
-        raise ValueError(f"A mix can have at most {MAX_SOURCES} sources")
-    return dict(found)
+def _source_sizes(measured: DataFrame) -> DataFrame:
+    """Each source's ``name`` and ``source_size``, and its place by name as ``source_number``."""
+    totals = measured.groupBy(F.col("source").alias("name")).agg(*named(source_size="sum(size)"))
+    ordered = materialize(
+        totals.orderBy(F.asc_nulls_last("name")).withColumns(
+            {"part": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
+        )
+    )
+    shifts = (
+        ordered.groupBy("part")
+        .agg(*named(n="count(*)", lowest="min(serial)"))
+        .selectExpr("part", "sum(n) OVER (ORDER BY part) - n - lowest AS shift")
+    )
+    return ordered.join(shifts, "part").selectExpr(
+        "name", "serial + shift AS source_number", "source_size"
+    )
+
+
+def _weighed(sources: DataFrame, weights: Weights | WeightRule) -> DataFrame:
+    if callable(weights):
+        sources = sources.withColumn("weight", weights(F.col("name"), F.col("source_number")))
+    elif any(weight < 0 for weight in weights.values()):
+        raise ValueError("A weight cannot be negative")
+    else:
+        rows = [(source, float(weight)) for source, weight in weights.items()]
+        given = sources.sparkSession.createDataFrame(rows, "source string, weight double")
+        sources = sources.join(given, F.expr("source <=> name"), "left").drop("source")
+    return materialize(sources.withColumn("weight", F.expr("coalesce(double(weight), 0)")))
+
+
+def _level(sources: DataFrame, settings: MixSettings) -> Fraction:
+    """The words that ``source_targets`` gives a unit of weight, in sources below their limit.
+
+    Each pass shares out what the sources at their limit leave, until no more of them reach it.
+    """
+    # As integers times powers of two, weights sum exactly, and so alike in any order.
+    sources = sources.withColumn(
+        "exponent", F.expr("int(greatest(floor(log2(weight)) - 53, -1074))")
+    ).withColumn("units", F.expr("CAST(bigint(weight / pow(2, exponent)) AS DECIMAL(28))"))
+    total, least = sources.selectExpr("sum(source_size)", "min(weight)").first()
+    if least and least < 0:
+        raise ValueError("A weight cannot be negative")
+    level, epochs = Fraction(0), Fraction(settings.max_epochs)
+    while True:
+        at_limit = F.col("source_size") * float(epochs) <= F.col("weight") * float(level)
+        sums = (
+            sources.where("weight > 0")
+            .groupBy(at_limit.alias("at_limit"), "exponent")
+            .agg(*named(size="sum(source_size)", units="sum(units)"))
+            .collect()
+        )
+        spent = epochs * sum(row.size for row in sums if row.at_limit)
+        budget = Fraction(settings.share) * (total or 0) - spent
+        free = (row for row in sums if not row.at_limit)
+        claims = sum(int(row.units) * Fraction(2) ** row.exponent for row in free)
+        if not claims or budget <= level * claims:
+            return level
+        level = budget / claims
+
+
+def _set_targets(
+    batches: Iterator[pa.RecordBatch], level: Fraction, settings: MixSettings
+) -> Iterator[pa.RecordBatch]:
+    epochs = Fraction(settings.max_epochs)
+    for batch in batches:
+        targets, quotas = [], []
+        for size, weight in zip(batch["source_size"].to_pylist(), batch["weight"].to_pylist()):
+            target = min(epochs * size, level * Fraction(weight))
+            targets.append(float(target))
+            quotas.append(_quota(size, target, settings.block_length))
+        yield (
+            batch.select(["name", "source_number", "source_size"])
+            .append_column("target", pa.array(targets, pa.float64()))
+            .append_column("quota", pa.array(quotas, pa.int64()))
+        )
 
 
 def _quota(size: int, target: Fraction, block_length: int) -> int:
@@ -211,22 +266,63 @@ def _quota(size: int, target: Fraction, block_length: int) -> int:
     return epochs * -(-size // block_length) + extra
 
 
-def _draw_shards(
-    batches: Iterator[pa.RecordBatch], quotas: np.ndarray, settings: MixSettings
+def _slots(sources: DataFrame, settings: MixSettings) -> DataFrame:
+    """The source, epoch and block in each slot. A task sees only the sources that it draws from."""
+    n_draws = sources.selectExpr("coalesce(sum(quota), 0)").first()[0]
+    drawn = sources.where("quota > 0").selectExpr(
+        "source_number", "source_size", "quota", f"xxhash64(source_number, {settings.seed}) AS lot"
+    )
+    members = (
+        with_start(drawn, [], "quota", ["lot", "source_number"])
+        .select(*drawn.columns, "start")
+        .mapInArrow(
+            partial(_deal_sources, n_draws=n_draws, settings=settings),
+            "source_number long, source_size long, quota long, lot long, start long, group long",
+        )
+    )
+    groups = spread(members, ["group"]).groupBy("group")
+    shards = groups.applyInArrow(
+        lambda group: _draw_shards(group, n_draws, settings),
+        "shard long, sources array<long>, sizes array<long>, lots array<long>,"
+        " firsts array<long>, counts array<long>",
+    )
+    return spread(shards, ["shard"]).mapInArrow(
+        partial(_fill_slots, settings=settings),
+        "shard long, slot long, source_number long, epoch long, block long",
+    )
+
+
+def _deal_sources(
+    batches: Iterator[pa.RecordBatch], n_draws: int, settings: MixSettings
 ) -> Iterator[pa.RecordBatch]:
-    for group in chain.from_iterable(batch["id"].to_pylist() for batch in batches):
-        shards = draws.shard_counts(quotas, settings.blocks_per_shard, group, settings.seed)
-        for shard, firsts, counts in shards:
-            yield pa.record_batch({"shard": [shard], "firsts": [firsts], "counts": [counts]})
+    for batch in batches:
+        quotas, starts = batch["quota"].to_numpy(), batch["start"].to_numpy()
+        rows, groups = draws.groups_drawing(quotas, starts, n_draws, settings.blocks_per_shard)
+        yield batch.take(rows).append_column("group", pa.array(groups))
+
+
+def _draw_shards(members: pa.Table, n_draws: int, settings: MixSettings) -> pa.Table:
+    numbers, sizes, quotas, lots, starts, group = (
+        column.to_numpy() for column in members.sort_by("source_number").columns
+    )
+    shards = []
+    for shard, firsts, counts in draws.shard_counts(
+        quotas, settings.blocks_per_shard, int(group[0]), settings.seed, starts, n_draws
+    ):
+        lists = dict(sources=numbers, sizes=sizes, lots=lots, firsts=firsts, counts=counts)
+        drawn = {name: [values[counts > 0]] for name, values in lists.items()}
+        shards.append(pa.record_batch({"shard": [shard], **drawn}))
+    return pa.Table.from_batches(shards)
 
 
 def _fill_slots(
-    batches: Iterator[pa.RecordBatch], sizes: np.ndarray, settings: MixSettings
+    batches: Iterator[pa.RecordBatch], settings: MixSettings
 ) -> Iterator[pa.RecordBatch]:
-    n_full, n_blocks = sizes // settings.block_length, -(-sizes // settings.block_length)
-    source_keys = np.random.SeedSequence(settings.seed).generate_state(len(sizes), np.uint64)
-    for shard in chain.from_iterable(batch.to_pylist() for batch in batches):
-        counts = np.array(shard["counts"])
+    rows = (batch.slice(row, 1).to_pylist() for batch in batches for row in range(len(batch)))
+    for shard in chain.from_iterable(rows):
+        counts, sizes = np.array(shard["counts"]), np.array(shard["sizes"])
+        n_full, n_blocks = sizes // settings.block_length, -(-sizes // settings.block_length)
+        source_keys = np.array(shard["lots"], np.int64).view(np.uint64)
         source = np.repeat(np.arange(len(counts)), counts)
         epoch, block = np.divmod(ranges(np.array(shard["firsts"]), counts), n_blocks[source])
         # A short last block ends every epoch, so a partial epoch is made of full ones.
@@ -238,7 +334,7 @@ def _fill_slots(
             {
                 "shard": np.full(len(block), shard["shard"]),
                 "slot": chance.permutation(len(block)),
-                "source_number": source,
+                "source_number": np.array(shard["sources"])[source],
                 "epoch": epoch,
                 "block": block,
             }

@@ -3,9 +3,7 @@
 Bulky outputs such as texts and token ids appear as digests. The operators give the real ones.
 """
 
-from itertools import cycle
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cashloom.functions.expressions import literals, named
@@ -32,9 +30,9 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(files.join(folder, f"{table}.parquet"))
 
 
-def weights_in_turn(sources: list[mixing.Source]) -> mixing.Weights:
+def weights_in_turn(source: Column, place: Column) -> Column:
     """The weights 5, 2 and 1, repeating."""
-    return dict(zip(sources, cycle(SOURCE_WEIGHTS)))
+    return F.array(*map(F.lit, SOURCE_WEIGHTS))[place % len(SOURCE_WEIGHTS)]
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

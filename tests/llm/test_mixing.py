@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import cycle
 
 import numpy as np
 import pytest
@@ -63,6 +64,22 @@ def test_shards_vary_like_multinomial_draws_and_meet_the_quotas():
     assert 20 < np.var(first_source[:-1]) < 40
 
 
+@given(st.lists(st.integers(1, 4) | st.integers(1, 300), min_size=1, max_size=30))
+def test_groups_meet_the_quotas_from_their_own_sources_alone(listed):
+    quotas, total, used, sizes = np.array(listed), sum(listed), np.zeros(len(listed), np.int64), []
+    starts = quotas.cumsum() - quotas
+    sources, groups = draws.groups_drawing(quotas, starts, total, 3)
+    for group in range(draws.count_groups(total, 3)):
+        own = sources[groups == group]
+        shards = draws.shard_counts(quotas[own], 3, group, 1, starts[own], total)
+        for shard, before, counts in shards:
+            assert (shard, list(before)) == (len(sizes), list(used[own]))
+            used[own] += counts
+            sizes.append(counts.sum())
+    assert list(used) == listed
+    assert set(sizes[:-1]) <= {3}
+
+
 def test_running_totals_do_not_depend_on_the_slices(spark, with_conf):
     rows = spark.range(300).selectExpr("id % 2 AS side", "id AS size", "xxhash64(id) AS lot")
     totals, expected = Counter(), []
@@ -105,6 +122,20 @@ def test_only_the_seed_changes_a_mix(spark, with_conf):
     assert blocks(traceable_documents(), MixSettings(1, 3, 8, 4, seed=1)) != first
 
 
+def test_very_many_sources_all_meet_their_targets(spark, with_conf):
+    with_conf({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    sizes = {str(number): 1 + number % 7 for number in range(100_001)}
+    docs = spark.range(len(sizes)).selectExpr(
+        "id AS doc_id", "repeat('word ', int(1 + id % 7)) AS text", "string(id) AS source"
+    )
+    settings = MixSettings(block_length=2, blocks_per_shard=512)
+    usage = mix_sources(docs, queries.weights_in_turn, settings).usage().collect()
+    targets = source_targets(sizes, dict(zip(sorted(sizes), cycle((5, 2, 1)))))
+    assert len(usage) == len(sizes)
+    assert all(row.target == float(targets[row.source]) for row in usage)
+    assert_near_targets(usage, 2)
+
+
 def test_odd_rows(spark):
     docs = frame(spark, odd_documents())
     mix = mix_sources(docs, queries.weights_in_turn)
