@@ -48,10 +48,12 @@ def of_companies(rows: DataFrame, companies: Collection[int]) -> DataFrame:
     return rows.where(F.col("empresa_id").isin(*companies)) if companies else rows
 
 
-def spread(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+def spread(frame: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Partition by ``keys`` over all shuffle partitions, for few rows about to become many.
 
     Adaptive execution sizes tasks by their input and would leave the fan-out to a few of them.
+    Without ``keys`` the rows are dealt in turn. An aggregate must be spread that way: Spark drops
+    a shuffle by the keys that the rows were just grouped by, and then merges the partitions.
     """
     partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return frame.repartition(partitions, *keys)

@@ -23,7 +23,7 @@ from cashloom.functions.dates import month_range
 from cashloom.functions.expressions import columns, literal, named
 from cashloom.functions.money import or_zero, total
 from cashloom.functions.statuses import IS_EXPENSE, IS_OPEN, IS_PENDING, IS_REVENUE, signed
-from cashloom.operators.frames import stack
+from cashloom.operators.frames import spread, stack
 from cashloom.reports.filters import Selection
 from cashloom.reports.working_set import WorkingSet
 
@@ -100,7 +100,7 @@ def with_required_days(movements: DataFrame, balances: DataFrame, days: str) ->
 
     This fills the gaps of a report and brings the balance to the movements without any join.
     """
-    required = balances.selectExpr("empresa_id", "saldo_atual", f"explode({days}) AS data")
+    required = spread(balances).selectExpr("empresa_id", "saldo_atual", f"explode({days}) AS data")
     return stack(movements, required)
 
 

@@ -10,6 +10,7 @@ from cashloom.ingest import queries as ingest
 from cashloom.ingest.responses import without_earlier_attempts
 from cashloom.insights import queries as insights
 from cashloom.reports import queries as reports
+from cashloom.reports.movements import company_balances, month_starts, with_required_days
 from cashloom.scenarios import queries as scenarios
 from cashloom.settings import ReportOptions
 from cashloom.sources import files
@@ -89,3 +90,17 @@ def test_an_unfiltered_series_reads_no_lists_or_descriptions(plan):
     read = " ".join(re.findall("ReadSchema: .*", plan(reports.daily_cash_series)))
     assert "nao_pago" in read
     assert not re.search("categorias|centros_de_custo|descricao", read)
+
+
+def rows_by_task(frame) -> list[int]:
+    tasks = frame.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    return [count for _, count in tasks.collect()]
+
+
+def test_the_months_of_all_companies_are_filled_in_by_many_tasks(spark):
+    accounts = spark.range(400).selectExpr("id % 200 AS empresa_id", "id AS saldo_atual")
+    movements = spark.range(0).selectExpr("id AS empresa_id", "DATE '2026-06-01' AS data")
+    days = month_starts(range(2023, 2030))
+
+    counts = rows_by_task(with_required_days(movements, company_balances(accounts), days))
+    assert sum(counts) == 200 * 84 and max(counts) < sum(counts) / 4
