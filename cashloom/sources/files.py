@@ -94,8 +94,8 @@ def write_json(spark: SparkSession, location: str, document: dict[str, Any]) ->
     write_text(spark, location, json.dumps(document, indent=2, ensure_ascii=False, default=str))
 
 
-def write_parquet(frame: DataFrame, folder: str, *partition_by: str) -> DataFrame:
-    """Write a new Parquet table and return its rows as written."""
-    writer = frame.write.option("parquet.block.size", ROW_GROUP_BYTES)
+def write_parquet(frame: DataFrame, folder: str, *partition_by: str, **options: str) -> DataFrame:
+    """Write a new Parquet table, with Spark's writer ``options``; return its rows as written."""
+    writer = frame.write.option("parquet.block.size", ROW_GROUP_BYTES).options(**options)
     writer.parquet(folder, mode="errorifexists", partitionBy=list(partition_by) or None)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)

@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame
 BUCKET = "bucket"
 COMPANY_BUCKETS = 16
 
+SMALL_TABLE_ROWS = 100_000
+FILES_PER_TASK = 32
+
 # The day by which each fact is mostly asked for.
 BUSINESS_DATES = {
     "fato_contas_a_receber": "data_vencimento",
@@ -45,10 +48,20 @@ def with_bucket(rows: DataFrame, n_buckets: int) -> DataFrame:
     return rows.selectExpr("*", f"int(crc32(string(empresa_id)) % {n_buckets}) AS {BUCKET}")
 
 
-def by_bucket(rows: DataFrame, n_buckets: int, order: Sequence[str]) -> DataFrame:
-    """Gather and sort rows for writing one folder for each ``bucket``.
+def worth_gathering(row_count: int, buckets_written: int) -> bool:
+    """Whether a file for each task and bucket would leave files too small or too many."""
+    return row_count <= SMALL_TABLE_ROWS or buckets_written > FILES_PER_TASK
+
+
+def by_bucket(
+    rows: DataFrame, n_buckets: int, order: Sequence[str], gather: bool = True
+) -> DataFrame:
+    """Sort rows for writing one folder for each ``bucket``.
 
-    Spark merges small buckets into one task and splits a large one over many.
+    To ``gather`` them costs a shuffle, in which Spark merges small buckets into one task and splits
+    a large one over many. Otherwise each task writes the rows it has, one file for each bucket.
     """
-    gathered = with_bucket(rows, n_buckets).hint("rebalance", BUCKET)
-    return gathered.sortWithinPartitions(BUCKET, *order)
+    rows = with_bucket(rows, n_buckets)
+    if gather:
+        rows = rows.hint("rebalance", BUCKET)
+    return rows.sortWithinPartitions(BUCKET, *order)

@@ -19,6 +19,7 @@ DEFAULT_SCHEMA = "bi_analytics"
 CONTENTS = "contents"
 KIND_OF_LOAD = "serving_buckets"
 LAYOUT = "layout.json"
+COMPRESSION = "zstd"
 COMPANY_TABLE = ("empresa_id", "table_name")
 CONTENT_COLUMNS = (*COMPANY_TABLE, "data_execucao", "row_count")
 CONTENT_SCHEMA = "empresa_id BIGINT, table_name STRING, data_execucao DATE, row_count BIGINT"
@@ -92,6 +93,7 @@ class ParquetServing:
     A publication rewrites all tables of the buckets that it has newer rows for, in one load, and
     leaves the other buckets where they are. So a bucket's rows are in the last load that has it.
     The first publication fixes ``n_buckets``; choose it so that one bucket is cheap to rewrite.
+    A table with many new rows is written without a shuffle, unless they touch very many buckets.
     """
 
     def __init__(
@@ -111,6 +113,7 @@ class ParquetServing:
         accepted = materialize(held.unless_later(_count_runs(new)))
         buckets = layout.with_bucket(accepted, held.n_buckets).select(BUCKET).distinct()
         touched = {bucket for (bucket,) in buckets.collect()}
+        new_rows = dict(accepted.groupBy("table_name").sum("row_count").collect())
 
         def rewritten(name: str) -> DataFrame:
             replaced = accepted.where(accepted.table_name == name)
@@ -125,7 +128,9 @@ class ParquetServing:
 
         def write(name: str) -> None:
             order = layout.stored_order(name, merged[name])
-            load.write(name, layout.by_bucket(merged[name], held.n_buckets, order), BUCKET)
+            gather = layout.worth_gathering(new_rows.get(name, 0), len(touched))
+            rows = layout.by_bucket(merged[name], held.n_buckets, order, gather)
+            load.write(name, rows, BUCKET, compression=COMPRESSION)
 
         with self._store.new_load(KIND_OF_LOAD, full=touched >= set(held.homes)) as load:
             if load.number != held.next_number:

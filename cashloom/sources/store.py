@@ -67,10 +67,10 @@ class Load:
         """The folder of the load, or a location inside it."""
         return files.join(self.store.folder, "loads", self.name, *parts)
 
-    def write(self, table: str, rows: DataFrame, *partition_by: str) -> DataFrame:
+    def write(self, table: str, rows: DataFrame, *partition_by: str, **options: str) -> DataFrame:
         """Write one table and return its rows as written."""
         self.store.schemas[table] = rows.schema
-        return files.write_parquet(rows, self.path(table), *partition_by)
+        return files.write_parquet(rows, self.path(table), *partition_by, **options)
 
     def buckets(self, table: str) -> dict[int, str]:
         """The folder of each bucket that has rows of a table which was written by bucket."""

@@ -206,6 +206,28 @@ def test_republishing_one_company_rewrites_only_its_bucket(spark, tmp_path, with
     assert after.count() == many_sales(spark, 1).where("empresa_id <> 1").count() + 1
 
 
+@pytest.mark.parametrize(("n_buckets", "shuffled"), [(16, False), (64, True)])
+def test_a_large_table_is_shuffled_only_for_very_many_buckets(
+    spark, tmp_path, monkeypatch, n_buckets, shuffled
+):
+    written, write = {}, files.write_parquet
+
+    def note_and_write(rows, folder, *partition_by, **options):
+        written[folder.rpartition("/")[2]] = rows
+        return write(rows, folder, *partition_by, **options)
+
+    monkeypatch.setattr(files, "write_parquet", note_and_write)
+    serving = ParquetServing(spark, tmp_path, n_buckets=n_buckets)
+    serving.replace(sales(spark, (1, 1, "replaced"), (2, 3, "later"), (500, 1, "other")))
+    rows = many_sales(spark, 2).union(many_sales(spark, 2))
+    serving.replace({"fato_vendas": rows})
+
+    kept = [(2, date(2026, 6, 3), "later", None), (500, date(2026, 6, 1), "other", None)]
+    assert_same_rows(serving.read("fato_vendas"), rows.where("empresa_id <> 2").collect() + kept)
+    assert_same_rows(serving.read("fato_vendas", companies=[50]), rows.where("empresa_id = 50"))
+    assert ("Exchange hashpartitioning" in plan_of(written["fato_vendas"])) == shuffled
+
+
 def test_reading_one_company_of_a_stored_fact_skips_most_row_groups(
     spark, tmp_path, monkeypatch, with_conf
 ):
