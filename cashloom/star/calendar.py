@@ -21,7 +21,7 @@ def calendar_dimension(ledger: DataFrame, payments: DataFrame, keys: Sequence[st
     )
     bounds = spans.groupBy(*keys).agg(*named(since="min(since)", until="max(until)"))
     if keys:
-        bounds = spread(bounds, keys)
+        bounds = spread(bounds)
     return bounds.selectExpr(*keys, "explode(sequence(since, until)) AS data").withColumns(
         columns(
             ano="year(data)",

@@ -12,10 +12,11 @@ from cashloom.insights import queries as insights
 from cashloom.reports import queries as reports
 from cashloom.reports.movements import company_balances, month_starts, with_required_days
 from cashloom.scenarios import queries as scenarios
-from cashloom.settings import ReportOptions
+from cashloom.settings import RUN, ReportOptions
 from cashloom.sources import files
 from cashloom.sources.tables import RawTables
 from cashloom.star import queries as star
+from cashloom.star.calendar import calendar_dimension
 from tests.comparison import plan_of
 
 QUERIES = [
@@ -104,3 +105,16 @@ def test_the_months_of_all_companies_are_filled_in_by_many_tasks(spark):
 
     counts = rows_by_task(with_required_days(movements, company_balances(accounts), days))
     assert sum(counts) == 200 * 84 and max(counts) < sum(counts) / 4
+
+
+def test_the_calendars_of_all_runs_are_made_by_many_tasks(spark):
+    ledger = spark.range(400).selectExpr(
+        "id % 200 AS empresa_id",
+        "date_add(DATE '2026-06-01', int(id % 2)) AS data_execucao",
+        "DATE '2025-01-01' AS data_competencia",
+        "DATE '2025-06-01' AS data_vencimento",
+        "DATE '2025-12-31' AS data_pagamento",
+    )
+
+    counts = rows_by_task(calendar_dimension(ledger, ledger, RUN))
+    assert sum(counts) == 200 * 365 and max(counts) < sum(counts) / 4
