@@ -33,13 +33,18 @@ def left_join(rows: DataFrame, matches: DataFrame, keys: Sequence[str]) -> DataF
     Spark splits only the left side of a left join, but both sides of an inner one. So the
     unmatched rows are found apart, against the distinct keys. Both joins share one shuffle of
     ``rows``, because null-safe equality keeps Spark from filtering them for only one of the two.
+
+    Neither side is ever broadcast. Spark judges a few columns of a compressed table to be many
+    times smaller than they are, and would pass all their rows through the driver to every task.
     """
     renamed = {key: f"_matched_{key}" for key in keys}
     matches = matches.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
     matches = matches.withColumnsRenamed(renamed)
     equal = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
     known = matches.select(*renamed.values()).distinct().coalesce(ANY_NUMBER_OF_PARTITIONS)
-    joined = stack(rows.join(matches, equal), rows.join(known, equal, "left_anti"))
+    joined = stack(
+        rows.join(matches.hint("merge"), equal), rows.join(known.hint("merge"), equal, "left_anti")
+    )
     return joined.select(*keys, *joined.drop(*keys, *renamed.values()).columns)
 
 

@@ -9,7 +9,7 @@ import pytest
 from cashloom.operators import ranking
 from cashloom.operators.frames import evaluate_once, left_join, lookup
 from cashloom.operators.graphs import connected_components, follow_chains
-from cashloom.session import shared_folder
+from cashloom.session import materialize, shared_folder
 from tests.comparison import assert_same_rows, plan_of
 
 EAGER_SKEW_SPLITTING = {
@@ -43,6 +43,15 @@ def test_left_join_splits_copies_on_the_matched_side(spark, with_conf):
     assert "skew=true" in plan_of(joined)
 
 
+def test_left_join_broadcasts_no_table_that_is_small_only_on_disk(spark):
+    rows = materialize(spark.range(3000).selectExpr("id AS key", "repeat('a', 5000) AS note"))
+    matches = materialize(spark.range(2000).selectExpr("id % 1500 AS key", "id AS copy"))
+    joined = left_join(rows, matches, ["key"])
+
+    assert_same_rows(joined, rows.join(matches, "key", "left"))
+    assert "Broadcast" not in plan_of(joined)
+
+
 def test_top_per_key_limits_before_the_shuffle(spark):
     rows = spark.range(100).selectExpr("id % 2 AS key", "id")
     top = ranking.top_per_key(rows, ["key"], ["id DESC"], 2)
