@@ -161,7 +161,7 @@ def _spared_lines(profiles: DataFrame, frequent: DataFrame, limits: QualityLimit
         lookup(holders, keepers, ["host", "hash"], "inner")
         .select(
             "hash",
-            *named(content="keeper.key.content", text="key.content", copy=f"{hollow} OR {alike}"),
+            *named(content="keeper.key.content", own="key.content", copy=f"{hollow} OR {alike}"),
         )
         .distinct()
         .groupBy("content", "hash")
