@@ -1,33 +1,43 @@
 """The job that builds the star schema from raw tables."""
 
 import logging
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
 from cashloom.functions.expressions import literals, named
-from cashloom.functions.money import total
+from cashloom.functions.money import TOTAL, total
 from cashloom.operators.frames import stack
 from cashloom.session import concurrently
 from cashloom.sources.layout import in_stored_order
-from cashloom.sources.store import Store
+from cashloom.sources.store import Load, Store
 from cashloom.sources.tables import RawTables
+from cashloom.star.calendar import INSTALLMENT_DATES, calendar_dimension
 from cashloom.star.contracts import warn_about_backfill
+from cashloom.star.installments import committed_flow, with_ledger_months
 from cashloom.star.payments import realised_flow
 from cashloom.star.schema import STAR_TABLES, StarSchema
 from cashloom.star.scope import per_company
 
 log = logging.getLogger(__name__)
 
+RECEIVABLES = "fato_contas_a_receber"
+PAYABLES = "fato_contas_a_pagar"
 PAYMENTS = "fato_baixas"
 REALISED_FLOW = "fato_fluxo_caixa_realizado"
+COMMITTED_FLOW = "fato_fluxo_caixa_compromissado"
+CONSOLIDATED = "fato_financeiro_consolidado"
+CALENDAR = "dim_calendario"
 
 # These come only from landed responses; a folder of raw tables has no source for them.
 RESPONSE_ONLY = ("dim_conta_financeira", "dim_pessoa", "fato_transferencias")
 BUILT_TABLES = tuple(table for table in STAR_TABLES if table not in RESPONSE_ONLY)
 OPTIONAL_INPUTS = ("vendas", "contratos", "baixas")
 
+# These are made from the written facts, so that no raw amount or date is read again for them.
+FROM_FACTS = (CONSOLIDATED, COMMITTED_FLOW, CALENDAR)
+
 # The amount whose sum lets a build be checked against its source.
 CONTROL_AMOUNTS = {
     "fato_contas_a_receber": "total",
@@ -41,6 +51,56 @@ CONTROL_AMOUNTS = {
     "fato_saldos_contas": "saldo_atual",
 }
 
+# The dates of each fact that the calendar must span.
+CALENDAR_DATES = {
+    RECEIVABLES: INSTALLMENT_DATES.split(", "),
+    PAYABLES: INSTALLMENT_DATES.split(", "),
+    PAYMENTS: ["data_pagamento"],
+}
+
+
+class _MeasuringWriter:
+    """Writes tables and measures their rows on the way out, so that none is read again for that.
+
+    The figures are taken in the writing tasks, which Spark counts once even if they are retried.
+    """
+
+    def __init__(self, load: Load):
+        self._load = load
+        self._measured: dict[str, dict[str, str]] = {}
+
+    def write(self, table: str, rows: DataFrame) -> DataFrame:
+        """Write one table and return its rows as written."""
+        figures = {"row_count": "count(*)", "control_total": total(CONTROL_AMOUNTS.get(table, "0"))}
+        for day in CALENDAR_DATES.get(table, ()):
+            figures |= {f"first_{day}": f"min({day})", f"last_{day}": f"max({day})"}
+        # As text, because Spark has dates that Python does not.
+        texts = {name: f"coalesce(string({figure}), '')" for name, figure in figures.items()}
+        observation = Observation()
+        written = self._load.write(table, rows.observe(observation, *named(**texts)))
+        self._measured[table] = observation.get
+        return written
+
+    def outermost_dates(self, table: str) -> DataFrame:
+        """Two rows: the first and the last value of each calendar date in a written fact."""
+        days, figures = CALENDAR_DATES[table], self._measured[table]
+        rows = ([figures[f"{end}_{day}"] for day in days] for end in ("first", "last"))
+        return self._typed(rows, **dict.fromkeys(days, "DATE"))
+
+    def summary(self) -> DataFrame:
+        """The row count and control total of each written table."""
+        rows = (
+            (table, figures["row_count"], figures["control_total"])
+            for table, figures in sorted(self._measured.items())
+        )
+        return self._typed(rows, table_name="STRING", row_count="BIGINT", control_total=TOTAL)
+
+    def _typed(self, rows: Iterable[Sequence[str]], **types: str) -> DataFrame:
+        values = ", ".join(f"({literals(row)})" for row in rows)
+        texts = self._load.store.spark.sql(f"VALUES {values}").toDF(*types).coalesce(1)
+        casts = {name: f"CAST(nullif({name}, '') AS {kind})" for name, kind in types.items()}
+        return texts.select(*named(**casts))
+
 
 def write_star(
     star: StarSchema, tables: Collection[str], write: Callable[[str, DataFrame], DataFrame]
@@ -63,21 +123,22 @@ def write_star(
 
 def build_star(raw: RawTables, output: str, today: date) -> DataFrame:
     """Replace the star schema in ``output``; return each table's row count and control total."""
+    scope = per_company(today)
     with Store(raw.spark, output).new_load("star", full=True) as load:
-        written = write_star(StarSchema(raw, per_company(today)), BUILT_TABLES, load.write)
-        every_table = raw.spark.sql(f"SELECT explode(array({literals(written)})) AS table_name")
-        rows = (
-            table.selectExpr(
-                f"'{name}' AS table_name", "1 AS row", f"{CONTROL_AMOUNTS.get(name, 0)} AS amount"
-            )
-            for name, table in written.items()
-        )
-        summary = load.write(
-            "build_summary",
-            stack(every_table, *rows)
-            .groupBy("table_name")
-            .agg(*named(row_count="count(row)", control_total=total("amount"))),
-        )
+        writer = _MeasuringWriter(load)
+        from_raw = [table for table in BUILT_TABLES if table not in FROM_FACTS]
+        written = write_star(StarSchema(raw, scope), from_raw, writer.write)
+
+        ledger = stack(written[RECEIVABLES], written[PAYABLES])
+        due = stack(writer.outermost_dates(RECEIVABLES), writer.outermost_dates(PAYABLES))
+        paid = writer.outermost_dates(PAYMENTS)
+        from_facts = {
+            CONSOLIDATED: in_stored_order(CONSOLIDATED, with_ledger_months(ledger)),
+            COMMITTED_FLOW: in_stored_order(COMMITTED_FLOW, committed_flow(ledger)),
+            CALENDAR: calendar_dimension(due, paid, scope.calendar_keys),
+        }
+        concurrently(raw.spark, lambda table: writer.write(table, from_facts[table]), FROM_FACTS)
+        summary = load.write("build_summary", writer.summary())
 
     warn_about_backfill(written["fato_contratos"])
     for empty in summary.where("row_count = 0").collect():

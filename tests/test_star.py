@@ -9,13 +9,15 @@ import pytest
 
 from cashloom.plans.star_build import BUILT_TABLES, build_star
 from cashloom.settings import DEFAULT_TODAY
+from cashloom.sources import files
 from cashloom.sources.schemas import TABLE_COLUMNS
 from cashloom.sources.store import Store
 from cashloom.sources.tables import RawTables
 from cashloom.star import queries
 from cashloom.star.installments import recent_installments
+from cashloom.star.schema import StarSchema
 from cashloom.star.scope import per_company
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_as_defined, assert_same_rows, plan_of
 
 
 def test_an_unreadable_amount_blocks_the_later_fields(spark, books):
@@ -111,3 +113,48 @@ def test_a_build_replaces_the_one_before(spark, awkward_books, tmp_path, caplog)
     assert "Table fato_vendas has no rows" in caplog.text
     assert set(TABLE_COLUMNS["baixas"]) < set(store.read("fato_baixas").columns)
     assert set(TABLE_COLUMNS["contas_pagar"]) < set(store.read("fato_contas_a_pagar").columns)
+
+
+def test_a_build_reuses_what_it_has_written(spark, awkward_books, tmp_path, monkeypatch):
+    frames, write = {}, files.write_parquet
+
+    def note_and_write(rows, folder):
+        frames[folder.rpartition("/")[2]] = rows
+        return write(rows, folder)
+
+    monkeypatch.setattr(files, "write_parquet", note_and_write)
+    raw, store = RawTables(spark, awkward_books), Store(spark, tmp_path)
+    summary = build_star(raw, tmp_path, DEFAULT_TODAY)
+
+    star = StarSchema(raw, per_company(DEFAULT_TODAY))
+    assert_as_defined(summary, "star_schema_build", awkward_books)
+    assert_as_defined(store.read("dim_calendario"), "calendar_dim", awkward_books)
+    assert "FileScan" not in plan_of(frames["dim_calendario"]) + plan_of(frames["build_summary"])
+    for table in ("fato_financeiro_consolidado", "fato_fluxo_caixa_compromissado"):
+        sources = {path.split("/")[-2] for path in frames[table].inputFiles()}
+        assert sources == {"fato_contas_a_receber", "fato_contas_a_pagar"}
+        assert store.read(table).dtypes == star[table].dtypes
+        assert_same_rows(store.read(table), star[table])
+
+
+@pytest.mark.parametrize(
+    ("tables", "days"),
+    [
+        ({}, 0),
+        ({"contas_pagar": [{"id": "undated"}, {"id": "undated"}, {"empresa_id": None}]}, 0),
+        ({"baixas": [{"id_parcela": None, "data_baixa": "2026-01-05", "valor": "-0.01"}] * 2}, 1),
+        (
+            {
+                "contas_receber": [{"data_competencia": "2026-01-01", "total": "9" * 16}] * 2,
+                "baixas": [{"id_parcela": "unknown", "data_pagamento": "2026-01-31"}],
+            },
+            31,
+        ),
+    ],
+)
+def test_a_build_of_empty_undated_or_repeated_rows(spark, books, tmp_path, tables, days):
+    folder = books(**tables)
+    summary = build_star(RawTables(spark, folder), tmp_path, DEFAULT_TODAY)
+
+    assert_as_defined(summary, "star_schema_build", folder)
+    assert Store(spark, tmp_path).read("dim_calendario").count() == days
