scenario_edit_cycle: sum once, before the repeated shuffles

Symptom: The cycle shuffled 418 MB for 0.10 GB of input.
Evidence: In the event log, the summary and both series each summed the stored days again and then shuffled them a second time by company. The leading table recomputed the summary and the monthly series (83 MB), and sales were shuffled twice at nearly a row for each sale (67 MB).
Fix: The stored days are summed as far as all tables allow and carry the balance, so sums and windows share one shuffle by company; silent months are added after it. Summary, monthly series and numbered projections are computed once. Sales are summed by contract and quarter, with an amount for each month.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1299 -> 956 s, shuffle 4.99 -> 2.75 GB, spill 0.00 -> 0.00 GB, read 1.45 -> 1.18 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 386 -> 264 MB; at 6 GB of input CPU 4751 -> 3026 s, shuffle 31.25 -> 16.96 GB, spill 1.62 -> 0.00 GB, read 9.17 -> 7.24 GB, longest task 20 -> 10 s, peak JVM execution memory of a task 1611 -> 587 MB; with hot keys, at 1 GB of input CPU 1366 -> 1059 s, shuffle 4.89 -> 2.84 GB, spill 0.00 -> 0.00 GB, read 1.40 -> 1.18 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 386 -> 260 MB.

@@ -4,15 +4,17 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from cashloom.functions.expressions import literal
+from cashloom.operators.frames import lookup
 from cashloom.reports import movements, series, summary
 from cashloom.reports.dues import MONTH
-from cashloom.reports.filters import Selection, in_period
+from cashloom.reports.filters import Selection, in_period, in_years
 from cashloom.reports.rankings import top_expense_categories
 from cashloom.reports.runway import balance_headline, runway_of
 from cashloom.reports.statement import expense_structure
 from cashloom.reports.working_set import WorkingSet
 from cashloom.session import materialize
-from cashloom.settings import UNFILTERED, ReportOptions
+from cashloom.settings import COMPANY, UNFILTERED, ReportOptions
 
 RUNWAY_FIGURES = ("runway", "funding_date")
 HEADLINE_FIGURES = ("saldo_atual", "entradas", "saidas", "liquido", *RUNWAY_FIGURES)
@@ -37,6 +39,7 @@ class CashReport:
         self._books = books.only(options.companies)
         self._options = options
         self._selection = Selection.of(self._books, options)
+        self._stored_days: DataFrame | None = None
 
     @cached_property
     def _balances(self) -> DataFrame:
@@ -49,19 +52,28 @@ class CashReport:
     @cached_property
     def _months(self) -> DataFrame:
         today, years = self._options.today, self._options.years
-        return series.anchored_months(self._movements, self._balances, today, years)
+        return series.anchored_months(self._days_for_series(years), today, years)
 
     def read_books_once(self) -> None:
-        """Write out the daily movements, so that several outputs share one pass over the books."""
-        self._movements = materialize(movements.by_day(self._movements))
+        """Write out the daily movements, so that several outputs share one pass over the books.
+
+        They are summed as far as all outputs allow. The runway needs the days from today on, and
+        the daily series those of its year's payments.
+        """
+        options = self._options
+        paid_in_year = f"last_payment IS NOT NULL AND {in_period('data', options.detail_year)}"
+        daily = f"data >= {literal(options.today)} OR ({paid_in_year})"
+        days = movements.report_days(self._movements, self._balances, options.years, daily)
+        self._stored_days = materialize(days)
+        self._movements = self._stored_days.drop("saldo_atual")
 
     def monthly_figures(self, *figures: str) -> DataFrame:
         """Chosen headline and card figures for each company and month of the period."""
         today, years = self._options.today, self._options.years
-        months = summary.monthly_figures(self._movements, self._balances, today, years)
+        months = summary.monthly_figures(self._days_for_summary(), today, years)
         if set(figures) & set(RUNWAY_FIGURES):
             runway = runway_of(self._movements, self._balances, today)
-            months = months.join(runway.select("empresa_id", *RUNWAY_FIGURES), "empresa_id")
+            months = lookup(months, runway.select(*COMPANY, *RUNWAY_FIGURES), COMPANY, "inner")
         return months.where(self._chosen("month_start")).select(*MONTH, *figures)
 
     def anchors(self) -> DataFrame:
@@ -71,13 +83,16 @@ class CashReport:
 
     def monthly_series(self) -> DataFrame:
         """The monthly series, which covers the whole year of a chosen month."""
-        return series.monthly_series(self._months)
+        today, years = self._options.today, self._options.years
+        needed = f"{series.REALISED_OR_PENDING} OR month(data) = 1"
+        days = self._days_for_series(years).where(needed)
+        return series.monthly_series(series.anchored_months(days, today, years))
 
     def active_days(self) -> DataFrame:
         """The daily series without its silent days."""
         today, year = self._options.today, self._options.detail_year
-        days = series.active_days(self._movements, self._balances, today, year)
-        return days.where(self._chosen("month_start"))
+        days = self._days_for_series(range(year, year + 1), daily=in_period("data", year))
+        return series.active_days(days, today, year).where(self._chosen("month_start"))
 
     def daily_series(self) -> DataFrame:
         """The daily series of the chosen year, or else of today's."""
@@ -120,6 +135,20 @@ class CashReport:
             "top_expense_categories": self.top_expense_categories(),
         }
 
+    def _days_for_summary(self) -> DataFrame:
+        if self._stored_days is None:
+            required = movements.month_starts(self._options.years)
+            return movements.with_required_days(self._movements, self._balances, required)
+        # The calendar bounds a company's stored rows, so one shuffle can serve sums and windows.
+        return self._stored_days.repartition(*COMPANY)
+
+    def _days_for_series(self, years: range, daily: str = "false") -> DataFrame:
+        if self._stored_days is None:
+            counted = self._movements.where(series.REALISED_OR_PENDING)
+            return movements.report_days(counted, self._balances, years, daily)
+        required = f"saldo_atual IS NOT NULL AND {in_years('data', years[0], years[-1])}"
+        return self._stored_days.where(f"{series.REALISED_OR_PENDING} OR ({required})")
+
     def _chosen(self, day: str) -> str:
         return in_period(day, self._options.year, self._options.month)
 

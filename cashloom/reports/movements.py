@@ -19,7 +19,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from cashloom.functions.dates import month_range
+from cashloom.functions.dates import month_range, month_start
 from cashloom.functions.expressions import columns, literal, named
 from cashloom.functions.money import or_zero, total
 from cashloom.functions.statuses import IS_EXPENSE, IS_OPEN, IS_PENDING, IS_REVENUE, signed
@@ -104,13 +104,26 @@ def with_required_days(movements: DataFrame, balances: DataFrame, days: str) ->
     return stack(movements, required)
 
 
+def report_days(movements: DataFrame, balances: DataFrame, years: range, daily: str) -> DataFrame:
+    """Movements by day, with the company's ``saldo_atual`` on the first of each month of ``years``.
+
+    Pending amounts keep their day, to be held against the last payment, and so do the movements
+    that meet ``daily``. The others are summed on the first of their month.
+    """
+    day = f"if(book_pending IS NOT NULL OR {daily}, data, {month_start('data')})"
+    dated = movements.withColumns(columns(data=day))
+    return by_day(with_required_days(dated, balances, month_starts(years)))
+
+
+def with_balance(days: DataFrame) -> DataFrame:
+    """The days of the companies that have a ``saldo_atual`` on some day, now on all of them."""
+    balance = f"max(saldo_atual) OVER ({COMPANY_DAYS} {ALL_ROWS})"
+    return days.withColumns(columns(saldo_atual=balance)).where("saldo_atual IS NOT NULL")
+
+
 def company_days(movements: DataFrame, balances: DataFrame, required_days: str) -> DataFrame:
     """Daily movements of the companies that have a balance, each row with its ``saldo_atual``."""
-    return (
-        by_day(with_required_days(movements, balances, required_days))
-        .withColumns(columns(saldo_atual=f"max(saldo_atual) OVER ({COMPANY_DAYS} {ALL_ROWS})"))
-        .where("saldo_atual IS NOT NULL")
-    )
+    return with_balance(by_day(with_required_days(movements, balances, required_days)))
 
 
 def month_starts(years: range) -> str:

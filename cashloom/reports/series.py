@@ -11,9 +11,10 @@ from cashloom.functions.money import as_total, or_zero, total
 from cashloom.functions.statuses import IS_EXPENSE, IS_PENDING, IS_REVENUE
 from cashloom.operators.frames import lookup, stack
 from cashloom.reports.filters import in_period, in_years
-from cashloom.reports.movements import ALL_ROWS, COMPANY_DAYS, SO_FAR, company_days, month_starts
+from cashloom.reports.movements import ALL_ROWS, COMPANY_DAYS, SO_FAR, with_balance
 from cashloom.reports.working_set import WorkingSet
 
+REALISED_OR_PENDING = "book_pending IS NOT NULL OR last_payment IS NOT NULL"
 AFTER_LAST_PAYMENT = "last_payment IS NULL OR data > last_payment"
 
 # A month's realised cash, and the pending amounts that no later payment has overtaken.
@@ -25,18 +26,13 @@ MONTH_FLOWS = {
 }
 
 
-def _series_days(
-    movements: DataFrame, balances: DataFrame, years: range, daily: str = "false"
-) -> DataFrame:
-    """Realised and pending movements, each with its company's ``last_payment``.
+def _series_days(days: DataFrame) -> DataFrame:
+    """``report_days``, each with its company's ``saldo_atual`` and ``last_payment``.
 
-    Pending amounts keep their day, to be held against that payment; those after it are
-    ``still_pending``. Realised cash is summed on the first of its month, except on ``daily`` days.
+    Pending amounts after that payment are ``still_pending``.
     """
-    day = f"if(book_pending IS NOT NULL OR {daily}, data, {month_start('data')})"
-    counted = movements.where("book_pending IS NOT NULL OR last_payment IS NOT NULL")
     return (
-        company_days(counted.withColumns(columns(data=day)), balances, month_starts(years))
+        with_balance(days)
         .withColumns(columns(last_payment=f"max(last_payment) OVER ({COMPANY_DAYS} {ALL_ROWS})"))
         .withColumns(columns(still_pending="if(data > last_payment, book_pending, NULL)"))
     )
@@ -83,12 +79,10 @@ def _series_columns(anchor: str, line: str) -> dict[str, str]:
     }
 
 
-def anchored_months(
-    movements: DataFrame, balances: DataFrame, today: date, years: range
-) -> DataFrame:
-    """The flows and balance anchors of each company with a balance, for each month of ``years``."""
+def anchored_months(days: DataFrame, today: date, years: range) -> DataFrame:
+    """Each month's flows and balance anchors, from the ``report_days`` of ``years``."""
     months = (
-        _series_days(movements, balances, years)
+        _series_days(days)
         .groupBy("empresa_id", *named(month_start=month_start("data")))
         .agg(
             *named(
@@ -106,26 +100,40 @@ def anchored_months(
 
 
 def monthly_series(months: DataFrame) -> DataFrame:
-    """Money in, money out and the month-end balance from ``anchored_months``, year by year."""
+    """Money in, money out and the month-end balance from ``anchored_months``, year by year.
+
+    ``months`` may lack the silent ones after January. Made this late, they pass through no shuffle.
+    """
     line = "PARTITION BY empresa_id, year(month_start) ORDER BY month_start"
-    return months.select(
-        "empresa_id", "month_start", *named(**_series_columns("year_anchor", line))
+    figures = named(
+        **_series_columns("year_anchor", line),
+        silent=f"lead(month(month_start), 1, 13) OVER ({line}) - month(month_start) - 1",
+    )
+    return (
+        months.select("empresa_id", "month_start", *figures)
+        .selectExpr("*", "explode(sequence(0, silent)) AS later")
+        .selectExpr(
+            "empresa_id",
+            "add_months(month_start, later) AS month_start",
+            "if(later = 0, entradas, 0) AS entradas",
+            "if(later = 0, saidas, 0) AS saidas",
+            "saldo",
+        )
     )
 
 
-def active_days(movements: DataFrame, balances: DataFrame, today: date, year: int) -> DataFrame:
+def active_days(days: DataFrame, today: date, year: int) -> DataFrame:
     """A year's daily series, month by month, on the first of each month and the days that move.
 
     A row's balance holds ``until`` the day before the next row; it also has its ``month_start``
     and ``month_anchor``. Pending amounts count only after the last payment of their own month.
+    ``days`` are ``report_days`` in which the year's payments have kept their day.
     """
-    in_year = in_period("data", year)
-    days = _series_days(movements, balances, range(year, year + 1), daily=in_year)
     line = "PARTITION BY empresa_id, month_start ORDER BY data"
     last_payment = f"max(if(realised_in IS NULL, NULL, data)) OVER ({line} {ALL_ROWS})"
     return (
-        _with_anchors(days, "data", today)
-        .where(in_year)
+        _with_anchors(_series_days(days), "data", today)
+        .where(in_period("data", year))
         .withColumns(columns(month_start=month_start("data")))
         .withColumns(columns(last_payment=last_payment))
         .withColumns(

@@ -8,7 +8,7 @@ from cashloom.functions.dates import month_range, month_start
 from cashloom.functions.expressions import literal, named
 from cashloom.functions.money import total
 from cashloom.reports.filters import in_years
-from cashloom.reports.movements import ALL_ROWS, SO_FAR, month_starts, with_required_days
+from cashloom.reports.movements import ALL_ROWS, SO_FAR, with_required_days
 
 HORIZON_MONTHS = 4
 
@@ -17,18 +17,16 @@ def _expected(direction: str, today: date) -> str:
     return total(f"if(data < {literal(today)}, realised_{direction}, pending_{direction})")
 
 
-def monthly_figures(
-    movements: DataFrame, balances: DataFrame, today: date, years: range
-) -> DataFrame:
+def monthly_figures(days: DataFrame, today: date, years: range) -> DataFrame:
     """The headline and card figures of each company with a balance, for each month of ``years``.
 
+    ``days`` are movements with the company's ``saldo_atual`` on the first of those months.
     A month's open amounts reach from today to its end, so they include those of the months
     before it. Spark prunes the sums and windows of the figures that a report does not select.
     """
     ahead, overdue = f"data >= {literal(today)}", f"data < {literal(today)}"
     months = (
-        with_required_days(movements, balances, month_starts(years))
-        .groupBy("empresa_id", *named(month_start=month_start("data")))
+        days.groupBy("empresa_id", *named(month_start=month_start("data")))
         .agg(
             *named(
                 balance="max(saldo_atual)",

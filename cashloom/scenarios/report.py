@@ -102,7 +102,16 @@ class EditedScenarioReport(ScenarioReport):
 
     def tables(self) -> dict[str, DataFrame]:
         """All tables and the forecast base, led by the summary with each closing ``saldo``."""
+        self._projections = materialize(self._projections)
         tables = super().tables()
-        tables["forecast_month_base"] = projections.forecast_base(self._projections)
-        closing = tables["scenario_monthly_series"].select(*MONTH, "saldo")
-        return {"edited_scenario": tables["scenario_report"].join(closing, list(MONTH)), **tables}
+        series = materialize(tables["scenario_monthly_series"])
+        # The series grows with the companies, and looks far smaller on disk than in a broadcast.
+        closing = series.select(*MONTH, "saldo").hint("merge")
+        edited = materialize(tables["scenario_report"].join(closing, list(MONTH)))
+        return {
+            "edited_scenario": edited,
+            **tables,
+            "scenario_report": edited.drop("saldo"),
+            "scenario_monthly_series": series,
+            "forecast_month_base": projections.forecast_base(self._projections),
+        }

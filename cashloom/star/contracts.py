@@ -29,28 +29,35 @@ def contract_sales(sales: DataFrame, scope: Scope) -> DataFrame:
 
     Silent months count, in the months spanned and as zeros in the mean of the last three. A sale
     without a date is no part of the billing history, but counts as the last for ``last_client``.
+
+    Only the billed amounts are needed by month. So sales are summed by quarter, with a column for
+    each of its months, and the dates and clients are shuffled once for all three.
     """
     contract = [*scope.keys, "id_contrato"]
-    months = (
+    billed = {f"billed_{n}": total("total", where=f"(month(data) - 1) % 3 = {n}") for n in range(3)}
+    quarters = (
         sales.where("id_contrato IS NOT NULL")
-        .groupBy(*contract, *named(month_start=month_start("data")))
+        .groupBy(*contract, *named(quarter_start="trunc(data, 'QUARTER')"))
         .agg(
             *named(
                 sale_count="count(data)",
-                billed=total("total"),
+                **billed,
                 first_day="min(data)",
                 last_day="max(data)",
                 next_sale=f"min(if(data >= {scope.today}, data, NULL))",
-                last_sale=f"max(struct(data, id, {or_zero('total')} AS total))",
-                last_client="max(struct(data IS NULL, data, id, cliente_id, cliente_nome))",
+                last_sale=f"max(struct(data, id, {or_zero('total')} AS total)).total",
+                last_client="max(struct(data, id, struct(cliente_id, cliente_nome) AS who)).who",
             )
         )
     )
-    last_month = f"max(month_start) OVER (PARTITION BY {', '.join(contract)})"
+    last_month = month_start(f"max(last_day) OVER (PARTITION BY {', '.join(contract)})")
     span = month_span("min(first_day)", "max(last_day)")
-    recent = total("billed", where=f"month_start > add_months(last_month, -{AVERAGED_MONTHS})")
+    recent = " + ".join(
+        total(month, where=f"add_months(quarter_start, {n + AVERAGED_MONTHS}) > last_month")
+        for n, month in enumerate(billed)
+    )
     return (
-        months.withColumns(columns(last_month=last_month))
+        quarters.withColumns(columns(last_month=last_month))
         .groupBy(*contract)
         .agg(
             *named(
@@ -58,11 +65,11 @@ def contract_sales(sales: DataFrame, scope: Scope) -> DataFrame:
                 meses_faturados=span,
                 primeira_venda="min(first_day)",
                 ultima_venda="max(last_day)",
-                competencia_ultima_venda="max(month_start)",
-                valor_ultima_venda="max(if(month_start = last_month, last_sale.total, NULL))",
+                competencia_ultima_venda="max(last_month)",
+                valor_ultima_venda="max(if(last_day >= last_month, last_sale, NULL))",
                 valor_medio_ultimos_3_meses=recent_mean(recent, span),
                 next_sale="min(next_sale)",
-                last_client="max(last_client)",
+                last_client="max_by(last_client, struct(last_day IS NULL, last_day))",
             )
         )
         .withColumnRenamed("id_contrato", "id")

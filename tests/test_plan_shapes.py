@@ -9,10 +9,13 @@ from cashloom.audits import queries as audits
 from cashloom.ingest import queries as ingest
 from cashloom.ingest.responses import without_earlier_attempts
 from cashloom.insights import queries as insights
+from cashloom.plans import queries as jobs
 from cashloom.reports import queries as reports
+from cashloom.reports.cash import CashReport
 from cashloom.reports.movements import company_balances, month_starts, with_required_days
+from cashloom.reports.working_set import RawWorkingSet
 from cashloom.scenarios import queries as scenarios
-from cashloom.settings import RUN, ReportOptions
+from cashloom.settings import DEFAULT_TODAY, RUN, ReportOptions
 from cashloom.sources import files
 from cashloom.sources.tables import RawTables
 from cashloom.star import queries as star
@@ -93,6 +96,20 @@ def test_an_unfiltered_series_reads_no_lists_or_descriptions(plan):
     assert not re.search("categorias|centros_de_custo|descricao", read)
 
 
+def test_the_stored_days_are_shuffled_once_for_each_table(spark, awkward_books):
+    report = CashReport(RawWorkingSet(RawTables(spark, awkward_books), DEFAULT_TODAY))
+    report.read_books_once()
+
+    for table in report.daily_series(), report.monthly_series(), report.monthly_figures("liquido"):
+        assert plan_of(table).count("Exchange") == 1
+
+
+def test_the_edit_cycle_computes_its_summary_series_and_places_once(plan):
+    windows = re.findall(r"Window \[.*", plan(jobs.scenario_edit_cycle))
+    for figure in ("max(balance", "sum(net_flow", "sum(copies", "[_year"):
+        assert sum(figure in window for window in windows) == 1, figure
+
+
 def rows_by_task(frame) -> list[int]:
     tasks = frame.selectExpr("spark_partition_id() AS task").groupBy("task").count()
     return [count for _, count in tasks.collect()]

@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 
 from cashloom.reports import queries
-from cashloom.reports.cash import CashReport
+from cashloom.reports.cash import CARD_FIGURES, HEADLINE_FIGURES, CashReport
 from cashloom.reports.revenue import RevenueReport
 from cashloom.reports.statement import OPERATING_REVENUE, StatementReport
 from cashloom.reports.working_set import WORKING_TABLES, RawWorkingSet, WorkingSet
@@ -180,6 +180,30 @@ def test_the_stored_fact_gives_the_same_cash_as_the_raw_tables(awkward):
     )
 
 
+@pytest.mark.parametrize(
+    "options",
+    [
+        ReportOptions(),
+        ReportOptions(today=date(2025, 11, 20), year=2026, cost_centres=("Comercial",)),
+        ReportOptions(year=2025, month=12),
+    ],
+)
+def test_the_cash_report_writes_what_each_table_gives_alone(awkward, options):
+    alone = CashReport(awkward, options)
+    expected = {
+        "cash_summary_report": alone.monthly_figures(*HEADLINE_FIGURES),
+        "cash_detail_cards": alone.monthly_figures(*CARD_FIGURES),
+        "expense_structure": alone.expense_structure(),
+        "daily_cash_series": alone.daily_series(),
+        "monthly_cash_series": alone.monthly_series(),
+        "four_month_projection": alone.horizon_projection(),
+        "top_expense_categories": alone.top_expense_categories(),
+    }
+    for name, table in CashReport(awkward, options).tables().items():
+        assert table.dtypes == expected[name].dtypes
+        assert_same_rows(table, expected[name])
+
+
 def test_a_month_must_exist():
     with pytest.raises(ValueError, match="between 1 and 12"):
         ReportOptions(month=13)

@@ -150,6 +150,23 @@ def test_an_edit_reaches_the_report_its_list_and_its_forecast_base(spark, books,
     assert dict(report.read("forecast_month_base").select("place", "valor").collect()) == amounts
 
 
+def test_the_edit_cycle_with_a_null_company_repeats_and_silent_months(spark, books, tmp_path):
+    due = {"id": "r", "status": "PENDING", "data_vencimento": "2026-08-20", "nao_pago": 5}
+    folder = books(
+        saldos_contas_financeiras=[{"saldo_atual": 100}, {"empresa_id": None, "saldo_atual": None}],
+        contas_receber=[due, due, {"id": None, "status": "PENDING", "nao_pago": 999}],
+    )
+    edited = jobs.scenario_edit_cycle(spark, folder, tmp_path)
+
+    assert_same_rows(
+        edited.where("year(month_start) = 2026").selectExpr("month(month_start)", "int(saldo)"),
+        [(month, 100 if month < 8 else 110) for month in range(1, 13)],
+    )
+    report = Store(spark, tmp_path / "report")
+    assert_same_rows(report.read("scenario_report"), edited.drop("saldo"))
+    assert report.read("scenario_monthly_series").where("empresa_id IS NULL").count() == 84
+
+
 def test_a_boolean_is_no_amount(spark, books):
     saved = [{**JULY, "valor_mensal": value} for value in (True, False)]
     checked = queries.scenario_projections(spark, books(cenarios=[save(1, saved)]))

@@ -63,6 +63,20 @@ def test_silent_months_count_in_the_billing_history(spark, books):
     assert not contract.possui_historico_recorrente
 
 
+@pytest.mark.parametrize(("months", "mean"), [(4, 1110), (5, 11100), (6, 111000)])
+def test_the_last_three_months_reach_across_quarters_and_years(spark, books, months, mean):
+    days = ("2025-10-31", "2025-11-01", "2025-12-31", "2026-01-01", "2026-02-28", "2026-03-31")
+    sales = [
+        {"id": None, "id_contrato": "k", "data": day, "total": 10**place}
+        for place, day in enumerate(days[:months])
+    ]
+    (contract,) = queries.contract_sales_metrics(spark, books(vendas=sales * 3)).collect()
+
+    assert contract.valor_medio_ultimos_3_meses == mean
+    assert contract.valor_ultima_venda == 10 ** (months - 1)
+    assert contract.quantidade_vendas_vinculadas == 3 * months
+
+
 def test_backfill_takes_the_client_of_an_undated_sale_and_warns(spark, books, caplog):
     sales = [
         {"id": "a", "id_contrato": "k", "data": "2026-06-15", "cliente_nome": "dated"},
