cash_summary_report: stop shuffling the same amounts twice

Symptom: The report shuffled 298 MB for 0.09 GB of input.
Evidence: In the event log, the headline and the cards each shuffled and summed the same months (27 and 24 MB). Without a filter, the daily rows also carried four whole-book amounts that only repeat the others.
Fix: Headline and cards come from one monthly table, and the repeated amounts are derived after the shuffles. The narrower rows keep as many tasks as wrote them, so that no task has more to sort, and the runway is never broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1024 -> 760 s, shuffle 3.42 -> 2.31 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 0.81 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 386 -> 264 MB; at 6 GB of input CPU 3661 -> 2676 s, shuffle 20.77 -> 14.17 GB, spill 0.00 -> 0.00 GB, read 6.67 -> 5.26 GB, longest task 21 -> 10 s, peak JVM execution memory of a task 1611 -> 587 MB; with hot keys, at 1 GB of input CPU 981 -> 816 s, shuffle 3.30 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 0.80 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 386 -> 260 MB.

@@ -4,7 +4,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from cashloom.functions.expressions import literal
+from cashloom.functions.expressions import columns, literal
 from cashloom.operators.frames import lookup
 from cashloom.reports import movements, series, summary
 from cashloom.reports.dues import MONTH
@@ -58,22 +58,35 @@ class CashReport:
         """Write out the daily movements, so that several outputs share one pass over the books.
 
         They are summed as far as all outputs allow. The runway needs the days from today on, and
-        the daily series those of its year's payments.
+        the daily series those of its year's payments. Amounts that follow from others are left out
+        until after the shuffles.
         """
         options = self._options
         paid_in_year = f"last_payment IS NOT NULL AND {in_period('data', options.detail_year)}"
         daily = f"data >= {literal(options.today)} OR ({paid_in_year})"
         days = movements.report_days(self._movements, self._balances, options.years, daily)
-        self._stored_days = materialize(days)
-        self._movements = self._stored_days.drop("saldo_atual")
+        filtered = options.cost_centres or options.categories
+        implied = {} if filtered else columns(**movements.UNFILTERED_BOOK_AMOUNTS)
+        stored = materialize(days.drop(*implied))
+        self._movements = stored.drop("saldo_atual").withColumns(implied)
+        # The calendar bounds a company's stored rows, so one shuffle can serve sums and windows.
+        # They keep as many tasks as wrote them: going by their compressed size, adaptive execution
+        # would give each task more rows to sort.
+        tasks = max(1, len(stored.inputFiles()))
+        self._stored_days = stored.repartition(tasks, *COMPANY).withColumns(implied)
+
+    def monthly_figures(self, *figures: str, keep_null_company: bool = False) -> DataFrame:
+        """Chosen headline and card figures for each company and month of the period.
 
-    def monthly_figures(self, *figures: str) -> DataFrame:
-        """Chosen headline and card figures for each company and month of the period."""
+        A null company has no runway. Choosing a runway figure leaves it out, unless it is kept.
+        """
         today, years = self._options.today, self._options.years
         months = summary.monthly_figures(self._days_for_summary(), today, years)
         if set(figures) & set(RUNWAY_FIGURES):
             runway = runway_of(self._movements, self._balances, today)
-            months = lookup(months, runway.select(*COMPANY, *RUNWAY_FIGURES), COMPANY, "inner")
+            # The months are sorted by company already, so a broadcast would save nothing.
+            runway = runway.select(*COMPANY, *RUNWAY_FIGURES).hint("merge")
+            months = lookup(months, runway, COMPANY, "left" if keep_null_company else "inner")
         return months.where(self._chosen("month_start")).select(*MONTH, *figures)
 
     def anchors(self) -> DataFrame:
@@ -125,9 +138,13 @@ class CashReport:
     def tables(self) -> dict[str, DataFrame]:
         """All tables of the report."""
         self.read_books_once()
+        months = materialize(
+            self.monthly_figures(*HEADLINE_FIGURES, *CARD_FIGURES, keep_null_company=True)
+        )
+        with_runway = months.where("runway IS NOT NULL")
         return {
-            "cash_summary_report": self.monthly_figures(*HEADLINE_FIGURES),
-            "cash_detail_cards": self.monthly_figures(*CARD_FIGURES),
+            "cash_summary_report": with_runway.select(*MONTH, *HEADLINE_FIGURES),
+            "cash_detail_cards": months.select(*MONTH, *CARD_FIGURES),
             "expense_structure": self.expense_structure(),
             "daily_cash_series": self.daily_series(),
             "monthly_cash_series": self.monthly_series(),
@@ -139,8 +156,7 @@ class CashReport:
         if self._stored_days is None:
             required = movements.month_starts(self._options.years)
             return movements.with_required_days(self._movements, self._balances, required)
-        # The calendar bounds a company's stored rows, so one shuffle can serve sums and windows.
-        return self._stored_days.repartition(*COMPANY)
+        return self._stored_days
 
     def _days_for_series(self, years: range, daily: str = "false") -> DataFrame:
         if self._stored_days is None:

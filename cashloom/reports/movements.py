@@ -33,6 +33,14 @@ COMPANY_DAYS = "PARTITION BY empresa_id ORDER BY data"
 ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 
+# Where nothing is filtered out, the amounts of the whole books follow from the others.
+UNFILTERED_BOOK_AMOUNTS = {
+    "book_realised": "realised_in - realised_out",
+    "book_pending": "coalesce(pending_in - pending_out, pending_in, -pending_out)",
+    "book_open_in": "open_in",
+    "book_open_out": "open_out",
+}
+
 
 def company_balances(balances: DataFrame) -> DataFrame:
     """Each company's ``saldo_atual`` over all its bank accounts."""

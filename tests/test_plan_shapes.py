@@ -104,6 +104,16 @@ def test_the_stored_days_are_shuffled_once_for_each_table(spark, awkward_books):
         assert plan_of(table).count("Exchange") == 1
 
 
+def test_unfiltered_days_are_stored_without_the_amounts_that_follow_from_others(plan):
+    read = " ".join(re.findall("ReadSchema: .*", plan(jobs.cash_summary_report)))
+    assert "pending_in" in read and "book_" not in read
+
+
+def test_the_headline_and_the_cards_share_their_monthly_sums(plan):
+    windows = re.findall(r"Window \[.*", plan(jobs.cash_summary_report))
+    assert sum("max(balance" in window for window in windows) == 1
+
+
 def test_the_edit_cycle_computes_its_summary_series_and_places_once(plan):
     windows = re.findall(r"Window \[.*", plan(jobs.scenario_edit_cycle))
     for figure in ("max(balance", "sum(net_flow", "sum(copies", "[_year"):
@@ -124,6 +134,18 @@ def test_the_months_of_all_companies_are_filled_in_by_many_tasks(spark):
     assert sum(counts) == 200 * 84 and max(counts) < sum(counts) / 4
 
 
+def test_the_stored_days_keep_as_many_tasks_as_wrote_them(spark, books, with_conf):
+    accounts = [{"empresa_id": company, "saldo_atual": 1} for company in range(200)]
+    raw = RawTables(spark, books(saldos_contas_financeiras=accounts))
+    report = CashReport(RawWorkingSet(raw, DEFAULT_TODAY))
+    with_conf({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    report.read_books_once()
+    with_conf({"spark.sql.adaptive.coalescePartitions.enabled": "true"})
+
+    counts = rows_by_task(report.monthly_series())
+    assert sum(counts) == 200 * 84 and max(counts) < sum(counts) / 4
+
+
 def test_the_calendars_of_all_runs_are_made_by_many_tasks(spark):
     ledger = spark.range(400).selectExpr(
         "id % 200 AS empresa_id",

@@ -204,6 +204,25 @@ def test_the_cash_report_writes_what_each_table_gives_alone(awkward, options):
         assert_same_rows(table, expected[name])
 
 
+def test_a_null_company_has_cards_but_no_headline(spark, books):
+    due = [installment("r", "2026-06-20", 5), installment(None, "2026-06-20", None)] * 2
+    folder = books(
+        saldos_contas_financeiras=[{"saldo_atual": 100}, {"empresa_id": None, "saldo_atual": 1}],
+        contas_receber=[*due, {**due[0], "empresa_id": None}],
+    )
+    june = ReportOptions(year=2026, month=6)
+    tables = CashReport(RawWorkingSet(RawTables(spark, folder), DEFAULT_TODAY), june).tables()
+
+    headline, cards = tables["cash_summary_report"], tables["cash_detail_cards"]
+    assert dict(headline.select("empresa_id", "entradas").collect()) == {1: 10}
+    assert dict(cards.select("empresa_id", "rec_aberto").collect()) == {1: 10, None: 5}
+
+
+def test_empty_books_give_an_empty_cash_report(spark, books):
+    tables = CashReport(RawWorkingSet(RawTables(spark, books()), DEFAULT_TODAY)).tables()
+    assert len(tables) == 7 and all(table.isEmpty() for table in tables.values())
+
+
 def test_a_month_must_exist():
     with pytest.raises(ValueError, match="between 1 and 12"):
         ReportOptions(month=13)
